@@ -1,14 +1,16 @@
-"""Comparing a DataFrame with what SQL gives in DuckDB."""
+"""Looking at results and plans, and comparing them with expected rows or with what SQL gives in DuckDB."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.sources.inputs import SCHEMAS
 
@@ -52,3 +54,21 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     columns, rows = run_sql(data_dir, sql)
     assert frame.columns == columns
     assert_rows(frame, rows)
+
+
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

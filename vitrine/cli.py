@@ -1,0 +1,274 @@
+"""Build, check and serve the shop's customer data products. Every command prints its figures as one JSON line."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from vitrine.defaults import WINDOW_DAYS
+from vitrine.errors import InvalidState, PublicationRefused
+from vitrine.jobs import daily, export, ingest, publish
+from vitrine.jobs.crawl import crawl
+from vitrine.operators import product_checks
+from vitrine.plans.registry import all_plans
+from vitrine.session import build_session
+from vitrine.sources.deliveries import read_deliveries, read_landing_lines, stream_deliveries
+from vitrine.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
+from vitrine.sources.folder_tables import FolderTable
+from vitrine.sources.inputs import SCHEMAS, stream_input
+from vitrine.sources.keyed_tables import KeyedTable
+from vitrine.sources.tables import Version
+from vitrine.sources.warehouse import Warehouse
+from vitrine.streaming import curated, monitoring, products
+from vitrine.streaming.runner import StreamRun
+
+Figures = dict[str, Any]
+Command = Callable[[Warehouse, Namespace], Figures]
+
+_FEEDS = {feed.name: feed for feed in FEEDS}
+
+_OPTIONS: dict[str, dict[str, Any]] = {
+    "feed": {"choices": _FEEDS},
+    "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of %(choices)s"},
+    "--warehouse": {"required": True, "help": "folder that holds the domain's tables"},
+    "--database": {"required": True, "help": "catalog database of these tables"},
+    "--table": {"help": "name of the table to write, if not the usual one"},
+    "--target": {"help": "folder of that table, if not in the warehouse"},
+    "--source": {"required": True, "help": "folder of the input files"},
+    "--grants": {"required": True, "help": "Parquet file or folder of the grants in force"},
+    "--customers": {"help": "curated customers as database.table, if not those of the warehouse"},
+    "--orders": {"help": "curated orders as database.table, if not those of the warehouse"},
+    "--plain": {"dest": "stamped", "action": "store_false", "help": "the files lack landed_at and landing_seq"},
+    "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "snapshot date; today in UTC"},
+    "--window-days": {"type": int, "default": WINDOW_DAYS, "help": "days for which a purchase counts; %(default)s"},
+    "--reload": {"action": "store_true", "help": "load the sources again although this date's load finished"},
+    "--gated": {"action": "store_true", "help": "quarantine the rows that break the contract"},
+    "--estado": {"help": "answer for this state only"},
+    "--every": {"help": 'keep running with a batch at this interval, such as "5 minutes"'},
+    "--files-per-batch": {"type": int, "help": "most files that one batch takes"},
+}
+_TARGET = ("--table", "--target")
+_CSV = ("--source", "--plain", "--multiline")
+_STREAM = (*_TARGET, "--every", "--files-per-batch")
+
+
+def _target(warehouse: Warehouse, args: Namespace, usual_name: str) -> KeyedTable:
+    name = args.table or usual_name
+    return KeyedTable(warehouse.spark, args.target or warehouse.path(name), warehouse.database, name)
+
+
+def _folder_target(warehouse: Warehouse, args: Namespace, feed: Feed) -> FolderTable:
+    place = _target(warehouse, args, f"{feed.name}_appended")
+    return FolderTable(place.spark, place.folder, place.database, place.name, feed.schema, feed.partition_by)
+
+
+def _figures(version: Version) -> Figures:
+    return {"version": version.number, **version.metrics}
+
+
+def _ingest(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Replace a curated table with CSV deliveries; any malformed file fails the load."""
+    target = _target(warehouse, args, args.feed)
+    where = (args.source, target.folder, target.database, target.name)
+    options = {"stamped": args.stamped, "multiline": args.multiline}
+    return _figures(ingest.ingest_csv(warehouse.spark, _FEEDS[args.feed], *where, **options))
+
+
+def _ingest_sound_files(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Replace a curated table with the sound plain CSV files below SOURCE/<feed>, listing the others."""
+    target = _target(warehouse, args, args.feed)
+    lines, verdicts = read_landing_lines(warehouse.spark, args.source), warehouse.table(f"{target.name}_file_verdicts")
+    version = ingest.ingest_sound_files(_FEEDS[args.feed], lines, target, verdicts)
+    return {**_figures(version), "rejected_files": verdicts.published().metrics["rejected"]}
+
+
+def _upsert(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Merge CSV deliveries into a curated table."""
+    feed = _FEEDS[args.feed]
+    deliveries = read_deliveries(warehouse.spark, feed, args.source, multiline=args.multiline)
+    return _figures(ingest.upsert(feed, deliveries, _target(warehouse, args, feed.name)))
+
+
+def _crawl(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Register the partition folders that were appended to a table, and log schema changes."""
+    return {"findings": [finding._asdict() for finding in crawl(_folder_target(warehouse, args, _FEEDS[args.feed]))]}
+
+
+def _publish_states(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Publish the customers per state."""
+    customers = args.customers or warehouse.table(CUSTOMERS.name).catalog_name
+    target = _target(warehouse, args, daily.BY_STATE_TABLE)
+    return _figures(publish.publish_customers_by_state(warehouse.spark, customers, target, args.date))
+
+
+def _publish_active(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Publish the active customers."""
+    spark, target = warehouse.spark, _target(warehouse, args, daily.ACTIVE_TABLE)
+    customers = args.customers or warehouse.table(CUSTOMERS.name).catalog_name
+    orders = args.orders or warehouse.table(ORDERS.name).catalog_name
+    if not args.gated:
+        return _figures(publish.publish_active_customers(spark, customers, orders, target, args.date, args.window_days))
+    quarantine = warehouse.table(f"{target.name}_quarantine")
+    valid, invalid = publish.publish_valid_active_customers(
+        spark.table(customers), spark.table(orders), target, quarantine, args.date, args.window_days
+    )
+    return {**_figures(valid), "quarantined": invalid.metrics["rows"]}
+
+
+def _daily(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Load SOURCE/customers and SOURCE/orders and publish both products, resuming a run that was stopped."""
+    loads = [
+        ingest.curated_from_csv(warehouse.spark, feed, f"{args.source}/{feed.name}", args.stamped, args.multiline)
+        for feed in (CUSTOMERS, ORDERS)
+    ]
+    daily.run_day(warehouse, *loads, args.date, args.window_days, reload=args.reload)
+    return daily.run_figures(warehouse, args.date).first().asDict()
+
+
+def _check(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Run the quality suites of both published products; the exit status is 1 if a check fails."""
+    names = (CUSTOMERS.name, ORDERS.name, daily.BY_STATE_TABLE, daily.ACTIVE_TABLE)
+    customers, orders, by_state, active = (warehouse.table(name).read() for name in names)
+    reports = [
+        product_checks.states_report(by_state, customers),
+        product_checks.active_report(active, customers, orders, args.date, args.window_days),
+    ]
+    checks = [row.asDict() for report in reports for row in report.collect()]
+    return {"passed": all(check["passed"] for check in checks), "checks": checks}
+
+
+def _answer_states(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Write the API's answer for customers per state."""
+    target = _target(warehouse, args, "states_answer")
+    answer = export.export_states_answer(warehouse.table(daily.BY_STATE_TABLE).read(), target)
+    return {"files": answer.inputFiles()}
+
+
+def _answer_active(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Write the API's answer for active customers."""
+    target = _target(warehouse, args, "active_answer")
+    answer = export.export_active_answer(warehouse.table(daily.ACTIVE_TABLE).read(), target, args.estado)
+    return {"files": answer.inputFiles()}
+
+
+def _plan(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Run a ready-made plan on the input tables in SOURCE, and publish its result as <plan>_result."""
+    plan = all_plans()[args.plan]
+    offered = {"warehouse": warehouse, "snapshot_date": args.date}
+    accepted = {name: value for name, value in offered.items() if name in inspect.signature(plan).parameters}
+    result = plan(warehouse.spark, args.source, **accepted)
+    return _figures(_target(warehouse, args, f"{args.plan}_result").publish(result))
+
+
+def _arriving(warehouse: Warehouse, args: Namespace, feed: Feed, stamped: bool = True) -> DataFrame:
+    return stream_deliveries(warehouse.spark, feed, args.source, stamped, args.multiline, args.files_per_batch)
+
+
+def _run_of(table: KeyedTable | FolderTable, args: Namespace) -> StreamRun:
+    return StreamRun(f"{table.folder}/_progress", args.every)
+
+
+def _until_done(query: StreamingQuery) -> Figures:
+    query.awaitTermination()
+    return {"last_batch": query.lastProgress.batchId if query.lastProgress else None}
+
+
+def _stream_append(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Add the keys of newly arrived CSV deliveries that a table does not have yet."""
+    feed = _FEEDS[args.feed]
+    table, deliveries = _folder_target(warehouse, args, feed), _arriving(warehouse, args, feed, args.stamped)
+    return _until_done(curated.append_new_keys(feed, deliveries, table, _run_of(table, args)))
+
+
+def _stream_upsert(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Merge newly arrived CSV deliveries into a curated table."""
+    feed, table = _FEEDS[args.feed], _target(warehouse, args, args.feed)
+    return _until_done(curated.upsert_deliveries(feed, _arriving(warehouse, args, feed), table, _run_of(table, args)))
+
+
+def _stream_states(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Keep the customers per state current from arriving customer CSV deliveries."""
+    counts, deliveries = _target(warehouse, args, "live_customers_by_state"), _arriving(warehouse, args, CUSTOMERS)
+    state = warehouse.table(f"{counts.name}_state")
+    return _until_done(products.maintain_customers_by_state(deliveries, state, counts, _run_of(counts, args)))
+
+
+def _stream_active(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Keep the active customers current from arriving order CSV deliveries."""
+    product, deliveries = _target(warehouse, args, "live_active_customers"), _arriving(warehouse, args, ORDERS)
+    tables = (warehouse.table(CUSTOMERS.name), warehouse.table(f"{product.name}_state"), product)
+    run = _run_of(product, args)
+    return _until_done(products.maintain_active_customers(deliveries, *tables, run, args.date, args.window_days))
+
+
+def _stream_denials(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Keep hourly counts of denied attempts from arriving Parquet files of the access log."""
+    spark, counts = warehouse.spark, _target(warehouse, args, "denied_access")
+    events = stream_input(spark, args.source, "access_log", args.files_per_batch)
+    grants = spark.read.schema(SCHEMAS["access_grants"]).parquet(args.grants)
+    return _until_done(monitoring.watch_denied_access(events, grants, counts, _run_of(counts, args)))
+
+
+def _stream_requests(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Keep hourly counts of valid and refused state parameters from arriving Parquet files of the request log."""
+    counts = _target(warehouse, args, "state_parameters")
+    requests = stream_input(warehouse.spark, args.source, "api_requests", args.files_per_batch)
+    return _until_done(monitoring.watch_state_parameters(requests, counts, _run_of(counts, args)))
+
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
+    "daily": (_daily, (*_CSV, "--date", "--window-days", "--reload")),
+    "ingest": (_ingest, ("feed", *_CSV, *_TARGET)),
+    "ingest-sound-files": (_ingest_sound_files, ("feed", "--source", *_TARGET)),
+    "upsert": (_upsert, ("feed", "--source", "--multiline", *_TARGET)),
+    "crawl": (_crawl, ("feed", *_TARGET)),
+    "publish-states": (_publish_states, ("--customers", "--date", *_TARGET)),
+    "publish-active": (_publish_active, ("--customers", "--orders", "--date", "--window-days", "--gated", *_TARGET)),
+    "check": (_check, ("--date", "--window-days")),
+    "answer-states": (_answer_states, _TARGET),
+    "answer-active": (_answer_active, ("--estado", *_TARGET)),
+    "plan": (_plan, ("plan", "--source", "--date", *_TARGET)),
+    "stream-append": (_stream_append, ("feed", *_CSV, *_STREAM)),
+    "stream-upsert": (_stream_upsert, ("feed", "--source", "--multiline", *_STREAM)),
+    "stream-states": (_stream_states, ("--source", "--multiline", *_STREAM)),
+    "stream-active": (_stream_active, ("--source", "--multiline", "--date", "--window-days", *_STREAM)),
+    "stream-denials": (_stream_denials, ("--source", "--grants", *_STREAM)),
+    "stream-requests": (_stream_requests, ("--source", *_STREAM)),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="vitrine", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (command, options) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in ("--warehouse", "--database", *options):
+            subparser.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("vitrine").setLevel(logging.INFO)
+    warehouse = Warehouse(build_session(), args.warehouse, args.database)
+    warehouse.attach()
+    try:
+        figures = args.command(warehouse, args)
+    except (PublicationRefused, InvalidState, FileNotFoundError) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
+    print(json.dumps(figures, default=str))
+    return 0 if figures.get("passed", True) else 1

@@ -15,7 +15,7 @@ def tagged_fields(text: Column) -> Column:
 
     ``from_json`` alone reads ``"7"`` and ``7`` alike and ignores whatever follows the first value. So each
     string, names included, first gets a one-letter tag, and an untagged end marker must follow the object.
-    Read the entries with ``untagged``, ``json_type`` and ``json_text``.
+    Read the entries with ``untagged``, ``json_type`` and ``json_text``. A repeated name gives several.
     """
     tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1')
     values = F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":0}]')), "array<map<string,string>>", _STRICT)

@@ -45,9 +45,10 @@ def _standardised_features(habits: DataFrame) -> Column:
 
 def _best_clustering(pairs: DataFrame, n_segments: int, total_variance: float) -> KMeansModel:
     fits = []
+    # The default solver fails when there are fewer pairs than segments.
+    kmeans = KMeans(k=n_segments, weightCol="count", predictionCol="segment", maxIter=60, tol=0.005, solver="row")
     for seed in range(_MAX_STARTS):
-        kmeans = KMeans(k=n_segments, weightCol="count", predictionCol="segment", maxIter=60, tol=0.005, seed=seed)
-        fits.append(kmeans.fit(pairs))
+        fits.append(kmeans.setSeed(seed).fit(pairs))
         if fits[-1].summary.trainingCost <= _GOOD_ENOUGH * total_variance:
             break
     return min(fits, key=lambda model: model.summary.trainingCost)

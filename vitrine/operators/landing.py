@@ -50,13 +50,17 @@ def _fault(feed: Feed) -> Column:
 
 
 def header_drift(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Each place at which a file's header departs from the declared columns. Case is ignored; padding is not."""
+    """Each place at which a file's header departs from the declared columns.
+
+    Case is ignored and padding is not. A missing, empty or unreadable header has no fields.
+    """
 
     def headers(feed: Feed) -> DataFrame:
         own = _lines_of(feed, lines)
-        found = own.where(_is_header() & (F.col("line_text") != "")).select("file_path", "line_text")
-        every_file = own.select("file_path").distinct().join(found, "file_path", "left")
-        names = F.arrays_zip(F.lit(feed.columns).alias("expected"), csv_fields(F.col("line_text")).alias("found"))
+        first_lines = own.where(_is_header() & (F.col("line_text") != "")).select("file_path", "line_text")
+        every_file = own.select("file_path").distinct().join(first_lines, "file_path", "left")
+        found = F.coalesce(csv_fields(F.col("line_text")), F.array())
+        names = F.arrays_zip(F.lit(feed.columns).alias("expected"), found.alias("found"))
         return every_file.select("file_path", F.posexplode(names).alias("index", "name"))
 
     return (

@@ -17,7 +17,7 @@ CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
-# By default Spark ignores the header of a file read with a schema, and checks only the columns that a query uses.
+# By default Spark ignores the header of a file read with a schema, and overlooks a wrong number of fields.
 _STRICT_READ = {
     **CSV_DIALECT,
     "mode": "FAILFAST",
@@ -28,6 +28,13 @@ _STRICT_READ = {
 }
 
 
+def _requiring_stamps(records: DataFrame) -> DataFrame:
+    """Fail on a record without its arrival stamp, which could not be ranked against others of its key."""
+    unstamped = F.raise_error(F.concat(F.lit("a record lacks landed_at or landing_seq in "), "_metadata.file_path"))
+    stamp = F.when(F.isnotnull("landed_at"), F.col("landing_seq"))
+    return records.withColumn("landing_seq", F.coalesce(stamp, unstamped))
+
+
 def read_deliveries(
     spark: SparkSession, feed: Feed, folder: str, stamped: bool = True, multiline: bool = False
 ) -> DataFrame:
@@ -39,7 +46,7 @@ def read_deliveries(
     """
     reader = spark.read.options(**_STRICT_READ, multiLine=multiline)
     if stamped:
-        return reader.csv(folder, feed.stamped_schema)
+        return _requiring_stamps(reader.csv(folder, feed.stamped_schema))
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return reader.csv(folder, feed.schema).withColumn("landing_seq", place)
 
@@ -56,7 +63,7 @@ def stream_deliveries(
     reader = spark.readStream.options(**_STRICT_READ, multiLine=multiline)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder, feed.stamped_schema if stamped else feed.schema)
+    return _requiring_stamps(reader.csv(folder, feed.stamped_schema)) if stamped else reader.csv(folder, feed.schema)
 
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,13 +28,11 @@ class Warehouse:
     def folder_table(self, name: str, schema: StructType, partition_by: str) -> FolderTable:
         return FolderTable(self.spark, self.path(name), self.database, name, schema, partition_by)
 
-    def attach(self) -> list[str]:
-        """Register every published table, for a session whose catalog does not know them. Returns their names."""
-        tables = [self.table(name) for name in files.list_names(self.spark, self.folder)]
-        published = [table for table in tables if table.current()]
-        for table in published:
-            table.register()
-        return [table.name for table in published]
+    def attach(self) -> None:
+        """Register the published tables that the catalog lacks, as one without a metastore does at every start."""
+        for table in map(self.table, files.list_names(self.spark, self.folder)):
+            if table.current() and not self.spark.catalog.tableExists(table.catalog_name):
+                table.register()
 
 
 def or_scratch(spark: SparkSession, warehouse: Warehouse | None = None) -> Warehouse:

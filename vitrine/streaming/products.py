@@ -39,9 +39,8 @@ def _maintain(
 ) -> StreamingQuery:
     """Merge each batch into ``state`` and ``apply`` its changes; ``rebuild`` at first and when settings change."""
 
-    def handle(batch: DataFrame) -> None:
-        merged = merge_latest(state, latest_deliveries(feed, batch), feed.key, None, MAX_PENDING_SHARE)
-        properties = {**settings, "state_version": str(merged.number)}
+    def catch_up() -> None:
+        properties = {**settings, "state_version": str(state.published().number)}
         shown = product.current()
         made_from = shown.properties if shown else {}
         if properties.items() <= made_from.items():
@@ -54,6 +53,13 @@ def _maintain(
         else:
             apply(changes, properties)
 
+    def handle(batch: DataFrame) -> None:
+        merge_latest(state, latest_deliveries(feed, batch), feed.key, None, MAX_PENDING_SHARE)
+        catch_up()
+
+    # New settings must take effect even if no delivery is waiting.
+    if state.current():
+        catch_up()
     return run.start(deliveries.select(*feed.columns, "landing_seq"), handle)
 
 
