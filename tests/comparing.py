@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.sources.inputs import SCHEMAS
 
+# Settings under which small inputs are spread over many tasks and meet in shuffles.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the input tables in a folder."""

@@ -15,6 +15,7 @@ from vitrine.operators import product_checks
 from vitrine.operators.products import active_customers, customers_by_state
 from vitrine.sources.inputs import SCHEMAS
 
+SUM_MATCHES = "sum_total_clientes_matches_source"
 BY_STATE = "customer_state string, total_clientes bigint, data_referencia date"
 ACTIVE = (
     "customer_id string, customer_unique_id string, customer_state string, ultima_compra timestamp,"
@@ -62,8 +63,12 @@ def test_unusual_contracts_need_no_code_and_cannot_fail_the_job(spark):
         "anything": True,
     }
     contracts = {"odd": json.dumps({"properties": properties}), "cut": "{", "none": None, "bare": "{}"}
-    catalog = frame(spark, [catalog_entry(name, contract=text) for name, text in contracts.items()], SCHEMAS["data_products"])
-    payloads = [{"price": 1, "big": 2**53, "tag": "1", "code": "x", "anything": []}, {"price": 0.25, "big": 2**53 + 1, "tag": 1}]
+    entries = [catalog_entry(name, contract=text) for name, text in contracts.items()]
+    catalog = frame(spark, entries, SCHEMAS["data_products"])
+    payloads = [
+        {"price": 1, "big": 2**53, "tag": "1", "code": "x", "anything": []},
+        {"price": 0.25, "big": 2**53 + 1, "tag": 1},
+    ]
     rows = [(number, "odd", TODAY, LONG_AGO, json.dumps(payload)) for number, payload in enumerate(payloads)]
     records = frame(spark, [*rows, (9, "cut", TODAY, LONG_AGO, None)], SCHEMAS["product_records"])
     assert_rows(
@@ -72,7 +77,12 @@ def test_unusual_contracts_need_no_code_and_cannot_fail_the_job(spark):
     )
     assert_rows(
         contract_problems(catalog),
-        [("odd", "invalid pattern for code"), ("cut", "not a JSON object"), ("none", "no contract"), ("bare", "no properties")],
+        [
+            ("odd", "invalid pattern for code"),
+            ("cut", "not a JSON object"),
+            ("none", "no contract"),
+            ("bare", "no properties"),
+        ],
     )
 
 
@@ -80,17 +90,18 @@ def test_the_states_suite(spark):
     customers = customers_of(spark, customer("a"), customer("b"), customer("c", None))
     assert_rows(
         product_checks.states_report(customers_by_state(customers, TODAY), customers),
-        [("has_states", 1, 1, True), ("no_duplicate_states", 0, 0, True), ("sum_total_clientes_matches_source", 3, 3, True)],
+        [("has_states", 1, 1, True), ("no_duplicate_states", 0, 0, True), (SUM_MATCHES, 3, 3, True)],
     )
     assert_rows(
         product_checks.states_report(frame(spark, [(None, 2, TODAY)] * 2, BY_STATE), customers),
-        [("has_states", 0, 1, False), ("no_duplicate_states", 1, 0, False), ("sum_total_clientes_matches_source", 4, 3, False)],
+        [("has_states", 0, 1, False), ("no_duplicate_states", 1, 0, False), (SUM_MATCHES, 4, 3, False)],
     )
 
 
 def test_the_active_suite(spark):
     customers = customers_of(spark, customer("a"), customer("b"), customer("old"))
-    orders = orders_of(spark, *(order(key, key, days_ago(age)) for key, age in [("a", 1), ("b", 2), ("old", 91), ("x", 3)]))
+    ages = {"a": 1, "b": 2, "old": 91, "x": 3}
+    orders = orders_of(spark, *(order(key, key, days_ago(age)) for key, age in ages.items()))
 
     def assert_violations(product, counts):
         checks = ["window", "flag", "orphan", "last_purchase", "population"]
@@ -101,3 +112,16 @@ def test_the_active_suite(spark):
     assert_violations(frame(spark, [], ACTIVE), [0, 0, 0, 0, 2])
     faulty = [*[active_row("a", 7)] * 3, active_row("old", 91, False), active_row("x", 3, None), active_row(None, 3)]
     assert_violations(frame(spark, faulty, ACTIVE), [1, 2, 2, 4, 4])
+
+
+def test_the_rows_behind_the_active_suite(spark):
+    rows = [active_row("a", 90), active_row("old", 91, False), *[active_row("x", 3, None)] * 2, active_row(None, 3)]
+    product = frame(spark, rows, ACTIVE)
+    assert_rows(
+        product_checks.rule_breaches(product),
+        [("old", "window", 91, False), ("old", "flag", 91, False), *[("x", "flag", 3, None)] * 2],
+    )
+    assert_rows(
+        product_checks.unregistered_customers(product, customers_of(spark, customer("a"), customer("old"))),
+        [("x", 2, days_ago(3)), (None, 1, days_ago(3))],
+    )

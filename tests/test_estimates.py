@@ -36,7 +36,8 @@ def assert_quantiles(pairs, quantiles):
 
 def test_people_by_state(spark, folder):
     sql = f"""{WITH_SHOP}
-    SELECT if(grouping(customer_state), 'national', 'state'), customer_state, count(*), count(DISTINCT customer_unique_id)
+    SELECT if(grouping(customer_state), 'national', 'state'), customer_state,
+           count(*), count(DISTINCT customer_unique_id)
     FROM customers GROUP BY ROLLUP (customer_state)
     """
     for found, exact in paired(marketing.people_by_state(spark, folder), folder, sql, 2):
@@ -47,7 +48,8 @@ def test_rolling_buyers(spark, folder):
     sql = f"""{WITH_SHOP}
     SELECT day, count(DISTINCT customer_id) FILTER (bought >= day - 30), count(DISTINCT customer_id)
     FROM (SELECT DATE '{TODAY}' - i::INT AS day FROM range(365) t(i))
-    LEFT JOIN (SELECT customer_id, order_purchase_timestamp::DATE AS bought FROM orders) ON bought BETWEEN day - 90 AND day
+    LEFT JOIN (SELECT customer_id, order_purchase_timestamp::DATE AS bought FROM orders)
+         ON bought BETWEEN day - 90 AND day
     GROUP BY 1
     """
     for found, exact in paired(marketing.rolling_buyers(spark, folder), folder, sql, 1):

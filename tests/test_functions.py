@@ -12,12 +12,13 @@ from tests.comparing import assert_rows, rows_of
 from vitrine.errors import InvalidState
 from vitrine.functions import formats, utc
 from vitrine.functions.csv_lines import csv_fields
-from vitrine.functions.json_objects import json_text, json_type, tagged_fields, untagged
+from vitrine.functions.json_objects import json_text, json_type, object_fields, parse_tagged, untagged
 from vitrine.functions.states import require_state_code, state_code
 
 
 def applied(spark, function, texts):
-    return dict(rows_of(frame(spark, [(text,) for text in texts], "text string").select("text", function(F.col("text")))))
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return dict(rows_of(rows.select("text", function(F.col("text")))))
 
 
 def split_by_hand(line):
@@ -70,7 +71,7 @@ def test_json_fields_of_whole_cut_and_damaged_objects(spark):
             kind = json_type(entry.value)
             return F.struct(untagged(entry.key), kind, F.when(kind == "string", json_text(entry.value)))
 
-        return F.transform(F.map_entries(tagged_fields(text)), described)
+        return F.transform(F.map_entries(object_fields(parse_tagged(text))), described)
 
     assert applied(spark, fields, texts) == {text: fields_by_hand(text) for text in texts}
 
@@ -81,9 +82,13 @@ def test_json_fields_of_whole_cut_and_damaged_objects(spark):
         (
             lambda text: formats.strict_timestamp(text).isNotNull(),
             ["2024-02-29 23:59:59", "2026-03-08 02:30:00"],
-            ["2025-02-29 00:00:00", "2026-01-01T00:00:00", "2026-01-01 00:00:60", "2026-01-01 00:00:00\n", "2026-01-01"],
+            ["2025-02-29 00:00:00", *(f"2026-01-01{rest}" for rest in ("T00:00:00", " 00:00:60", " 00:00:00\n", ""))],
+        ),
+        (
+            formats.is_date,
+            ["2024-02-29"],
+            ["2026-02-30", "2026-1-1", " 2026-01-01", "0000-01-01", "٢٠٢٦-01-01", ""],
         ),
-        (formats.is_date, ["2024-02-29"], ["2026-02-30", "2026-1-1", " 2026-01-01", "0000-01-01", "٢٠٢٦-01-01", ""]),
         (
             formats.is_date_time,
             ["2026-01-01T00:00:00Z", "2026-01-01t00:00:00.123456789+23:59"],

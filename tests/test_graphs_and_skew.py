@@ -7,15 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import catalog_entry, frame
-from tests.comparing import assert_rows, physical_plan, rows_of, session_settings
+from tests.comparing import LIKE_A_CLUSTER, assert_rows, physical_plan, rows_of, session_settings
 from vitrine.operators.components import connected_components
 from vitrine.operators.lineage import upstream_tables
-from vitrine.operators.skew import broadcast_if_few, find_hot_keys, salted_join
+from vitrine.operators.skew import find_hot_keys, join_lookup, salted_join
 from vitrine.plans import governance, reading
 from vitrine.sources.inputs import SCHEMAS
 
-LIKE_A_CLUSTER = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 def components_by_hand(edges):
     groups = {node: {node} for edge in edges for node in edge}
@@ -26,23 +24,26 @@ def components_by_hand(edges):
     return [(node, min(group)) for node, group in groups.items()]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("last_pass_edges", [0, 40])
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, last_pass_edges):
     draw = random.Random(3)
     chain = [f"c{number}" for number in draw.sample(range(300), 300)]
     edges = [*zip(chain, chain[1:]), *(("hub", f"a{number}") for number in range(500))]
     edges += [(f"r{draw.randrange(200)}", f"r{draw.randrange(200)}") for _ in range(150)]
     edges += [("loop", "loop"), ("\U0001f600", "\uffee"), ("\uffee", "\U0001f600")]
     with session_settings(spark, {**LIKE_A_CLUSTER, "spark.sql.shuffle.partitions": "3"}):
-        assert_rows(connected_components(frame(spark, edges, "a string, b string")), components_by_hand(edges))
+        found = connected_components(frame(spark, edges, "a string, b string"), last_pass_edges)
+    assert_rows(found, components_by_hand(edges))
     assert_rows(connected_components(frame(spark, [], "a string, b string")), [])
 
 
 def test_depths_on_a_long_cycle(spark):
     size = 21
     entries = [catalog_entry(str(number), [f"db.{(number + 1) % size}"]) for number in range(size)]
+    depths = range(1, size + 1)
     assert_rows(
         upstream_tables(frame(spark, entries, SCHEMAS["data_products"])),
-        [(str(start), str((start + depth) % size), depth, True) for start in range(size) for depth in range(1, size + 1)],
+        [(str(start), str((start + depth) % size), depth, True) for start in range(size) for depth in depths],
     )
 
 
@@ -60,16 +61,18 @@ def test_a_salted_join_equals_the_plain_one_and_spreads_hot_and_null_keys(spark,
     assert max(Counter((row[0], row[-1]) for row in joined).values()) < 1000
 
 
-def test_a_lookup_is_broadcast_only_below_its_bound(spark):
-    rows, lookup = spark.range(100), spark.range(10)
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_lookup_is_broadcast_only_below_its_bound(spark, width, is_broadcast):
+    rows, lookup = spark.range(100), spark.range(10).withColumn("text", F.repeat(F.lit("x"), width))
     with session_settings(spark, LIKE_A_CLUSTER):
-        plans = [physical_plan(rows.join(broadcast_if_few(lookup, lookup, limit), "id")) for limit in (10, 9)]
-    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+        joined = join_lookup(rows, lookup, "id", "inner", spread_by="id", max_bytes=5000)
+        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+        assert_rows(joined, [(number, "x" * width) for number in range(10)])
 
 
 def test_deliveries_are_pruned_and_combined_before_their_shuffle(spark, data_dir):
     plan = physical_plan(reading.last_purchase_per_customer(spark, data_dir), "formatted")
-    assert "partial_max_by" in plan and "order_status" not in plan
+    assert "row_number(), 1, Partial" in plan and "order_status" not in plan
 
 
 def test_denied_events_are_found_before_anything_of_the_log_is_shuffled(spark, data_dir):

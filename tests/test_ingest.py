@@ -35,7 +35,10 @@ def test_text_is_kept_exactly_and_the_latest_delivery_wins(warehouse, tmp_path):
 
 
 def test_times_are_read_as_utc(warehouse, tmp_path):
-    rows = [order("a", None, datetime(2026, 3, 8, 2, 30), status=None), order("b", "c", datetime(1970, 1, 1, 0, 0, 0, 5))]
+    rows = [
+        order("a", None, datetime(2026, 3, 8, 2, 30), status=None),
+        order("b", "c", datetime(1970, 1, 1, 0, 0, 0, 5)),
+    ]
     write_delivery(tmp_path / "in/a.csv", ORDERS, *rows)
     load(warehouse, ORDERS, tmp_path / "in")
     assert_rows(loaded(warehouse).drop("landing_seq"), [row[:8] for row in rows])
@@ -77,7 +80,8 @@ def test_a_faulty_delivery_fails_the_load_and_keeps_the_table(warehouse, tmp_pat
 
 
 def test_landing_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {"orders/a b+c%20é.csv": [f"line {number}" if number % 7 else "" for number in range(900)], "note.txt": ["x"]}
+    many_lines = [f"line {number}" if number % 7 else "" for number in range(900)]
+    files = {"orders/a b+c%20é.csv": many_lines, "note.txt": ["x"]}
     for path, lines in files.items():
         write_text(tmp_path / "landing zone" / path, *lines)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

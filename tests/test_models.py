@@ -58,7 +58,9 @@ def test_repurchase_scores_with_next_to_no_history(spark, warehouse, ages):
 
 def test_segments_are_a_good_clustering(spark, data_dir, warehouse):
     result = marketing.active_segments(spark, data_dir, warehouse=warehouse)
-    facts = f"{WITH_SHOP} SELECT customer_id, dias_desde_ultima_compra, n_orders FROM active JOIN buyers USING (customer_id)"
+    facts = f"""{WITH_SHOP}
+    SELECT customer_id, dias_desde_ultima_compra, n_orders FROM active JOIN buyers USING (customer_id)
+    """
     assert_matches_sql(result.drop("segment"), data_dir, facts)
     members = result.toPandas()
     points = np.column_stack([members.dias_desde_ultima_compra.clip(lower=0), np.log(members.n_orders)])
@@ -93,7 +95,11 @@ def test_planted_sweeps_are_found_in_a_week_that_was_not_learned_from(spark, war
         use("busy", hour, draw.choices(range(30), k=draw.randint(40, 80)))
         use("quiet", hour, draw.choices(range(3), k=draw.randint(0, 4)))
     use("quiet", days_ago(15, 3), range(30))
-    planted = {("quiet", days_ago(2, 3)): range(30), ("busy", days_ago(3, 3)): range(50, 75), (None, days_ago(4, 3)): range(20)}
+    planted = {
+        ("quiet", days_ago(2, 3)): range(30),
+        ("busy", days_ago(3, 3)): range(50, 75),
+        (None, days_ago(4, 3)): range(20),
+    }
     for (principal, hour), tables in planted.items():
         use(principal, hour, tables)
 
@@ -102,7 +108,8 @@ def test_planted_sweeps_are_found_in_a_week_that_was_not_learned_from(spark, war
     is_last_week = in_window(F.col("hour_start"), TODAY, 6)
     Habits.learn(hours.where(~is_last_week), warehouse)
     flagged = Habits.load(warehouse).unusual_hours(hours.where(is_last_week))
-    assert_rows(flagged.select("principal", "hour_start", "n_events"), [(*key, len(tables)) for key, tables in planted.items()])
+    expected = [(*key, len(tables)) for key, tables in planted.items()]
+    assert_rows(flagged.select("principal", "hour_start", "n_events"), expected)
 
 
 def test_the_given_log_has_few_unusual_hours_and_its_widest_hour_is_one(spark, data_dir, warehouse):

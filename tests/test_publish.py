@@ -10,7 +10,7 @@ from vitrine.errors import PublicationRefused
 from vitrine.jobs import daily, publish
 from vitrine.jobs.ingest import upsert
 from vitrine.operators import products, reads
-from vitrine.operators.curation import curated, latest_deliveries
+from vitrine.operators.curation import curated
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
 
 CUSTOMER_ROWS = [customer("ana", "SP"), customer("bia", "SP"), customer("caio", "RJ"), customer("idle", None)]
@@ -27,12 +27,12 @@ CAIO = ("caio", "p", "RJ", days_ago(90, 0), 90, True, TODAY)
 
 @pytest.fixture
 def customers(spark):
-    return latest_deliveries(CUSTOMERS, customers_of(spark, *CUSTOMER_ROWS))
+    return curated(CUSTOMERS, customers_of(spark, *CUSTOMER_ROWS))
 
 
 @pytest.fixture
 def orders(spark):
-    return latest_deliveries(ORDERS, orders_of(spark, *ORDER_ROWS))
+    return curated(ORDERS, orders_of(spark, *ORDER_ROWS))
 
 
 @pytest.fixture
@@ -96,8 +96,8 @@ def test_the_gate_puts_each_row_in_exactly_one_table(spark, warehouse):
     with pytest.raises(PublicationRefused):
         publish.publish_valid_active_customers(customers, orders, product, quarantine, TODAY, window_days=1)
     assert_rows(product.read(), [ANA])
-    broken = [("customer_unique_id", "required"), ("customer_state", "pattern"), ("dias_desde_ultima_compra", "minimum")]
-    assert_rows(quarantine.read().select("customer_id", "broken_rules"), [("bad", broken)])
+    broken = {"customer_unique_id": "required", "customer_state": "pattern", "dias_desde_ultima_compra": "minimum"}
+    assert_rows(quarantine.read().select("customer_id", "broken_rules"), [("bad", list(broken.items()))])
 
 
 def test_a_refresh_equals_a_rebuild_and_its_rerun_keeps_the_changes(warehouse, customers, orders):
@@ -124,18 +124,28 @@ def outcomes(warehouse, last):
 
 def test_the_daily_run_resumes_and_redoes_only_what_is_out_of_date(warehouse, customers, orders):
     jobs = ["customers", "customers_by_state", "orders", "active_customers"]
+    day = daily.DailyRun(warehouse, TODAY)
     with pytest.raises(PublicationRefused):
-        daily.run_day(warehouse, customers, orders.limit(0), TODAY)
+        day.run(customers, orders.limit(0))
     assert outcomes(warehouse, 4) == dict(zip(jobs, ["succeeded", "succeeded", "failed"]))
     assert warehouse.table("active_customers").current() is None
 
-    daily.run_day(warehouse, customers, orders, TODAY)
+    day.run(customers, orders)
     assert outcomes(warehouse, 4) == dict(zip(jobs, ["skipped", "skipped", "succeeded", "succeeded"]))
-    daily.run_day(warehouse, customers, orders, TODAY)
+    day.run(customers, orders)
     assert outcomes(warehouse, 4) == dict.fromkeys(jobs, "skipped")
-    assert_rows(daily.run_figures(warehouse, TODAY), [(TODAY, 4, 5, 3, 4, 2, 90)])
+    assert_rows(day.figures(), [(TODAY, 4, 5, 3, 4, 2, 90)])
 
-    daily.run_day(warehouse, customers, orders, TODAY, window_days=91)
+    daily.DailyRun(warehouse, TODAY, window_days=91).run(customers, orders)
     assert outcomes(warehouse, 4) == dict(zip(jobs, ["skipped", "skipped", "skipped", "succeeded"]))
-    daily.run_day(warehouse, customers.where("customer_state = 'SP'"), orders, TODAY, reload=True)
-    assert_rows(daily.run_figures(warehouse, TODAY), [(TODAY, 2, 5, 1, 2, 1, 90)])
+    day.run(customers.where("customer_state = 'SP'"), orders, reload=True)
+    assert_rows(day.figures(), [(TODAY, 2, 5, 1, 2, 1, 90)])
+
+
+def test_a_second_daily_run_takes_in_what_a_stream_changed_meanwhile(spark, warehouse, customers, orders):
+    day = daily.DailyRun(warehouse, TODAY)
+    day.run(customers, orders)
+    newcomer = customers_of(spark, customer("stranger", "BA", seq=2))
+    assert upsert(CUSTOMERS, newcomer, warehouse.table("customers"), max_pending_share=1).pending
+    day.run(customers, orders)
+    assert_rows(day.figures(), [(TODAY, 5, 5, 4, 5, 3, 90)])

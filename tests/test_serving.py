@@ -25,7 +25,8 @@ def active(spark):
 
 
 def written_lines(warehouse):
-    return [line for path in Path(warehouse.folder).rglob("part-*.txt") for line in path.read_text("utf-8").splitlines()]
+    paths = Path(warehouse.folder).rglob("part-*.txt")
+    return [line for path in paths for line in path.read_text("utf-8").splitlines()]
 
 
 def test_states_are_ranked_by_number_not_by_text(spark, warehouse):
@@ -65,7 +66,7 @@ def test_a_campaign_list_comes_newest_first(active):
 
 
 def test_ranking_in_heats_equals_ranking_each_group_whole(spark):
-    rows = spark.range(600, numPartitions=7).select((F.col("id") % 3).alias("group"), (F.col("id") * 37 % 601).alias("n"))
+    rows = spark.range(600, numPartitions=7).select(F.col("id") % 3, F.col("id") * 37 % 601).toDF("group", "n")
     best = ranked_within(rows, "group", [F.desc("n")], limit=5)
     values = {group: sorted((n * 37 % 601 for n in range(group, 600, 3)), reverse=True) for group in range(3)}
     assert_rows(best, [(rank, group, n) for group in values for rank, n in enumerate(values[group][:5], 1)])

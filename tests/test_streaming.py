@@ -5,7 +5,17 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import TODAY, customer, customers_of, days_ago, frame, order, write_delivery, write_parquet, write_text
+from tests.building import (
+    TODAY,
+    customer,
+    customers_of,
+    days_ago,
+    frame,
+    order,
+    write_delivery,
+    write_parquet,
+    write_text,
+)
 from tests.comparing import assert_rows
 from vitrine.sources.deliveries import stream_deliveries
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
@@ -60,7 +70,11 @@ def test_a_customer_is_added_once(spark, warehouse, tmp_path):
 
 def test_orders_keep_their_latest_delivery_without_rewriting_the_table(spark, warehouse, tmp_path):
     table = warehouse.table("t")
-    stream = Arrivals(spark, tmp_path, "raw_orders", lambda rows, run: curated.upsert_deliveries(ORDERS, rows, table, run))
+
+    def start(rows, run):
+        return curated.upsert_deliveries(ORDERS, rows, table, run)
+
+    stream = Arrivals(spark, tmp_path, "raw_orders", start)
     history = [order(f"old{number}", "c", None, 100 + number) for number in range(20)]
     stream.run(*history, order("a", "c", days_ago(1), 5, "shipped"), order("b", "c", days_ago(1), 1, "created"))
     stream.run(order("a", "c", days_ago(1), 4, "approved"), order("b", None, None, 6, ""))
@@ -75,11 +89,7 @@ def test_orders_keep_their_latest_delivery_without_rewriting_the_table(spark, wa
 
 def test_state_counts_follow_moves_and_survive_a_stop_between_their_two_tables(spark, warehouse, tmp_path):
     state, counts = warehouse.table("state"), warehouse.table("counts")
-
-    def start(rows, run):
-        return products.maintain_customers_by_state(rows, state, counts, run)
-
-    stream = Arrivals(spark, tmp_path, "raw_customers", start)
+    stream = Arrivals(spark, tmp_path, "raw_customers", products.LiveCustomersByState(state, counts).follow)
     stream.run(customer("a", "AC", 1), customer("b", "BA", 5))
     stream.run_until_commit_of(counts, customer("a", None, 2), customer("b", "AC", 4), customer("c", "BA", 3))
     assert_rows(counts.read(), [("AC", 1), ("BA", 1)])
@@ -95,7 +105,7 @@ def test_corrected_orders_withdraw_their_purchases(spark, warehouse, tmp_path):
     dates = [TODAY]
 
     def start(rows, run):
-        return products.maintain_active_customers(rows, customers, state, product, run, dates[-1])
+        return products.LiveActiveCustomers(state, product, customers, dates[-1]).follow(rows, run)
 
     def assert_days(**days):
         assert_rows(product.read().select("customer_id", "dias_desde_ultima_compra"), days.items())
@@ -112,12 +122,16 @@ def test_corrected_orders_withdraw_their_purchases(spark, warehouse, tmp_path):
 
 
 def test_denials_count_once_in_their_own_hour(spark, warehouse, tmp_path):
-    grants, counts = frame(spark, [("crm", "shop", "t", ["SELECT"])] * 2, SCHEMAS["access_grants"]), warehouse.table("counts")
-    stream = Arrivals(spark, tmp_path, "access_log", lambda rows, run: monitoring.watch_denied_access(rows, grants, counts, run))
+    grants = frame(spark, [("crm", "shop", "t", ["SELECT"])] * 2, SCHEMAS["access_grants"])
+    counts = warehouse.table("counts")
+
+    def start(rows, run):
+        return monitoring.watch_denied_access(rows, grants, counts, run)
 
     def event(number, age, permission, principal="crm"):
         return (number, days_ago(age) + timedelta(minutes=number), principal, "shop", "t", permission, days_ago(0))
 
+    stream = Arrivals(spark, tmp_path, "access_log", start)
     stream.run(event(1, 400, "SELECT"), event(2, 1, "DROP", None), event(3, 2, "SELECT"))
     stream.run_until_commit_of(counts, event(4, 400, "DROP"), event(4, 400, "DROP"), event(1, 400, "SELECT"))
     for _ in range(2):
@@ -128,11 +142,14 @@ def test_denials_count_once_in_their_own_hour(spark, warehouse, tmp_path):
 
 def test_state_parameters_are_counted_by_outcome(spark, warehouse, tmp_path):
     counts = warehouse.table("counts")
-    stream = Arrivals(spark, tmp_path, "api_requests", lambda rows, run: monitoring.watch_state_parameters(rows, counts, run))
+
+    def start(rows, run):
+        return monitoring.watch_state_parameters(rows, counts, run)
 
     def request(number, estado, path="/clientes/ativos"):
         return (number, days_ago(3), None, path, estado, None, days_ago(0))
 
+    stream = Arrivals(spark, tmp_path, "api_requests", start)
     stream.run(request(0, "SP", "/clientes/por-estado"))
     assert_rows(counts.read(), [])
     stream.run(request(1, None), request(2, " sp"), request(3, ""))

@@ -6,14 +6,15 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.building import arrow_table, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from vitrine.errors import PublicationRefused
 from vitrine.operators.changes import differences
 from vitrine.sources import catalog
-from vitrine.sources.scratch import scratch_root
+from vitrine.sources.scratch import materialize_counting, scratch_root
 from vitrine.sources.tables import refuse_empty
 from vitrine.sources.warehouse import Warehouse
 
@@ -27,7 +28,8 @@ def assert_table(table, expected):
 
 
 def test_partition_values_stay_the_text_they_were(spark, warehouse):
-    states = ["07", "7", " SP", "sp", None, "null", "a/b", "a:b", "%20", "o'k", "${x}", "a\\b", "{a,b}", "*", "SÃ", "\t"]
+    states = ["07", "7", " SP", "sp", None, "null"]
+    states += ["a/b", "a:b", "%20", "o'k", "${x}", "a\\b", "{a,b}", "*", "SÃ", "\t"]
     rows = [(str(number), state) for number, state in enumerate(states)]
     table = warehouse.table("t")
     version = table.publish(frame(spark, rows, SCHEMA), "state")
@@ -98,22 +100,48 @@ def test_a_keyed_table_follows_random_changes_and_folds_them_in(spark, warehouse
             wanted[str(key)] = draw.choice(["RJ", "MG", None, "removed"])
         wanted = {key: state for key, state in wanted.items() if state != "removed"}
         rows = frame(spark, wanted.items(), SCHEMA)
-        versions.append(table.update("id", lambda stored, rows=rows: differences(stored, rows, "id")))
+        versions.append(table.update(versions[-1], differences(table.read(), rows, "id"), "id"))
         assert_table(table, wanted.items())
     assert versions[2].folders == versions[0].folders and len(versions[2].pending) == 2
     assert versions[-1].folders != versions[0].folders
-    assert table.update("id", lambda stored: differences(stored, rows, "id")) == versions[-1]
+    assert table.update(versions[-1], differences(table.read(), rows, "id"), "id") == versions[-1]
     assert not table.fold_changes().pending
     assert_table(table, wanted.items())
 
 
+def test_wanted_rows_are_picked_before_they_meet_the_pending_changes(spark, warehouse):
+    table = warehouse.table("t")
+    first = table.publish(frame(spark, [("stays", "SP"), ("leaves", "SP"), ("arrives", "RJ")], SCHEMA))
+    moved = frame(spark, [("stays", "SP"), ("leaves", "RJ"), ("arrives", "SP")], SCHEMA)
+    assert table.update(first, differences(table.read(), moved, "id"), "id", max_pending_share=1).pending
+    matching = table.read_matching(frame(spark, [("SP",)], "state string"))
+    plan = physical_plan(matching)
+    assert plan.index("LeftAnti") < plan.index("LeftSemi")
+    assert_rows(matching, [("stays", "SP"), ("arrives", "SP")])
+
+
+def test_tasks_that_fail_and_run_again_count_and_write_their_rows_once(spark, warehouse):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    table = warehouse.table("t")
+    rows = spark.range(100, numPartitions=4).mapInArrow(fail_first_attempt, "id long")
+    assert table.publish(rows).metrics == {"rows": 100}
+    stored, n_even = materialize_counting(rows, F.col("id") % 2 == 0)
+    assert n_even == 50
+    for written in (table.read(), stored):
+        assert_rows(written, [(number,) for number in range(100)])
+
+
 def test_an_append_ignores_what_a_killed_append_left_behind(spark, warehouse):
     rows = frame(spark, [("a", "SP"), ("a", "SP"), ("b", None)], SCHEMA)
     table = warehouse.folder_table("t", rows.schema, "state")
     finished_task = Path(table.folder, "_temporary/0/task_202606150600_0001_m_000000/state=SP")
     finished_task.mkdir(parents=True)
     pq.write_table(arrow_table([("a",)], "id string"), finished_task / "part-0.parquet")
-    assert [table.append_unseen(rows, "id") for _ in range(2)] == [2, 0]
+    assert [table.append_unseen(rows.distinct(), "id") for _ in range(2)] == [2, 0]
     assert_rows(table.read(), [("a", "SP"), ("b", None)])
 
 

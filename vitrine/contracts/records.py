@@ -1,25 +1,46 @@
 """Checking the JSON rows that all products publish, each against its own product's contract.
 
-The rules travel to the records, so payloads are parsed where they are read. Only violations and departures
-from a contract are shuffled.
+The rules travel to the records, so payloads are parsed where they are read. Only violations and departures from a
+contract are shuffled. Spark broadcasts the rules while the catalog's files are under its threshold; beyond it,
+adaptive execution splits the products that hold most of the records.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.contracts.rules import field_rules, keyword, parsed_contracts
 from vitrine.functions.formats import breaks_format, try_java_pattern
-from vitrine.functions.json_objects import json_text, json_type, tagged_fields, untagged
+from vitrine.functions.json_objects import json_text, json_type, object_fields, parse_tagged, tagged, untagged
 from vitrine.operators.frames import computed_once
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, the payload's (field_name, value) without JSON nulls; null if it is no JSON object."""
-    present = F.map_entries(F.map_filter(tagged_fields(F.col("payload")), lambda _, value: value.isNotNull()))
-    fields = F.transform(present, lambda entry: F.struct(untagged(entry.key).alias("field_name"), entry.value.alias("value")))
-    return records.withColumn("fields", computed_once(fields)).drop("payload")
+    """Replace the payload with ``fields``, a tagged map that is null if the payload is no JSON object."""
+    parsed = records.withColumn("parsed", computed_once(parse_tagged(F.col("payload"))))
+    return parsed.withColumn("fields", object_fields(F.col("parsed"))).drop("payload", "parsed")
+
+
+def _described(fields: DataFrame) -> DataFrame:
+    """Add ``field_name`` and ``found_type`` to rows that hold one entry (key, value) of a tagged map."""
+    return fields.withColumns({"field_name": untagged(F.col("key")), "found_type": json_type(F.col("value"))})
+
+
+def _fields_to_judge(records: DataFrame, contracts: DataFrame) -> DataFrame:
+    """A row for each field that a record has or must have. A record without any keeps one row with a null name."""
+    terms = contracts.select("product", "allows_extra", F.transform("required", tagged).alias("required"))
+    present = F.map_keys("fields")
+    names = F.concat(present, F.array_except("required", present))
+    # The zip pads the shorter list, which gives the absent fields a null value.
+    entries = F.arrays_zip(names.alias("key"), F.map_values("fields").alias("value"))
+    fields = _with_fields(records.join(terms, "product")).select(
+        "record_id", *terms.columns, F.isnotnull("fields").alias("is_object"), F.inline_outer(entries)
+    )
+    return _described(fields)
 
 
 def _value_rules(contracts: DataFrame) -> DataFrame:
@@ -29,75 +50,63 @@ def _value_rules(contracts: DataFrame) -> DataFrame:
         "field_name",
         F.lit(True).alias("is_declared"),
         try_java_pattern(keyword("declaration", "pattern")).alias("pattern"),
-        *(keyword("declaration", name).alias(name) for name in ("type", "format", "const")),
+        *(keyword("declaration", name).alias(name) for name in ("type", "format", "minimum", "maximum", "const")),
         F.to_json(keyword("declaration", "const", "variant")).startswith('"').alias("const_is_text"),
-        *(keyword("declaration", name, "string").alias(name) for name in ("minimum", "maximum")),
     )
 
 
 def _is_less(left: Column, right: Column) -> Column:
-    """Compare two numbers given as text: exactly if both fit a decimal, else as doubles."""
-    exactly = left.try_cast("decimal(38,9)") < right.try_cast("decimal(38,9)")
-    return F.coalesce(exactly, left.try_cast("double") < right.try_cast("double"))
+    """Compare two numbers given as text, in the cheapest and most exact type that holds both."""
+    return F.coalesce(*(left.try_cast(kind) < right.try_cast(kind) for kind in ("long", "decimal(38,9)", "double")))
 
 
-def _broken_by_value() -> dict[str, Column]:
-    """When a field that is present breaks each rule. Only a rightly typed value is checked further."""
-    found, text, wanted = F.col("found_type"), json_text(F.col("value")), F.col("type")
+def _broken_rules() -> dict[str, Column]:
+    """When a field breaks each rule. Only a rightly typed value is checked further."""
+    found, wanted, text = F.col("found_type"), F.col("type"), json_text(F.col("value"))
     is_typed = wanted.isNull() | (found == wanted) | ((found == "integer") & (wanted == "number"))
-    is_text, is_number = is_typed & (found == "string"), is_typed & found.isin("integer", "number")
-    return {
-        "additionalProperties": F.isnotnull("value") & F.isnull("is_declared") & ~F.col("allows_extra"),
-        "type": ~is_typed,
+    is_text, is_number = found == "string", found.isin("integer", "number")
+    by_keyword = {
         "pattern": is_text & ~F.regexp_like(text, "pattern"),
         "format": is_text & breaks_format(text, F.col("format")),
         "minimum": is_number & _is_less(text, F.col("minimum")),
         "maximum": is_number & _is_less(F.col("maximum"), text),
-        "const": is_typed & ((text != F.col("const")) | ((found == "string") != F.col("const_is_text"))),
+        "const": (text != F.col("const")) | (is_text != F.col("const_is_text")),
+    }
+    return {
+        "json": ~F.col("is_object"),
+        "required": F.isnull("value") & F.array_contains("required", F.col("key")),
+        "additionalProperties": F.isnotnull("value") & F.isnull("is_declared") & ~F.col("allows_extra"),
+        "type": ~is_typed,
+        **{name: F.isnotnull(name) & is_typed & is_broken for name, is_broken in by_keyword.items()},
     }
 
 
 def record_violations(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per record, top-level field and broken rule. Records without a readable contract are skipped.
 
-    A JSON null counts as an absent field. A payload that is no complete JSON object breaks only the rule
-    ``json``, under an empty field name.
+    A JSON null counts as an absent field. A payload that is no complete JSON object breaks only the rule ``json``,
+    under an empty field name.
     """
-    contracts = parsed_contracts(catalog)
-    parsed = _with_fields(records.join(contracts.drop("properties"), "product"))
-
-    def without_value(name: Column) -> Column:
-        return F.struct(name.alias("field_name"), F.lit(None).cast("string").alias("value"))
-
-    absent = F.transform(F.array_except("required", "fields.field_name"), without_value)
-    to_judge = F.coalesce(F.concat("fields", absent), F.array(without_value(F.lit(""))))
-    fields = parsed.select(
-        "record_id", "product", "allows_extra", F.isnotnull("fields").alias("is_object"), F.inline(to_judge)
-    ).withColumn("found_type", json_type(F.col("value")))
-    conditions = {
-        "json": ~F.col("is_object"),
-        "required": F.col("is_object") & F.isnull("value"),
-        **_broken_by_value(),
-    }
-    broken = F.array(*(F.when(is_broken, name) for name, is_broken in conditions.items()))
+    contracts, rules = parsed_contracts(catalog), _broken_rules()
+    broken = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
     return (
-        fields.join(_value_rules(contracts), ["product", "field_name"], "left")
+        _fields_to_judge(records, contracts)
+        .join(_value_rules(contracts), ["product", "field_name"], "left")
+        .where(reduce(or_, rules.values()))
         .select("record_id", "product", "field_name", F.explode(broken).alias("rule_name"))
         .where(F.isnotnull("rule_name"))
+        .fillna({"field_name": ""})
         .distinct()
     )
 
 
 def schema_drift(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fields that products publish undeclared or with another type: how often, since and until when."""
-    found = (
-        _with_fields(records)
-        .select("record_id", "product", "published_at", F.inline("fields"))
-        .withColumn("found_type", json_type(F.col("value")))
-    )
+    found = _described(_with_fields(records).select("record_id", "product", "published_at", F.explode("fields")))
     declared = field_rules(catalog).select("product", "field_name", F.col("field_type").alias("declared_type"))
     return (
-        found.join(declared, ["product", "field_name"], "left")
+        found.where(F.isnotnull("value"))
+        .join(declared, ["product", "field_name"], "left")
         .where(~F.col("found_type").eqNullSafe(F.col("declared_type")))
         .groupBy("product", "field_name", "found_type", "declared_type")
         .agg(

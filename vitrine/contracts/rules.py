@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.formats import try_java_pattern
-from vitrine.functions.json_objects import tagged_fields
+from vitrine.functions.json_objects import object_fields, parse_tagged
 from vitrine.operators.frames import stacked
 
 
 def parsed_contracts(catalog: DataFrame) -> DataFrame:
     """Per product whose contract is a JSON object: its ``properties``, ``required`` names and ``allows_extra``."""
     document = F.col("document")
-    parsed = F.when(tagged_fields(F.col("contract_json")).isNotNull(), F.try_parse_json("contract_json"))
+    is_object = object_fields(parse_tagged(F.col("contract_json"))).isNotNull()
+    parsed = F.when(is_object, F.try_parse_json("contract_json"))
     extra = F.to_json(F.try_variant_get(document, "$.additionalProperties", "variant"))
     required = F.array_compact(F.try_variant_get(document, "$.required", "array<string>"))
     return (

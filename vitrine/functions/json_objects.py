@@ -1,4 +1,9 @@
-"""The top-level fields of JSON objects whose shape is not known in advance."""
+"""The top-level fields of JSON objects whose shape is not known in advance.
+
+Spark's JSON functions are too forgiving for a validator: they ignore whatever follows the first value, ``from_json``
+reads ``"7"`` and ``7`` alike, and a variant does not keep ``7.0`` apart from ``7``. So every string, names included,
+gets a one-letter tag before parsing, and an untagged end marker, which no input can forge, must follow the object.
+"""
 
 from __future__ import annotations
 
@@ -10,25 +15,30 @@ _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _TAG = "s"
 
 
-def tagged_fields(text: Column) -> Column:
-    """A map of the fields of one complete JSON object; null for any other text.
+def parse_tagged(text: Column) -> Column:
+    """The costly step, whose result ``object_fields`` reads twice."""
+    marked = F.concat(F.lit("["), F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1'), F.lit(',{"end":0}]'))
+    return F.from_json(marked, "array<map<string,string>>", _STRICT)
+
+
+def object_fields(parsed: Column) -> Column:
+    """A map of the fields of one complete JSON object; null if the text was anything else.
 
-    ``from_json`` alone reads ``"7"`` and ``7`` alike and ignores whatever follows the first value. So each
-    string, names included, first gets a one-letter tag, and an untagged end marker must follow the object.
     Read the entries with ``untagged``, ``json_type`` and ``json_text``. A repeated name gives several.
     """
-    tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1')
-    values = F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":0}]')), "array<map<string,string>>", _STRICT)
-    complete = F.filter(F.array(values), lambda pair: F.map_contains_key(F.get(pair, 1), "end"))
-    return F.get(F.get(complete, 0), 0)
+    return F.when(F.map_contains_key(F.get(parsed, 1), "end"), F.get(parsed, 0))
+
+
+def tagged(name: Column) -> Column:
+    return F.concat(F.lit(_TAG), name)
 
 
-def untagged(tagged: Column) -> Column:
-    return F.substr(tagged, F.lit(len(_TAG) + 1))
+def untagged(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_TAG) + 1))
 
 
 def json_type(value: Column) -> Column:
-    """The JSON Schema type of a value. An integer is a number without fraction or exponent."""
+    """The JSON Schema type of a value; null for a JSON null. An integer is a number without fraction or exponent."""
     return (
         F.when(value.startswith(_TAG), "string")
         .when(value.isin("true", "false"), "boolean")

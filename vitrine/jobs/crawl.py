@@ -47,7 +47,8 @@ def _column_differences(declared: dict[str, str], found: dict[str, str]) -> Iter
 def _inspect(table: FolderTable, folder: str) -> list[Finding]:
     """Compare the table's columns with those of a folder's files, whose footers the executors read."""
     value = partition_value(folder)
-    declared = {column.name: column.dataType.simpleString() for column in table.schema if column.name != table.partition_by}
+    declared = {column.name: column.dataType.simpleString() for column in table.schema}
+    del declared[table.partition_by]
     try:
         found = table.spark.read.parquet(files.literal(f"{table.folder}/{folder}"), mergeSchema=True).dtypes
     except (PySparkException, Py4JJavaError) as error:
@@ -79,6 +80,10 @@ def crawl(table: FolderTable) -> list[Finding]:
 def crawled_partitions(table: FolderTable) -> DataFrame:
     """Each partition with the crawl that found it and the rows that can be read in it through the catalog."""
     column = table.partition_by
-    found = crawl_log(table).read().where(F.col("kind") == "added").select(F.col("partition_value").alias(column), "crawl")
+    added = crawl_log(table).read().where(F.col("kind") == "added").withColumnRenamed("partition_value", column)
     sizes = table.read().groupBy(F.col(column).cast("string").alias(column)).count()
-    return stacked(found, sizes).groupBy(column).agg(F.min("crawl").alias("found_in_crawl"), sum_or_zero("count").alias("n_rows"))
+    return (
+        stacked(added, sizes)
+        .groupBy(column)
+        .agg(F.min("crawl").alias("found_in_crawl"), sum_or_zero("count").alias("n_rows"))
+    )

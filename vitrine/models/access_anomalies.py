@@ -47,9 +47,10 @@ def hourly_use(access_log: DataFrame, grants: DataFrame) -> DataFrame:
     attempts = access_log.groupBy(*ATTEMPT, utc_floor("event_time", HOUR).alias("hour_start")).agg(
         F.count_distinct("event_id").alias("n_events")
     )
+    actor, resource = F.struct("principal"), F.struct("database_name", "table_name")
     return (
         decided(attempts, grants)
-        .groupBy(F.struct("principal").alias("actor"), F.struct("database_name", "table_name").alias("resource"), "hour_start")
+        .groupBy(actor.alias("actor"), resource.alias("resource"), "hour_start")
         .agg(
             F.sum("n_events").alias("n_events"),
             sum_or_zero(F.when(~F.col("allowed"), F.col("n_events"))).alias("n_denied"),

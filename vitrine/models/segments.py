@@ -39,7 +39,10 @@ def _standardised_features(habits: DataFrame) -> Column:
     """The feature vector, scaled to mean 0 and variance 1 over these customers. A constant becomes 0."""
     features = [_recency(), _frequency()]
     moments = habits.agg(*(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
-    scaled = [(feature - mean) / deviation if deviation else F.lit(0.0) for feature, (mean, deviation) in zip(features, moments)]
+    scaled = [
+        (feature - mean) / deviation if deviation else F.lit(0.0)
+        for feature, (mean, deviation) in zip(features, moments, strict=True)
+    ]
     return array_to_vector(F.array(*scaled))
 
 
@@ -54,6 +57,17 @@ def _best_clustering(pairs: DataFrame, n_segments: int, total_variance: float) -
     return min(fits, key=lambda model: model.summary.trainingCost)
 
 
+def _with_segments(habits: DataFrame, n_customers: int, n_segments: int, folder: str) -> DataFrame:
+    if not n_customers:
+        return habits.withColumn("segment", F.lit(0))
+    features = _standardised_features(habits)
+    # Sorted, so that the same seed starts from the same centres in every run.
+    pairs = habits.groupBy(_recency().alias(_DAYS), "n_orders").count().orderBy(_DAYS, "n_orders")
+    weighted = materialize(pairs, folder).withColumn("features", features)
+    model = _best_clustering(weighted, n_segments, total_variance=2 * n_customers)
+    return model.transform(habits.withColumn("features", features)).drop("features")
+
+
 def segment_profiles(members: DataFrame) -> DataFrame:
     """Each segment's size and centre, the latter in days and in orders (their geometric mean)."""
     return members.groupBy("segment").agg(
@@ -72,16 +86,10 @@ def learn_segments(
     window_days: int = WINDOW_DAYS,
     n_segments: int = N_SEGMENTS,
 ) -> Version:
-    """Publish each active customer's ``segment`` in ``members``, and the segments' sizes and centres in ``profiles``."""
-    active = buyer_totals(orders, snapshot_date).where(F.col(_DAYS) <= window_days).join(customers, "customer_id", "left_semi")
+    """Publish each active customer's ``segment`` in ``members``, and each segment's size and centre in ``profiles``."""
+    recent = buyer_totals(orders, snapshot_date).where(F.col(_DAYS) <= window_days)
     with work_folder(members.spark) as folder:
-        habits, n_customers = materialize_counting(active, F.lit(True), folder)
-        assigned = habits.withColumn("segment", F.lit(0))
-        if n_customers:
-            features = _standardised_features(habits)
-            pairs = materialize(habits.groupBy(_recency().alias(_DAYS), "n_orders").count().orderBy(_DAYS, "n_orders"), folder)
-            model = _best_clustering(pairs.withColumn("features", features), n_segments, total_variance=2 * n_customers)
-            assigned = model.transform(habits.withColumn("features", features)).drop("features")
-        version = members.publish(assigned)
+        habits, n_customers = materialize_counting(recent.join(customers, "customer_id", "semi"), F.lit(True), folder)
+        version = members.publish(_with_segments(habits, n_customers, n_segments, folder))
     profiles.publish(segment_profiles(members.read(version)))
     return version

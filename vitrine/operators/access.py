@@ -132,7 +132,7 @@ def permission_checks(access_log: DataFrame, grants: DataFrame) -> DataFrame:
 def internal_table_access(access_log: DataFrame, policy: DataFrame, grants: DataFrame) -> DataFrame:
     """Consumers' attempts on tables that are not published products. An allowed one is a real exposure."""
     published = policy.select(F.col("owner_domain").alias("database_name"), F.col("product").alias("table_name"))
-    internal = usage(access_log.where(is_consumer_on_table())).join(published, published.columns, "left_anti")
+    internal = usage(access_log.where(is_consumer_on_table())).join(published, published.columns, "anti")
     return (
         decided(internal, grants)
         .groupBy(*HOLDING)

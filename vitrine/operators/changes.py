@@ -13,15 +13,10 @@ def _packed(rows: DataFrame, key: str, columns: list[str], name: str) -> DataFra
 
 
 def newer_deliveries(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
-    """The changes that merge ``latest_deliveries`` into a stored table; an older or repeated one makes none.
-
-    The semi join lets Spark filter the stored table by a small batch's keys instead of shuffling it. For a
-    large batch, both joins share one shuffle.
-    """
-    touched = _packed(stored.join(latest.select(key), key, "left_semi"), key, stored.columns, "before")
-    paired = _packed(latest, key, stored.columns, "after").join(touched, key, "left")
+    """The changes that merge curated deliveries into stored rows; an older or repeated delivery makes none."""
+    before, after = _packed(stored, key, stored.columns, "before"), _packed(latest, key, stored.columns, "after")
     is_newer = F.isnull("before.landing_seq") | (F.col("after.landing_seq") > F.col("before.landing_seq"))
-    return paired.where(is_newer).select(key, "before", "after")
+    return after.join(before, key, "left").where(is_newer).select(key, "before", "after")
 
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -1,23 +1,26 @@
 """Connected components, by contracting the graph until nothing is left to connect.
 
-In a pass, each task joins up the edges that it holds and reports for every node the smallest one that they
-connect it to, its root. A node that is reported with several roots links them, and those links are the next, smaller graph. A hub
-with millions of edges is split over tasks and leaves each as one row; a chain shrinks by a constant factor per
-pass, so the passes are logarithmic in its length.
+In a pass, each task joins up the edges that it holds and reports for every node the smallest one that they connect
+it to, its root. A node that is reported with several roots links them, and those links are the next, smaller graph.
+A hub with millions of edges is split over tasks and leaves each as one row. A chain shrinks by a constant factor
+per pass, so the passes are logarithmic in its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import salted_join
-from vitrine.sources.scratch import materialize, materialize_counting
+from vitrine.operators.skew import join_lookup
+from vitrine.sources.scratch import materialize, materialize_counting, work_folder
+
+# Once no more links than this are left, one task takes them all, which makes that pass the last.
+LAST_PASS_EDGES = 200_000
 
 # A task joins up this many Arrow batches at a time, by default a million edges, which bounds its memory.
 _BATCHES_AT_ONCE = 100
@@ -31,6 +34,7 @@ def _local_roots(edges: DataFrame) -> DataFrame:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             numbers, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
             ends, root = numbers.reshape(-1, 2), np.arange(len(nodes))
+            # Hang the greater end of each open edge below the smaller, then point every node at its tree's top.
             while len(ends := ends[ends[:, 0] != ends[:, 1]]):
                 np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
                 while (root != root[root]).any():
@@ -41,31 +45,42 @@ def _local_roots(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").mapInPandas(join_up, "node string, root string")
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Rows of (node, root, component), where ``component`` is the smallest of the node's roots.
-
-    An edge goes to the task of whichever end draws the lower hash, so in each pass other neighbours meet. The
-    window holds one row per chunk in which a node occurs, not one per edge.
-    """
+def _near_their_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Send each edge to the task of whichever end draws the lower hash, so that in each pass other edges meet."""
     meeting_point = F.least(F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
-    gathered = edges.withColumn("meeting_point", meeting_point).hint("rebalance", "meeting_point")
-    roots = _local_roots(gathered.sortWithinPartitions("meeting_point"))
-    return roots.withColumn("component", F.min("root").over(Window.partitionBy("node")))
+    placed = edges.withColumn("meeting_point", meeting_point)
+    return placed.hint("rebalance", "meeting_point").sortWithinPartitions("meeting_point")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges, given as two text columns, the smallest node of its ``component``."""
+def _contractions(edges: DataFrame, folder: str, last_pass_edges: int) -> list[DataFrame]:
+    """For each pass, the ``component`` that each ``node`` was contracted into, which is a node of the next pass."""
     links_roots = F.col("root") != F.col("component")
-    levels = []
-    for seed in count():
-        roots, n_links = materialize_counting(_contract(edges.toDF("a", "b"), seed), links_roots)
-        levels.append(roots.select("node", "component").distinct())
+    # The window holds one row per chunk in which a node occurs, not one per edge.
+    smallest_root = F.min("root").over(Window.partitionBy("node"))
+    passes = []
+    placed = _near_their_neighbours(edges, seed=0)
+    while True:
+        contracted = _local_roots(placed).withColumn("component", smallest_root)
+        roots, n_links = materialize_counting(contracted, links_roots, folder)
+        passes.append(roots.select("node", "component").distinct())
         if not n_links:
-            break
-        edges = roots.where(links_roots).select("root", "component").distinct()
-
-    resolved = levels.pop()
-    for level in reversed(levels):
-        lifted = salted_join(level, resolved.toDF("component", "merged_into"), "component", "left", spread_by="node")
-        resolved = materialize(lifted.select("node", F.coalesce("merged_into", "component").alias("component")))
-    return resolved
+            return passes
+        links = roots.where(links_roots).select("root", "component").toDF("a", "b")
+        if n_links <= last_pass_edges:
+            placed = links.repartition(1)
+        else:
+            placed = _near_their_neighbours(links.distinct(), seed=len(passes))
+
+
+def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
+    """For each ``node`` of the edges, given as two text columns, the smallest node of its ``component``.
+
+    Passes and result are written to shared storage, so a lost executor costs at most a part of one pass.
+    """
+    with work_folder(edges.sparkSession) as folder:
+        *earlier, resolved = _contractions(edges.toDF("a", "b"), folder, last_pass_edges)
+        for contracted in reversed(earlier):
+            later = materialize(resolved, folder).toDF("component", "merged_into")
+            lifted = join_lookup(contracted, later, "component", "left", spread_by="node")
+            resolved = lifted.select("node", F.coalesce("merged_into", "component").alias("component"))
+        return materialize(resolved)

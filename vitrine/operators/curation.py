@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.defaults import PUBLISH_TIME
@@ -22,6 +22,7 @@ def cleaned(feed: Feed, deliveries: DataFrame) -> DataFrame:
 
 def keyed(feed: Feed, deliveries: DataFrame) -> DataFrame:
     """The cleaned deliveries that have a key."""
+    # A filter on the raw column would be pushed into the CSV parser, which then skips keyless records unchecked.
     return cleaned(feed, deliveries).where(F.isnotnull(feed.key))
 
 
@@ -30,23 +31,17 @@ def seen_by_run(run_date: date) -> Column:
     return F.col("landed_at") < utc_instant(run_date, PUBLISH_TIME)
 
 
-def latest_rows(rows: DataFrame, key: str, order: Column | str, columns: list[str]) -> DataFrame:
-    """Per key, the ``columns`` of the row that is last by ``order``.
-
-    Being an aggregate, it sends at most one row per key from each task into the shuffle.
-    """
-    return rows.groupBy(key).agg(F.max_by(F.struct(*columns), order).alias("latest")).select(key, "latest.*")
-
-
-def latest_deliveries(feed: Feed, deliveries: DataFrame) -> DataFrame:
-    """Each key's latest delivery in the form that is stored: with its ``landing_seq``, for later merges."""
-    return latest_rows(keyed(feed, deliveries), feed.key, "landing_seq", [*feed.value_columns, "landing_seq"])
-
-
 def curated(feed: Feed, deliveries: DataFrame) -> DataFrame:
-    """Each key's latest delivery, for queries.
+    """Each key's latest delivery: the feed's columns, and its ``landing_seq`` for later merges.
 
-    There is one aggregate per column, so the columns that a query does not use are neither read nor shuffled.
+    Spark applies the limit of one row per key before the shuffle as well as after it (``WindowGroupLimit``). A key
+    with a third of all deliveries therefore leaves each task as a single row. Columns that a query does not use are
+    neither read nor shuffled.
     """
-    latest = [F.max_by(name, "landing_seq").alias(name) for name in feed.value_columns]
-    return keyed(feed, deliveries).groupBy(feed.key).agg(*latest)
+    latest_first = Window.partitionBy(feed.key).orderBy(F.desc("landing_seq"))
+    return (
+        keyed(feed, deliveries)
+        .withColumn("recency", F.row_number().over(latest_first))
+        .where(F.col("recency") == 1)
+        .select(*feed.columns, "landing_seq")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vitrine.functions.utc import each_date, utc_date
-from vitrine.operators.frames import stacked
+from vitrine.operators.frames import calendar, single_row, stacked, sum_or_zero
 from vitrine.operators.products import buyer_totals
 from vitrine.operators.requests import is_endpoint
 
@@ -22,11 +22,8 @@ QUANTILE_ACCURACY = 1_000
 
 def _quantiles(groups: GroupedData, value: str, size: str, wanted: Mapping[str, float]) -> DataFrame:
     """Each group's exact ``size`` and, from one sketch, the named quantiles of ``value``."""
-    sketched = groups.agg(
-        F.count("*").alias(size),
-        F.percentile_approx(value, list(wanted.values()), QUANTILE_ACCURACY).alias("quantiles"),
-    )
-    return sketched.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(wanted)}).drop("quantiles")
+    quantiles = F.percentile_approx(value, list(wanted.values()), QUANTILE_ACCURACY)
+    return groups.agg(F.count("*").alias(size), *(quantiles[index].alias(name) for index, name in enumerate(wanted)))
 
 
 def _distinct_in(sketches: Column) -> Column:
@@ -38,15 +35,18 @@ def people_by_state(customers: DataFrame) -> DataFrame:
     per_state = customers.groupBy("customer_state").agg(
         F.count("*").alias("customers"), F.hll_sketch_agg("customer_unique_id", HLL_PRECISION).alias("people")
     )
-    nation = customers.sparkSession.range(1, numPartitions=1).select(F.lit("national").alias("scope"))
+    in_both_scopes = per_state.withColumn("scope", F.explode(F.lit(["state", "national"])))
+    empty_nation = single_row(customers.sparkSession, F.lit("national").alias("scope"))
     return (
-        stacked(per_state.withColumn("scope", F.explode(F.lit(["state", "national"]))), nation)
+        stacked(in_both_scopes, empty_nation)
         .groupBy("scope", F.when(F.col("scope") == "state", F.col("customer_state")).alias("customer_state"))
-        .agg(F.zeroifnull(F.sum("customers")).alias("total_clientes"), _distinct_in(F.col("people")).alias("approx_people"))
+        .agg(sum_or_zero("customers").alias("total_clientes"), _distinct_in(F.col("people")).alias("approx_people"))
     )
 
 
-def rolling_buyers(orders: DataFrame, first_date: date, last_date: date, windows: Sequence[int] = (30, 90)) -> DataFrame:
+def rolling_buyers(
+    orders: DataFrame, first_date: date, last_date: date, windows: Sequence[int] = (30, 90)
+) -> DataFrame:
     """For each date, the distinct buyers from ``n`` days before it up to the date, in ``buyers_<n>d``.
 
     Orders are sketched once per day; only these sketches are repeated for the dates that they count for.
@@ -59,12 +59,16 @@ def rolling_buyers(orders: DataFrame, first_date: date, last_date: date, windows
         .agg(F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("buyers"))
     )
     counts_for = each_date(F.greatest(day, F.lit(first_date)), F.least(F.date_add(day, widest), F.lit(last_date)))
-    calendar = orders.sparkSession.range(1, numPartitions=1).select(each_date(first_date, last_date).alias("data_referencia"))
-    age = F.datediff("data_referencia", day)
+    every_date = calendar(orders.sparkSession, first_date, last_date, "data_referencia")
+
+    def buyers_within(window: int) -> Column:
+        is_within = F.datediff("data_referencia", day) <= window
+        return _distinct_in(F.when(is_within, F.col("buyers"))).alias(f"buyers_{window}d")
+
     return (
-        stacked(daily.withColumn("data_referencia", counts_for), calendar)
+        stacked(daily.withColumn("data_referencia", counts_for), every_date)
         .groupBy("data_referencia")
-        .agg(*(_distinct_in(F.when(age <= window, F.col("buyers"))).alias(f"buyers_{window}d") for window in windows))
+        .agg(*map(buyers_within, windows))
     )
 
 
@@ -77,6 +81,10 @@ def recency_quantiles(customers: DataFrame, orders: DataFrame, snapshot_date: da
 
 def latency_quantiles(requests: DataFrame) -> DataFrame:
     """The latency percentiles that each caller sees on each endpoint."""
-    timed = requests.where(is_endpoint() & F.isnotnull("latency_ms"))
-    groups = timed.select("request_id", "caller", "request_path", "latency_ms").distinct().groupBy("caller", "request_path")
+    groups = (
+        requests.where(is_endpoint() & F.isnotnull("latency_ms"))
+        .select("request_id", "caller", "request_path", "latency_ms")
+        .distinct()
+        .groupBy("caller", "request_path")
+    )
     return _quantiles(groups, "latency_ms", "n_requests", {"p50_ms": 0.5, "p90_ms": 0.9, "p95_ms": 0.95})

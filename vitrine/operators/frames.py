@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.utc import each_date
+
 _HEATS = 256
 
 
@@ -20,6 +23,15 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def single_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
+def calendar(spark: SparkSession, first_date: date, last_date: date, name: str) -> DataFrame:
+    """A row per date. Stacked under a table, it gives an aggregate a row even for the dates without data."""
+    return single_row(spark, each_date(first_date, last_date).alias(name))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
@@ -34,6 +46,12 @@ def entries(values: Column | str) -> Column:
     return F.explode(F.array_distinct(F.array_compact(values)))
 
 
+def check_report(counts: DataFrame, *keys: str) -> DataFrame:
+    """Turn a column of violations per check into rows of (keys, check_name, violations, passed)."""
+    report = counts.unpivot(list(keys), counts.drop(*keys).columns, "check_name", "violations")
+    return report.withColumn("passed", F.col("violations") == 0)
+
+
 def ranked(rows: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
     """The first ``limit`` rows in order, numbered from 1 in ``rank_no``.
 

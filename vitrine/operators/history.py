@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.defaults import PUBLISH_TIME, WINDOW_DAYS
 from vitrine.functions.utc import each_date, utc_date, utc_instant
 from vitrine.operators.curation import keyed, seen_by_run
-from vitrine.operators.frames import stacked, sum_or_zero
+from vitrine.operators.frames import calendar, single_row, stacked, sum_or_zero
 from vitrine.operators.products import in_window
 from vitrine.sources.feeds import CUSTOMERS
 
@@ -99,9 +99,9 @@ def active_totals_history(
     relevant = orders.where(in_window(F.col("order_purchase_timestamp"), first_date, window_days))
     spells = activity_spells(customers, relevant, last_date, window_days)
     intervals = spells.withColumnsRenamed({"active_from": "since", "active_until": "until"})
-    calendar = orders.sparkSession.range(1, numPartitions=1).select(each_date(first_date, last_date).alias("day"))
+    every_day = calendar(orders.sparkSession, first_date, last_date, "day")
     return (
-        stacked(calendar, _open_intervals_per_day(intervals, [], first_date, last_date))
+        stacked(every_day, _open_intervals_per_day(intervals, [], first_date, last_date))
         .groupBy(F.col("day").alias("data_referencia"))
         .agg(sum_or_zero("n_open").alias("total_ativos"))
     )
@@ -115,38 +115,47 @@ def _month_end(number: Column) -> Column:
     return F.last_day(F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1)))
 
 
-def monthly_flows(
-    customers: DataFrame, orders: DataFrame, last_month_end: date, months: int, window_days: int = WINDOW_DAYS
-) -> DataFrame:
-    """For each of the last month ends, the active base and how it changed: new, retained, returned and lapsed."""
-    first, last, month = F.col("first"), F.col("last"), F.col("month")
+def _spell_shapes(spells: DataFrame) -> DataFrame:
+    """The spells counted by the ``first`` and ``last`` month whose end they cover, and by how they begin and end.
+
+    ``entry`` is the customer's flow in the first month, and ``lapses`` whether it is gone after the last. With a
+    short window a spell may cover no month's end, and the gap between two spells may lie within one month.
+    """
+    first, last = F.col("first"), F.col("last")
     in_order = Window.partitionBy("customer_id").orderBy("active_from")
-    # A spell covers the ends of the months from ``first`` to ``last``. With a short window it may cover none.
-    covered = (
-        activity_spells(customers, orders, last_month_end, window_days)
-        .withColumn("first", _month_number(F.col("active_from")))
+    covering = (
+        spells.withColumn("first", _month_number(F.col("active_from")))
         .withColumn("last", _month_number(F.date_add("active_until", 1)) - 1)
         .withColumn("is_debut", first == F.min(first).over(in_order))
         .where(first <= last)
     )
     entry = F.when(F.col("is_debut"), "new").when(F.lag(last).over(in_order) == first - 1, "retained")
     lapses = ~F.lead(first).over(in_order).eqNullSafe(last + 1)
-    shapes = covered.select(first, last, entry.otherwise("returned").alias("entry"), lapses.alias("lapses"))
+    shapes = covering.select(first, last, entry.otherwise("returned").alias("entry"), lapses.alias("lapses"))
+    return shapes.groupBy(*shapes.columns).count()
+
+
+def monthly_flows(
+    customers: DataFrame, orders: DataFrame, last_month_end: date, months: int, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """For each of the last month ends, the active base and how it changed: new, retained, returned and lapsed."""
+    first, last, month = F.col("first"), F.col("last"), F.col("month")
+    newest = _month_number(F.lit(last_month_end))
+    oldest = newest - months + 1
     flow = F.when(month == first, F.col("entry")).when(month <= last, "retained").when(F.col("lapses"), "lapsed")
     flows = (
-        shapes.groupBy(*shapes.columns)
-        .count()
+        _spell_shapes(activity_spells(customers, orders, last_month_end, window_days))
         .withColumn("month", F.explode(F.sequence(first, last + 1)))
+        .where(month.between(oldest, newest))
         .select("month", flow.alias("flow"), "count")
     )
+    every_month = single_row(orders.sparkSession, F.explode(F.sequence(oldest, newest)).alias("month"))
 
     def customers_who(*kinds: str) -> Column:
         return sum_or_zero(F.when(F.col("flow").isin(*kinds), F.col("count")))
 
-    newest = _month_number(F.lit(last_month_end))
-    calendar = orders.sparkSession.range(months, numPartitions=1).select((newest - F.col("id")).cast("int").alias("month"))
     return (
-        stacked(calendar, flows.where(month.between(newest - months + 1, newest)))
+        stacked(every_month, flows)
         .groupBy(_month_end(month).alias("month_end"))
         .agg(
             customers_who("new", "retained", "returned").alias("n_active"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.csv_lines import csv_fields
 from vitrine.functions.formats import strict_timestamp
-from vitrine.operators.curation import keyed, latest_rows
+from vitrine.operators.curation import curated
 from vitrine.operators.frames import computed_once, stacked
-from vitrine.operators.skew import salted_join
+from vitrine.operators.skew import join_lookup
 from vitrine.sources.feeds import FEEDS, Feed
 
 
@@ -73,8 +73,11 @@ def header_drift(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def malformed_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The faulty records, unchanged, with the ``reason``: quotes, field_count or timestamp."""
-    judged = [_with_fields(_lines_of(feed, lines).where(_is_record())).withColumn("reason", _fault(feed)) for feed in feeds]
-    return stacked(*judged).where(F.isnotnull("reason")).drop("fields")
+
+    def judged(feed: Feed) -> DataFrame:
+        return _with_fields(_lines_of(feed, lines).where(_is_record())).withColumn("reason", _fault(feed))
+
+    return stacked(*map(judged, feeds)).where(F.isnotnull("reason")).drop("fields")
 
 
 def file_verdicts(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -103,10 +106,10 @@ def file_verdicts(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def accepted_rows(feed: Feed, lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One typed row per key from the files whose verdict is ok. The last path wins, and in it the last line."""
     accepted = verdicts.where(F.col("verdict") == "ok").select("file_path")
-    own = salted_join(_lines_of(feed, lines), accepted, "file_path", "left_semi", spread_by="line_no")
+    own = join_lookup(_lines_of(feed, lines), accepted, "file_path", "semi", spread_by="line_no")
     records = _with_fields(own.where(_is_record())).select(
         *(_field(feed, name).alias(name) for name in feed.text_columns),
         *(strict_timestamp(_field(feed, name)).alias(name) for name in feed.time_columns),
-        F.struct("file_path", "line_no").alias("place"),
+        F.struct("file_path", "line_no").alias("landing_seq"),
     )
-    return latest_rows(keyed(feed, records), feed.key, "place", feed.value_columns)
+    return curated(feed, records).drop("landing_seq")

@@ -49,7 +49,7 @@ def stale_impact(catalog: DataFrame, records: DataFrame, access_log: DataFrame,
     affected = stacked(
         catalog.select("product", F.col("product").alias("table_name")),
         built_on.select(F.col("upstream_table").alias("product"), F.col("product").alias("table_name")),
-    ).join(stale, "product", "left_semi")
+    ).join(stale, "product", "semi")
     reads = (
         access_log.where(F.col("permission") == "SELECT")
         .groupBy("table_name", "principal")

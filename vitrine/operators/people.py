@@ -11,7 +11,7 @@ from vitrine.defaults import WINDOW_DAYS
 from vitrine.operators.components import connected_components
 from vitrine.operators.curation import keyed
 from vitrine.operators.products import recent_buyers
-from vitrine.operators.skew import find_hot_keys, salted_join
+from vitrine.operators.skew import find_hot_keys, join_lookup, salted_join
 from vitrine.sources.feeds import CUSTOMERS
 
 
@@ -53,7 +53,7 @@ def identity_groups(deliveries: DataFrame) -> DataFrame:
     accounts = keyed(CUSTOMERS, deliveries).select("customer_id", "customer_unique_id")
     linked = connected_components(_account_links(accounts)).toDF("customer_id", "group_id")
     sizes = linked.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    sized = salted_join(linked, sizes, "group_id", "inner", spread_by="customer_id")
+    sized = join_lookup(linked, sizes, "group_id", "inner", spread_by="customer_id")
     return (
         accounts.select("customer_id")
         .distinct()

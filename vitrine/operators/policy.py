@@ -10,10 +10,13 @@ from vitrine.operators.access import (
     CONSUMER_SUFFIX,
     HOLDING,
     READ_PERMISSIONS,
+    WRITE_PERMISSIONS,
+    decided,
     is_consumer_on_table,
     single_grants,
+    usage,
 )
-from vitrine.operators.frames import entries, stacked
+from vitrine.operators.frames import check_report, entries, stacked, sum_or_zero
 
 
 def _role(domain: str, suffix: str) -> Column:
@@ -47,7 +50,7 @@ def _with_traffic(rows: DataFrame, events: DataFrame, on: list[str]) -> DataFram
     are dropped in the scan.
     """
     counts = events.groupBy(*on).agg(F.count_distinct("event_id").alias("n_events"))
-    return rows.join(counts.join(rows.select(*on), on, "left_semi"), on, "left").fillna({"n_events": 0})
+    return rows.join(counts.join(rows.select(*on), on, "semi"), on, "left").fillna({"n_events": 0})
 
 
 def effective_grants(policy: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -112,3 +115,39 @@ def metadata_drift(catalog: DataFrame, policy: DataFrame, access_log: DataFrame)
     return _with_traffic(
         drift.withColumn("principal", _role("consumer", CONSUMER_SUFFIX)), events, ["product", "principal"]
     ).drop("principal")
+
+
+def ownership_report(policy: DataFrame, grants: DataFrame, access_log: DataFrame) -> DataFrame:
+    """The governance suite: for each product in the policy, the ``violations`` of five checks.
+
+    owner_has_all: 1 if the owner's admin lacks ALL on it. consumers_can_read: listed consumers without SELECT.
+    only_listed_consumers: other consumer roles that hold anything on it. only_owner_may_write: roles besides the
+    owner's admin and ETL that could change it. only_owner_wrote: logged changes by those that the grants allowed.
+    """
+    resource = ["database_name", "table_name"]
+    products = policy.select("owner_domain", "product").toDF(*resource)
+    consumers = _grants(_consumer_pairs(policy), _role("consumer", CONSUMER_SUFFIX), ["SELECT"], F.col("product"))
+    admins = _grants(policy, _role("owner_domain", "-admin"), ["ALL"], F.col("product"))
+    given = single_grants(grants)
+    whole_databases = given.where(F.isnull("table_name") & (F.col("permission") == "ALL")).drop("table_name")
+    held = stacked(given, whole_databases.join(products, "database_name"))
+    is_owner = F.col("principal").isin(_role("database_name", "-admin"), _role("database_name", "-etl"))
+    is_foreign_write = F.col("permission").isin(WRITE_PERMISSIONS) & ~is_owner
+    offending_roles = {
+        "owner_has_all": decided(admins, grants).where(~F.col("allowed")),
+        "consumers_can_read": decided(consumers, grants).where(~F.col("allowed")),
+        "only_listed_consumers": held.where(is_consumer_on_table()).join(consumers, HOLDING, "anti"),
+        "only_owner_may_write": held.where(is_foreign_write),
+    }
+    offenders = [rows.select(*resource, F.col("principal").alias(name)) for name, rows in offending_roles.items()]
+    writes = decided(usage(access_log.where(is_foreign_write)), grants).where("allowed").select(*resource, "n_events")
+    counts = (
+        stacked(products, *offenders, writes)
+        .groupBy(*resource)
+        .agg(
+            *(F.count_distinct(name).alias(name) for name in offending_roles),
+            sum_or_zero("n_events").alias("only_owner_wrote"),
+        )
+        .join(products, resource, "semi")
+    )
+    return check_report(counts.drop("database_name").withColumnRenamed("table_name", "product"), "product")

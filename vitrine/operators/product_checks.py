@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.defaults import WINDOW_DAYS
-from vitrine.operators.frames import stacked, sum_or_zero
+from vitrine.operators.frames import check_report, stacked, sum_or_zero
 from vitrine.operators.products import in_window, last_purchases, state_counts
 
 
@@ -44,7 +44,9 @@ def state_count_reconciliation(by_state: DataFrame, customers: DataFrame) -> Dat
 
 def states_report(by_state: DataFrame, customers: DataFrame) -> DataFrame:
     """The per-state product's suite: it has a state, no state twice, and its counts add up to the customers."""
-    per_state = by_state.groupBy("customer_state").agg(F.count("*").alias("rows"), F.sum("total_clientes").alias("total"))
+    per_state = by_state.groupBy("customer_state").agg(
+        F.count("*").alias("rows"), F.sum("total_clientes").alias("total")
+    )
     figures = stacked(per_state, customers.agg(F.count("*").alias("customers"))).agg(
         F.count("customer_state").alias("states"),
         F.count_if(F.col("rows") > 1).alias("duplicates"),
@@ -69,6 +71,25 @@ def states_report(by_state: DataFrame, customers: DataFrame) -> DataFrame:
     return figures.select(F.inline(checks))
 
 
+def _row_rules(window_days: int) -> dict[str, Column]:
+    return {"window": F.col("dias_desde_ultima_compra") > window_days, "flag": ~F.col("ativo").eqNullSafe(True)}
+
+
+def rule_breaches(active: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """The published rows that are older than the window or not marked active, once for each of the two checks."""
+    broken = F.array(*(F.when(is_broken, name) for name, is_broken in _row_rules(window_days).items()))
+    found = active.select("customer_id", F.explode(broken).alias("check_name"), "dias_desde_ultima_compra", "ativo")
+    return found.where(F.isnotnull("check_name"))
+
+
+def unregistered_customers(active: DataFrame, customers: DataFrame) -> DataFrame:
+    """The published ids that are no customer's, each with its number of rows and its last purchase."""
+    published = active.groupBy("customer_id").agg(
+        F.count("*").alias("n_rows"), F.max("ultima_compra").alias("ultima_compra")
+    )
+    return published.join(customers, "customer_id", "anti")
+
+
 def last_purchase_mismatches(active: DataFrame, orders: DataFrame) -> DataFrame:
     """The published customers whose last purchase is not the one that the orders give, or who have none left."""
     published = active.select("customer_id", F.col("ultima_compra").alias("published_ultima_compra")).distinct()
@@ -105,14 +126,14 @@ def active_report(
     last_purchase: rows that disagree with the orders. population: how far the row count is from the rule's.
     The three tables meet in aggregates rather than joins, so a customer repeated in the product causes no skew.
     """
-    rows = F.col("rows")
+    rows, breaks = F.col("rows"), _row_rules(window_days)
     per_purchase = (
         stacked(active.withColumn("rows", F.lit(1)), last_purchases(orders).withColumn("is_last", F.lit(True)))
         .groupBy("customer_id", "ultima_compra")
         .agg(
             F.count(rows).alias("rows"),
-            F.count_if(F.col("dias_desde_ultima_compra") > window_days).alias("too_old"),
-            (F.count(rows) - F.count_if("ativo")).alias("unflagged"),
+            F.count_if(breaks["window"]).alias("too_old"),
+            F.count_if(rows.isNotNull() & breaks["flag"]).alias("unflagged"),
             (F.count("is_last") > 0).alias("is_last"),
         )
     )
@@ -133,5 +154,4 @@ def active_report(
         sum_or_zero("misdated").alias("last_purchase"),
         F.abs(sum_or_zero(rows) - F.count_if(F.col("is_registered") & F.col("bought"))).alias("population"),
     )
-    report = figures.unpivot([], figures.columns, "check_name", "violations")
-    return report.withColumn("passed", F.col("violations") == 0)
+    return check_report(figures)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from vitrine.defaults import WINDOW_DAYS
 from vitrine.functions.utc import utc_date, utc_instant
+from vitrine.operators.curation import curated
 from vitrine.sources.catalog import quoted
+from vitrine.sources.feeds import ORDERS
 
 # The products in Spark SQL, for consumers and tools that want the definition rather than a function.
 CUSTOMERS_BY_STATE_DEFINITION = """
@@ -65,6 +67,17 @@ def in_window(purchase: Column, snapshot_date: date, window_days: int) -> Column
     return purchase >= utc_instant(snapshot_date - timedelta(window_days))
 
 
+def recent_orders(deliveries: DataFrame, snapshot_date: date, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """The buyer and purchase time of the curated orders within the window, straight from the deliveries.
+
+    A delivery outside the window cannot be skipped, because it may supersede one inside. That is all it can do,
+    though, so it enters the shuffle without its buyer.
+    """
+    is_recent = in_window(F.col("order_purchase_timestamp"), snapshot_date, window_days)
+    lightened = deliveries.withColumn("customer_id", F.when(is_recent, F.col("customer_id")))
+    return curated(ORDERS, lightened).where(is_recent).select("customer_id", "order_purchase_timestamp")
+
+
 def recent_buyers(orders: DataFrame, snapshot_date: date, window_days: int = WINDOW_DAYS) -> DataFrame:
     """``last_purchases`` of those who bought within the window.
 

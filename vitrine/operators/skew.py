@@ -1,6 +1,6 @@
 """Joining a large table, in which one key may hold a great share of the rows, to a table with a row per key.
 
-A small lookup is broadcast; a large one meets the rows in a salted shuffle.
+A lookup that is measured to be small is broadcast; any other meets the rows in a salted shuffle.
 """
 
 from __future__ import annotations
@@ -12,21 +12,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.frames import sum_or_zero
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 10_000
-MAX_BROADCAST_ROWS = 100_000
+
+# What a value costs in a hash table beyond its own text.
+_BYTES_PER_VALUE = 24
 
 # A key with ROWS_PER_SLICE rows is expected this often in the sample that looks for hot keys.
 _SAMPLED_PER_SLICE = 50
 
 
-def broadcast_if_few(lookup: DataFrame, bound: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup that has at most as many rows as ``bound``, if those are few; else leave it to a shuffle.
-
-    This is for lookups derived from a large table, whose size Spark overestimates.
-    """
-    return F.broadcast(lookup) if bound.count() <= max_rows else lookup
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether the rows are small enough to broadcast. This evaluates them, so pass stored rows."""
+    row_bytes = sum(F.zeroifnull(F.octet_length(rows[name].cast("string"))) + _BYTES_PER_VALUE for name in rows.columns)
+    return rows.agg(sum_or_zero(row_bytes)).first()[0] <= max_bytes
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,10 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> HotKeys:
-    """Estimate from one scan of the key column which keys have more than ``rows_per_slice`` rows."""
+    """Estimate from one scan of the key column which keys have more than ``rows_per_slice`` rows.
+
+    A key that misses the list of the ``MAX_HOT_KEYS`` hottest has under a thousandth of the rows, and joins unsalted.
+    """
     fraction = min(1.0, _SAMPLED_PER_SLICE / rows_per_slice)
     hottest = (
         rows.select(key)
@@ -55,16 +61,13 @@ def find_hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLIC
     return HotKeys([row[key] for row in hottest], min(math.ceil(hottest[0].slices), MAX_SLICES))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str, hot: HotKeys | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str, hot: HotKeys) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with ``lookup`` in which no task gets a whole hot key.
 
     The rows of a hot key are dealt to slices by the column ``spread_by``, and its lookup row is copied to each
-    slice. Rows with a null key match nothing and are scattered. The salt is a hash, so a retried task deals
-    the same hand.
+    slice. Rows with a null key match nothing and are scattered. The salt is a hash rather than a random number, so
+    a retried task sends every row where the first attempt did.
     """
-    hot = hot or find_hot_keys(rows, key)
     is_hot = F.col(key).isin(*hot.keys)
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(hot.slices))).when(F.isnull(key), F.hash(spread_by))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.slices - 1).otherwise(0))
@@ -73,3 +76,12 @@ def salted_join(
         .join(lookup.withColumn("salt", F.explode(every_salt)), [key, "salt"], how)
         .drop("salt")
     )
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Join stored rows to a stored lookup: by broadcast if the lookup fits, else with ``salted_join``."""
+    if fits_broadcast(lookup, max_bytes):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how, spread_by, find_hot_keys(rows, key))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.defaults import PUBLISH_TIME
 from vitrine.functions.formats import clock_seconds
 from vitrine.functions.utc import each_date, seconds_into_day, utc_time_on
-from vitrine.operators.skew import broadcast_if_few
+from vitrine.operators.skew import fits_broadcast
 
 
 def freshness(catalog: DataFrame, records: DataFrame, snapshot_date: date) -> DataFrame:
@@ -23,10 +23,13 @@ def freshness(catalog: DataFrame, records: DataFrame, snapshot_date: date) -> Da
         records.where(F.col("data_referencia") <= snapshot_date)
         .groupBy("product")
         .agg(F.max("data_referencia").alias("data_referencia"))
-        .join(products, "product", "left_semi")
+        .join(products, "product", "semi")
     )
+    # Spark would estimate ``newest`` from the size of the records, but it is no larger than the list of products.
+    if fits_broadcast(products):
+        newest = F.broadcast(newest)
     sizes = (
-        records.join(broadcast_if_few(newest, bound=products), ["product", "data_referencia"], "left_semi")
+        records.join(newest, ["product", "data_referencia"], "semi")
         .groupBy("product", F.col("data_referencia").alias("latest_date"))
         .agg(F.count_distinct("record_id").alias("n_latest"))
     )
@@ -46,7 +49,8 @@ def daily_compliance(catalog: DataFrame, records: DataFrame, first_date: date, l
     A product without a readable deadline is held to the usual publishing time.
     """
     deadline = F.coalesce(clock_seconds(F.col("sla.deadline_utc")), F.lit(seconds_into_day(PUBLISH_TIME)))
-    due = catalog.select("product", deadline.alias("deadline"), each_date(first_date, last_date).alias("data_referencia"))
+    days = each_date(first_date, last_date)
+    due = catalog.select("product", deadline.alias("deadline"), days.alias("data_referencia"))
     snapshots = (
         records.where(F.col("data_referencia").between(first_date, last_date))
         .groupBy("product", "data_referencia")
@@ -69,4 +73,4 @@ def daily_compliance(catalog: DataFrame, records: DataFrame, first_date: date, l
 def stale_products(catalog: DataFrame, records: DataFrame, snapshot_date: date) -> DataFrame:
     """The products that have published nothing for this date."""
     published = records.where(F.col("data_referencia") == snapshot_date).select("product").distinct()
-    return catalog.select("product").join(published, "product", "left_anti")
+    return catalog.select("product").join(published, "product", "anti")

@@ -7,12 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.defaults import PUBLISH_TIME
-from vitrine.functions.utc import DAY, seconds_into_day, utc_date, utc_time_on
 from vitrine.operators.curation import cleaned, keyed
 from vitrine.operators.frames import stacked, sum_or_zero
-from vitrine.operators.skew import HotKeys, salted_join
-from vitrine.sources.feeds import ORDERS, Feed
+from vitrine.sources.feeds import Feed
 
 
 def missing_values(feed: Feed, deliveries: DataFrame) -> DataFrame:
@@ -25,28 +22,31 @@ def missing_values(feed: Feed, deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_balance(feed: Feed, deliveries: DataFrame) -> DataFrame:
-    """One row that accounts for every delivered record: without a key, repeated, superseded or curated."""
-    has_key = F.isnotnull(feed.key)
-    per_key = (
-        cleaned(feed, deliveries)
-        .groupBy(feed.key)
-        .agg(F.count("*").alias("rows"), F.count_distinct(F.when(has_key, F.col("landing_seq"))).alias("records"))
-    )
-    rows, records = F.col("rows"), F.col("records")
-    return per_key.agg(
-        sum_or_zero(rows).alias("n_raw"),
-        sum_or_zero(F.when(~has_key, rows)).alias("n_keyless"),
-        sum_or_zero(F.when(has_key, rows - records)).alias("n_repeated"),
-        sum_or_zero(F.when(has_key, records - 1)).alias("n_superseded"),
-        F.count(feed.key).alias("n_curated"),
+    """One row that accounts for every delivered record: without a key, repeated, superseded or curated.
+
+    Rows that share a ``landing_seq`` are copies, so the number alone tells records apart and is shuffled by itself.
+    """
+    n_raw, n_keyed = F.count("*"), F.count(feed.key)
+    n_records = F.count_distinct(F.when(F.isnotnull(feed.key), F.col("landing_seq")))
+    n_keys = F.count_distinct(feed.key)
+    return cleaned(feed, deliveries).agg(
+        n_raw.alias("n_raw"),
+        (n_raw - n_keyed).alias("n_keyless"),
+        (n_keyed - n_records).alias("n_repeated"),
+        (n_records - n_keys).alias("n_superseded"),
+        n_keys.alias("n_curated"),
     )
 
 
 def conflicting_deliveries(feed: Feed, deliveries: DataFrame) -> DataFrame:
-    """The keys that were delivered with different values, and the columns in which they differ."""
+    """The keys that were delivered with different values, and the columns in which they differ.
+
+    Versions are found first, in a shuffle on all columns, so the many versions of one key do not meet in one task.
+    """
 
     def varies(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        is_sometimes_null = F.count(name).between(1, F.count("*") - 1)
+        return (F.min(name) != F.max(name)) | is_sometimes_null
 
     versions = keyed(feed, deliveries).groupBy(*feed.columns).count()
     return (
@@ -70,36 +70,3 @@ def partition_inventory(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFram
     ]
     table_rows = F.sum("n_rows").over(Window.partitionBy("table_name"))
     return stacked(*counts).withColumn("row_share", F.col("n_rows") / table_rows)
-
-
-def orphan_orders(orders: DataFrame, customers: DataFrame, hot_buyers: HotKeys | None = None) -> DataFrame:
-    """The orders whose buyer is missing or is no customer.
-
-    Pass ``hot_buyers`` if they can be found more cheaply than by evaluating ``orders``.
-    """
-    orphans = salted_join(orders, customers.select("customer_id"), "customer_id", "left_anti", "order_id", hot_buyers)
-    reason = F.when(F.isnull("customer_id"), "no_customer_id").otherwise("unknown_customer")
-    return orphans.select("order_id", "customer_id", "order_status", "order_purchase_timestamp", reason.alias("reason"))
-
-
-def late_orders(deliveries: DataFrame) -> DataFrame:
-    """Per purchase day, the orders that first landed too late for the next morning's publication."""
-    orders = (
-        keyed(ORDERS, deliveries)
-        .groupBy("order_id")
-        .agg(
-            utc_date(F.max_by("order_purchase_timestamp", "landing_seq")).alias("purchase_date"),
-            F.min("landed_at").alias("arrival"),
-        )
-    )
-    due = utc_time_on("purchase_date", DAY + seconds_into_day(PUBLISH_TIME))
-    seconds_late = F.when(F.col("arrival") >= due, F.unix_seconds("arrival") - F.unix_seconds(due))
-    return (
-        orders.where(F.isnotnull("purchase_date"))
-        .groupBy("purchase_date")
-        .agg(
-            F.count("*").alias("n_orders"),
-            F.count(seconds_late).alias("n_late"),
-            F.max(seconds_late).alias("max_late_seconds"),
-        )
-    )

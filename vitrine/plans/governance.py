@@ -43,7 +43,9 @@ all_readers AS (
     SELECT principal, database_name, table_name FROM readers
     UNION SELECT owner_domain || '-api', owner_domain, product FROM product_policy
 ),
-sources AS (SELECT p.owner_domain, unnest(source_tables) AS source FROM product_policy p JOIN data_products USING (product))
+sources AS (
+    SELECT p.owner_domain, unnest(source_tables) AS source FROM product_policy p JOIN data_products USING (product)
+)
 SELECT *, unnest(['SELECT', 'DESCRIBE']) AS permission FROM all_readers
 UNION SELECT principal, database_name, NULL, 'DESCRIBE' FROM all_readers
 UNION SELECT owner_domain || unnest(['-admin', '-etl']), owner_domain, product, 'ALL' FROM product_policy
@@ -113,8 +115,8 @@ SELECT e.*, count(*) FILTER (permission IN ('SELECT', 'DESCRIBE')) = 2 AS has_re
        count(*) FILTER (permission = 'ALL') = 1 AS has_all,
        count(*) FILTER (permission IN ('ALL', 'ALTER', 'DROP', 'INSERT', 'DELETE')) = 0 AS lacks_write
 FROM (SELECT DISTINCT principal, database_name, table_name, has_grant FROM events WHERE principal IS NOT NULL) e
-LEFT JOIN held g
-     ON g.principal = e.principal AND g.database_name = e.database_name AND g.table_name IS NOT DISTINCT FROM e.table_name
+LEFT JOIN held g ON g.principal = e.principal AND g.database_name = e.database_name
+                AND g.table_name IS NOT DISTINCT FROM e.table_name
 GROUP BY ALL
 """
 
@@ -175,9 +177,42 @@ WHERE ends_with(principal, '-consumer') AND table_name IS NOT NULL GROUP BY 1, 2
 """
 
 
+def ownership_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, whether its owner alone can change it and exactly its consumers can read it."""
+    return policy.ownership_report(*read_inputs(spark, data_dir, "product_policy", "access_grants", "access_log"))
+
+
+OWNERSHIP_REPORT_SQL = f"""{WITH_EVENTS},
+rights AS (
+    SELECT product, principal, permission, principal IN (owner_domain || '-admin', owner_domain || '-etl') AS is_owner
+    FROM product_policy JOIN held
+         ON database_name = owner_domain AND (table_name = product OR table_name IS NULL AND permission = 'ALL')
+),
+counts AS (
+    SELECT product,
+           (SELECT (count(*) = 0)::BIGINT FROM rights r WHERE r.product = p.product
+                   AND principal = owner_domain || '-admin' AND permission = 'ALL') AS owner_has_all,
+           (SELECT count(*) FROM readers WHERE table_name = p.product AND principal NOT IN (
+                   SELECT principal FROM rights r WHERE r.product = p.product AND permission IN ('SELECT', 'ALL')
+           )) AS consumers_can_read,
+           (SELECT count(DISTINCT principal) FROM rights r WHERE r.product = p.product AND principal LIKE '%-consumer'
+                   AND principal NOT IN (SELECT principal FROM readers WHERE table_name = p.product)
+           ) AS only_listed_consumers,
+           (SELECT count(DISTINCT principal) FROM rights r WHERE r.product = p.product
+                   AND NOT is_owner AND permission IN {access.WRITE_PERMISSIONS}) AS only_owner_may_write,
+           (SELECT count(*) FROM events WHERE database_name = owner_domain AND table_name = p.product AND allowed
+                   AND principal NOT IN (owner_domain || '-admin', owner_domain || '-etl')
+                   AND permission IN {access.WRITE_PERMISSIONS}) AS only_owner_wrote
+    FROM product_policy p
+)
+SELECT *, violations = 0 AS passed
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (product)) INTO NAME check_name VALUE violations)
+"""
+
+
 def unusual_access_hours(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Learn and store each principal's habits, and return the hours of the log that depart from them."""
     warehouse = or_scratch(spark, warehouse)
-    table = warehouse.table("hourly_access")
-    use = table.read(table.publish(access_anomalies.hourly_use(*read_inputs(spark, data_dir, "access_log", "access_grants"))))
+    access_log, grants = read_inputs(spark, data_dir, "access_log", "access_grants")
+    use = warehouse.store("hourly_access", access_anomalies.hourly_use(access_log, grants))
     return access_anomalies.Habits.learn(use, warehouse).unusual_hours(use)

@@ -71,8 +71,8 @@ LANDING_VERDICTS_SQL = f"{_WITH_LINES} SELECT * FROM verdicts"
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each record that would fail the strict read, with its place and the reason."""
-    quarantine = or_scratch(spark, warehouse).table("malformed_lines")
-    return quarantine.read(quarantine.publish(landing.malformed_lines(read_input(spark, data_dir, "landing_lines"))))
+    malformed = landing.malformed_lines(read_input(spark, data_dir, "landing_lines"))
+    return or_scratch(spark, warehouse).store("malformed_lines", malformed)
 
 
 QUARANTINE_MALFORMED_LINES_SQL = f"""{_WITH_LINES}

@@ -25,8 +25,8 @@ def active_daily_totals(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 365
 ) -> DataFrame:
     """The number of active customers on each of the last ``days``."""
-    shop = Shop(spark, data_dir)
-    return history.active_totals_history(shop.customers, shop.orders, snapshot_date - timedelta(days - 1), snapshot_date)
+    shop, first_date = Shop(spark, data_dir), snapshot_date - timedelta(days - 1)
+    return history.active_totals_history(shop.customers, shop.orders, first_date, snapshot_date)
 
 
 ACTIVE_DAILY_TOTALS_SQL = f"""{_WITH_PURCHASES}
@@ -104,8 +104,8 @@ FROM customers LEFT JOIN buyers USING (customer_id) GROUP BY 1
 
 def active_people(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """A campaign list that has each active person once."""
-    shop = Shop(spark, data_dir)
-    return people.active_people(shop.customers, shop.orders, snapshot_date)
+    shop = Shop(spark, data_dir, snapshot_date)
+    return people.active_people(shop.customers, shop.recent_orders, snapshot_date)
 
 
 ACTIVE_PEOPLE_SQL = f"""{WITH_SHOP}
@@ -128,7 +128,8 @@ labels(customer_id, group_id) USING KEY (customer_id) AS (
     SELECT customer_id, customer_id FROM customers
     UNION ALL
     SELECT a.customer_id, min(p.group_id)
-    FROM (SELECT customer_unique_id, min(group_id) AS group_id FROM labels JOIN accounts USING (customer_id) GROUP BY 1) p
+    FROM (SELECT customer_unique_id, min(group_id) AS group_id
+          FROM labels JOIN accounts USING (customer_id) GROUP BY 1) p
     JOIN accounts a USING (customer_unique_id) JOIN recurring.labels known ON known.customer_id = a.customer_id
     WHERE p.group_id < known.group_id GROUP BY 1
 )
@@ -141,7 +142,9 @@ def people_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.people_by_state(Shop(spark, data_dir).customers)
 
 
-def rolling_buyers(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 365) -> DataFrame:
+def rolling_buyers(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 365
+) -> DataFrame:
     """The estimated distinct buyers of the trailing 30 and 90 days, for each of the last ``days``."""
     return estimates.rolling_buyers(Shop(spark, data_dir).orders, snapshot_date - timedelta(days - 1), snapshot_date)
 

@@ -6,10 +6,12 @@ import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.contracts import records, rules
 from vitrine.defaults import SNAPSHOT_DATE
-from vitrine.operators import lineage, sla
+from vitrine.operators import lineage, scorecard, sla
+from vitrine.plans.governance import WITH_EVENTS
 from vitrine.plans.shop import TODAY
 from vitrine.sources.inputs import read_input, read_inputs
 from vitrine.sources.warehouse import Warehouse, or_scratch
@@ -68,8 +70,7 @@ CONTRACT_RULES_SQL = f"{_WITH_CONTRACTS} SELECT * FROM rules"
 def record_violations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Validate the published rows of all products against their contracts, and store the violations."""
     violations = records.record_violations(*read_inputs(spark, data_dir, "product_records", "data_products"))
-    table = or_scratch(spark, warehouse).table("record_violations")
-    return table.read(table.publish(violations))
+    return or_scratch(spark, warehouse).store("record_violations", violations)
 
 
 RECORD_VIOLATIONS_SQL = rf"""{_WITH_CONTRACTS},
@@ -90,7 +91,8 @@ UNION SELECT record_id, product, field_name, 'maximum' FROM typed WHERE try_cast
 UNION SELECT record_id, product, field_name, 'const' FROM typed WHERE text <> const_value
 UNION SELECT record_id, product, field_name, 'format' FROM typed
 WHERE format IN ('date', 'date-time') AND NOT (
-    regexp_full_match(text[:10], '\d{{4}}-\d\d-\d\d') AND try_cast(text[:10] AS DATE)::VARCHAR IS NOT DISTINCT FROM text[:10]
+    regexp_full_match(text[:10], '\d{{4}}-\d\d-\d\d')
+    AND try_cast(text[:10] AS DATE)::VARCHAR IS NOT DISTINCT FROM text[:10]
     AND regexp_full_match(text[11:], if(format = 'date', '',
         '(?i)T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')))
 """
@@ -99,8 +101,7 @@ WHERE format IN ('date', 'date-time') AND NOT (
 def schema_drift(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Log where the fields that products really publish depart from their contracts, which stay as they are."""
     drift = records.schema_drift(*read_inputs(spark, data_dir, "product_records", "data_products"))
-    table = or_scratch(spark, warehouse).table("schema_drift")
-    return table.read(table.publish(drift))
+    return or_scratch(spark, warehouse).store("schema_drift", drift)
 
 
 SCHEMA_DRIFT_SQL = f"""{_WITH_CONTRACTS}
@@ -127,7 +128,9 @@ FROM data_products LEFT JOIN newest USING (product)
 """
 
 
-def daily_compliance(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 30) -> DataFrame:
+def daily_compliance(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 30
+) -> DataFrame:
     """For each product and each of the last ``days``, whether its snapshot met the deadline."""
     catalog, published = read_inputs(spark, data_dir, "data_products", "product_records")
     return sla.daily_compliance(catalog, published, snapshot_date - timedelta(days - 1), snapshot_date)
@@ -175,3 +178,36 @@ SELECT product, count(DISTINCT table_name) FILTER (table_name <> product) AS n_d
        count(DISTINCT event_id) AS n_reads, count(DISTINCT principal) AS n_readers
 FROM affected LEFT JOIN (SELECT * FROM access_log WHERE permission = 'SELECT') USING (table_name) GROUP BY 1
 """
+
+
+def product_scorecard(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 30
+) -> DataFrame:
+    """Each product's last ``days`` in one line: deadlines kept, records that break its contract, and its readers."""
+    tables = ("data_products", "product_records", "access_log", "access_grants")
+    catalog, published, access_log, grants = read_inputs(spark, data_dir, *tables)
+    period = (snapshot_date - timedelta(days - 1), snapshot_date)
+    compliance = sla.daily_compliance(catalog, published, *period)
+    violations = records.record_violations(published.where(F.col("data_referencia").between(*period)), catalog)
+    return scorecard.product_scorecard(catalog, compliance, violations, access_log, grants, *period)
+
+
+PRODUCT_SCORECARD_SQL = f"""{WITH_EVENTS},
+invalid AS (
+    FROM ({RECORD_VIOLATIONS_SQL})
+    WHERE record_id IN (SELECT record_id FROM product_records WHERE data_referencia BETWEEN {TODAY} - 29 AND {TODAY})
+),
+reads AS (
+    SELECT table_name AS product, database_name AS owner_domain, count(DISTINCT principal) FILTER (allowed) AS readers,
+           count(*) FILTER (allowed) AS granted, count(*) FILTER (NOT allowed) AS denied
+    FROM events WHERE permission = 'SELECT' AND event_time::DATE BETWEEN {TODAY} - 29 AND {TODAY} GROUP BY 1, 2
+)
+SELECT product, owner_domain, count(*) FILTER (sla_status = 'met') AS days_met,
+       count(*) FILTER (sla_status = 'late') AS days_late, count(*) FILTER (sla_status = 'missing') AS days_missing,
+       sum(n_records)::BIGINT AS n_records,
+       (SELECT count(DISTINCT record_id) FROM invalid WHERE invalid.product = data_products.product) AS n_invalid,
+       coalesce(max(readers), 0) AS n_readers, coalesce(max(granted), 0) AS n_reads,
+       coalesce(max(denied), 0) AS n_denied_reads
+FROM data_products JOIN ({DAILY_COMPLIANCE_SQL}) USING (product) LEFT JOIN reads USING (product, owner_domain)
+GROUP BY 1, 2
+"""

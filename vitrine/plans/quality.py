@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from vitrine.contracts.tables import active_customers_contract, customers_by_state_contract
 from vitrine.defaults import SNAPSHOT_DATE, WINDOW_DAYS
-from vitrine.operators import product_checks, source_checks
+from vitrine.operators import order_checks, product_checks, source_checks
 from vitrine.operators.frames import stacked
 from vitrine.operators.skew import find_hot_keys
-from vitrine.plans.shop import WITH_SHOP, WITH_SHOP_AND_MORNING, Shop
+from vitrine.plans.shop import TODAY, WITH_SHOP, WITH_SHOP_AND_MORNING, Shop
 from vitrine.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
 
 
 def _for_each_feed(shop: Shop, check: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
-    return stacked(
-        *(check(feed, shop.deliveries(feed)).select(F.lit(f"raw_{feed.name}").alias("table_name"), "*") for feed in FEEDS)
-    )
+    def labelled(feed: Feed) -> DataFrame:
+        return check(feed, shop.deliveries(feed)).select(F.lit(f"raw_{feed.name}").alias("table_name"), "*")
+
+    return stacked(*map(labelled, FEEDS))
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose buyer is not a registered customer."""
     shop = Shop(spark, data_dir)
     hot_buyers = find_hot_keys(shop.deliveries(ORDERS), "customer_id")
-    return source_checks.orphan_orders(shop.orders, shop.customers, hot_buyers)
+    return order_checks.orphan_orders(shop.orders, shop.customers, hot_buyers)
 
 
 ORPHAN_ORDERS_SQL = f"""{WITH_SHOP}
@@ -110,7 +111,7 @@ FROM orders ANTI JOIN customers USING (customer_id)
 
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase day, the orders that landed too late for the next morning's publication."""
-    return source_checks.late_orders(Shop(spark, data_dir).deliveries(ORDERS))
+    return order_checks.late_orders(Shop(spark, data_dir).deliveries(ORDERS))
 
 
 LATE_ORDERS_SQL = f"""{WITH_SHOP},
@@ -125,6 +126,40 @@ FROM delays WHERE purchase_date IS NOT NULL GROUP BY 1
 """
 
 
+def status_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose latest delivery shows an earlier status than one before it."""
+    return order_checks.status_regressions(Shop(spark, data_dir).deliveries(ORDERS))
+
+
+STATUS_REGRESSIONS_SQL = f"""{WITH_SHOP},
+seen AS (
+    SELECT order_id, max(list_position({order_checks.STAGES}, order_status)) AS reached,
+           arg_max(landed_at, landing_seq) AS landed_at
+    FROM delivered_orders GROUP BY 1
+)
+SELECT order_id, order_status, {order_checks.STAGES}[reached] AS furthest_status, landed_at
+FROM orders JOIN seen USING (order_id) WHERE list_position({order_checks.STAGES}, order_status) < reached
+"""
+
+
+def order_timeline(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
+    """How many curated orders have missing, future or out-of-sequence times."""
+    return order_checks.timeline_report(Shop(spark, data_dir).orders, snapshot_date)
+
+
+ORDER_TIMELINE_SQL = WITH_SHOP + " UNION ALL ".join(
+    f" SELECT '{name}' AS check_name, count(*) AS violations, count(*) = 0 AS passed FROM orders WHERE {fault}"
+    for name, fault in [
+        ("undated", "order_purchase_timestamp IS NULL"),
+        ("bought_in_future", f"order_purchase_timestamp::DATE > {TODAY}"),
+        ("approved_before_bought", "order_approved_at < order_purchase_timestamp"),
+        ("shipped_before_approved", "order_delivered_carrier_date < order_approved_at"),
+        ("delivered_before_shipped", "order_delivered_customer_date < order_delivered_carrier_date"),
+        ("delivered_without_date", "order_status = 'delivered' AND order_delivered_customer_date IS NULL"),
+    ]
+)
+
+
 def states_contract_summary(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """The per-state product against its contract, rule by rule, with the customers behind the offending rows."""
     summary = customers_by_state_contract().summary(Shop(spark, data_dir, snapshot_date).by_state, "total_clientes")

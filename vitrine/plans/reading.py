@@ -127,7 +127,9 @@ def active_in_state(
 ACTIVE_IN_STATE_SQL = f"{WITH_SHOP} SELECT * EXCLUDE (ativo, data_referencia) FROM active WHERE customer_state = 'SP'"
 
 
-def recent_customers(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 30) -> DataFrame:
+def recent_customers(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 30
+) -> DataFrame:
     """The customers who bought in the last ``days``, newest purchase first, for retention work."""
     return reads.audience(Shop(spark, data_dir, snapshot_date, window_days=days).active)
 

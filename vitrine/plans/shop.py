@@ -8,8 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.defaults import PUBLISH_TIME, SNAPSHOT_DATE, WINDOW_DAYS
-from vitrine.operators.curation import curated, latest_deliveries, seen_by_run
-from vitrine.operators.products import active_customers, customers_by_state
+from vitrine.operators.curation import curated, seen_by_run
+from vitrine.operators.products import active_customers, customers_by_state, recent_orders
 from vitrine.sources.feeds import CUSTOMERS, ORDERS, Feed
 from vitrine.sources.inputs import read_input
 
@@ -34,10 +34,6 @@ class Shop:
         rows = read_input(self.spark, self.data_dir, f"raw_{feed.name}")
         return rows.where(seen_by_run(self.snapshot_date)) if self.morning_only else rows
 
-    def latest(self, feed: Feed) -> DataFrame:
-        """A curated table in the form that is stored."""
-        return latest_deliveries(feed, self.deliveries(feed))
-
     @property
     def customers(self) -> DataFrame:
         return curated(CUSTOMERS, self.deliveries(CUSTOMERS))
@@ -46,13 +42,17 @@ class Shop:
     def orders(self) -> DataFrame:
         return curated(ORDERS, self.deliveries(ORDERS))
 
+    @property
+    def recent_orders(self) -> DataFrame:
+        return recent_orders(self.deliveries(ORDERS), self.snapshot_date, self.window_days)
+
     @property
     def by_state(self) -> DataFrame:
         return customers_by_state(self.customers, self.snapshot_date)
 
     @property
     def active(self) -> DataFrame:
-        return active_customers(self.customers, self.orders, self.snapshot_date, self.window_days)
+        return active_customers(self.customers, self.recent_orders, self.snapshot_date, self.window_days)
 
 
 def shop_ctes(prefix: str = "", snapshot_date: date = SNAPSHOT_DATE, morning_only: bool = False) -> str:

@@ -6,7 +6,7 @@ as parameters and never pasted into SQL text.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -19,6 +19,10 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def column_list(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
 def partition_value(folder: str) -> str | None:
     """The value that a ``column=value`` folder holds, always as text."""
     value = unquote(folder.rpartition("/")[2].partition("=")[2])
@@ -39,6 +43,11 @@ def create_table(
     )
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog. Its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def partition_names(spark: SparkSession, name: str) -> set[str]:
     """The registered partitions of a table, spelled like their folders."""
     return {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}

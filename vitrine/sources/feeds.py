@@ -13,7 +13,7 @@ class Feed:
 
     name: str
     key: str
-    partition_by: str
+    partition_by: str | None
     not_null: tuple[str, ...]
     text_columns: tuple[str, ...]
     time_columns: tuple[str, ...] = ()
@@ -40,12 +40,14 @@ class Feed:
         return self.schema.add("landed_at", TimestampType()).add("landing_seq", LongType())
 
     def narrowed(self, *columns: str) -> Feed:
-        """The same feed with only its key and these columns."""
+        """The same feed with only its key and these columns, and without partitions."""
 
         def kept(names: tuple[str, ...]) -> tuple[str, ...]:
             return tuple(name for name in names if name in (self.key, *columns))
 
-        return replace(self, text_columns=kept(self.text_columns), time_columns=kept(self.time_columns))
+        return replace(
+            self, partition_by=None, text_columns=kept(self.text_columns), time_columns=kept(self.time_columns)
+        )
 
 
 CUSTOMERS = Feed(

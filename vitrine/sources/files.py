@@ -8,7 +8,8 @@ from contextlib import closing, contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -26,6 +27,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def path_below(spark: SparkSession, folder: str, uri: Column | str = "_metadata.file_path") -> Column:
+    """The path, relative to ``folder``, of a file that a reader reports as a percent-encoded URI."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(qualified(spark, folder)) + 2))
+
+
 def literal(path: str) -> str:
     """A path escaped for Spark's readers, which take it as a glob pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
@@ -63,9 +74,9 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 
 @contextmanager
-def new_folder(spark: SparkSession, parent: str, prefix: str, keep: bool = True) -> Iterator[str]:
-    """A fresh folder below ``parent``. It is removed if the block fails, or in any case unless ``keep``."""
-    folder = f"{parent}/{unique_name(prefix)}"
+def new_folder(spark: SparkSession, inside: str, prefix: str, keep: bool = True) -> Iterator[str]:
+    """A fresh folder with a random name. It is removed if the block fails, or in any case unless ``keep``."""
+    folder = f"{inside}/{unique_name(prefix)}"
     file_system, located = _locate(spark, folder)
     succeeded = False
     try:

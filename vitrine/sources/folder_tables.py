@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine.sources import catalog, files
+from vitrine.sources.scratch import materialize, work_folder
 from vitrine.sources.writer import write_rows
 
 
@@ -30,13 +31,15 @@ class FolderTable:
     def create(self) -> None:
         """Enter the table in the catalog, unless it is there."""
         folder = files.qualified(self.spark, self.folder)
-        catalog.create_database(self.spark, self.database, folder.rpartition("/")[0])
+        catalog.create_database(self.spark, self.database, files.parent(folder))
         catalog.create_table(self.spark, self.catalog_name, self.schema.toNullable().toDDL(), folder, self.partition_by)
 
+    def folder_names(self) -> set[str]:
+        return set(files.list_names(self.spark, self.folder, f"{self.partition_by}="))
+
     def compare_folders(self) -> tuple[list[str], list[str]]:
         """The names of the folders that the catalog lacks, and of its partitions whose folder is gone."""
-        found = set(files.list_names(self.spark, self.folder, f"{self.partition_by}="))
-        registered = catalog.partition_names(self.spark, self.catalog_name)
+        found, registered = self.folder_names(), catalog.partition_names(self.spark, self.catalog_name)
         return sorted(found - registered), sorted(registered - found)
 
     def add_folders(self, names: list[str]) -> None:
@@ -64,13 +67,16 @@ class FolderTable:
         return added
 
     def append_unseen(self, rows: DataFrame, key: str, among: Column | None = None) -> int:
-        """Add one row for each key that the table lacks, looking only ``among`` the rows that could have it.
+        """Of rows with distinct keys, add those that the table lacks, looking only ``among`` where they could be.
 
-        This is safe to repeat and to interrupt: whatever an earlier attempt managed to add is skipped. The semi
-        join lets Spark filter the table by a small batch's keys instead of shuffling it.
+        This is safe to repeat and to interrupt: whatever an earlier attempt managed to add is skipped.
         """
+        if not self.folder_names():
+            return self.append(rows)
         self.sync()
         stored = self.read() if among is None else self.read().where(among)
-        offered = rows.dropDuplicates([key])
-        seen = stored.select(key).join(offered.select(key), key, "left_semi")
-        return self.append(offered.join(seen, key, "left_anti"))
+        with work_folder(self.spark) as folder:
+            # Knowing the batch's size, Spark filters the table by a small batch's keys instead of shuffling it.
+            offered = materialize(rows, folder)
+            seen = stored.select(key).join(offered, key, "semi")
+            return self.append(offered.join(seen, key, "anti"))

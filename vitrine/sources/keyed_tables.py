@@ -1,9 +1,9 @@
 """Tables with one row per key that take frequent, small changes.
 
 Nearly every batch of orders touches the ``delivered`` partition, which is most of the table, so rewriting
-partitions would cost a full rewrite per batch. Instead a batch writes only its changes, and readers lay the
-pending changes over the partitions. Once they amount to a share of the table they are folded in, so a row is
-rewritten a bounded number of times on average. The change folders also tell derived tables what to update.
+partitions would cost a full rewrite per batch. Instead a batch writes only its changes, and the table's view lays
+the pending changes over the partitions. Once they amount to a share of the table they are folded in, so a row is
+rewritten a bounded number of times on average. The changes also tell derived tables what to update.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from vitrine.sources.writer import write_rows
 MAX_PENDING_SHARE = 0.2
 MAX_PENDING_FOLDERS = 200
 
+_CHANGES = "_changes"
+
+# What ``KeyedTable.read`` does, for those who read the table through the catalog.
 _CURRENT_ROWS = """
 SELECT {columns} FROM {stored} ANTI JOIN {pending} USING ({key})
 UNION ALL
@@ -36,30 +39,33 @@ SELECT {columns} FROM (
 class KeyedTable(Table):
     """A table that, after its first ``publish``, can be changed row by row.
 
-    A change is a row (key, ``before``, ``after``), the two being structs of the other columns. ``before`` is
-    null for a new key and ``after`` for a removed one.
+    A change is a row (key, ``before``, ``after``), the two being structs of the other columns. ``before`` is null
+    for a new key and ``after`` for a removed one.
     """
 
     def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.published()
-        stored = super().read(version)
-        if not version.pending:
-            return stored
-        query = _current_rows(version, "{stored}", "{pending}")
-        return self.spark.sql(query, stored=stored, pending=self._read_changes(version, version.pending))
+        return self._current_rows(version or self.published(), lambda rows: rows)
+
+    def read_matching(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows that equal some row of ``wanted`` in all of its columns.
+
+        They are picked before the pending changes are laid over them. While ``wanted`` is small enough for Spark to
+        broadcast, the table is therefore only scanned, never shuffled, however many changes are pending.
+        """
+        return self._current_rows(version or self.published(), lambda rows: rows.join(wanted, wanted.columns, "semi"))
 
     def update(
         self,
+        previous: Version,
+        changes: DataFrame,
         key: str,
-        find_changes: Callable[[DataFrame], DataFrame],
         properties: Mapping[str, str] | None = None,
         max_pending_share: float = MAX_PENDING_SHARE,
     ) -> Version:
-        """Commit the changes, at most one per key, that ``find_changes`` derives from the current rows.
+        """Commit changes to the version ``previous``, at most one per key.
 
         Without changes or new properties there is no new version.
         """
-        previous = self.published()
         version = replace(
             previous,
             number=previous.number + 1,
@@ -67,8 +73,8 @@ class KeyedTable(Table):
             change_folder=None,
             properties={**previous.properties, **(properties or {})},
         )
-        changes = find_changes(self.read(previous)).withColumn("version", F.lit(version.number))
-        with files.new_folder(self.spark, f"{self.folder}/changes", f"v{version.number}") as folder:
+        with files.new_folder(self.spark, f"{self.folder}/changes", "write=w") as parent:
+            folder = f"{parent}/version={version.number}"
             n_changes = write_rows(changes, folder)["rows"]
         if n_changes:
             pending = {**previous.pending, self._relative(folder): n_changes}
@@ -97,23 +103,43 @@ class KeyedTable(Table):
         folders = [version.change_folder for version in later if version.change_folder]
         return self._read_changes(replace(current, key=key), folders)
 
+    def _current_rows(self, version: Version, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = pick(super().read(version))
+        if version.pending:
+            changes = self._read_changes(version, version.pending)
+            newest = changes.groupBy(version.key).agg(F.max_by("after", "version").alias("after"))
+            changed = pick(newest.where(F.isnotnull("after")).select(version.key, "after.*"))
+            rows = rows.join(changes, version.key, "anti").unionByName(changed)
+        return rows.select(*version.columns)
+
     def _folded(self, version: Version) -> Version:
         staged = self.stage(self.read(version), version.partition_by)
         return replace(version, folders=staged.folders, metrics=staged.metrics, pending={})
 
     def _read_changes(self, version: Version, folders: Iterable[str]) -> DataFrame:
-        columns = StructType.fromDDL(version.schema)
-        values = StructType([column for column in columns if column.name != version.key])
-        schema = StructType([columns[version.key]]).add("before", values).add("after", values).add("version", "integer")
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(_change_schema(version)).option("basePath", f"{self.folder}/changes")
+        return reader.parquet(*map(files.literal, self._absolute(folders)))
 
-    def _view_query(self, version: Version) -> str:
+    def _register_files(self, version: Version) -> str:
+        stored_rows = super()._register_files(version)
         if not version.pending:
-            return super()._view_query(version)
-        pending = catalog.quoted("parquet", f"{self.folder}/{{{','.join(version.pending)}}}")
-        return _current_rows(version, self.version_table(version.number), pending)
+            return stored_rows
+        pending = self.version_table(version.number, _CHANGES)
+        catalog.create_table(self.spark, pending, _change_schema(version).toDDL(), f"{self.folder}/changes", "version")
+        catalog.add_partitions(self.spark, pending, "version", self._absolute(version.pending))
+        return _CURRENT_ROWS.format(
+            columns=catalog.column_list(version.columns),
+            key=catalog.quoted(version.key),
+            stored=self.version_table(version.number),
+            pending=pending,
+        )
+
+    def _unregister_files(self, number: int) -> None:
+        super()._unregister_files(number)
+        catalog.drop_table(self.spark, self.version_table(number, _CHANGES))
 
 
-def _current_rows(version: Version, stored: str, pending: str) -> str:
-    columns = ", ".join(map(catalog.quoted, version.columns))
-    return _CURRENT_ROWS.format(columns=columns, key=catalog.quoted(version.key), stored=stored, pending=pending)
+def _change_schema(version: Version) -> StructType:
+    columns = StructType.fromDDL(version.schema)
+    values = StructType([column for column in columns if column.name != version.key])
+    return StructType([columns[version.key]]).add("before", values).add("after", values).add("version", "integer")

@@ -34,11 +34,14 @@ def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
-    """Write rows below ``parent`` and read them back, which cuts their lineage and tells Spark their size."""
+    """Write rows and read them back, which cuts their lineage and tells Spark their size.
+
+    ``parent`` is a ``work_folder``. Rows that are handed to a caller go without one, and stay in the scratch folder.
+    """
     spark = rows.sparkSession
     folder = f"{parent or scratch_root(spark)}/{files.unique_name('rows')}"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
 def materialize_counting(rows: DataFrame, condition: Column, parent: str | None = None) -> tuple[DataFrame, int]:

@@ -1,20 +1,21 @@
 """Tables that are replaced all at once or not at all.
 
-A job writes to a new folder, checks what it wrote, and only then makes it the table::
+Overwriting a folder in place destroys the old rows before the new ones are known to be good. So a job writes plain
+Parquet to a new folder, checks what it wrote, and only then makes it the table::
 
     <folder>/data/write=<id>/<column>=<value>/   files, never changed once written
-    <folder>/_versions/v<number>.json            the folders that make up each version
+    <folder>/_versions/v<number>.json            which folders a version consists of, and its figures
 
-In the catalog each version is an external table with its partitions, and the table's own name is a view that
-is switched to it in one step. Nothing that was ever published is deleted here; ``superseded_folders`` lists
-what a retention rule may expire.
+In the catalog each version is an external table with its partitions, and the table's own name is a view that is
+switched to it in one step. Nothing that was ever published is deleted here; ``superseded_folders`` lists what a
+retention rule may expire.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from zlib import crc32
@@ -51,6 +52,9 @@ class Version:
     def all_folders(self) -> set[str]:
         return {folder for folder in (*self.folders, *self.pending, self.change_folder) if folder}
 
+    def has_properties(self, wanted: Mapping[str, str]) -> bool:
+        return wanted.items() <= self.properties.items()
+
 
 def refuse_empty(reason: str) -> Check:
     """A check that keeps the previous version if the new one has no rows."""
@@ -76,15 +80,19 @@ class Table:
     def catalog_name(self) -> str:
         return catalog.quoted(self.database, self.name)
 
+    @property
+    def _versions(self) -> str:
+        return f"{self.folder}/_versions"
+
     def version(self, number: int) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, f"{self.folder}/_versions/v{number}.json")))
+        return Version(**json.loads(files.read_text(self.spark, f"{self._versions}/v{number}.json")))
 
     def current(self) -> Version | None:
         """The newest version; none before the first publication."""
         if not self._newest_seen:
-            names = files.list_names(self.spark, f"{self.folder}/_versions", "v")
+            names = files.list_names(self.spark, self._versions, "v")
             self._newest_seen = max((int(name[1:].removesuffix(".json")) for name in names), default=0)
-        while files.exists(self.spark, f"{self.folder}/_versions/v{self._newest_seen + 1}.json"):
+        while files.exists(self.spark, f"{self._versions}/v{self._newest_seen + 1}.json"):
             self._newest_seen += 1
         return self.version(self._newest_seen) if self._newest_seen else None
 
@@ -99,7 +107,7 @@ class Table:
         """The rows of a version, by default the current one. Later publications do not affect the result."""
         version = version or self.published()
         reader = self.spark.read.schema(version.schema).format(version.file_format)
-        paths = [files.literal(f"{self.folder}/{folder}") for folder in version.folders]
+        paths = [files.literal(path) for path in self._absolute(version.folders)]
         return reader.option("basePath", f"{self.folder}/data").load(paths).select(*version.columns)
 
     def stage(
@@ -137,7 +145,7 @@ class Table:
 
     def commit(self, version: Version) -> Version:
         """Make a staged version the table. Raises ``FileExistsError`` if another writer came first."""
-        files.create_text(self.spark, f"{self.folder}/_versions", f"v{version.number}.json", json.dumps(asdict(version)))
+        files.create_text(self.spark, self._versions, f"v{version.number}.json", json.dumps(asdict(version)))
         self.register(version)
         log.info("published %s.%s version %d: %s", self.database, self.name, version.number, version.metrics)
         return version
@@ -160,31 +168,40 @@ class Table:
     def register(self, version: Version | None = None) -> None:
         """Show the current version in the catalog. Safe to repeat, and completes an interrupted commit."""
         version = version or self.published()
-        spark, stored = self.spark, self.version_table(version.number)
-        folders = [f"{self.folder}/{folder}" for folder in version.folders]
-        location = f"{self.folder}/data" if version.partition_by else folders[0]
-        catalog.create_database(spark, self.database, self.folder.rpartition("/")[0])
-        catalog.create_table(spark, stored, version.schema, location, version.partition_by, version.file_format)
-        if version.partition_by:
-            catalog.add_partitions(spark, stored, version.partition_by, folders)
-        catalog.point_view(spark, self.catalog_name, self._view_query(version), version.properties)
+        catalog.create_database(self.spark, self.database, files.parent(self.folder))
+        catalog.point_view(self.spark, self.catalog_name, self._register_files(version), version.properties)
         # The version before this one stays registered for the queries that are still reading it.
         if version.number > 2:
-            spark.sql(f"DROP TABLE IF EXISTS {self.version_table(version.number - 2)}")
+            self._unregister_files(version.number - 2)
 
-    def version_table(self, number: int) -> str:
-        """The catalog name of the table that holds a version's partitions."""
-        return catalog.quoted(self.database, f"{self.name}__v{number}_{crc32(self.folder.encode()):08x}")
+    def version_table(self, number: int, suffix: str = "") -> str:
+        """The catalog name of the table that holds a version's partitions.
+
+        The checksum keeps the versions of two folders apart if the table's name is moved from one to the other.
+        """
+        return catalog.quoted(self.database, f"{self.name}__v{number}_{crc32(self.folder.encode()):08x}{suffix}")
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that only versions older than the newest ``keep_versions`` use."""
-        numbers = range(1, self.published().number + 1)
-        used = [self.version(number).all_folders for number in numbers]
-        superseded = set().union(*used) - set().union(*used[-keep_versions:])
-        return [f"{self.folder}/{folder}" for folder in sorted(superseded)]
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        used = [self.version(number).all_folders for number in range(1, self.published().number + 1)]
+        return self._absolute(sorted(set().union(*used) - set().union(*used[-keep_versions:])))
+
+    def _register_files(self, version: Version) -> str:
+        """Enter a version's files in the catalog, and return the query that gives its rows."""
+        name, folders = self.version_table(version.number), self._absolute(version.folders)
+        location = f"{self.folder}/data" if version.partition_by else folders[0]
+        catalog.create_table(self.spark, name, version.schema, location, version.partition_by, version.file_format)
+        if version.partition_by:
+            catalog.add_partitions(self.spark, name, version.partition_by, folders)
+        return f"SELECT {catalog.column_list(version.columns)} FROM {name}"
+
+    def _unregister_files(self, number: int) -> None:
+        catalog.drop_table(self.spark, self.version_table(number))
 
-    def _view_query(self, version: Version) -> str:
-        return f"SELECT {', '.join(map(catalog.quoted, version.columns))} FROM {self.version_table(version.number)}"
+    def _absolute(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.folder}/{folder}" for folder in folders]
 
     def _relative(self, path: str) -> str:
         return path.removeprefix(f"{self.folder}/")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine.sources import files
@@ -28,6 +28,11 @@ class Warehouse:
     def folder_table(self, name: str, schema: StructType, partition_by: str) -> FolderTable:
         return FolderTable(self.spark, self.path(name), self.database, name, schema, partition_by)
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace an unpartitioned table with these rows, and return them as they were written."""
+        table = self.table(name)
+        return table.read(table.publish(rows))
+
     def attach(self) -> None:
         """Register the published tables that the catalog lacks, as one without a metastore does at every start."""
         for table in map(self.table, files.list_names(self.spark, self.folder)):

@@ -15,7 +15,11 @@ from vitrine.streaming.runner import StreamRun
 
 def append_new_keys(feed: Feed, deliveries: DataFrame, table: FolderTable, run: StreamRun) -> StreamingQuery:
     """Add each key the first time that it is delivered, and skip it ever after."""
-    return run.start(deliveries, lambda batch: table.append_unseen(keyed(feed, batch), feed.key))
+
+    def handle(batch: DataFrame) -> None:
+        table.append_unseen(keyed(feed, batch).dropDuplicates([feed.key]), feed.key)
+
+    return run.start(deliveries, handle)
 
 
 def upsert_deliveries(feed: Feed, deliveries: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:

@@ -27,12 +27,14 @@ def _keep_counts(
     """Keep ``counts`` equal to ``count`` of the distinct events. Both have a column ``hour_start``."""
     day = utc_date("hour_start")
     dated = events.withColumn("day", day)
-    ledger = FolderTable(counts.spark, f"{counts.folder}_ledger", counts.database, f"{counts.name}_ledger", dated.schema, "day")
+    ledger = FolderTable(
+        counts.spark, f"{counts.folder}_ledger", counts.database, f"{counts.name}_ledger", dated.schema, "day"
+    )
 
     def handle(batch: DataFrame) -> None:
         days = [row.day for row in batch.select("day").distinct().collect()]
         on_these_days = F.col("day").isin(days)
-        ledger.append_unseen(batch, key, among=on_these_days)
+        ledger.append_unseen(batch.distinct(), key, among=on_these_days)
         counts.replace_partitions(count(ledger.read().where(on_these_days)).withColumn("day", day), "day", days)
 
     return run.start(dated, handle)

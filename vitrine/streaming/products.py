@@ -7,7 +7,8 @@ batch, and a replayed batch yields no changes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,105 +16,110 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.defaults import WINDOW_DAYS
-from vitrine.jobs.ingest import merge_latest
+from vitrine.jobs.ingest import upsert
 from vitrine.operators.changes import differences, moved_state_counts
-from vitrine.operators.curation import latest_deliveries
 from vitrine.operators.products import active_customers, recent_buyers, registered_buyers, state_counts
 from vitrine.sources.feeds import CUSTOMERS, ORDERS, Feed
 from vitrine.sources.keyed_tables import MAX_PENDING_SHARE, KeyedTable
-from vitrine.sources.tables import Table
 from vitrine.streaming.runner import StreamRun
 
 Properties = Mapping[str, str]
 
 
-def _maintain(
-    feed: Feed,
-    deliveries: DataFrame,
-    state: KeyedTable,
-    product: Table,
-    run: StreamRun,
-    settings: Properties,
-    rebuild: Callable[[Properties], object],
-    apply: Callable[[DataFrame, Properties], object],
-) -> StreamingQuery:
-    """Merge each batch into ``state`` and ``apply`` its changes; ``rebuild`` at first and when settings change."""
-
-    def catch_up() -> None:
-        properties = {**settings, "state_version": str(state.published().number)}
-        shown = product.current()
-        made_from = shown.properties if shown else {}
-        if properties.items() <= made_from.items():
-            product.register(shown)
-            return
-        can_continue = "state_version" in made_from and settings.items() <= made_from.items()
-        changes = state.changes_since(int(made_from["state_version"]), feed.key) if can_continue else None
-        if changes is None:
-            rebuild(properties)
-        else:
-            apply(changes, properties)
+class LiveProduct(ABC):
+    """A product that follows the ``state`` table of a ``feed``. It is rebuilt whenever its ``settings`` change."""
 
-    def handle(batch: DataFrame) -> None:
-        merge_latest(state, latest_deliveries(feed, batch), feed.key, None, MAX_PENDING_SHARE)
-        catch_up()
+    feed: Feed
 
-    # New settings must take effect even if no delivery is waiting.
-    if state.current():
-        catch_up()
-    return run.start(deliveries.select(*feed.columns, "landing_seq"), handle)
+    def __init__(self, state: KeyedTable, product: KeyedTable, settings: Properties | None = None) -> None:
+        self.state = state
+        self.product = product
+        self.settings = settings or {}
 
+    @abstractmethod
+    def rebuild(self, properties: Properties) -> None:
+        """Publish the product from the whole state table."""
 
-def maintain_customers_by_state(
-    deliveries: DataFrame, whereabouts: KeyedTable, counts: Table, run: StreamRun
-) -> StreamingQuery:
-    """Keep the customers per state: an arrival adds one, and a move also takes one from the old state."""
+    @abstractmethod
+    def apply(self, changes: DataFrame, properties: Properties) -> None:
+        """Update the product for these changes of the state table."""
 
-    def rebuild(properties: Properties) -> None:
-        counts.publish(state_counts(whereabouts.read(), "total_clientes"), properties=properties)
+    def follow(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Start the stream. New settings take effect at once, even if no delivery is waiting."""
+        if self.state.current():
+            self._catch_up()
+        return run.start(deliveries.select(*self.feed.columns, "landing_seq"), self._take_batch)
 
-    def apply(changes: DataFrame, properties: Properties) -> None:
-        counts.publish(moved_state_counts(counts.read(), changes), properties=properties)
+    def _take_batch(self, batch: DataFrame) -> None:
+        upsert(self.feed, batch, self.state, MAX_PENDING_SHARE)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        properties = {**self.settings, "state_version": str(self.state.published().number)}
+        shown = self.product.current()
+        if shown and shown.has_properties(properties):
+            self.product.register(shown)
+            return
+        changes = None
+        if shown and shown.has_properties(self.settings) and "state_version" in shown.properties:
+            changes = self.state.changes_since(int(shown.properties["state_version"]), self.feed.key)
+        if changes is None:
+            self.rebuild(properties)
+        else:
+            self.apply(changes, properties)
 
-    return _maintain(CUSTOMERS.narrowed("customer_state"), deliveries, whereabouts, counts, run, {}, rebuild, apply)
 
+class LiveCustomersByState(LiveProduct):
+    """The customers per state: an arrival adds one, and a move also takes one from the old state."""
 
-def maintain_active_customers(
-    deliveries: DataFrame,
-    customers: Table,
-    purchases: KeyedTable,
-    product: KeyedTable,
-    run: StreamRun,
-    snapshot_date: date,
-    window_days: int = WINDOW_DAYS,
-) -> StreamingQuery:
-    """Keep the active customers from order deliveries, with the customer table as it is when the run starts.
+    feed = CUSTOMERS.narrowed("customer_state")
 
-    Only the buyers who gained or lost a purchase in the window are worked out again, from all their purchases
-    in it, so a corrected order can lower a last purchase or drop a customer. A run with another date, window or
-    customer version begins by rebuilding the product.
-    """
-    customers_version = customers.published()
-    registered = customers.read(customers_version)
-    settings = {
-        "data_referencia": snapshot_date.isoformat(),
-        "dias_atividade": str(window_days),
-        "customers_version": str(customers_version.number),
-    }
+    def rebuild(self, properties: Properties) -> None:
+        self.product.publish(state_counts(self.state.read(), "total_clientes"), properties=properties)
 
-    def rebuild(properties: Properties) -> None:
-        rows = active_customers(registered, purchases.read(), snapshot_date, window_days)
-        product.publish(rows, "customer_state", properties=properties)
+    def apply(self, changes: DataFrame, properties: Properties) -> None:
+        self.product.publish(moved_state_counts(self.product.read(), changes), properties=properties)
 
-    def apply(changes: DataFrame, properties: Properties) -> None:
-        old_and_new = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
-        affected = recent_buyers(old_and_new, snapshot_date, window_days).select("customer_id")
 
-        def of_affected(rows: DataFrame) -> DataFrame:
-            return rows.join(affected, "customer_id", "left_semi")
+class LiveActiveCustomers(LiveProduct):
+    """The active customers, from order deliveries and the customer table as it is when the run starts.
 
-        buyers = of_affected(recent_buyers(purchases.read(), snapshot_date, window_days))
-        fresh = registered_buyers(of_affected(registered), buyers, snapshot_date)
-        product.update("customer_id", lambda stored: differences(of_affected(stored), fresh, "customer_id"), properties)
+    Only the buyers who gained or lost a purchase in the window are worked out again, from all their purchases in
+    it, so a corrected order can lower a last purchase or drop a customer.
+    """
 
     feed = ORDERS.narrowed("customer_id", "order_purchase_timestamp")
-    return _maintain(feed, deliveries, purchases, product, run, settings, rebuild, apply)
+
+    def __init__(
+        self,
+        state: KeyedTable,
+        product: KeyedTable,
+        customers: KeyedTable,
+        snapshot_date: date,
+        window_days: int = WINDOW_DAYS,
+    ) -> None:
+        self.customers = customers
+        self.customers_version = customers.published()
+        self.snapshot_date = snapshot_date
+        self.window_days = window_days
+        settings = {
+            "data_referencia": snapshot_date.isoformat(),
+            "dias_atividade": str(window_days),
+            "customers_version": str(self.customers_version.number),
+        }
+        super().__init__(state, product, settings)
+
+    def rebuild(self, properties: Properties) -> None:
+        customers = self.customers.read(self.customers_version)
+        rows = active_customers(customers, self.state.read(), self.snapshot_date, self.window_days)
+        self.product.publish(rows, "customer_state", properties=properties)
+
+    def apply(self, changes: DataFrame, properties: Properties) -> None:
+        old_and_new = changes.select(F.inline(F.array("before", "after")))
+        affected = recent_buyers(old_and_new, self.snapshot_date, self.window_days).select("customer_id")
+        buyers = recent_buyers(self.state.read_matching(affected), self.snapshot_date, self.window_days)
+        customers = self.customers.read_matching(affected, self.customers_version)
+        fresh = registered_buyers(customers, buyers, self.snapshot_date)
+        shown = self.product.published()
+        stale = self.product.read_matching(affected, shown)
+        self.product.update(shown, differences(stale, fresh, "customer_id"), "customer_id", properties)
