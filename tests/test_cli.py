@@ -101,7 +101,8 @@ def test_the_jobs_one_by_one(shell, landing, tmp_path):
     changes = "SELECT customer_id, change_kind FROM active_customers_changes ORDER BY 1"
     assert shell.rows("sql", changes) == [("c3", "left"), ("c4", "entered")]
     assert shell("backfill-states", "--source", tmp_path / "week", "--since", "2026-06-01", *ON_DATE)["rows"] == 1
-    assert len(shell("tidy", "customers", "--keep-versions", 1)["superseded_folders"]) == 9
+    superseded = shell("tidy", "customers", "--keep-versions", 1)["superseded_folders"]
+    assert [Path(folder).name for folder in superseded] == ["customer_state=BA"]
 
 
 def test_the_streams_of_deliveries(shell, tmp_path):

@@ -111,6 +111,7 @@ def test_a_merge_moves_rows_between_folders_and_can_be_rerun(spark, warehouse, m
     version = upsert(CUSTOMERS, week, table)
     assert (version.number, version.pending) == (2, {})
     assert [Path(folder).name for folder in version.folders] == ["customer_state=BA", "customer_state=CE"]
+    assert [folder in table.version(1).folders for folder in version.folders] == [True, False]
     assert_rows(
         loaded(warehouse).select("customer_id", "customer_state"), [("mover", "CE"), ("settled", "BA"), ("new", "CE")]
     )

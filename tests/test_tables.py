@@ -102,6 +102,7 @@ def test_a_keyed_table_follows_random_changes_and_folds_them_in(spark, warehouse
         rows = frame(spark, wanted.items(), SCHEMA)
         versions.append(table.update(versions[-1], differences(table.read(), rows, "id"), "id"))
         assert_table(table, wanted.items())
+        assert versions[-1].metrics == {"rows": len(wanted)}
     assert versions[2].folders == versions[0].folders and len(versions[2].pending) == 2
     assert versions[-1].folders != versions[0].folders
     assert table.update(versions[-1], differences(table.read(), rows, "id"), "id") == versions[-1]

@@ -2,8 +2,9 @@
 
 Nearly every batch of orders touches the ``delivered`` partition, which is most of the table, so rewriting
 partitions would cost a full rewrite per batch. Instead a batch writes only its changes, and the table's view lays
-the pending changes over the partitions. Once they amount to a share of the table they are folded in, so a row is
-rewritten a bounded number of times on average. The changes also tell derived tables what to update.
+the pending changes over the partitions. Once they amount to a share of the table they are folded into the
+partitions that they touch, so a row is rewritten a bounded number of times on average. The changes also tell derived
+tables what to update.
 """
 
 from __future__ import annotations
@@ -75,10 +76,14 @@ class KeyedTable(Table):
         )
         with files.new_folder(self.spark, f"{self.folder}/changes", "write=w") as parent:
             folder = f"{parent}/version={version.number}"
-            n_changes = write_rows(changes, folder)["rows"]
-        if n_changes:
-            pending = {**previous.pending, self._relative(folder): n_changes}
-            version = replace(version, change_folder=self._relative(folder), pending=pending)
+            written = write_rows(changes, folder, metrics={"growth": F.count("after") - F.count("before")})
+        if written["rows"]:
+            version = replace(
+                version,
+                change_folder=self._relative(folder),
+                pending={**previous.pending, self._relative(folder): written["rows"]},
+                metrics={"rows": previous.metrics["rows"] + written["growth"]},
+            )
         elif version.properties == previous.properties:
             self.register(previous)
             return previous
@@ -88,7 +93,7 @@ class KeyedTable(Table):
         return self.commit(version)
 
     def fold_changes(self) -> Version:
-        """Rewrite the partitions now, so that no change is pending."""
+        """Rewrite the changed partitions now, so that no change is pending."""
         current = self.published()
         if not current.pending:
             return current
@@ -113,8 +118,19 @@ class KeyedTable(Table):
         return rows.select(*version.columns)
 
     def _folded(self, version: Version) -> Version:
-        staged = self.stage(self.read(version), version.partition_by)
-        return replace(version, folders=staged.folders, metrics=staged.metrics, pending={})
+        touched = self._touched_folders(version)
+        staged = self.stage(self.read(replace(version, folders=touched)), version.partition_by)
+        carried_over = [folder for folder in version.folders if folder not in touched]
+        return replace(version, folders=carried_over + staged.folders, pending={})
+
+    def _touched_folders(self, version: Version) -> list[str]:
+        """The partitions that a pending change takes a row out of or puts one into."""
+        if not version.partition_by:
+            return version.folders
+        changes = self._read_changes(version, version.pending)
+        rows = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
+        values = {value for (value,) in rows.select(F.col(version.partition_by).cast("string")).distinct().collect()}
+        return [folder for folder in version.folders if catalog.partition_value(folder) in values]
 
     def _read_changes(self, version: Version, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(_change_schema(version)).option("basePath", f"{self.folder}/changes")
