@@ -29,9 +29,12 @@ class Warehouse:
         return FolderTable(self.spark, self.path(name), self.database, name, schema, partition_by)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table with these rows, and return them as they were written."""
+        """Replace a table with a report's rows, and return them as they were written.
+
+        They are rebalanced, because the few findings of a large scan would otherwise make a tiny file per task.
+        """
         table = self.table(name)
-        return table.read(table.publish(rows))
+        return table.read(table.publish(rows.hint("rebalance")))
 
     def attach(self) -> None:
         """Register the published tables that the catalog lacks, as one without a metastore does at every start."""

@@ -24,22 +24,19 @@ def write_rows(
     mode: str = "errorifexists",
     options: Mapping[str, str] | None = None,
 ) -> Metrics:
-    """Write well-sized files and return ``rows``, their number, and the other metrics, all from the one pass.
+    """Write files and return ``rows``, their number, and the other metrics, all from the one pass.
 
-    The rebalance gathers a small partition into one file and splits a large one over many tasks. Metrics are
-    taken after it, in the stage that writes, where a retried task is counted once.
+    A partitioned write is rebalanced, which gathers a small partition into one file and splits a large one over many
+    tasks. Metrics are taken after that, in the stage that writes, where a retried task is counted once.
     """
     settings = rows.sparkSession.conf
     if settings.get(_TIMESTAMP_ENCODING, None) is None:
         # Spark's default encoding has no statistics, so a filter on a timestamp could skip nothing.
         settings.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
-    partitioning = [partition_by] if partition_by else []
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
     aggregates = {"rows": F.count(F.lit(1)), **(metrics or {})}
     observation = Observation()
-    (
-        rows.hint("rebalance", *partitioning)
-        .observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .write.options(**(options or {}))
-        .save(folder, file_format, mode, partitioning, compression=COMPRESSION[file_format])
-    )
+    observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    observed.write.save(folder, file_format, mode, partition_by, compression=COMPRESSION[file_format], **options or {})
     return observation.get
