@@ -1,6 +1,6 @@
 """The streams, through late and repeated rows, stops in mid-batch, and the loss of their saved progress."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,7 +99,9 @@ def test_state_counts_follow_moves_and_survive_a_stop_between_their_two_tables(s
         stream.lose_progress()
 
 
-def test_corrected_orders_withdraw_their_purchases(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("few_buyers", [True, False])
+def test_corrected_orders_withdraw_their_purchases(spark, warehouse, tmp_path, monkeypatch, few_buyers):
+    monkeypatch.setattr(products, "fits_broadcast", lambda buyers: few_buyers)
     customers, state, product = map(warehouse.table, ("customers", "state", "product"))
     customers.publish(customers_of(spark, *map(customer, "abcd")))
     dates = [TODAY]
@@ -155,3 +157,18 @@ def test_state_parameters_are_counted_by_outcome(spark, warehouse, tmp_path):
     stream.run(request(1, None), request(2, " sp"), request(3, ""))
     stream.run(request(3, ""), request(4, "XX"))
     assert_rows(counts.read().drop("day"), [(days_ago(3), 1, 1, 2)])
+
+
+def test_an_absurd_event_time_is_counted_like_any_other(spark, warehouse, tmp_path):
+    counts = warehouse.table("counts")
+    # An unset clock, a day that the calendar reform skipped, and the end of time.
+    hours = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23)]
+    requests = [(key, hour, None, "/clientes/ativos", None, None, days_ago(0)) for key, hour in enumerate(hours * 2)]
+
+    def start(rows, run):
+        return monitoring.watch_state_parameters(rows, counts, run)
+
+    stream = Arrivals(spark, tmp_path, "api_requests", start)
+    stream.run(*requests[:3])
+    stream.run(*requests)
+    assert_rows(spark.table(counts.catalog_name).drop("day"), [(hour, 2, 0, 0) for hour in hours])

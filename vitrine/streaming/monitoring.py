@@ -32,7 +32,8 @@ def _keep_counts(
     )
 
     def handle(batch: DataFrame) -> None:
-        days = [row.day for row in batch.select("day").distinct().collect()]
+        # As text, because the dates of a broken clock do not survive the trip through Python and back.
+        days = [day for (day,) in batch.select(F.col("day").cast("string")).distinct().collect()]
         on_these_days = F.col("day").isin(days)
         ledger.append_unseen(batch.distinct(), key, among=on_these_days)
         counts.replace_partitions(count(ledger.read().where(on_these_days)).withColumn("day", day), "day", days)
