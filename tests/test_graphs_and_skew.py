@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.building import catalog_entry, frame
 from tests.comparing import LIKE_A_CLUSTER, assert_rows, physical_plan, rows_of, session_settings
+from vitrine.contracts.records import record_violations, schema_drift
 from vitrine.operators.components import connected_components
 from vitrine.operators.lineage import upstream_tables
-from vitrine.operators.skew import find_hot_keys, join_lookup, salted_join
+from vitrine.operators.skew import broadcast_if_small, find_hot_keys, join_lookup, salted_join
 from vitrine.plans import governance, reading
-from vitrine.sources.inputs import SCHEMAS
+from vitrine.sources.inputs import SCHEMAS, read_inputs
 
 
 def components_by_hand(edges):
@@ -65,9 +66,11 @@ def test_a_salted_join_equals_the_plain_one_and_spreads_hot_and_null_keys(spark,
 def test_a_lookup_is_broadcast_only_below_its_bound(spark, width, is_broadcast):
     rows, lookup = spark.range(100), spark.range(10).withColumn("text", F.repeat(F.lit("x"), width))
     with session_settings(spark, LIKE_A_CLUSTER):
-        joined = join_lookup(rows, lookup, "id", "inner", spread_by="id", max_bytes=5000)
-        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
-        assert_rows(joined, [(number, "x" * width) for number in range(10)])
+        or_salted = join_lookup(rows, lookup, "id", "inner", spread_by="id", max_bytes=5000)
+        or_shuffled = rows.join(broadcast_if_small(lookup, max_bytes=5000), "id")
+        for joined in or_salted, or_shuffled:
+            assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+            assert_rows(joined, [(number, "x" * width) for number in range(10)])
 
 
 def test_deliveries_are_pruned_and_combined_before_their_shuffle(spark, data_dir):
@@ -75,5 +78,8 @@ def test_deliveries_are_pruned_and_combined_before_their_shuffle(spark, data_dir
     assert "row_number(), 1, Partial" in plan and "order_status" not in plan
 
 
-def test_denied_events_are_found_before_anything_of_the_log_is_shuffled(spark, data_dir):
-    assert "SortMergeJoin" not in physical_plan(governance.denied_access(spark, data_dir))
+def test_events_and_records_are_judged_before_any_of_them_is_shuffled(spark, data_dir):
+    published = read_inputs(spark, data_dir, "product_records", "data_products")
+    with session_settings(spark, LIKE_A_CLUSTER):
+        for found in governance.denied_access(spark, data_dir), record_violations(*published), schema_drift(*published):
+            assert "SortMergeJoin" not in physical_plan(found)

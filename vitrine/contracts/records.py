@@ -1,8 +1,8 @@
 """Checking the JSON rows that all products publish, each against its own product's contract.
 
 The rules travel to the records, so payloads are parsed where they are read. Only violations and departures from a
-contract are shuffled. Spark broadcasts the rules while the catalog's files are under its threshold; beyond it,
-adaptive execution splits the products that hold most of the records.
+contract are shuffled. The rules are broadcast while the catalog is measured to be small; beyond that, adaptive
+execution splits the products that hold most of the records.
 """
 
 from __future__ import annotations
@@ -17,6 +17,11 @@ from vitrine.contracts.rules import field_rules, keyword, parsed_contracts
 from vitrine.functions.formats import breaks_format, try_java_pattern
 from vitrine.functions.json_objects import json_text, json_type, object_fields, parse_tagged, tagged, untagged
 from vitrine.operators.frames import computed_once
+from vitrine.operators.skew import broadcast_if_small
+
+
+def _contracts_of(catalog: DataFrame) -> DataFrame:
+    return broadcast_if_small(catalog.select("product", "contract_json"))
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def record_violations(records: DataFrame, catalog: DataFrame) -> DataFrame:
     A JSON null counts as an absent field. A payload that is no complete JSON object breaks only the rule ``json``,
     under an empty field name.
     """
-    contracts, rules = parsed_contracts(catalog), _broken_rules()
+    contracts, rules = parsed_contracts(_contracts_of(catalog)), _broken_rules()
     broken = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
     return (
         _fields_to_judge(records, contracts)
@@ -103,7 +108,8 @@ def record_violations(records: DataFrame, catalog: DataFrame) -> DataFrame:
 def schema_drift(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fields that products publish undeclared or with another type: how often, since and until when."""
     found = _described(_with_fields(records).select("record_id", "product", "published_at", F.explode("fields")))
-    declared = field_rules(catalog).select("product", "field_name", F.col("field_type").alias("declared_type"))
+    rules = field_rules(_contracts_of(catalog))
+    declared = rules.select("product", "field_name", F.col("field_type").alias("declared_type"))
     return (
         found.where(F.isnotnull("value"))
         .join(declared, ["product", "field_name"], "left")

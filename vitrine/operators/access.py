@@ -3,9 +3,9 @@
 A grant allows an attempt of its principal on its own table (or database, if it names no table) if it lists the
 permission or ALL. ALL on a database also covers every table in it. Everything else is denied.
 
-Grants are pooled to one row per resource, so a join with them never multiplies an event. Spark broadcasts them
-while their files are under its threshold; beyond it, the reports have already reduced the log to one row per
-principal, resource and permission. The log may hold an event twice, hence the distinct counts.
+Grants are pooled to one row per resource, so a join with them never multiplies an event. A few principals hold most
+of the log, so the reports reduce it to one row per principal, resource and permission before that join. Where whole
+events are needed, the grants are measured and broadcast. The log may hold an event twice, hence the distinct counts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import entries, stacked, sum_or_zero
+from vitrine.operators.skew import broadcast_if_small
 
 READ_PERMISSIONS = ["SELECT", "DESCRIBE"]
 WRITE_PERMISSIONS = ["ALL", "ALTER", "DROP", "INSERT", "DELETE"]
@@ -88,7 +89,7 @@ def access_audit(access_log: DataFrame, grants: DataFrame) -> DataFrame:
 
 def denied_events(access_log: DataFrame, grants: DataFrame) -> DataFrame:
     """Every denied event with its reason. Only these are shuffled, to drop the repeats."""
-    denied = decided(access_log, grants).where(~F.col("allowed"))
+    denied = decided(access_log, broadcast_if_small(grants)).where(~F.col("allowed"))
     return denied.select("event_id", "event_time", *ATTEMPT, "reason").distinct()
 
 

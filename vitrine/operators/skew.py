@@ -32,6 +32,14 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return rows.agg(sum_or_zero(row_bytes)).first()[0] <= max_bytes
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Stored rows, marked for broadcast if they fit. The mark carries over to what is derived from them.
+
+    A lookup that does not fit is joined in a shuffle, whose oversized partitions adaptive execution splits.
+    """
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else lookup
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Keys whose rows should be spread over ``slices`` tasks. They steer the work and never change a result."""

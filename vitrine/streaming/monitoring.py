@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.functions.utc import HOUR, utc_date, utc_floor
 from vitrine.operators.access import decided
 from vitrine.operators.requests import with_validation
+from vitrine.operators.skew import broadcast_if_small
 from vitrine.sources.folder_tables import FolderTable
 from vitrine.sources.tables import Table
 from vitrine.streaming.runner import StreamRun
@@ -43,7 +44,7 @@ def _keep_counts(
 
 def watch_denied_access(access_log: DataFrame, grants: DataFrame, counts: Table, run: StreamRun) -> StreamingQuery:
     """Keep a row for each hour and principal with a denied attempt. An event is decided when it first arrives."""
-    events = decided(access_log, grants).select(
+    events = decided(access_log, broadcast_if_small(grants)).select(
         "event_id", utc_floor("event_time", HOUR).alias("hour_start"), "principal", "allowed"
     )
 
