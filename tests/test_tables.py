@@ -73,6 +73,7 @@ def test_of_two_writers_only_the_first_to_commit_wins(spark, warehouse):
     with pytest.raises(FileExistsError):
         table.commit(slow)
     assert_table(table, [("quick", "SP")])
+    assert table.abandoned_folders() == [f"{table.folder}/{slow.folders[0]}"]
 
 
 def test_replacing_partitions_carries_the_others_over(spark, warehouse):

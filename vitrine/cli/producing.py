@@ -23,6 +23,7 @@ from vitrine.jobs.federate import publish_federation
 from vitrine.sources.deliveries import read_deliveries, read_landing_lines
 from vitrine.sources.documents import read_policy_documents, read_product_documents
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
+from vitrine.sources.scratch import materialize, work_folder
 from vitrine.sources.warehouse import Warehouse
 
 commands = Commands()
@@ -72,8 +73,10 @@ def ingest_sound_files(warehouse: Warehouse, args: Namespace) -> Figures:
     """Replace a curated table with the sound plain CSV files below SOURCE/<feed>, listing the others."""
     target = target_table(warehouse, args, args.feed)
     verdicts = warehouse.table(f"{target.name}_file_verdicts")
-    lines = read_landing_lines(warehouse.spark, args.source)
-    version = ingest.ingest_sound_files(FEEDS_BY_NAME[args.feed], lines, target, verdicts)
+    with work_folder(warehouse.spark) as folder:
+        # The lines are needed twice, to judge the files and to load them, but numbered only once.
+        lines = materialize(read_landing_lines(warehouse.spark, args.source, args.feed), folder)
+        version = ingest.ingest_sound_files(FEEDS_BY_NAME[args.feed], lines, target, verdicts)
     return {**figures_of(version), "rejected_files": verdicts.published().metrics["rejected"]}
 
 
@@ -142,5 +145,8 @@ def federate(warehouse: Warehouse, args: Namespace) -> Figures:
 def tidy(warehouse: Warehouse, args: Namespace) -> Figures:
     """Fold a table's pending changes into its partitions, and list the folders that a retention rule may expire."""
     table = warehouse.table(args.name)
-    version = table.fold_changes()
-    return {**figures_of(version), "superseded_folders": table.superseded_folders(args.keep_versions)}
+    return {
+        **figures_of(table.fold_changes()),
+        "superseded_folders": table.superseded_folders(args.keep_versions),
+        "abandoned_folders": table.abandoned_folders(),
+    }

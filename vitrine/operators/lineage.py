@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.frames import entries, stacked, sum_or_zero
 from vitrine.operators.sla import stale_products
-from vitrine.sources.scratch import materialize_counting
+from vitrine.sources.scratch import materialize, materialize_counting, work_folder
 
 
 def direct_sources(catalog: DataFrame) -> DataFrame:
@@ -18,13 +18,9 @@ def direct_sources(catalog: DataFrame) -> DataFrame:
     return sources.select("product", F.substring_index("source", ".", -1).alias("upstream_table"))
 
 
-def upstream_tables(catalog: DataFrame) -> DataFrame:
-    """Every table that a product depends on, with the fewest steps to it. On a cycle that includes itself.
-
-    Each pass extends the paths that have reached the current horizon by all known paths, which doubles the
-    horizon: a chain of a thousand products takes ten passes. Passes are written to shared storage.
-    """
-    paths = direct_sources(catalog).withColumn("depth", F.lit(1))
+def _shortest_paths(steps: DataFrame, folder: str) -> DataFrame:
+    """Each pass extends the paths that have reached the horizon by all known paths, which doubles the horizon."""
+    paths = steps.withColumn("depth", F.lit(1))
     horizon, at_horizon = 1, True
     while at_horizon:
         heads = paths.where(F.col("depth") == horizon).select("product", F.col("upstream_table").alias("via"))
@@ -35,11 +31,19 @@ def upstream_tables(catalog: DataFrame) -> DataFrame:
             .agg(F.min("depth").alias("depth"))
         )
         horizon *= 2
-        paths, at_horizon = materialize_counting(shortest, F.col("depth") == horizon)
+        paths, at_horizon = materialize_counting(shortest, F.col("depth") == horizon, folder)
+    return paths
+
+
+def upstream_tables(catalog: DataFrame) -> DataFrame:
+    """Every table that a product depends on, with the fewest steps to it. On a cycle that includes itself.
+
+    A chain of a thousand products takes ten passes, which are written to shared storage.
+    """
     products = catalog.select(F.col("product").alias("upstream_table"), F.lit(True).alias("is_product"))
-    return paths.join(products, "upstream_table", "left").select(
-        "product", "upstream_table", "depth", F.isnotnull("is_product").alias("is_product")
-    )
+    with work_folder(catalog.sparkSession) as folder:
+        paths = _shortest_paths(direct_sources(catalog), folder).join(products, "upstream_table", "left")
+        return materialize(paths.select("product", "upstream_table", "depth", "is_product").fillna(False))
 
 
 def stale_impact(catalog: DataFrame, records: DataFrame, access_log: DataFrame, snapshot_date: date) -> DataFrame:

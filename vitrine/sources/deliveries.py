@@ -67,13 +67,13 @@ def stream_deliveries(
     return _requiring_stamps(reader.csv(folder, feed.stamped_schema)) if stamped else reader.csv(folder, feed.schema)
 
 
-def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below ``folder`` as (file_path, line_no, line_text), with paths relative to the folder.
+def read_landing_lines(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
+    """Every line below ``folder``, or one subfolder, as (file_path, line_no, line_text) with paths from ``folder``.
 
     Lines are numbered within each split of a file and shifted by the lines of the splits before it, so a
     huge file never passes through one task.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    lines = spark.read.text(f"{folder}/{subfolder}", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),

@@ -7,8 +7,8 @@ Parquet to a new folder, checks what it wrote, and only then makes it the table:
     <folder>/_versions/v<number>.json            which folders a version consists of, and its figures
 
 In the catalog each version is an external table with its partitions, and the table's own name is a view that is
-switched to it in one step. Nothing that was ever published is deleted here; ``superseded_folders`` lists what a
-retention rule may expire.
+switched to it in one step. Nothing that was ever published is deleted here; ``superseded_folders`` and
+``abandoned_folders`` list what a retention rule may expire.
 """
 
 from __future__ import annotations
@@ -185,9 +185,22 @@ class Table:
         """The folders that only versions older than the newest ``keep_versions`` use."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        used = [self.version(number).all_folders for number in range(1, self.published().number + 1)]
+        used = self._folders_by_version()
         return self._absolute(sorted(set().union(*used) - set().union(*used[-keep_versions:])))
 
+    def abandoned_folders(self) -> list[str]:
+        """The writes that never became part of a version, such as those of a killed run or of one still running."""
+        committed = {name for used in self._folders_by_version() for folder in used for name in folder.split("/")}
+        return [
+            f"{area}/{name}"
+            for area in self._absolute(["changes", "data"])
+            for name in files.list_names(self.spark, area, "write=")
+            if name not in committed
+        ]
+
+    def _folders_by_version(self) -> list[set[str]]:
+        return [self.version(number).all_folders for number in range(1, self.published().number + 1)]
+
     def _register_files(self, version: Version) -> str:
         """Enter a version's files in the catalog, and return the query that gives its rows."""
         name, folders = self.version_table(version.number), self._absolute(version.folders)
