@@ -10,6 +10,7 @@ from tests.building import catalog_entry, frame
 from tests.comparing import LIKE_A_CLUSTER, assert_rows, physical_plan, rows_of, session_settings
 from vitrine.contracts.records import record_violations, schema_drift
 from vitrine.operators.components import connected_components
+from vitrine.operators.key_filter import MAX_WORDS, key_filter
 from vitrine.operators.lineage import upstream_tables
 from vitrine.operators.skew import broadcast_if_small, find_hot_keys, join_lookup, salted_join
 from vitrine.plans import governance, reading
@@ -73,6 +74,17 @@ def test_a_lookup_is_broadcast_only_below_its_bound(spark, width, is_broadcast):
             assert_rows(joined, [(number, "x" * width) for number in range(10)])
 
 
+@pytest.mark.parametrize(("max_words", "most_others"), [(MAX_WORDS, 0), (1024, 1500), (1, 95_000)])
+def test_a_key_filter_keeps_every_wanted_row_and_never_shuffles_the_table(spark, max_words, most_others):
+    table = spark.range(100_000, numPartitions=4).select("id", F.col("id").cast("string").alias("key"))
+    with session_settings(spark, LIKE_A_CLUSTER):
+        pick = key_filter(table.where(F.col("id") % 20 == 0), "key", max_words)
+        kept = dict(rows_of(pick(table).select("id", F.spark_partition_id())))
+    assert kept.keys() >= set(range(0, 100_000, 20))
+    assert len(kept) - 5000 <= most_others
+    assert all(task == number // 25_000 for number, task in kept.items())
+
+
 def test_deliveries_are_pruned_and_combined_before_their_shuffle(spark, data_dir):
     plan = physical_plan(reading.last_purchase_per_customer(spark, data_dir), "formatted")
     assert "row_number(), 1, Partial" in plan and "order_status" not in plan

@@ -4,9 +4,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import customer, customers_of, order, write_delivery, write_text
-from tests.comparing import assert_rows, session_settings
+from tests.building import customer, customers_of, order, orders_of, write_delivery, write_text
+from tests.comparing import assert_rows, rows_scanned, session_settings
 from vitrine.errors import PublicationRefused
 from vitrine.jobs.ingest import ingest_csv, ingest_sound_files, upsert
 from vitrine.sources.deliveries import read_landing_lines
@@ -115,3 +116,19 @@ def test_a_merge_moves_rows_between_folders_and_can_be_rerun(spark, warehouse, m
     assert_rows(
         loaded(warehouse).select("customer_id", "customer_state"), [("mover", "CE"), ("settled", "BA"), ("new", "CE")]
     )
+
+
+def test_a_filter_on_purchase_time_skips_older_orders_after_a_load_and_after_a_merge(spark, warehouse):
+    def deliveries(first, last):
+        """Orders that take turns through the months of a year."""
+        number = F.col("landing_seq")
+        bought = F.make_timestamp(*map(F.lit, (2025, (number % 12 + 1).cast("int"), 15, 0, 0, 0)))
+        template = orders_of(spark, order(None, "c", None))
+        numbered = template.withColumn("landing_seq", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last))))
+        return numbered.withColumns({"order_id": number.cast("string"), "order_purchase_timestamp": bought})
+
+    table = warehouse.table("t")
+    for first, last in (1, 240_000), (240_001, 240_012):
+        upsert(ORDERS, deliveries(first, last), table)
+        december = table.read().where("order_purchase_timestamp >= '2025-12-01'")
+        assert last / 12 == december.count() <= rows_scanned(december) < last / 4

@@ -17,6 +17,7 @@ from tests.building import (
     write_text,
 )
 from tests.comparing import assert_rows
+from vitrine.jobs import ingest
 from vitrine.sources.deliveries import stream_deliveries
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
 from vitrine.sources.files import unique_name
@@ -99,9 +100,11 @@ def test_state_counts_follow_moves_and_survive_a_stop_between_their_two_tables(s
         stream.lose_progress()
 
 
-@pytest.mark.parametrize("few_buyers", [True, False])
-def test_corrected_orders_withdraw_their_purchases(spark, warehouse, tmp_path, monkeypatch, few_buyers):
-    monkeypatch.setattr(products, "fits_broadcast", lambda buyers: few_buyers)
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_corrected_orders_withdraw_their_purchases(spark, warehouse, tmp_path, monkeypatch, filter_is_full):
+    if filter_is_full:
+        for module in ingest, products:
+            monkeypatch.setattr(module, "key_filter", lambda batch, key: lambda rows: rows)
     customers, state, product = map(warehouse.table, ("customers", "state", "product"))
     customers.publish(customers_of(spark, *map(customer, "abcd")))
     dates = [TODAY]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.building import arrow_table, frame
 from tests.comparing import assert_rows, physical_plan
 from vitrine.errors import PublicationRefused
+from vitrine.jobs.ingest import append_unseen
 from vitrine.operators.changes import differences
+from vitrine.operators.key_filter import key_filter
 from vitrine.sources import catalog
 from vitrine.sources.scratch import materialize_counting, scratch_root
 from vitrine.sources.tables import refuse_empty
@@ -116,7 +118,7 @@ def test_wanted_rows_are_picked_before_they_meet_the_pending_changes(spark, ware
     first = table.publish(frame(spark, [("stays", "SP"), ("leaves", "SP"), ("arrives", "RJ")], SCHEMA))
     moved = frame(spark, [("stays", "SP"), ("leaves", "RJ"), ("arrives", "SP")], SCHEMA)
     assert table.update(first, differences(table.read(), moved, "id"), "id", max_pending_share=1).pending
-    matching = table.read_matching(frame(spark, [("SP",)], "state string"))
+    matching = table.read(pick=key_filter(frame(spark, [("SP",)], "state string"), "state"))
     plan = physical_plan(matching)
     assert plan.index("LeftAnti") < plan.index("LeftSemi")
     assert_rows(matching, [("stays", "SP"), ("arrives", "SP")])
@@ -143,7 +145,7 @@ def test_an_append_ignores_what_a_killed_append_left_behind(spark, warehouse):
     finished_task = Path(table.folder, "_temporary/0/task_202606150600_0001_m_000000/state=SP")
     finished_task.mkdir(parents=True)
     pq.write_table(arrow_table([("a",)], "id string"), finished_task / "part-0.parquet")
-    assert [table.append_unseen(rows.distinct(), "id") for _ in range(2)] == [2, 0]
+    assert [append_unseen(rows.distinct(), "id", table) for _ in range(2)] == [2, 0]
     assert_rows(table.read(), [("a", "SP"), ("b", None)])
 
 

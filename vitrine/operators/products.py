@@ -87,9 +87,14 @@ def recent_buyers(orders: DataFrame, snapshot_date: date, window_days: int = WIN
     return last_purchases(orders.where(in_window(F.col("order_purchase_timestamp"), snapshot_date, window_days)))
 
 
-def registered_buyers(customers: DataFrame, buyers: DataFrame, snapshot_date: date) -> DataFrame:
-    """The active-customer rows of those ``recent_buyers`` who are customers."""
-    return customers.join(buyers, "customer_id").select(
+def active_customers(
+    customers: DataFrame, orders: DataFrame, snapshot_date: date, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """The product of the customers who bought within the last ``window_days``.
+
+    Orders shrink to a row per buyer before the join, so a buyer with a great many orders causes no skew.
+    """
+    return customers.join(recent_buyers(orders, snapshot_date, window_days), "customer_id").select(
         "customer_id",
         "customer_unique_id",
         "customer_state",
@@ -100,16 +105,6 @@ def registered_buyers(customers: DataFrame, buyers: DataFrame, snapshot_date: da
     )
 
 
-def active_customers(
-    customers: DataFrame, orders: DataFrame, snapshot_date: date, window_days: int = WINDOW_DAYS
-) -> DataFrame:
-    """The product of the customers who bought within the last ``window_days``.
-
-    Orders shrink to a row per buyer before the join, so a buyer with a great many orders causes no skew.
-    """
-    return registered_buyers(customers, recent_buyers(orders, snapshot_date, window_days), snapshot_date)
-
-
 def customers_by_state_from_sql(
     spark: SparkSession, source_database: str, snapshot_date: date, table: str = "customers"
 ) -> DataFrame:

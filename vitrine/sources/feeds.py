@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of delivery. ``name`` is both its folder in the landing zone and its curated table."""
+    """A kind of delivery. ``name`` is both its folder in the landing zone and its curated table.
+
+    ``cluster_by`` is the time by which that table's readers select rows.
+    """
 
     name: str
     key: str
@@ -17,6 +20,7 @@ class Feed:
     not_null: tuple[str, ...]
     text_columns: tuple[str, ...]
     time_columns: tuple[str, ...] = ()
+    cluster_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -45,9 +49,7 @@ class Feed:
         def kept(names: tuple[str, ...]) -> tuple[str, ...]:
             return tuple(name for name in names if name in (self.key, *columns))
 
-        return replace(
-            self, partition_by=None, text_columns=kept(self.text_columns), time_columns=kept(self.time_columns)
-        )
+        return Feed(self.name, self.key, None, kept(self.not_null), kept(self.text_columns), kept(self.time_columns))
 
 
 CUSTOMERS = Feed(
@@ -71,6 +73,7 @@ ORDERS = Feed(
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     ),
+    cluster_by="order_purchase_timestamp",
 )
 
 FEEDS = (CUSTOMERS, ORDERS)

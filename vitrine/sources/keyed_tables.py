@@ -23,6 +23,8 @@ from vitrine.sources.writer import write_rows
 MAX_PENDING_SHARE = 0.2
 MAX_PENDING_FOLDERS = 200
 
+Pick = Callable[[DataFrame], DataFrame]
+
 _CHANGES = "_changes"
 
 # What ``KeyedTable.read`` does, for those who read the table through the catalog.
@@ -44,16 +46,19 @@ class KeyedTable(Table):
     for a new key and ``after`` for a removed one.
     """
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        return self._current_rows(version or self.published(), lambda rows: rows)
-
-    def read_matching(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
-        """The rows that equal some row of ``wanted`` in all of its columns.
+    def read(self, version: Version | None = None, pick: Pick = lambda rows: rows) -> DataFrame:
+        """The rows of a version, or those that ``pick`` keeps.
 
-        They are picked before the pending changes are laid over them. While ``wanted`` is small enough for Spark to
-        broadcast, the table is therefore only scanned, never shuffled, however many changes are pending.
+        They are picked before the pending changes are laid over them, so the others never enter that join.
         """
-        return self._current_rows(version or self.published(), lambda rows: rows.join(wanted, wanted.columns, "semi"))
+        version = version or self.published()
+        rows = pick(super().read(version))
+        if version.pending:
+            changes = self._read_changes(version, version.pending)
+            newest = changes.groupBy(version.key).agg(F.max_by("after", "version").alias("after"))
+            changed = pick(newest.where(F.isnotnull("after")).select(version.key, "after.*"))
+            rows = rows.join(changes, version.key, "anti").unionByName(changed)
+        return rows.select(*version.columns)
 
     def update(
         self,
@@ -108,18 +113,10 @@ class KeyedTable(Table):
         folders = [version.change_folder for version in later if version.change_folder]
         return self._read_changes(replace(current, key=key), folders)
 
-    def _current_rows(self, version: Version, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = pick(super().read(version))
-        if version.pending:
-            changes = self._read_changes(version, version.pending)
-            newest = changes.groupBy(version.key).agg(F.max_by("after", "version").alias("after"))
-            changed = pick(newest.where(F.isnotnull("after")).select(version.key, "after.*"))
-            rows = rows.join(changes, version.key, "anti").unionByName(changed)
-        return rows.select(*version.columns)
-
     def _folded(self, version: Version) -> Version:
         touched = self._touched_folders(version)
-        staged = self.stage(self.read(replace(version, folders=touched)), version.partition_by)
+        rows = self.read(replace(version, folders=touched))
+        staged = self.stage(rows, version.partition_by, cluster_by=version.cluster_by)
         carried_over = [folder for folder in version.folders if folder not in touched]
         return replace(version, folders=carried_over + staged.folders, pending={})
 

@@ -40,6 +40,7 @@ class Version:
     columns: list[str]
     file_format: str
     partition_by: str | None
+    cluster_by: str | None
     folders: list[str]
     metrics: Metrics
     properties: dict[str, str]
@@ -115,6 +116,7 @@ class Table:
         rows: DataFrame,
         partition_by: str | None = None,
         *,
+        cluster_by: str | None = None,
         file_format: str = "parquet",
         properties: Mapping[str, str] | None = None,
         metrics: Mapping[str, Column] | None = None,
@@ -122,11 +124,11 @@ class Table:
     ) -> Version:
         """Write the files of the next version, which no reader sees until ``commit``.
 
-        ``check`` gets the metrics of the written rows and raises to refuse them.
+        ``check`` gets the metrics of the written rows and raises to refuse them. See ``write_rows`` for the layout.
         """
         previous = self.current()
         with files.new_folder(self.spark, f"{self.folder}/data", "write=w") as folder:
-            measured = write_rows(rows, folder, partition_by, file_format, metrics)
+            measured = write_rows(rows, folder, partition_by, cluster_by, file_format, metrics)
             if check:
                 check(measured)
         folders = [folder]
@@ -138,6 +140,7 @@ class Table:
             columns=rows.columns,
             file_format=file_format,
             partition_by=partition_by,
+            cluster_by=cluster_by,
             folders=[self._relative(folder) for folder in folders],
             metrics=measured,
             properties={"file_format": file_format, "compression": COMPRESSION[file_format], **(properties or {})},

@@ -15,10 +15,20 @@ _TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 Metrics = dict[str, Any]
 
 
+def _arranged(rows: DataFrame, partition_by: str, cluster_by: str | None) -> DataFrame:
+    """Gather a small partition, or week of a partition, in one task and split a large one over many."""
+    if not cluster_by:
+        return rows.hint("rebalance", partition_by)
+    dated = rows.withColumn("file_week", F.trunc(cluster_by, "week"))
+    place = [partition_by, "file_week"]
+    return dated.hint("rebalance", *place).sortWithinPartitions(*place).drop("file_week")
+
+
 def write_rows(
     rows: DataFrame,
     folder: str,
     partition_by: str | None = None,
+    cluster_by: str | None = None,
     file_format: str = "parquet",
     metrics: Mapping[str, Column] | None = None,
     mode: str = "errorifexists",
@@ -26,15 +36,16 @@ def write_rows(
 ) -> Metrics:
     """Write files and return ``rows``, their number, and the other metrics, all from the one pass.
 
-    A partitioned write is rebalanced, which gathers a small partition into one file and splits a large one over many
-    tasks. Metrics are taken after that, in the stage that writes, where a retried task is counted once.
+    A partition gets well-sized files. With ``cluster_by``, a time column, each week's rows lie together, so that a
+    filter on that time skips the files and pages of other weeks. Metrics are taken in the stage that writes, where a
+    retried task is counted once.
     """
     settings = rows.sparkSession.conf
     if settings.get(_TIMESTAMP_ENCODING, None) is None:
         # Spark's default encoding has no statistics, so a filter on a timestamp could skip nothing.
         settings.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
     if partition_by:
-        rows = rows.hint("rebalance", partition_by)
+        rows = _arranged(rows, partition_by, cluster_by)
     aggregates = {"rows": F.count(F.lit(1)), **(metrics or {})}
     observation = Observation()
     observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.jobs.ingest import upsert
+from vitrine.jobs.ingest import append_unseen, upsert
 from vitrine.operators.curation import keyed
 from vitrine.sources.feeds import Feed
 from vitrine.sources.folder_tables import FolderTable
@@ -17,7 +17,7 @@ def append_new_keys(feed: Feed, deliveries: DataFrame, table: FolderTable, run:
     """Add each key the first time that it is delivered, and skip it ever after."""
 
     def handle(batch: DataFrame) -> None:
-        table.append_unseen(keyed(feed, batch).dropDuplicates([feed.key]), feed.key)
+        append_unseen(keyed(feed, batch).dropDuplicates([feed.key]), feed.key, table)
 
     return run.start(deliveries, handle)
 

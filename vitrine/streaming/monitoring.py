@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.utc import HOUR, utc_date, utc_floor
+from vitrine.jobs.ingest import append_unseen
 from vitrine.operators.access import decided
 from vitrine.operators.requests import with_validation
 from vitrine.operators.skew import broadcast_if_small
@@ -36,7 +37,7 @@ def _keep_counts(
         # As text, because the dates of a broken clock do not survive the trip through Python and back.
         days = [day for (day,) in batch.select(F.col("day").cast("string")).distinct().collect()]
         on_these_days = F.col("day").isin(days)
-        ledger.append_unseen(batch.distinct(), key, among=on_these_days)
+        append_unseen(batch.distinct(), key, ledger, among=on_these_days)
         counts.replace_partitions(count(ledger.read().where(on_these_days)).withColumn("day", day), "day", days)
 
     return run.start(dated, handle)

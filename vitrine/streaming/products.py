@@ -18,11 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.defaults import WINDOW_DAYS
 from vitrine.jobs.ingest import upsert
 from vitrine.operators.changes import differences, moved_state_counts
-from vitrine.operators.products import active_customers, recent_buyers, registered_buyers, state_counts
-from vitrine.operators.skew import fits_broadcast
+from vitrine.operators.key_filter import key_filter
+from vitrine.operators.products import active_customers, recent_buyers, state_counts
 from vitrine.sources.feeds import CUSTOMERS, ORDERS, Feed
 from vitrine.sources.keyed_tables import MAX_PENDING_SHARE, KeyedTable
-from vitrine.sources.scratch import materialize, work_folder
 from vitrine.streaming.runner import StreamRun
 
 Properties = Mapping[str, str]
@@ -118,20 +117,9 @@ class LiveActiveCustomers(LiveProduct):
 
     def apply(self, changes: DataFrame, properties: Properties) -> None:
         old_and_new = changes.select(F.inline(F.array("before", "after")))
-        with work_folder(self.product.spark) as folder:
-            affected = materialize(self._recent_buyers(old_and_new).select("customer_id"), folder)
-            # Picking purchases by buyer in a shuffle would send all those of a guest account to one task. So unless
-            # the buyers can be broadcast, the window's purchases first shrink to a row per buyer.
-            if fits_broadcast(affected):
-                affected = F.broadcast(affected)
-                buyers = self._recent_buyers(self.state.read_matching(affected))
-            else:
-                buyers = self._recent_buyers(self.state.read())
-            customers = self.customers.read_matching(affected, self.customers_version)
-            fresh = registered_buyers(customers, buyers, self.snapshot_date)
-            shown = self.product.published()
-            stale = self.product.read_matching(affected, shown)
-            self.product.update(shown, differences(stale, fresh, "customer_id"), "customer_id", properties)
-
-    def _recent_buyers(self, purchases: DataFrame) -> DataFrame:
-        return recent_buyers(purchases, self.snapshot_date, self.window_days)
+        affected = key_filter(recent_buyers(old_and_new, self.snapshot_date, self.window_days), "customer_id")
+        customers = self.customers.read(self.customers_version, affected)
+        fresh = active_customers(customers, self.state.read(pick=affected), self.snapshot_date, self.window_days)
+        shown = self.product.published()
+        stale = self.product.read(shown, affected)
+        self.product.update(shown, differences(stale, fresh, "customer_id"), "customer_id", properties)
