@@ -8,6 +8,8 @@ of a huge file stay spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ def _is_record() -> Column:
     return ~_is_header() & (F.col("line_text") != "")
 
 
-def _lines_of(feed: Feed, lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("file_path").startswith(f"{feed.name}/"))
+def _is_of(feed: Feed) -> Column:
+    return F.col("file_path").startswith(f"{feed.name}/")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -54,17 +56,17 @@ def header_drift(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
     Case is ignored and padding is not. A missing, empty or unreadable header has no fields.
     """
-
-    def headers(feed: Feed) -> DataFrame:
-        own = _lines_of(feed, lines)
-        first_lines = own.where(_is_header() & (F.col("line_text") != "")).select("file_path", "line_text")
-        every_file = own.select("file_path").distinct().join(first_lines, "file_path", "left")
-        found = F.coalesce(csv_fields(F.col("line_text")), F.array())
-        names = F.arrays_zip(F.lit(feed.columns).alias("expected"), found.alias("found"))
-        return every_file.select("file_path", F.posexplode(names).alias("index", "name"))
-
+    declared = F.coalesce(*(F.when(_is_of(feed), F.lit(feed.columns)) for feed in feeds))
+    header = F.when(_is_header() & (F.col("line_text") != ""), F.col("line_text"))
+    names = F.arrays_zip(declared.alias("expected"), F.coalesce(csv_fields(F.col("header")), F.array()).alias("found"))
     return (
-        stacked(*map(headers, feeds))
+        lines.where(reduce(or_, map(_is_of, feeds)))
+        .select("file_path", header.alias("header"))
+        # Leaves two rows per file without sorting the lines, which the maximum of a text would do.
+        .distinct()
+        .groupBy("file_path")
+        .agg(F.max("header").alias("header"))
+        .select("file_path", F.posexplode(names).alias("index", "name"))
         .where(~F.col("name.expected").eqNullSafe(F.lower("name.found")))
         .select("file_path", F.col("index") + 1, "name.expected", "name.found")
         .toDF("file_path", "column_no", "expected_name", "found_name")
@@ -75,7 +77,7 @@ def malformed_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFram
     """The faulty records, unchanged, with the ``reason``: quotes, field_count or timestamp."""
 
     def judged(feed: Feed) -> DataFrame:
-        return _with_fields(_lines_of(feed, lines).where(_is_record())).withColumn("reason", _fault(feed))
+        return _with_fields(lines.where(_is_of(feed) & _is_record())).withColumn("reason", _fault(feed))
 
     return stacked(*map(judged, feeds)).where(F.isnotnull("reason")).drop("fields")
 
@@ -84,8 +86,9 @@ def file_verdicts(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Each file's record counts and ``verdict``: bad_header, no_records, malformed or ok."""
 
     def judged(feed: Feed) -> DataFrame:
-        is_declared = F.transform("fields", lambda name: F.lower(name)) == F.lit(feed.columns)
-        return _with_fields(_lines_of(feed, lines)).select(
+        # No field can hold a quote, so the joined names are equal only if each of them is.
+        is_declared = F.lower(F.array_join("fields", '"')) == '"'.join(feed.columns)
+        return _with_fields(lines.where(_is_of(feed))).select(
             "file_path",
             (_is_header() & is_declared).alias("is_right_header"),
             _is_record().alias("is_record"),
@@ -106,7 +109,7 @@ def file_verdicts(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def accepted_rows(feed: Feed, lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One typed row per key from the files whose verdict is ok. The last path wins, and in it the last line."""
     accepted = verdicts.where(F.col("verdict") == "ok").select("file_path")
-    own = join_lookup(_lines_of(feed, lines), accepted, "file_path", "semi", spread_by="line_no")
+    own = join_lookup(lines.where(_is_of(feed)), accepted, "file_path", "semi", spread_by="line_no")
     records = _with_fields(own.where(_is_record())).select(
         *(_field(feed, name).alias(name) for name in feed.text_columns),
         *(strict_timestamp(_field(feed, name)).alias(name) for name in feed.time_columns),

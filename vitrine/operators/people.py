@@ -38,7 +38,8 @@ def active_people(
 def _account_links(accounts: DataFrame) -> DataFrame:
     """Edges from each account to the smallest account of a person it shares: a star per person, not all pairs."""
     person = "customer_unique_id"
-    memberships = accounts.dropna().distinct()
+    # Stating both conditions that the join would infer keeps the two uses alike, so that they share one shuffle.
+    memberships = accounts.where(F.isnotnull("customer_id") & F.isnotnull(person)).distinct()
     hubs = (
         memberships.groupBy(person)
         .agg(F.min("customer_id").alias("hub"), F.count("*").alias("n_accounts"))
