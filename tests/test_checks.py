@@ -13,6 +13,7 @@ from vitrine.contracts.tables import active_customers_contract, customers_by_sta
 from vitrine.errors import ContractViolation
 from vitrine.operators import product_checks
 from vitrine.operators.products import active_customers, customers_by_state
+from vitrine.operators.sla import snapshot_volumes
 from vitrine.sources.inputs import SCHEMAS
 
 SUM_MATCHES = "sum_total_clientes_matches_source"
@@ -125,3 +126,13 @@ def test_the_rows_behind_the_active_suite(spark):
         product_checks.unregistered_customers(product, customers_of(spark, customer("a"), customer("old"))),
         [("x", 2, days_ago(3)), (None, 1, days_ago(3))],
     )
+
+
+def test_a_halved_or_doubled_snapshot_fails_and_does_not_spoil_the_next(spark):
+    sizes = {"big": [400, 420, 380, 200, 410, 800, 390], "tiny": [2, 5, 1]}
+    dated = [(name, age) for name, days in sizes.items() for age, size in enumerate(days[::-1]) for _ in range(size)]
+    rows = [(number, name, days_ago(age).date(), LONG_AGO, None) for number, (name, age) in enumerate(dated)]
+    volumes = snapshot_volumes(frame(spark, rows + rows[:400], SCHEMAS["product_records"]), days_ago(9).date(), TODAY)
+    assert volumes.count() == 8
+    failed = volumes.where(~F.col("passed")).select("product", "n_records", "usual_records")
+    assert_rows(failed, [("big", 200, 400.0), ("big", 800, 400.0)])

@@ -1,8 +1,8 @@
 """Checking the JSON rows that all products publish, each against its own product's contract.
 
-The rules travel to the records, so payloads are parsed where they are read. Only violations and departures from a
-contract are shuffled. The rules are broadcast while the catalog is measured to be small; beyond that, adaptive
-execution splits the products that hold most of the records.
+The rules travel to the records, so payloads are parsed where they are read and are never shuffled. The rules are
+broadcast while the catalog is measured to be small; beyond that, adaptive execution splits the products that hold
+most of the records.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.contracts.rules import field_rules, keyword, parsed_contracts
 from vitrine.functions.formats import breaks_format, try_java_pattern
 from vitrine.functions.json_objects import json_text, json_type, object_fields, parse_tagged, tagged, untagged
-from vitrine.operators.frames import computed_once
+from vitrine.operators.frames import computed_once, stacked, sum_or_zero
 from vitrine.operators.skew import broadcast_if_small
 
 
@@ -121,3 +121,25 @@ def schema_drift(records: DataFrame, catalog: DataFrame) -> DataFrame:
             F.max("published_at").alias("last_seen"),
         )
     )
+
+
+def field_completeness(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each declared field, the share of its product's readable records that fill it, required or not.
+
+    Records are counted by the names that they fill, so a record is shuffled once rather than once per field.
+    """
+    filled = F.map_keys(F.map_filter("fields", lambda _, value: value.isNotNull()))
+    shapes = (
+        _with_fields(records)
+        .where(F.isnotnull("fields"))
+        .groupBy("product", F.sort_array(filled).alias("filled"))
+        .agg(F.count_distinct("record_id").alias("n_records"))
+    )
+    rules = field_rules(_contracts_of(catalog)).select("product", "field_name", "is_required")
+    n_filled = F.when(F.array_contains("filled", tagged(F.col("field_name"))), F.col("n_records"))
+    return (
+        stacked(shapes.join(rules, "product"), field_rules(catalog).select(*rules.columns))
+        .groupBy(*rules.columns)
+        .agg(sum_or_zero("n_records").alias("n_records"), sum_or_zero(n_filled).alias("n_filled"))
+        .withColumn("filled_share", F.try_divide("n_filled", "n_records"))
+    )

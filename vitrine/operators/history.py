@@ -48,8 +48,8 @@ def _open_intervals_per_day(intervals: DataFrame, groups: list[str], first_date:
     )
 
 
-def customers_by_state_history(deliveries: DataFrame, first_date: date, last_date: date) -> DataFrame:
-    """The per-state product of each date, as that morning's run would have made it from the deliveries."""
+def _stays(deliveries: DataFrame, first_date: date, last_date: date) -> DataFrame:
+    """Each customer's state as the morning runs from ``since`` to ``until`` knew it. Every delivery starts a stay."""
     first_seen = F.greatest(F.date_add(utc_date("landed_at", day_starts=PUBLISH_TIME), 1), F.lit(first_date))
     per_day = (
         keyed(CUSTOMERS, deliveries.where(seen_by_run(last_date)))
@@ -57,16 +57,41 @@ def customers_by_state_history(deliveries: DataFrame, first_date: date, last_dat
         .agg(F.max_by("customer_state", "landing_seq").alias("state"), F.max("landing_seq").alias("landing_seq"))
     )
     so_far = Window.partitionBy("customer_id").orderBy("since")
-    stays = per_day.select(
+    return per_day.select(
+        "customer_id",
         F.max_by("state", "landing_seq").over(so_far).alias("customer_state"),
         "since",
         _day_before_next("since", so_far, last_date).alias("until"),
     )
+
+
+def customers_by_state_history(deliveries: DataFrame, first_date: date, last_date: date) -> DataFrame:
+    """The per-state product of each date, as that morning's run would have made it from the deliveries."""
+    stays = _stays(deliveries, first_date, last_date)
     return _open_intervals_per_day(stays, ["customer_state"], first_date, last_date).select(
         "customer_state", F.col("n_open").alias("total_clientes"), F.col("day").alias("data_referencia")
     )
 
 
+def state_flows(deliveries: DataFrame, first_date: date, last_date: date) -> DataFrame:
+    """Why a state's count differs from that of the morning before: new customers, and those who moved in or out."""
+
+    def flow(state: str, kind: str) -> Column:
+        return F.struct(F.col(state).alias("customer_state"), F.lit(kind).alias("flow"))
+
+    here, there = "customer_state", "previous.customer_state"
+    move = F.array(flow(here, "moved_in"), flow(there, "moved_out"))
+    flows = F.when(F.isnull("previous"), F.array(flow(here, "new"))).when(~F.equal_null(here, there), move)
+    return (
+        _stays(deliveries, first_date - timedelta(1), last_date)
+        .withColumn("previous", F.lag(F.struct(here)).over(Window.partitionBy("customer_id").orderBy("since")))
+        .where(F.col("since") >= first_date)
+        .select(F.col("since").alias("data_referencia"), F.inline(flows))
+        .groupBy("data_referencia", "customer_state")
+        .agg(*(F.count_if(F.col("flow") == kind).alias(f"n_{kind}") for kind in ("new", "moved_in", "moved_out")))
+    )
+
+
 def activity_spells(
     customers: DataFrame, orders: DataFrame, last_date: date, window_days: int = WINDOW_DAYS
 ) -> DataFrame:

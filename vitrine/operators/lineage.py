@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import entries, stacked, sum_or_zero
-from vitrine.operators.sla import stale_products
+from vitrine.operators.sla import snapshots, stale_products
 from vitrine.sources.scratch import materialize, materialize_counting, work_folder
 
 
@@ -68,3 +68,19 @@ def stale_impact(catalog: DataFrame, records: DataFrame, access_log: DataFrame,
             F.count_distinct("principal").alias("n_readers"),
         )
     )
+
+
+def premature_snapshots(catalog: DataFrame, records: DataFrame, first_date: date, last_date: date) -> DataFrame:
+    """The snapshots that look fresh but cannot be: a product that they read finished that date later, or never."""
+    completed = snapshots(records, first_date, last_date).drop("n_records")
+    upstream = completed.withColumnsRenamed({"product": "upstream_table", "completed_at": "upstream_completed_at"})
+    products = catalog.select(F.col("product").alias("upstream_table"))
+    return (
+        direct_sources(catalog)
+        .distinct()
+        .join(products, "upstream_table", "semi")
+        .join(completed, "product")
+        .join(upstream, ["upstream_table", "data_referencia"], "left")
+        .where(F.isnull("upstream_completed_at") | (F.col("upstream_completed_at") > F.col("completed_at")))
+        .select("product", "data_referencia", "upstream_table", "completed_at", "upstream_completed_at")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.defaults import PUBLISH_TIME
@@ -12,6 +12,22 @@ from vitrine.functions.formats import clock_seconds
 from vitrine.functions.utc import each_date, seconds_into_day, utc_time_on
 from vitrine.operators.skew import fits_broadcast
 
+# A snapshot is compared with this many before it, and may differ from their median size by this share.
+BASELINE_SNAPSHOTS = 7
+VOLUME_TOLERANCE = 0.3
+
+# A small snapshot may also differ by this many standard deviations of a Poisson count.
+_NOISE_DEVIATIONS = 4
+
+
+def snapshots(records: DataFrame, first_date: date, last_date: date) -> DataFrame:
+    """The size and completion time of each snapshot that was published for a date in the period."""
+    return (
+        records.where(F.col("data_referencia").between(first_date, last_date))
+        .groupBy("product", "data_referencia")
+        .agg(F.count_distinct("record_id").alias("n_records"), F.max("published_at").alias("completed_at"))
+    )
+
 
 def freshness(catalog: DataFrame, records: DataFrame, snapshot_date: date) -> DataFrame:
     """Each product's newest snapshot up to ``snapshot_date``, its age and its size.
@@ -51,17 +67,12 @@ def daily_compliance(catalog: DataFrame, records: DataFrame, first_date: date, l
     deadline = F.coalesce(clock_seconds(F.col("sla.deadline_utc")), F.lit(seconds_into_day(PUBLISH_TIME)))
     days = each_date(first_date, last_date)
     due = catalog.select("product", deadline.alias("deadline"), days.alias("data_referencia"))
-    snapshots = (
-        records.where(F.col("data_referencia").between(first_date, last_date))
-        .groupBy("product", "data_referencia")
-        .agg(F.count_distinct("record_id").alias("n_records"), F.max("published_at").alias("completed_at"))
-    )
     status = (
         F.when(F.isnull("completed_at"), "missing")
         .when(F.col("completed_at") <= utc_time_on("data_referencia", F.col("deadline")), "met")
         .otherwise("late")
     )
-    return due.join(snapshots, ["product", "data_referencia"], "left").select(
+    return due.join(snapshots(records, first_date, last_date), ["product", "data_referencia"], "left").select(
         "product",
         "data_referencia",
         F.zeroifnull("n_records").alias("n_records"),
@@ -70,6 +81,25 @@ def daily_compliance(catalog: DataFrame, records: DataFrame, first_date: date, l
     )
 
 
+def snapshot_volumes(
+    records: DataFrame, first_date: date, last_date: date, tolerance: float = VOLUME_TOLERANCE
+) -> DataFrame:
+    """Each snapshot's size against its product's recent ones, which shows a partial or a doubled publication.
+
+    A product's first snapshot in the period has nothing to be compared with and is left out.
+    """
+    earlier = Window.partitionBy("product").orderBy("data_referencia").rowsBetween(-BASELINE_SNAPSHOTS, -1)
+    usual = F.col("usual_records")
+    leeway = F.greatest(usual * tolerance, F.sqrt(usual) * _NOISE_DEVIATIONS)
+    return (
+        snapshots(records, first_date, last_date)
+        .drop("completed_at")
+        .withColumn("usual_records", F.percentile("n_records", 0.5).over(earlier))
+        .where(usual.isNotNull())
+        .withColumn("passed", F.abs(F.col("n_records") - usual) <= leeway)
+    )
+
+
 def stale_products(catalog: DataFrame, records: DataFrame, snapshot_date: date) -> DataFrame:
     """The products that have published nothing for this date."""
     published = records.where(F.col("data_referencia") == snapshot_date).select("product").distinct()

@@ -111,6 +111,22 @@ FROM fields LEFT JOIN rules USING (product, field_name) WHERE found_type IS DIST
 """
 
 
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each declared field of each product is really filled."""
+    return records.field_completeness(*read_inputs(spark, data_dir, "product_records", "data_products"))
+
+
+FIELD_COMPLETENESS_SQL = f"""{_WITH_CONTRACTS}
+SELECT *, n_filled / nullif(n_records, 0) AS filled_share FROM (
+    SELECT product, field_name, is_required,
+           (SELECT count(*) FROM records WHERE product = r.product AND json_type(doc) = 'OBJECT') AS n_records,
+           (SELECT count(DISTINCT record_id) FROM fields WHERE product = r.product AND field_name = r.field_name
+           ) AS n_filled
+    FROM rules r
+)
+"""
+
+
 def freshness(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """How old each product's newest snapshot is."""
     return sla.freshness(*read_inputs(spark, data_dir, "data_products", "product_records"), snapshot_date)
@@ -150,6 +166,30 @@ FROM due LEFT JOIN product_records USING (product, data_referencia) GROUP BY pro
 """
 
 
+def snapshot_volumes(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 30
+) -> DataFrame:
+    """Whether each snapshot of the last ``days`` has about as many records as those before it."""
+    published = read_input(spark, data_dir, "product_records")
+    return sla.snapshot_volumes(published, snapshot_date - timedelta(days - 1), snapshot_date)
+
+
+_SNAPSHOTS_CTE = f"""
+snapshots AS (
+    SELECT product, data_referencia, count(DISTINCT record_id) AS n_records,
+           max(published_at) AT TIME ZONE 'UTC' AS completed_at
+    FROM product_records WHERE data_referencia BETWEEN {TODAY} - 29 AND {TODAY} GROUP BY 1, 2
+)"""
+
+SNAPSHOT_VOLUMES_SQL = f"""WITH {_SNAPSHOTS_CTE}
+SELECT product, data_referencia, n_records, median(n_records) OVER earlier AS usual_records,
+       abs(n_records - usual_records) <= greatest(0.3 * usual_records, 4 * sqrt(usual_records)) AS passed
+FROM snapshots
+WINDOW earlier AS (PARTITION BY product ORDER BY data_referencia ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+QUALIFY usual_records IS NOT NULL
+"""
+
+
 def upstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table that each product depends on, directly or through other products."""
     return lineage.upstream_tables(read_input(spark, data_dir, "data_products"))
@@ -180,6 +220,22 @@ FROM affected LEFT JOIN (SELECT * FROM access_log WHERE permission = 'SELECT') U
 """
 
 
+def premature_snapshots(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 30
+) -> DataFrame:
+    """The snapshots of the last ``days`` that were finished before a product that they are built on."""
+    catalog, published = read_inputs(spark, data_dir, "data_products", "product_records")
+    return lineage.premature_snapshots(catalog, published, snapshot_date - timedelta(days - 1), snapshot_date)
+
+
+PREMATURE_SNAPSHOTS_SQL = f"""{_WITH_UPSTREAM}, {_SNAPSHOTS_CTE}
+SELECT s.product, s.data_referencia, upstream_table, s.completed_at, u.completed_at AS upstream_completed_at
+FROM snapshots s JOIN edges USING (product)
+LEFT JOIN snapshots u ON u.product = upstream_table AND u.data_referencia = s.data_referencia
+WHERE upstream_table IN (SELECT product FROM data_products) AND coalesce(u.completed_at > s.completed_at, true)
+"""
+
+
 def product_scorecard(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, days: int = 30
 ) -> DataFrame:
