@@ -10,6 +10,7 @@ from tests.building import customer, customers_of, order, orders_of, write_deliv
 from tests.comparing import assert_rows, rows_scanned, session_settings
 from vitrine.errors import PublicationRefused
 from vitrine.jobs.ingest import ingest_csv, ingest_sound_files, upsert
+from vitrine.operators.curation import one_per_key
 from vitrine.sources.deliveries import read_landing_lines
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
 
@@ -55,6 +56,12 @@ def test_in_plain_files_the_last_record_of_the_last_file_wins(spark, warehouse,
     assert_rows(loaded(warehouse).select("customer_id", "customer_unique_id"), [("a", "stamped"), ("b", "new")])
 
 
+def test_the_choice_among_unstamped_deliveries_does_not_depend_on_their_order(spark):
+    rows = [customer("a", "SP"), customer("a", None), customer("a", "RJ"), customer("b", person=None), customer("")]
+    for arrival in rows, rows[::-1]:
+        assert_rows(one_per_key(CUSTOMERS, customers_of(spark, *arrival)), [rows[0][:5], rows[3][:5]])
+
+
 def test_a_faulty_delivery_fails_the_load_and_keeps_the_table(warehouse, tmp_path):
     write_delivery(tmp_path / "good/a.csv", ORDERS, order("kept", "c", None))
     load(warehouse, ORDERS, tmp_path / "good")

@@ -46,10 +46,13 @@ def _local_roots(edges: DataFrame) -> DataFrame:
 
 
 def _near_their_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each edge to the task of whichever end draws the lower hash, so that in each pass other edges meet."""
+    """Send each edge to the task of whichever end draws the lower hash, so that in each pass other edges meet.
+
+    The order within a task is total, so a task that is run again cuts the same chunks and reports the same roots.
+    """
     meeting_point = F.least(F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
     placed = edges.withColumn("meeting_point", meeting_point)
-    return placed.hint("rebalance", "meeting_point").sortWithinPartitions("meeting_point")
+    return placed.hint("rebalance", "meeting_point").sortWithinPartitions("meeting_point", "a", "b")
 
 
 def _contractions(edges: DataFrame, folder: str, last_pass_edges: int) -> list[DataFrame]:

@@ -31,17 +31,26 @@ def seen_by_run(run_date: date) -> Column:
     return F.col("landed_at") < utc_instant(run_date, PUBLISH_TIME)
 
 
-def curated(feed: Feed, deliveries: DataFrame) -> DataFrame:
-    """Each key's latest delivery: the feed's columns, and its ``landing_seq`` for later merges.
+def _best_per_key(feed: Feed, deliveries: DataFrame, ranking: list[str]) -> DataFrame:
+    """Each key's delivery with the greatest values in the ``ranking`` columns.
 
     Spark applies the limit of one row per key before the shuffle as well as after it (``WindowGroupLimit``). A key
     with a third of all deliveries therefore leaves each task as a single row. Columns that a query does not use are
     neither read nor shuffled.
     """
-    latest_first = Window.partitionBy(feed.key).orderBy(F.desc("landing_seq"))
-    return (
-        keyed(feed, deliveries)
-        .withColumn("recency", F.row_number().over(latest_first))
-        .where(F.col("recency") == 1)
-        .select(*feed.columns, "landing_seq")
-    )
+    best_first = Window.partitionBy(feed.key).orderBy(*map(F.desc, ranking))
+    return keyed(feed, deliveries).withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1)
+
+
+def curated(feed: Feed, deliveries: DataFrame) -> DataFrame:
+    """Each key's latest delivery: the feed's columns, and its ``landing_seq`` for later merges."""
+    return _best_per_key(feed, deliveries, ["landing_seq"]).select(*feed.columns, "landing_seq")
+
+
+def one_per_key(feed: Feed, deliveries: DataFrame) -> DataFrame:
+    """One delivery of each key, chosen by its values, for deliveries that may have no arrival stamp.
+
+    With ``dropDuplicates`` a task that is run again could choose a row of another partition than it did before, and
+    a partitioned write would then lose the key or store it twice.
+    """
+    return _best_per_key(feed, deliveries, feed.value_columns).select(*feed.columns)

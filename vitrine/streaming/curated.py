@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.jobs.ingest import append_unseen, upsert
-from vitrine.operators.curation import keyed
+from vitrine.operators.curation import one_per_key
 from vitrine.sources.feeds import Feed
 from vitrine.sources.folder_tables import FolderTable
 from vitrine.sources.keyed_tables import MAX_PENDING_SHARE, KeyedTable
@@ -15,11 +15,7 @@ from vitrine.streaming.runner import StreamRun
 
 def append_new_keys(feed: Feed, deliveries: DataFrame, table: FolderTable, run: StreamRun) -> StreamingQuery:
     """Add each key the first time that it is delivered, and skip it ever after."""
-
-    def handle(batch: DataFrame) -> None:
-        append_unseen(keyed(feed, batch).dropDuplicates([feed.key]), feed.key, table)
-
-    return run.start(deliveries, handle)
+    return run.start(deliveries, lambda batch: append_unseen(one_per_key(feed, batch), feed.key, table))
 
 
 def upsert_deliveries(feed: Feed, deliveries: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
