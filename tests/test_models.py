@@ -117,3 +117,13 @@ def test_the_given_log_has_few_unusual_hours_and_its_widest_hour_is_one(spark, d
     hours = warehouse.table("hourly_access").read().groupBy("actor.principal", "hour_start").count()
     widest, *others = rows_of(hours.orderBy(F.desc("count")).drop("count"))
     assert widest in flagged and len(flagged) < 0.01 * len(others)
+
+
+@pytest.mark.parametrize("quiet_hours", [0, 6])
+def test_a_rare_visitors_sweep_does_not_become_its_own_norm(spark, warehouse, quiet_hours):
+    visits = [(days_ago(age), "orders") for age in range(2, 2 + quiet_hours)]
+    sweep = [(days_ago(1) + timedelta(seconds=number), f"table{number}") for number in range(-50, 40)]
+    events = [(key, at, "analyst", "shop", table, "SELECT", at) for key, (at, table) in enumerate(visits + sweep)]
+    use = hourly_use(frame(spark, events, SCHEMAS["access_log"]), frame(spark, [], SCHEMAS["access_grants"]))
+    found = Habits.learn(use, warehouse).unusual_hours(use)
+    assert sorted(rows_of(found.select("hour_start", "n_tables"))) == [(days_ago(1, 11), 50), (days_ago(1), 40)]

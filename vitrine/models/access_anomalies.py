@@ -38,6 +38,9 @@ _PRIOR_HOURS = 10
 # The 90th percentile of a normal distribution lies this many standard deviations above its median.
 _P90_DEVIATIONS = 1.2816
 
+# A count that is mostly zero may still be up to this in an ordinary hour.
+_SMALL_COUNT = 3
+
 _FAMILIAR_TABLE = "familiar_tables"
 _LEVELS_TABLE = "usual_access_levels"
 
@@ -71,6 +74,19 @@ def _signals(use: DataFrame, familiar: DataFrame) -> DataFrame:
     )
 
 
+def _level_and_spread(signal: str) -> list[Column]:
+    """Aggregates over a principal's active hours.
+
+    The spread is held to about the level. A principal that is seldom active can spend a tenth of its hours on one
+    sweep, which would otherwise widen its own norm enough to hide in it.
+    """
+    quantiles = F.percentile_approx(signal, [0.5, 0.9])
+    median, high = quantiles[0], quantiles[1]
+    spread = F.least(high - median, median + _SMALL_COUNT) / _P90_DEVIATIONS
+    trust = F.count("*") / (F.count("*") + _PRIOR_HOURS)
+    return [(trust * median).alias(f"{signal}_usual"), (trust * spread).alias(f"{signal}_spread")]
+
+
 @dataclass(frozen=True)
 class Habits:
     """What was learned, as two stored tables with which later logs can be judged too."""
@@ -91,12 +107,7 @@ class Habits:
             .agg(F.count_distinct(utc_date("hour_start")).alias("n_days"))
             .where(F.col("n_days") >= FAMILIAR_DAYS)
         )
-        trust = F.count("*") / (F.count("*") + _PRIOR_HOURS)
-        levels = []
-        for signal in SIGNALS:
-            quantiles = F.percentile_approx(signal, [0.5, 0.9])
-            levels.append((trust * quantiles[0]).alias(f"{signal}_usual"))
-            levels.append((trust * (quantiles[1] - quantiles[0]) / _P90_DEVIATIONS).alias(f"{signal}_spread"))
+        levels = [column for signal in SIGNALS for column in _level_and_spread(signal)]
         warehouse.table(_LEVELS_TABLE).publish(_signals(use, familiar.read()).groupBy("actor").agg(*levels))
         return cls.load(warehouse)
 
