@@ -89,12 +89,16 @@ def test_a_day_from_deliveries_to_answers(shell, landing):
 def test_the_jobs_one_by_one(shell, landing, tmp_path):
     assert "nothing has been published" in shell("read", "total", status=1)
     write_text(landing / "orders/ragged.csv", ",".join(ORDERS.columns), "o1,c1")
+    assert "ragged.csv cannot be read" in shell("ingest", "orders", "--source", landing / "orders", "--plain", status=1)
     assert shell("ingest", "customers", "--source", landing / "customers", "--plain") == {"version": 1, "rows": 10}
     assert shell("ingest-sound-files", "orders", "--source", landing) == {"version": 1, "rows": 9, "rejected_files": 1}
     write_delivery(tmp_path / "week/a.csv", CUSTOMERS, customer("c4", "bahia", landed=days_ago(1)))
     assert shell("upsert", "customers", "--source", tmp_path / "week") == {"version": 2, "rows": 10}
 
-    assert shell("publish-states", *ON_DATE) == {"version": 1, "rows": 9, "total_clientes": 10}
+    published = shell("publish-states", *ON_DATE, "--property", "owner_team", "crm")
+    assert published == {"version": 1, "rows": 9, "total_clientes": 10}
+    assert ("owner_team", "crm") in shell.rows("sql", "SHOW TBLPROPERTIES customers_by_state")
+    assert ("data_referencia", "date", "Date of the snapshot.") in shell.rows("sql", "DESCRIBE customers_by_state")
     assert "no active customer" in shell("publish-active", "--date", "2026-08-31", status=1)
     assert shell("publish-active", *ON_DATE, "--gated").items() >= {"rows": 4, "quarantined": 1}.items()
     shell("refresh-active", "--date", "2026-06-22")

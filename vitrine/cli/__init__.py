@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from vitrine.cli import consuming, producing, streams
 from vitrine.cli.commands import OPTIONS
-from vitrine.errors import InvalidState, PublicationRefused
+from vitrine.errors import InvalidState, PublicationRefused, refusing_unreadable_files
 from vitrine.session import build_session
 from vitrine.sources.warehouse import Warehouse
 
@@ -34,7 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(), args.warehouse, args.database)
     warehouse.attach()
     try:
-        figures = args.run(warehouse, args)
+        with refusing_unreadable_files():
+            figures = args.run(warehouse, args)
     except (PublicationRefused, InvalidState, FileNotFoundError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1

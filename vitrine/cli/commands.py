@@ -45,6 +45,14 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--window-days": {"type": int, "default": WINDOW_DAYS, "help": "days for which a purchase counts; %(default)s"},
     "--reload": {"action": "store_true", "help": "load the sources again although this date's load finished"},
     "--gated": {"action": "store_true", "help": "quarantine the rows that break the contract"},
+    "--property": {
+        "dest": "properties",
+        "action": "append",
+        "nargs": 2,
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "a catalog property of the product, over the defaults; may be repeated",
+    },
     "--estado": {"help": "answer for this state only"},
     "--keep-versions": {"type": int, "default": 2, "help": "newest versions that must stay readable; %(default)s"},
     "--every": {"help": 'keep running with a batch at this interval, such as "5 minutes"'},

@@ -94,24 +94,26 @@ def crawl_folders(warehouse: Warehouse, args: Namespace) -> Figures:
     return {"findings": [finding._asdict() for finding in crawl(appended_table(warehouse, args))]}
 
 
-@commands.add("publish-states", "--customers", "--date", *TARGET)
+@commands.add("publish-states", "--customers", "--date", "--property", *TARGET)
 def publish_states(warehouse: Warehouse, args: Namespace) -> Figures:
     """Publish the customers per state."""
     customers, target = _customers_table(warehouse, args), target_table(warehouse, args, BY_STATE_TABLE)
-    return figures_of(publish.publish_customers_by_state(warehouse.spark, customers, target, args.date))
+    version = publish.publish_customers_by_state(
+        warehouse.spark, customers, target, args.date, properties=dict(args.properties)
+    )
+    return figures_of(version)
 
 
-@commands.add("publish-active", *_SOURCE_TABLES, *WINDOW, "--gated", *TARGET)
+@commands.add("publish-active", *_SOURCE_TABLES, *WINDOW, "--gated", "--property", *TARGET)
 def publish_active(warehouse: Warehouse, args: Namespace) -> Figures:
     """Publish the active customers."""
     spark, sources = warehouse.spark, _source_tables(warehouse, args)
     target = target_table(warehouse, args, ACTIVE_TABLE)
+    terms = {"snapshot_date": args.date, "window_days": args.window_days, "properties": dict(args.properties)}
     if not args.gated:
-        return figures_of(publish.publish_active_customers(spark, *sources, target, args.date, args.window_days))
+        return figures_of(publish.publish_active_customers(spark, *sources, target, **terms))
     quarantine = warehouse.table(f"{target.name}_quarantine")
-    valid, invalid = publish.publish_valid_active_customers(
-        *map(spark.table, sources), target, quarantine, args.date, args.window_days
-    )
+    valid, invalid = publish.publish_valid_active_customers(*map(spark.table, sources), target, quarantine, **terms)
     return {**figures_of(valid), "quarantined": invalid.metrics["rows"]}
 
 

@@ -1,5 +1,12 @@
 """The ways in which a job refuses its input."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+
 
 class PublicationRefused(RuntimeError):
     """A new table version failed a check, so readers keep the previous one."""
@@ -15,3 +22,18 @@ class InvalidState(ValueError):
     def __init__(self, value: str) -> None:
         super().__init__(f"estado must be one of the 27 state codes, such as SP, but was {value!r}")
         self.value = value
+
+
+@contextmanager
+def refusing_unreadable_files() -> Iterator[None]:
+    """Turn Spark's failure to read a file into a ``PublicationRefused`` that names the file and the root cause."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        failure = cause = error.java_exception
+        if not str(failure.getMessage()).startswith("[FAILED_READ_FILE"):
+            raise
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        path = failure.getMessageParameters().get("path")
+        raise PublicationRefused(f"{path} cannot be read: {cause.getMessage()}") from error
