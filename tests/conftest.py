@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
