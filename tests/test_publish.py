@@ -142,6 +142,12 @@ def test_the_daily_run_resumes_and_redoes_only_what_is_out_of_date(warehouse, cu
     assert_rows(day.figures(), [(TODAY, 2, 5, 1, 2, 1, 90)])
 
 
+def test_faulty_customers_do_not_hold_up_the_load_of_the_orders(warehouse, customers, orders):
+    with pytest.raises(PublicationRefused):
+        daily.DailyRun(warehouse, TODAY).run(customers.limit(0), orders)
+    assert outcomes(warehouse, 4) == {"customers": "failed", "orders": "succeeded"}
+
+
 def test_a_second_daily_run_takes_in_what_a_stream_changed_meanwhile(spark, warehouse, customers, orders):
     day = daily.DailyRun(warehouse, TODAY)
     day.run(customers, orders)

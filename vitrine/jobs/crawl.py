@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.jobs.threads import side_by_side
 from vitrine.operators.frames import stacked, sum_or_zero
 from vitrine.sources import files
 from vitrine.sources.catalog import partition_value
@@ -21,8 +21,6 @@ from vitrine.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
-_FOLDERS_AT_ONCE = 8
-
 
 class Finding(NamedTuple):
     """``kind`` is added, vanished, schema_differs or unreadable."""
@@ -63,8 +61,8 @@ def crawl(table: FolderTable) -> list[Finding]:
     """
     table.create()
     new, vanished = table.compare_folders()
-    with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
-        concerns = [finding for findings in pool.map(partial(_inspect, table), new) for finding in findings]
+    inspected = side_by_side(table.spark, (partial(_inspect, table, folder) for folder in new))
+    concerns = [finding for findings in inspected for finding in findings]
     concerns += [Finding("vanished", partition_value(folder)) for folder in vanished]
     for concern in concerns:
         log.warning("crawl of %s: %s", table.catalog_name, concern)
