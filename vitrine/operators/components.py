@@ -61,7 +61,8 @@ def _contractions(edges: DataFrame, folder: str, last_pass_edges: int) -> list[D
     # The window holds one row per chunk in which a node occurs, not one per edge.
     smallest_root = F.min("root").over(Window.partitionBy("node"))
     passes = []
-    placed = _near_their_neighbours(edges, seed=0)
+    # The first pass takes the edges where they are, so a hub's are combined before any shuffle.
+    placed = edges.sortWithinPartitions("b", "a")
     while True:
         contracted = _local_roots(placed).withColumn("component", smallest_root)
         roots, n_links = materialize_counting(contracted, links_roots, folder)
