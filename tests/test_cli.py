@@ -108,6 +108,11 @@ def test_the_jobs_one_by_one(shell, landing, tmp_path):
     superseded = shell("tidy", "customers", "--keep-versions", 1)["superseded_folders"]
     assert [Path(folder).name for folder in superseded] == ["customer_state=BA"]
 
+    write_delivery(tmp_path / "hour/a.csv", CUSTOMERS, customer("c11"))
+    deferred = shell("upsert", "customers", "--source", tmp_path / "hour", "--defer")
+    assert deferred == {"version": 3, "rows": 11, "pending_changes": 1}
+    assert "pending_changes" not in shell("tidy", "customers")
+
 
 def test_the_streams_of_deliveries(shell, tmp_path):
     write_delivery(tmp_path / "customers/1/a.csv", CUSTOMERS, customer("a"), customer("b", "RJ", 2))

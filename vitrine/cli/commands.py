@@ -44,6 +44,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--since": {"type": date.fromisoformat, "required": True, "help": "first date to rebuild"},
     "--window-days": {"type": int, "default": WINDOW_DAYS, "help": "days for which a purchase counts; %(default)s"},
     "--reload": {"action": "store_true", "help": "load the sources again although this date's load finished"},
+    "--defer": {"action": "store_true", "help": "write only the changes until many of them have gathered"},
     "--gated": {"action": "store_true", "help": "quarantine the rows that break the contract"},
     "--property": {
         "dest": "properties",

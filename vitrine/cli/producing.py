@@ -23,6 +23,7 @@ from vitrine.jobs.federate import publish_federation
 from vitrine.sources.deliveries import read_deliveries, read_landing_lines
 from vitrine.sources.documents import read_policy_documents, read_product_documents
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
+from vitrine.sources.keyed_tables import MAX_PENDING_SHARE
 from vitrine.sources.scratch import materialize, work_folder
 from vitrine.sources.warehouse import Warehouse
 
@@ -80,12 +81,13 @@ def ingest_sound_files(warehouse: Warehouse, args: Namespace) -> Figures:
     return {**figures_of(version), "rejected_files": verdicts.published().metrics["rejected"]}
 
 
-@commands.add("upsert", "feed", *STAMPED_CSV, *TARGET)
+@commands.add("upsert", "feed", *STAMPED_CSV, "--defer", *TARGET)
 def upsert(warehouse: Warehouse, args: Namespace) -> Figures:
     """Merge CSV deliveries into a curated table."""
     feed = FEEDS_BY_NAME[args.feed]
     deliveries = read_deliveries(warehouse.spark, feed, args.source, multiline=args.multiline)
-    return figures_of(ingest.upsert(feed, deliveries, target_table(warehouse, args, feed.name)))
+    table = target_table(warehouse, args, feed.name)
+    return figures_of(ingest.upsert(feed, deliveries, table, MAX_PENDING_SHARE if args.defer else 0))
 
 
 @commands.add("crawl", "feed", *TARGET)
