@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_with_awkward_rows
+from tests.scrambled import write_scrambled
 from vitrine.session import build_session
 from vitrine.sources.files import unique_name
 from vitrine.sources.warehouse import Warehouse
@@ -54,6 +55,14 @@ def data_dir(test_data: Path, tmp_path_factory: pytest.TempPathFactory, spark: S
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def scrambled_dir(test_data: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The sf0.001 tables, damaged at random."""
+    folder = tmp_path_factory.mktemp("scrambled")
+    write_scrambled(test_data / "sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"), unique_name("shop"))

@@ -11,6 +11,7 @@ from vitrine.jobs import daily, publish
 from vitrine.jobs.ingest import upsert
 from vitrine.operators import products, reads
 from vitrine.operators.curation import curated
+from vitrine.plans.shop import Shop
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
 
 CUSTOMER_ROWS = [customer("ana", "SP"), customer("bia", "SP"), customer("caio", "RJ"), customer("idle", None)]
@@ -77,6 +78,11 @@ def test_active_customers(spark, warehouse, sources):
     assert properties_of(product)["dias_atividade"] == "30"
 
 
+def test_a_wider_window_only_adds_rows(spark, scrambled_dir):
+    narrow, usual, wide = (set(rows_of(Shop(spark, scrambled_dir, window_days=days).active)) for days in (0, 90, 400))
+    assert narrow < usual < wide
+
+
 def test_filters_reach_the_stored_tables(spark, warehouse, sources):
     product = warehouse.table("active")
     plan = physical_plan(products.active_customers(*map(spark.table, sources), TODAY), "formatted")
