@@ -113,6 +113,14 @@ def test_a_keyed_table_follows_random_changes_and_folds_them_in(spark, warehouse
     assert_table(table, wanted.items())
 
 
+def test_a_change_to_empty_text_is_folded_into_the_null_partition(spark, warehouse):
+    table = warehouse.table("t")
+    first = table.publish(frame(spark, [("a", None)], SCHEMA), "state")
+    changes = differences(table.read(), frame(spark, [("a", None), ("b", "")], SCHEMA), "id")
+    table.update(first, changes, "id", max_pending_share=0)
+    assert_table(table, [("a", None), ("b", None)])
+
+
 def test_wanted_rows_are_picked_before_they_meet_the_pending_changes(spark, warehouse):
     table = warehouse.table("t")
     first = table.publish(frame(spark, [("stays", "SP"), ("leaves", "SP"), ("arrives", "RJ")], SCHEMA))

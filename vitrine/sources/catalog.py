@@ -23,10 +23,14 @@ def column_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def as_stored(value: str | None) -> str | None:
+    """A partition value as it is read back. Empty text shares the folder of null."""
+    return None if value in ("", NULL_PARTITION) else value
+
+
 def partition_value(folder: str) -> str | None:
     """The value that a ``column=value`` folder holds, always as text."""
-    value = unquote(folder.rpartition("/")[2].partition("=")[2])
-    return None if value == NULL_PARTITION else value
+    return as_stored(unquote(folder.rpartition("/")[2].partition("=")[2]))
 
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:

@@ -126,7 +126,8 @@ class KeyedTable(Table):
             return version.folders
         changes = self._read_changes(version, version.pending)
         rows = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
-        values = {value for (value,) in rows.select(F.col(version.partition_by).cast("string")).distinct().collect()}
+        partitions = rows.select(F.col(version.partition_by).cast("string")).distinct()
+        values = {catalog.as_stored(value) for (value,) in partitions.collect()}
         return [folder for folder in version.folders if catalog.partition_value(folder) in values]
 
     def _read_changes(self, version: Version, folders: Iterable[str]) -> DataFrame:
