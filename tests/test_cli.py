@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import TODAY, customer, days_ago, order, write_delivery, write_parquet, write_text
 from vitrine.cli import main
-from vitrine.operators.reads import SAVED_READS
+from vitrine.cli.saved_reads import SAVED_READS
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
 from vitrine.sources.files import unique_name
 
@@ -97,6 +97,7 @@ def test_the_jobs_one_by_one(shell, landing, tmp_path):
 
     published = shell("publish-states", *ON_DATE, "--property", "owner_team", "crm")
     assert published == {"version": 1, "rows": 9, "total_clientes": 10}
+    assert shell.rows("read", "total") == [(10,)]
     assert ("owner_team", "crm") in shell.rows("sql", "SHOW TBLPROPERTIES customers_by_state")
     assert ("data_referencia", "date", "Date of the snapshot.") in shell.rows("sql", "DESCRIBE customers_by_state")
     assert "no active customer" in shell("publish-active", "--date", "2026-08-31", status=1)
@@ -139,7 +140,10 @@ def test_the_streams_of_logs(shell, tmp_path):
 
 
 def test_a_plan_publishes_its_result(shell, test_data):
-    assert shell("plan", "top_states", "--source", test_data / "sf0.001") == {"version": 1, "rows": 5}
+    top_states = ("plan", "top_states", "--source", test_data / "sf0.001")
+    assert shell(*top_states) == {"version": 1, "rows": 5}
+    assert shell(*top_states, "--set", "limit", 2) == {"version": 2, "rows": 2}
+    assert "['limit']" in shell(*top_states, "--set", "limits", 2, status=1)
 
 
 def test_product_documents_become_rules_and_grants(shell, tmp_path):

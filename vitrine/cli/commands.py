@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple
 
+from vitrine.cli.saved_reads import SAVED_READS
 from vitrine.defaults import WINDOW_DAYS
-from vitrine.operators.reads import SAVED_READS
 from vitrine.plans.registry import all_plans
 from vitrine.sources.feeds import FEEDS
 from vitrine.sources.folder_tables import FolderTable
@@ -21,6 +21,8 @@ Run = Callable[[Warehouse, Namespace], Figures]
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
+_PAIRS = {"action": "append", "nargs": 2, "default": [], "metavar": ("NAME", "VALUE")}
+
 OPTIONS: dict[str, dict[str, Any]] = {
     "feed": {"choices": FEEDS_BY_NAME},
     "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of %(choices)s"},
@@ -46,14 +48,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--reload": {"action": "store_true", "help": "load the sources again although this date's load finished"},
     "--defer": {"action": "store_true", "help": "write only the changes until many of them have gathered"},
     "--gated": {"action": "store_true", "help": "quarantine the rows that break the contract"},
-    "--property": {
-        "dest": "properties",
-        "action": "append",
-        "nargs": 2,
-        "default": [],
-        "metavar": ("NAME", "VALUE"),
-        "help": "a catalog property of the product, over the defaults; may be repeated",
-    },
+    "--property": {**_PAIRS, "dest": "properties", "help": "a catalog property of the product, over the defaults"},
+    "--set": {**_PAIRS, "dest": "settings", "help": "one of the plan's own parameters, such as: state RJ"},
     "--estado": {"help": "answer for this state only"},
     "--keep-versions": {"type": int, "default": 2, "help": "newest versions that must stay readable; %(default)s"},
     "--every": {"help": 'keep running with a batch at this interval, such as "5 minutes"'},

@@ -5,14 +5,16 @@ from __future__ import annotations
 import inspect
 import json
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from vitrine.cli.commands import TARGET, WINDOW, Commands, Figures, figures_of, target_table
+from vitrine.cli.saved_reads import SAVED_READS
+from vitrine.errors import PublicationRefused
 from vitrine.jobs import export
 from vitrine.jobs.daily import ACTIVE_TABLE, BY_STATE_TABLE
 from vitrine.operators import product_checks
-from vitrine.operators.reads import SAVED_READS
 from vitrine.operators.serving import json_lines
 from vitrine.plans.registry import all_plans
 from vitrine.sources.catalog import quoted
@@ -23,6 +25,9 @@ commands = Commands()
 
 _OUTPUT = ("--show", "--save-as")
 
+# How to read a plan's parameter from text, by the type of its default.
+_PARSERS = {int: int, date: date.fromisoformat}
+
 
 def _published(warehouse: Warehouse, *names: str) -> list[DataFrame]:
     return [warehouse.table(name).read() for name in names]
@@ -38,8 +43,8 @@ def _show_or_save(result: DataFrame, warehouse: Warehouse, args: Namespace) -> F
 @commands.add("read", "read", *_OUTPUT)
 def saved_read(warehouse: Warehouse, args: Namespace) -> Figures:
     """Answer one of the everyday questions from the two published products."""
-    by_state, active = _published(warehouse, BY_STATE_TABLE, ACTIVE_TABLE)
-    return _show_or_save(SAVED_READS[args.read](by_state, active), warehouse, args)
+    answer, tables = SAVED_READS[args.read]
+    return _show_or_save(answer(*_published(warehouse, *tables)), warehouse, args)
 
 
 @commands.add("sql", "query", *_OUTPUT)
@@ -93,11 +98,16 @@ def export_active(warehouse: Warehouse, args: Namespace) -> Figures:
     return {**figures_of(version), "folder": f"{target.folder}/{version.folders[0]}"}
 
 
-@commands.add("plan", "plan", "--source", "--date", *TARGET)
+@commands.add("plan", "plan", "--source", "--date", "--set", *TARGET)
 def run_plan(warehouse: Warehouse, args: Namespace) -> Figures:
     """Run a ready-made plan on the input tables in SOURCE, and publish its result as <plan>_result."""
     plan = all_plans()[args.plan]
-    offered = {"warehouse": warehouse, "snapshot_date": args.date}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(plan).parameters}
-    result = plan(warehouse.spark, args.source, **accepted)
+    defaults = {each.name: each.default for each in list(inspect.signature(plan).parameters.values())[2:]}
+    given = {"warehouse": warehouse, "snapshot_date": args.date}
+    settable = sorted(defaults.keys() - given.keys())
+    for name, text in args.settings:
+        if name not in settable:
+            raise PublicationRefused(f"the parameters of {args.plan} are {settable}, not {name!r}")
+        given[name] = _PARSERS.get(type(defaults[name]), str)(text)
+    result = plan(warehouse.spark, args.source, **{name: given[name] for name in given.keys() & defaults.keys()})
     return figures_of(target_table(warehouse, args, f"{args.plan}_result").publish(result))

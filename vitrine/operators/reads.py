@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,19 +62,3 @@ def preview(product: DataFrame, order_by: str = "customer_state", limit: int = 1
     """Whole rows of any product in descending order of one column; the other columns break ties in turn."""
     tie_breaks = [F.asc_nulls_last(name) for name in product.columns if name != order_by]
     return ranked(product, [F.desc_nulls_last(order_by), *tie_breaks], limit)
-
-
-# The reads that need no parameter, each as a function of the per-state and the active-customer product.
-SAVED_READS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "states": lambda by_state, _: rank_states(by_state),
-    "top-states": lambda by_state, _: rank_states(by_state, limit=5),
-    "total": lambda by_state, _: national_total(by_state),
-    "preview-states": lambda by_state, _: preview(by_state),
-    "preview-active": lambda _, active: preview(active),
-    "active-total": lambda _, active: active_total(active),
-    "active-by-state": lambda _, active: active_per_state(active),
-    "active-by-snapshot": lambda _, active: active_per_snapshot(active),
-    "most-recent": lambda _, active: most_recently_active(active),
-    "last-30-days": lambda _, active: audience(active, max_days=30),
-    "registered-and-active": registered_and_active,
-}
