@@ -75,6 +75,25 @@ def rows_scanned(frame: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def shuffle_sizes(frame: DataFrame) -> list[list[int]]:
+    """Run a query and return, for each of its shuffles, the bytes sent to each partition."""
+
+    def below(plan) -> Iterator[list[int]]:
+        leaves = plan.collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            kind = leaf.nodeName()
+            if kind == "ShuffleQueryStage" and leaf.mapStats().isDefined():
+                yield list(leaf.mapStats().get().bytesByPartitionId())
+            if kind.endswith("QueryStage"):
+                yield from below(leaf.plan())
+            elif kind == "AdaptiveSparkPlan":
+                yield from below(leaf.executedPlan())
+
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    return list(below(execution.executedPlan()))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

@@ -28,7 +28,8 @@ def _bits_of(digest: Column) -> Column:
 def key_filter(batch: DataFrame, key: str, max_words: int = MAX_WORDS) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps every row with one of the batch's keys, and the rows of a few other keys.
 
-    Whether a row is kept depends on its key alone, so all filtered tables keep the same keys.
+    Whether a row is kept depends on its key alone, so all filtered tables keep the same keys. The key must have the
+    same type in them as in the batch.
     """
     digest = F.xxhash64(key)
     word, bits = F.pmod(digest, F.lit(max_words)), _bits_of(digest)
