@@ -87,6 +87,14 @@ def test_unusual_contracts_need_no_code_and_cannot_fail_the_job(spark):
     )
 
 
+def test_a_trailing_comma_is_no_json_and_a_huge_integer_is_still_an_integer(spark):
+    contract = json.dumps({"properties": {"n": {"type": "integer", "maximum": 9}}})
+    catalog = frame(spark, [catalog_entry("p", contract=contract)], SCHEMAS["data_products"])
+    rows = [(1, "p", TODAY, LONG_AGO, '{"n": 1,}'), (2, "p", TODAY, LONG_AGO, json.dumps({"n": 10**30}))]
+    violations = record_violations(frame(spark, rows, SCHEMAS["product_records"]), catalog)
+    assert_rows(violations, [(1, "p", "", "json"), (2, "p", "n", "maximum")])
+
+
 def test_the_states_suite(spark):
     customers = customers_of(spark, customer("a"), customer("b"), customer("c", None))
     assert_rows(
