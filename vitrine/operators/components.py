@@ -26,23 +26,28 @@ LAST_PASS_EDGES = 200_000
 _BATCHES_AT_ONCE = 100
 
 
-def _local_roots(edges: DataFrame) -> DataFrame:
-    """For each chunk of a task's edges, every ``node`` with the smallest one that the chunk connects it to."""
+def smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Union-find within one task: for nodes numbered from 0, the smallest one that the pairs in ``ends`` lead to."""
+    root = np.arange(n_nodes)
+    # Hang the greater end of each open edge below the smaller, then point every node at its tree's top.
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
 
-    # Nested, so that Spark ships the function itself and executors need not have this package installed.
-    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-            numbers, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
-            ends, root = numbers.reshape(-1, 2), np.arange(len(nodes))
-            # Hang the greater end of each open edge below the smaller, then point every node at its tree's top.
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        numbers, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
+        yield pd.DataFrame({"node": nodes, "root": nodes[smallest_connected(numbers.reshape(-1, 2), len(nodes))]})
 
-    return edges.select("a", "b").mapInPandas(join_up, "node string, root string")
+
+def _local_roots(edges: DataFrame) -> DataFrame:
+    """For each chunk of a task's edges, every ``node`` with the smallest one that the chunk connects it to."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    return edges.select("a", "b").mapInPandas(_join_up, f"node {node_type}, root {node_type}")
 
 
 def _near_their_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -77,7 +82,7 @@ def _contractions(edges: DataFrame, folder: str, last_pass_edges: int) -> list[D
 
 
 def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
-    """For each ``node`` of the edges, given as two text columns, the smallest node of its ``component``.
+    """For each ``node`` of the edges, given as two text or integer columns, the smallest node of its ``component``.
 
     Passes and result are written to shared storage, so a lost executor costs at most a part of one pass.
     """
