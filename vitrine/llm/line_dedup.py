@@ -11,6 +11,7 @@ slices, so no link is lost and a huge group of near copies does not cost its squ
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -20,11 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import as_strings, cut, run_offsets
+from vitrine.llm.batches import as_strings, cut, pack, regroup, run_offsets, unpack
 from vitrine.llm.minhash import CHARS_AT_ONCE, Similarity
-from vitrine.llm.tables import DOCUMENT_KEY, attach, checkpoint_and_release, document_key, each_below, named
+from vitrine.llm.tables import (
+    DOCUMENT_KEY,
+    attach,
+    checkpoint_and_release,
+    document_key,
+    each_below,
+    named,
+    shuffle_width,
+)
 from vitrine.operators.components import connected_components, smallest_connected
-from vitrine.operators.frames import stacked
+from vitrine.operators.frames import stacked, sum_or_zero
 from vitrine.operators.skew import broadcast_if_small, join_lookup
 from vitrine.sources.scratch import materialize, materialize_counting, work_folder
 
@@ -32,43 +41,54 @@ from vitrine.sources.scratch import materialize, materialize_counting, work_fold
 SLICE_LINES = 256
 _CHARS_PER_LINE = 2048
 
+_ENTRY = np.dtype([("band", "i8"), ("line", "i8"), ("weight", "i4"), ("surplus", "?")])
+_ENTRIES_PER_SHARD = 1_000_000
+_LOT_BYTES = 2**22
+
 
 def _has_word(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _band_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each band of a batch's distinct lines. Beyond the batch's first two lines, a band's are ``surplus``."""
-    for batch in batches:
-        lines, firsts = np.unique(batch["line"].to_numpy(), return_index=True)
-        texts = as_strings(batch["text"].take(firsts))
-        weights = 1 + np.fromiter(map(len, texts), np.int32, len(texts)) // _CHARS_PER_LINE
-        bands = similarity.bands(texts).ravel()
-        row, order = np.arange(len(bands)) // similarity.n_bands, np.argsort(bands)
-        surplus = np.zeros(len(bands), bool)
-        surplus[order[2:]] = bands[order[2:]] == bands[order[:-2]]
-        yield pa.record_batch({"band": bands, "line": lines[row], "weight": weights[row], "surplus": surplus})
-
-
-def _colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by band, at least one for each line of every band that has several lines."""
-    previous = []
-    for batch in batches:
-        rows = pa.concat_batches([*previous, batch])
-        bands, lines = rows["band"].to_numpy(), rows["line"].to_numpy()
-        collides = (bands[1:] == bands[:-1]) & (lines[1:] != lines[:-1])
-        is_surplus = rows["surplus"].to_numpy(zero_copy_only=False)
-        yield rows.drop_columns("surplus").filter(is_surplus | np.append(collides, False) | np.append(False, collides))
-        previous = [rows[-1:]]
-
-
-def _buckets(lines: DataFrame, similarity: Similarity, slice_lines: int, folder: str) -> DataFrame:
+def _band_entries(similarity: Similarity, batch: pa.RecordBatch) -> np.ndarray:
+    """An entry for each band of the distinct lines. Beyond its first two lines, a band's entries are ``surplus``."""
+    lines, firsts = np.unique(batch["line"].to_numpy(), return_index=True)
+    texts = as_strings(batch["text"].take(firsts))
+    weights = 1 + np.fromiter(map(len, texts), np.int32, len(texts)) // _CHARS_PER_LINE
+    bands = similarity.bands(texts).ravel()
+    order, entries = np.argsort(bands), np.zeros(len(bands), _ENTRY)
+    bands, row = bands[order], order // similarity.n_bands
+    entries["band"], entries["line"], entries["weight"] = bands, lines[row], weights[row]
+    entries["surplus"][2:] = bands[2:] == bands[:-2]
+    return entries
+
+
+def _deal_bands(similarity: Similarity, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries, packed by shard. Surplus ones are known to collide, so a hot band is scattered over all shards."""
+    for batch in regroup(batches, _LOT_BYTES):
+        entries = _band_entries(similarity, batch)
+        shards = (entries["band"] ^ entries["line"] * entries["surplus"]) % n_shards
+        order = np.argsort(shards)
+        groups = np.split(order, run_offsets(shards[order])[1:-1])
+        packed = [pack(entries.take(group)) for group in groups]
+        yield pa.record_batch({"shard": [shards[group[0]] for group in groups], "entries": packed})
+
+
+def _colliding(shard: pa.Table) -> pa.Table:
+    """At least one entry for each line of every band that has several lines."""
+    entries = np.concatenate([unpack(packed, _ENTRY) for packed in shard["entries"].to_pylist()])
+    entries = entries.take(np.argsort(entries["band"]))
+    collides = (entries["band"][1:] == entries["band"][:-1]) & (entries["line"][1:] != entries["line"][:-1])
+    wanted = entries["surplus"] | np.append(collides, False) | np.append(False, collides)
+    return pa.table({name: entries[name][wanted] for name in ("band", "line", "weight")})
+
+
+def _buckets(lines: DataFrame, n_lines: int, similarity: Similarity, slice_lines: int, folder: str) -> DataFrame:
     """The members of the buckets with several lines, and each bucket's ``n_slices``. Equal buckets are taken once."""
-    schema = "band long, line long, weight int"
-    bands = lines.select("line", "text").mapInArrow(partial(_band_rows, similarity), f"{schema}, surplus boolean")
-    # Surplus rows are known to collide, so they are scattered, and a hot band's own task gets two rows per batch.
-    placed = bands.repartition("band", F.when(F.col("surplus"), F.col("line"))).sortWithinPartitions("band")
-    members = checkpoint_and_release(placed.mapInArrow(_colliding, schema).distinct())
+    n_shards = max(4 * shuffle_width(lines), math.ceil(n_lines * similarity.n_bands / _ENTRIES_PER_SHARD))
+    deal = partial(_deal_bands, similarity, n_shards)
+    shards = lines.select("line", "text").mapInArrow(deal, "shard long, entries binary").groupBy("shard")
+    members = checkpoint_and_release(shards.applyInArrow(_colliding, "band long, line long, weight int").distinct())
     n_slices = F.ceil(F.sum("weight") / slice_lines).alias("n_slices")
     buckets = members.groupBy("band").agg(F.bit_xor("line").alias("membership"), n_slices)
     distinct = buckets.groupBy("membership", "n_slices").agg(F.min("band").alias("band")).drop("membership")
@@ -130,10 +150,10 @@ def _stray_tiles(sliced: DataFrame, components: DataFrame, slice_lines: int, fol
     return placed.withColumn("tile", F.xxhash64("band", "slice", "stray_slice"))
 
 
-def _components(lines: DataFrame, similarity: Similarity, slice_lines: int, folder: str) -> DataFrame:
+def _components(lines: DataFrame, n_lines: int, similarity: Similarity, slice_lines: int, folder: str) -> DataFrame:
     """The ``component`` of each ``line`` that is similar to another."""
-    is_sliced = F.col("n_slices") > 1
-    members, n_sliced = materialize_counting(_buckets(lines, similarity, slice_lines, folder), is_sliced, folder)
+    buckets, is_sliced = _buckets(lines, n_lines, similarity, slice_lines, folder), F.col("n_slices") > 1
+    members, n_sliced = materialize_counting(buckets, is_sliced, folder)
     wanted = broadcast_if_small(materialize(members.select("line").distinct(), folder))
     texts = checkpoint_and_release(lines.select("line", "text").join(wanted, "line", "semi").dropDuplicates(["line"]))
     links = _links_within(members.withColumn("tile", F.xxhash64("band", _own_slice("n_slices"))), texts, similarity)
@@ -183,8 +203,9 @@ def remove_repeated_lines(
     key, all_lines = document_key(), F.split("text", "\n")
     exploded = docs.select(*named(**key), "text").select(*key, F.posexplode(all_lines).alias("line_no", "text"))
     lines = exploded.where(_has_word(F.col("text"))).withColumn("line", F.xxhash64("text"))
+    n_lines = docs.agg(sum_or_zero(F.array_size(all_lines))).first()[0]
     with work_folder(docs.sparkSession) as folder:
-        components = _components(lines, similarity, slice_lines, folder)
+        components = _components(lines, n_lines, similarity, slice_lines, folder)
     return (
         attach(docs, key, _earliest_lines(lines, components))
         .withColumn("kept_lines", F.coalesce("kept_lines", F.array()))
