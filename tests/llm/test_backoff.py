@@ -63,6 +63,5 @@ def test_held_out_junk_is_more_perplexing_than_held_out_prose(spark, test_data):
 
 
 def test_the_exploded_ngrams_are_shuffled_once(spark, sample_dir):
-    scores = plans.language_model_scores(spark, sample_dir)
-    scores.collect()
-    assert "ReusedExchange" in physical_plan(scores) and "Broadcast" not in physical_plan(scores)
+    plan = physical_plan(plans.language_model_scores(spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning(n#") == 1 and "Broadcast" not in plan

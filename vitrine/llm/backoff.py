@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import SLICE_BYTES, Ragged, cut, pack, regroup, run_offsets, unpack
@@ -41,6 +41,8 @@ _WORDS_PER_SHARD = 1_500_000
 _SPARE_BITS = 20
 
 _PARTITION = ("n", "shard")
+_COUNTS = "n long, shard long, keys binary, counts binary"
+_MATCHES = "block long, n long, shard long, counts binary"
 
 
 @dataclass(frozen=True)
@@ -123,8 +125,9 @@ def _explode(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch(list(map(list, zip(*rows))), ["block", "n", "shard", "keys", "counts"])
 
 
-def _exploded(blocks: DataFrame, layout: Layout) -> DataFrame:
-    return blocks.mapInArrow(partial(_explode, layout), "block long, n long, shard long, keys binary, counts binary")
+def _exploded(blocks: DataFrame, layout: Layout) -> GroupedData:
+    """The n-grams of the blocks, partitioned like the count tables."""
+    return blocks.mapInArrow(partial(_explode, layout), f"block long, {_COUNTS}").groupBy(*_PARTITION)
 
 
 def _sum_counts(shard: pa.Table) -> pa.Table:
@@ -136,10 +139,6 @@ def _sum_counts(shard: pa.Table) -> pa.Table:
     return pa.table({name: shard[name][:1] for name in _PARTITION} | columns)
 
 
-def _count(exploded: DataFrame) -> DataFrame:
-    return exploded.groupBy(*_PARTITION).applyInArrow(_sum_counts, "n long, shard long, keys binary, counts binary")
-
-
 def _look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
     """A merge join within one shard: the rows of ``wanted`` with the model's count, or 0, for each of their keys."""
     keys = np.concatenate([*_unpack_keys(known), [np.uint64(2**64 - 1)]])
@@ -150,6 +149,11 @@ def _look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
     return wanted.select(["block", *_PARTITION]).append_column("counts", pa.array(found, pa.binary()))
 
 
+def _count_and_look_up(shard: pa.Table) -> pa.Table:
+    """A corpus joined to its own counts. Both steps have the same key, so one shuffle serves them."""
+    return _look_up(shard, _sum_counts(shard))
+
+
 def _log_scores(words: Ragged, matches: pa.Table, layout: Layout, leave_out: bool) -> np.ndarray:
     """Each document's sum of the logarithms of its words' scores."""
     doc = words.rows()
@@ -168,16 +172,12 @@ def _log_scores(words: Ragged, matches: pa.Table, layout: Layout, leave_out: boo
     return np.bincount(doc, np.log10(scores), len(words)).astype(float)
 
 
-def _scores(blocks: DataFrame, exploded: DataFrame, model: Model, leave_out: bool) -> DataFrame:
-    layout = model.layout
-
+def _scores(blocks: DataFrame, matches: DataFrame, layout: Layout, leave_out: bool) -> DataFrame:
     def sum_per_document(block: pa.Table, matches: pa.Table) -> pa.Table:
         words = _words(block.to_pylist()[0])
         totals = {"n_words": words.lengths(), "log10_score": _log_scores(words, matches, layout, leave_out)}
         return pa.table({"doc_id": block["doc_ids"][0].values} | totals)
 
-    by_shard = exploded.groupBy(*_PARTITION).cogroup(model.counts.groupBy(*_PARTITION))
-    matches = by_shard.applyInArrow(_look_up, "block long, n long, shard long, counts binary")
     by_block = blocks.groupBy("block").cogroup(matches.groupBy("block"))
     scored = by_block.applyInArrow(sum_per_document, "doc_id long, n_words long, log10_score double")
     return scored.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
@@ -192,7 +192,7 @@ def train(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -
     """Count all n-grams of up to ``order`` words in all rows' ``text``, and store the tables."""
     blocks = _blocks(docs, block_bytes)
     layout = _layout(blocks, order)
-    return Model(materialize(_count(_exploded(blocks, layout))), layout)
+    return Model(materialize(_exploded(blocks, layout).applyInArrow(_sum_counts, _COUNTS)), layout)
 
 
 def score(docs: DataFrame, model: Model, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -206,12 +206,12 @@ def score(docs: DataFrame, model: Model, block_bytes: int = BLOCK_BYTES) -> Data
     are ignored.
     """
     blocks = _blocks(docs, block_bytes)
-    return _scores(blocks, _exploded(blocks, model.layout), model, leave_out=False)
+    by_shard = _exploded(blocks, model.layout).cogroup(model.counts.groupBy(*_PARTITION))
+    return _scores(blocks, by_shard.applyInArrow(_look_up, _MATCHES), model.layout, leave_out=False)
 
 
 def score_against_rest(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``score`` each row with the model of all other rows, so that no text predicts itself, though its copies do."""
     blocks = _blocks(docs, block_bytes)
     layout = _layout(blocks, order)
-    exploded = _exploded(blocks, layout)
-    return _scores(blocks, exploded, Model(_count(exploded), layout), leave_out=True)
+    return _scores(blocks, _exploded(blocks, layout).applyInArrow(_count_and_look_up, _MATCHES), layout, leave_out=True)
