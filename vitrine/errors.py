@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 
 class PublicationRefused(RuntimeError):
@@ -29,6 +30,10 @@ def refusing_unreadable_files() -> Iterator[None]:
     """Turn Spark's failure to read a file into a ``PublicationRefused`` that names the file and the root cause."""
     try:
         yield
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise PublicationRefused(error.getMessageParameters()["errorMessage"]) from error
     except Py4JJavaError as error:
         failure = cause = error.java_exception
         if not str(failure.getMessage()).startswith("[FAILED_READ_FILE"):

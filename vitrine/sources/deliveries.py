@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.errors import PublicationRefused
 from vitrine.sources import files
 from vitrine.sources.feeds import Feed
 
-# Times are left to Spark's ISO parser, which takes ``yyyy-MM-dd HH:mm:ss`` with or without a fraction, refuses days
-# that do not exist, and is three times as fast as a ``timestampFormat``.
+# Without a ``timestampFormat``, Spark takes a cut-off time for another time, and a bare clock time for one of today.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 # By default Spark ignores the header of a file read with a schema, and overlooks a wrong number of fields.
@@ -25,9 +28,41 @@ _STRICT_READ = {
     "enforceSchema": False,
     "columnPruning": False,
     "unescapedQuoteHandling": "RAISE_ERROR",
+    "enableDateTimeParsingFallback": False,
     "recursiveFileLookup": True,
 }
 
+# A lone quote that neither opens nor closes a field.
+_STRAY_QUOTE = r'[^,"\uFEFF]"(?:"")*+[^,"]'
+
+
+def _quote_faults(spark: SparkSession, paths: str | list[str], multiline: bool) -> DataFrame:
+    """A ``fault`` for each file with a stray or unclosed quote, which Spark's parser would let swallow what follows.
+
+    Quotes must pair up within each line, or with ``multiline`` within the file.
+    """
+    line = F.col("value")
+    quoting = spark.read.text(paths, recursiveFileLookup=True).where(line.contains('"'))
+    unpaired = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    is_open = (F.sum(unpaired) % 2 if multiline else F.max(unpaired)) == 1
+    return (
+        quoting.groupBy("_metadata.file_path")
+        .agg((is_open | F.bool_or(line.rlike(_STRAY_QUOTE))).alias("is_faulty"))
+        .select(F.when(F.col("is_faulty"), F.concat("file_path", F.lit(" has an unclosed quote"))).alias("fault"))
+        .dropna()
+    )
+
+
+def with_closed_quotes(batch: DataFrame) -> DataFrame:
+    """A stream's batch, refused if it came from ``stream_deliveries`` and one of its files has an unclosed quote."""
+    if "csv_file" not in batch.columns:
+        return batch
+    if sources := batch.select("csv_file.*").distinct().collect():
+        paths = [files.literal(unquote(source.uri)) for source in sources]
+        if found := _quote_faults(batch.sparkSession, paths, sources[0].multiline).first():
+            raise PublicationRefused(found.fault)
+    return batch.drop("csv_file")
+
 
 def _requiring_stamps(records: DataFrame) -> DataFrame:
     """Fail on a record without its arrival stamp, which could not be ranked against others of its key."""
@@ -47,9 +82,13 @@ def read_deliveries(
     """
     reader = spark.read.options(**_STRICT_READ, multiLine=multiline)
     if stamped:
-        return _requiring_stamps(reader.csv(folder, feed.stamped_schema))
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return reader.csv(folder, feed.schema).withColumn("landing_seq", place)
+        records = _requiring_stamps(reader.csv(folder, feed.stamped_schema))
+    else:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        records = reader.csv(folder, feed.schema).withColumn("landing_seq", place)
+    # The check adds no row. It runs as a part of the same job, which it fails as soon as that reads the key.
+    failures = _quote_faults(spark, folder, multiline).select(F.raise_error(F.col("fault")).cast("string"))
+    return records.unionByName(failures.toDF(feed.key), allowMissingColumns=True)
 
 
 def stream_deliveries(
@@ -60,11 +99,13 @@ def stream_deliveries(
     multiline: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow the CSV files that arrive below ``folder``, as strictly as ``read_deliveries`` reads them."""
+    """Follow the CSV files that arrive below ``folder``. With ``with_closed_quotes``, it is as strict as a load."""
     reader = spark.readStream.options(**_STRICT_READ, multiLine=multiline)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _requiring_stamps(reader.csv(folder, feed.stamped_schema)) if stamped else reader.csv(folder, feed.schema)
+    source = F.struct(F.col("_metadata.file_path").alias("uri"), F.lit(multiline).alias("multiline"))
+    records = reader.csv(folder, feed.stamped_schema if stamped else feed.schema).withColumn("csv_file", source)
+    return _requiring_stamps(records) if stamped else records
 
 
 def read_landing_lines(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
