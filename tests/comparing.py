@@ -68,30 +68,34 @@ def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-def rows_scanned(frame: DataFrame) -> int:
-    """Run a query on one table and return how many rows its scan could not skip."""
-    frame.collect()
-    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
-def shuffle_sizes(frame: DataFrame) -> list[list[int]]:
-    """Run a query and return, for each of its shuffles, the bytes sent to each partition."""
+def _leaves_when_run(frame: DataFrame) -> Iterator:
+    """Run a query and give its scans and stages, also those within other stages."""
 
-    def below(plan) -> Iterator[list[int]]:
+    def below(plan) -> Iterator:
         leaves = plan.collectLeaves()
         for leaf in map(leaves.apply, range(leaves.size())):
-            kind = leaf.nodeName()
-            if kind == "ShuffleQueryStage" and leaf.mapStats().isDefined():
-                yield list(leaf.mapStats().get().bytesByPartitionId())
-            if kind.endswith("QueryStage"):
+            yield leaf
+            if leaf.nodeName().endswith("QueryStage"):
                 yield from below(leaf.plan())
-            elif kind == "AdaptiveSparkPlan":
+            elif leaf.nodeName() == "AdaptiveSparkPlan":
                 yield from below(leaf.executedPlan())
 
     execution = frame._jdf.queryExecution()
     execution.toRdd().count()
-    return list(below(execution.executedPlan()))
+    return below(execution.executedPlan())
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query and return how many rows its scans could not skip."""
+    scans = [leaf for leaf in _leaves_when_run(frame) if leaf.nodeName().startswith("Scan parquet")]
+    assert scans
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def shuffle_sizes(frame: DataFrame) -> list[list[int]]:
+    """Run a query and return, for each of its shuffles, the bytes sent to each partition."""
+    statistics = (leaf.mapStats() for leaf in _leaves_when_run(frame) if leaf.nodeName() == "ShuffleQueryStage")
+    return [list(each.get().bytesByPartitionId()) for each in statistics if each.isDefined()]
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""The commands, from CSV files to answers, on a shop small enough to work out by hand. Its rows are made up."""
+"""The commands, from CSV files to answers, on the small shop of FIXTURES.md, with made-up ids and cities."""
 
 import json
 from pathlib import Path
@@ -110,9 +110,8 @@ def test_the_jobs_one_by_one(shell, landing, tmp_path):
     assert [Path(folder).name for folder in superseded] == ["customer_state=BA"]
 
     write_delivery(tmp_path / "hour/a.csv", CUSTOMERS, customer("c11"))
-    deferred = shell("upsert", "customers", "--source", tmp_path / "hour", "--defer")
-    assert deferred == {"version": 3, "rows": 11, "pending_changes": 1}
-    assert "pending_changes" not in shell("tidy", "customers")
+    assert shell("upsert", "customers", "--source", tmp_path / "hour") == {"version": 3, "rows": 11}
+    assert shell("tidy", "customers", "--compact").items() >= {"version": 4, "rows": 11}.items()
 
 
 def test_the_streams_of_deliveries(shell, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import customer, customers_of, order, orders_of, write_delivery, write_text
 from tests.comparing import assert_rows, rows_scanned, session_settings
-from vitrine.errors import PublicationRefused
+from vitrine.errors import PublicationRefused, refusing_unreadable_files
 from vitrine.jobs.ingest import ingest_csv, ingest_sound_files, upsert
 from vitrine.operators.curation import one_per_key
 from vitrine.sources.deliveries import read_landing_lines
@@ -43,7 +43,7 @@ def test_times_are_read_as_utc(warehouse, tmp_path):
     ]
     write_delivery(tmp_path / "in/a.csv", ORDERS, *rows)
     load(warehouse, ORDERS, tmp_path / "in")
-    assert_rows(loaded(warehouse).drop("landing_seq"), [row[:8] for row in rows])
+    assert_rows(loaded(warehouse).select(*ORDERS.columns), [row[:8] for row in rows])
 
 
 def test_in_plain_files_the_last_record_of_the_last_file_wins(spark, warehouse, tmp_path):
@@ -87,6 +87,25 @@ def test_a_faulty_delivery_fails_the_load_and_keeps_the_table(warehouse, tmp_pat
     assert_rows(loaded(warehouse).select("order_id"), [("kept",)])
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("stamped", [False, True])
+def test_a_cut_off_time_or_an_unclosed_quote_fails_the_load(warehouse, tmp_path, stamped, multiline):
+    def deliver(name, feed, *records):
+        header = ",".join((feed.stamped_schema if stamped else feed.schema).names)
+        stamp = ",2026-06-01 00:00:00,1" if stamped else ""
+        write_text(tmp_path / name / "a.csv", header, *(record + stamp for record in records))
+        with refusing_unreadable_files():
+            load(warehouse, feed, tmp_path / name, stamped=stamped, multiline=multiline)
+
+    deliver("good", CUSTOMERS, '"kept","""p""",1,"a,b",""')
+    faults = [(ORDERS, f"a,c,s,{time},,,,") for time in ("2026", "2026-06-1", "20260", "10:30:00")]
+    faults += [(CUSTOMERS, 'a,p,1,x,"SP', "b,p,1,x,RJ", "c,p,1,x,MG"), (CUSTOMERS, 'a,p,1,x"y,"SP', "b,p,1,x,RJ")]
+    for number, fault in enumerate(faults):
+        with pytest.raises(PublicationRefused, match=f"{number}/a.csv"):
+            deliver(str(number), *fault)
+    assert_rows(loaded(warehouse).drop("landing_seq"), [("kept", '"p"', "1", "a,b", None)])
+
+
 def test_landing_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     many_lines = [f"line {number}" if number % 7 else "" for number in range(900)]
     files = {"orders/a b+c%20é.csv": many_lines, "note.txt": ["x"]}
@@ -117,7 +136,7 @@ def test_a_merge_moves_rows_between_folders_and_can_be_rerun(spark, warehouse, m
         upsert(CUSTOMERS, week, table)
     assert_rows(loaded(warehouse).select("customer_id", "customer_state"), [("mover", "AC"), ("settled", "BA")])
     version = upsert(CUSTOMERS, week, table)
-    assert (version.number, version.pending) == (2, {})
+    assert version.number == 2
     assert [Path(folder).name for folder in version.folders] == ["customer_state=BA", "customer_state=CE"]
     assert [folder in table.version(1).folders for folder in version.folders] == [True, False]
     assert_rows(

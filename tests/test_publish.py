@@ -74,7 +74,8 @@ def test_active_customers(spark, warehouse, sources):
     publish.publish_active_customers(spark, *sources, product, TODAY, window_days=30)
     with pytest.raises(PublicationRefused):
         publish.publish_active_customers(spark, *sources, product, TODAY, window_days=2)
-    assert_rows(spark.table(product.catalog_name), [ANA])
+    assert_rows(spark.table(product.catalog_name).select(*version.columns), [ANA])
+    assert_rows(spark.sql(f"SHOW PARTITIONS {product.catalog_name}"), [("customer_state=SP",)])
     assert properties_of(product)["dias_atividade"] == "30"
 
 
@@ -158,6 +159,6 @@ def test_a_second_daily_run_takes_in_what_a_stream_changed_meanwhile(spark, ware
     day = daily.DailyRun(warehouse, TODAY)
     day.run(customers, orders)
     newcomer = customers_of(spark, customer("stranger", "BA", seq=2))
-    assert upsert(CUSTOMERS, newcomer, warehouse.table("customers"), max_pending_share=1).pending
+    upsert(CUSTOMERS, newcomer, warehouse.table("customers"))
     day.run(customers, orders)
     assert_rows(day.figures(), [(TODAY, 5, 5, 4, 5, 3, 90)])

@@ -1,6 +1,8 @@
 """The streams, through late and repeated rows, stops in mid-batch, and the loss of their saved progress."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,17 +14,19 @@ from tests.building import (
     days_ago,
     frame,
     order,
+    orders_of,
     write_delivery,
     write_parquet,
     write_text,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_scanned
 from vitrine.jobs import ingest
+from vitrine.sources.catalog import partition_value
 from vitrine.sources.deliveries import stream_deliveries
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
 from vitrine.sources.files import unique_name
 from vitrine.sources.inputs import SCHEMAS, stream_input
-from vitrine.streaming import curated, monitoring, products
+from vitrine.streaming import curated, ledger, monitoring, products
 from vitrine.streaming.runner import StreamRun
 
 
@@ -48,6 +52,11 @@ class Arrivals:
             self.run(*rows)
 
 
+def live_active(warehouse, product, dates):
+    state, customers, lapses = map(warehouse.table, ("state", "customers", "lapses"))
+    return products.LiveActiveCustomers(state, product, customers, lapses, clock=lambda: dates[-1])
+
+
 def test_a_customer_is_added_once(spark, warehouse, tmp_path):
     table = warehouse.folder_table("t", CUSTOMERS.schema, "customer_state")
 
@@ -69,7 +78,18 @@ def test_a_customer_is_added_once(spark, warehouse, tmp_path):
     assert_rows(table.read().select("customer_id", "customer_state"), [("a", "07"), ("b", None)])
 
 
-def test_orders_keep_their_latest_delivery_without_rewriting_the_table(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_stream_refuses_an_unclosed_quote(spark, warehouse, tmp_path, multiline):
+    table = warehouse.folder_table("t", CUSTOMERS.schema, "customer_state")
+    # A faulty file, made up for the test.
+    write_text(tmp_path / "in/a b+[c].csv", ",".join(CUSTOMERS.columns), 'a,p,1,x,"SP', "b,p,1,x,RJ")
+    stream = stream_deliveries(spark, CUSTOMERS, str(tmp_path / "in"), stamped=False, multiline=multiline)
+    with pytest.raises(StreamingQueryException, match="unclosed quote"):
+        curated.append_new_keys(CUSTOMERS, stream, table, StreamRun(str(tmp_path / "progress"))).awaitTermination()
+    assert not table.folder_names()
+
+
+def test_each_batch_of_orders_reaches_the_partitions_and_keeps_untouched_files(spark, warehouse, tmp_path):
     table = warehouse.table("t")
 
     def start(rows, run):
@@ -77,15 +97,18 @@ def test_orders_keep_their_latest_delivery_without_rewriting_the_table(spark, wa
 
     stream = Arrivals(spark, tmp_path, "raw_orders", start)
     history = [order(f"old{number}", "c", None, 100 + number) for number in range(20)]
-    stream.run(*history, order("a", "c", days_ago(1), 5, "shipped"), order("b", "c", days_ago(1), 1, "created"))
+    stream.run(*history, order("a", "c", days_ago(1), 5, "shipped"))
+    first_files = set(table.read().inputFiles())
+    stream.run(order("b", "c", days_ago(1), 1), order("c", "c", None, 2))
     stream.run(order("a", "c", days_ago(1), 4, "approved"), order("b", None, None, 6, ""))
     version = table.current()
-    assert version.folders == table.version(1).folders
+    assert first_files < set(table.read().inputFiles())
+    assert sorted(map(partition_value, version.folders), key=str) == [None, "delivered", "delivered", "shipped"]
     stream.lose_progress()
     stream.run(files_per_batch=1)
     assert table.current() == version
-    expected = [*history, order("a", "c", days_ago(1), 5, "shipped"), order("b", None, None, 6, None)]
-    assert_rows(spark.table(table.catalog_name).drop("landing_seq"), [row[:8] for row in expected])
+    latest = [order("a", "c", days_ago(1), 5, "shipped"), order("b", None, None, 6, None), order("c", "c", None)]
+    assert_rows(spark.table(table.catalog_name).drop("landing_seq"), [row[:8] for row in history + latest])
 
 
 def test_state_counts_follow_moves_and_survive_a_stop_between_their_two_tables(spark, warehouse, tmp_path):
@@ -100,17 +123,26 @@ def test_state_counts_follow_moves_and_survive_a_stop_between_their_two_tables(s
         stream.lose_progress()
 
 
+def test_compacting_the_ledger_changes_no_count(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "BATCHES_BEFORE_COMPACTION", 1)
+    state, counts = warehouse.table("state"), warehouse.table("counts")
+    stream = Arrivals(spark, tmp_path, "raw_customers", products.LiveCustomersByState(state, counts).follow)
+    for seq, place in enumerate(["AC", "BA", "CE"]):
+        stream.run(customer("mover", place, seq), customer("settled", place, -seq))
+    assert_rows(counts.read(), [("AC", 1), ("CE", 1)])
+    assert state.read().count() == 2
+
+
 @pytest.mark.parametrize("filter_is_full", [False, True])
 def test_corrected_orders_withdraw_their_purchases(spark, warehouse, tmp_path, monkeypatch, filter_is_full):
     if filter_is_full:
         for module in ingest, products:
             monkeypatch.setattr(module, "key_filter", lambda batch, key: lambda rows: rows)
-    customers, state, product = map(warehouse.table, ("customers", "state", "product"))
-    customers.publish(customers_of(spark, *map(customer, "abcd")))
-    dates = [TODAY]
+    warehouse.table("customers").publish(customers_of(spark, *map(customer, "abcd")))
+    product, dates = warehouse.table("product"), [TODAY]
 
     def start(rows, run):
-        return products.LiveActiveCustomers(state, product, customers, dates[-1]).follow(rows, run)
+        return live_active(warehouse, product, dates).follow(rows, run)
 
     def assert_days(**days):
         assert_rows(product.read().select("customer_id", "dias_desde_ultima_compra"), days.items())
@@ -124,6 +156,41 @@ def test_corrected_orders_withdraw_their_purchases(spark, warehouse, tmp_path, m
     dates.append(TODAY + timedelta(1))
     stream.run()
     assert_days(a=41, c=3)
+    assert_rows(warehouse.table("lapses").read(), [("d", "p", "SP", days_ago(90), dates[-1])])
+
+
+def test_customers_age_out_while_the_stream_runs_and_while_it_is_stopped(spark, warehouse, tmp_path, monkeypatch):
+    ages = {"a": 90, "b": 89, "c": 88, "d": 1}
+    warehouse.table("customers").publish(customers_of(spark, *map(customer, ages)))
+    write_parquet(tmp_path / "in/a.parquet", "raw_orders", [order(key, key, days_ago(ages[key])) for key in ages])
+    product, dates = warehouse.table("product"), [TODAY]
+    live, run = live_active(warehouse, product, dates), StreamRun(str(tmp_path / "progress"), "1 second")
+    query = live.follow(stream_input(spark, str(tmp_path / "in"), "raw_orders"), run)
+    query.processAllAvailable()
+    with ThreadPoolExecutor() as pool:
+        waiting = pool.submit(live.keep_up, query, 0.1)
+        dates.append(TODAY + timedelta(1))
+        while not waiting.done() and warehouse.table("product").published().number == 1:
+            sleep(0.1)
+        query.stop()
+    waiting.result()
+    assert_rows(product.read().select("customer_id"), [("b",), ("c",), ("d",)])
+
+    dates.append(TODAY + timedelta(5))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(product, "commit", lambda version: 1 / 0)
+        live_active(warehouse, product, dates).catch_up()
+    live_active(warehouse, product, dates).catch_up()
+    assert_rows(product.read().select("customer_id", "dias_desde_ultima_compra"), [("d", 6)])
+    lapses = warehouse.table("lapses").read().select("customer_id", "lapsed_on")
+    assert_rows(lapses, [(key, TODAY + timedelta(91 - ages[key])) for key in "abc"])
+
+
+def test_the_live_product_does_not_read_orders_older_than_the_window(spark, warehouse):
+    warehouse.table("customers").publish(customers_of(spark, customer("a")))
+    live = live_active(warehouse, warehouse.table("product"), [TODAY])
+    live.ledger.enter(orders_of(spark, *(order(str(number), "a", days_ago(number % 900)) for number in range(120_000))))
+    assert rows_scanned(live.active_on(TODAY)) < 120_000 / 3
 
 
 def test_denials_count_once_in_their_own_hour(spark, warehouse, tmp_path):
@@ -162,6 +229,21 @@ def test_state_parameters_are_counted_by_outcome(spark, warehouse, tmp_path):
     assert_rows(counts.read().drop("day"), [(days_ago(3), 1, 1, 2)])
 
 
+def test_a_batch_reads_and_recounts_only_its_own_hours(spark, warehouse, tmp_path):
+    counts = warehouse.table("counts")
+
+    def start(rows, run):
+        return monitoring.watch_state_parameters(rows, counts, run)
+
+    stream = Arrivals(spark, tmp_path, "api_requests", start)
+    for hour, ids in (3, range(50)), (4, range(50, 60)), (4, range(55, 65)):
+        stream.run(*((key, days_ago(1, hour), None, "/clientes/ativos", None, None, days_ago(0)) for key in ids))
+    assert_rows(counts.read().drop("day"), [(days_ago(1, 3), 50, 0, 0), (days_ago(1, 4), 15, 0, 0)])
+    entered = spark.table(f"{warehouse.database}.counts_ledger")
+    _, in_its_hours = monitoring.touched_hours(entered.where("request_id >= 55"))
+    assert rows_scanned(entered.where(in_its_hours)) == 15
+
+
 def test_an_absurd_event_time_is_counted_like_any_other(spark, warehouse, tmp_path):
     counts = warehouse.table("counts")
     # An unset clock, a day that the calendar reform skipped, and the end of time.

@@ -13,8 +13,6 @@ from tests.building import arrow_table, frame
 from tests.comparing import assert_rows, physical_plan
 from vitrine.errors import PublicationRefused
 from vitrine.jobs.ingest import append_unseen
-from vitrine.operators.changes import differences
-from vitrine.operators.key_filter import key_filter
 from vitrine.sources import catalog
 from vitrine.sources.scratch import materialize_counting, scratch_root
 from vitrine.sources.tables import refuse_empty
@@ -36,7 +34,7 @@ def test_partition_values_stay_the_text_they_were(spark, warehouse):
     table = warehouse.table("t")
     version = table.publish(frame(spark, rows, SCHEMA), "state")
     assert_table(table, rows)
-    assert set(map(catalog.partition_value, catalog.partition_names(spark, table.version_table(1)))) == set(states)
+    assert set(map(catalog.partition_value, catalog.partition_names(spark, table.catalog_name))) == set(states)
     assert version.metrics == {"rows": len(rows)}
     assert all(name.endswith(".snappy.parquet") for name in table.read().inputFiles())
 
@@ -44,10 +42,13 @@ def test_partition_values_stay_the_text_they_were(spark, warehouse):
 def test_a_new_version_replaces_the_old_one_but_not_for_its_readers(spark, warehouse):
     table = warehouse.table("t")
     table.publish(frame(spark, [("a", "01"), ("b", "02")], SCHEMA), "state")
-    running_query = spark.table(table.catalog_name)
+    running_query, snapshot = spark.table(table.catalog_name), table.read()
+    # A query on the catalog name settles on a version when it starts to run, and lists its files.
+    running_query._jdf.queryExecution().toRdd().getNumPartitions()
     table.publish(frame(spark, [("a", "01")], SCHEMA), "state", properties={"note": "it's ${new}"})
     assert_table(table, [("a", "01")])
-    assert_rows(running_query, [("a", "01"), ("b", "02")])
+    for reader in running_query, snapshot:
+        assert_rows(reader, [("a", "01"), ("b", "02")])
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table.catalog_name}").collect())
     assert properties.items() >= {"note": "it's ${new}", "compression": "snappy"}.items()
     assert [Path(folder).name for folder in table.superseded_folders(keep_versions=1)] == ["state=01", "state=02"]
@@ -64,7 +65,7 @@ def test_a_failed_or_refused_write_leaves_no_trace(spark, warehouse):
     with pytest.raises(Exception, match="task lost"):
         table.publish(rows.repartition(2).withColumn("id", F.raise_error("task lost").cast("string")))
     assert_table(table, [("a", "SP")])
-    assert len(list(Path(warehouse.path("t/data")).iterdir())) == 1
+    assert len(list(Path(warehouse.path("t/_data")).iterdir())) == 1
 
 
 def test_of_two_writers_only_the_first_to_commit_wins(spark, warehouse):
@@ -75,7 +76,7 @@ def test_of_two_writers_only_the_first_to_commit_wins(spark, warehouse):
     with pytest.raises(FileExistsError):
         table.commit(slow)
     assert_table(table, [("quick", "SP")])
-    assert table.abandoned_folders() == [f"{table.folder}/{slow.folders[0]}"]
+    assert table.abandoned_folders() == [f"{table.folder}/{Path(slow.folders[0]).parent}"]
 
 
 def test_replacing_partitions_carries_the_others_over(spark, warehouse):
@@ -93,43 +94,62 @@ def test_another_catalog_can_attach_to_a_warehouse(spark, warehouse):
     assert_rows(spark.table(f"{other.database}.t"), [("a", "SP")])
 
 
-def test_a_keyed_table_follows_random_changes_and_folds_them_in(spark, warehouse):
+def merge(table, rows, removed=()):
+    """Put these rows in the place of those with the same ids, and remove some ids."""
+    previous = table.published()
+    outgoing = table.locate(previous, "id").where(F.col("id").isin(*dict(rows), *removed))
+    return table.merge(previous, "id", outgoing, frame(table.spark, rows, SCHEMA))
+
+
+def test_a_keyed_table_follows_random_changes_and_stays_a_plain_scan(spark, warehouse):
     draw = random.Random(1)
     wanted = {str(key): "SP" for key in range(60)}
     table = warehouse.table("t")
-    versions = [table.publish(frame(spark, wanted.items(), SCHEMA), "state")]
+    table.publish(frame(spark, wanted.items(), SCHEMA), "state")
     for _ in range(4):
-        for key in draw.sample(range(56, 64), 6):
-            wanted[str(key)] = draw.choice(["RJ", "MG", None, "removed"])
-        wanted = {key: state for key, state in wanted.items() if state != "removed"}
-        rows = frame(spark, wanted.items(), SCHEMA)
-        versions.append(table.update(versions[-1], differences(table.read(), rows, "id"), "id"))
+        changes = {str(key): draw.choice(["RJ", "a/%20+", None, "removed"]) for key in draw.sample(range(56, 64), 6)}
+        wanted = {key: state for key, state in (wanted | changes).items() if state != "removed"}
+        version = merge(table, changes.items() & wanted.items(), removed=changes)
         assert_table(table, wanted.items())
-        assert versions[-1].metrics == {"rows": len(wanted)}
-    assert versions[2].folders == versions[0].folders and len(versions[2].pending) == 2
-    assert versions[-1].folders != versions[0].folders
-    assert table.update(versions[-1], differences(table.read(), rows, "id"), "id") == versions[-1]
-    assert not table.fold_changes().pending
+        assert version.metrics == {"rows": len(wanted)}
+    assert "Join" not in physical_plan(table.read()) + physical_plan(spark.table(table.catalog_name))
+    assert len(table.compact().folders) == len(set(wanted.values()))
     assert_table(table, wanted.items())
+    listed = catalog.partition_names(spark, f"{warehouse.database}.t_chunks")
+    assert {catalog.partition_value(name.partition("/")[0]) for name in listed} == set(wanted.values())
 
 
-def test_a_change_to_empty_text_is_folded_into_the_null_partition(spark, warehouse):
+def test_a_change_to_empty_text_joins_the_null_partition(spark, warehouse):
     table = warehouse.table("t")
-    first = table.publish(frame(spark, [("a", None)], SCHEMA), "state")
-    changes = differences(table.read(), frame(spark, [("a", None), ("b", "")], SCHEMA), "id")
-    table.update(first, changes, "id", max_pending_share=0)
+    table.publish(frame(spark, [("a", None)], SCHEMA), "state")
+    merge(table, [("b", "")])
     assert_table(table, [("a", None), ("b", None)])
 
 
-def test_wanted_rows_are_picked_before_they_meet_the_pending_changes(spark, warehouse):
+def test_a_process_expires_only_its_own_old_versions(spark, warehouse):
+    earlier_run = warehouse.table("t").publish(frame(spark, [("a", "SP")], SCHEMA), "state")
     table = warehouse.table("t")
-    first = table.publish(frame(spark, [("stays", "SP"), ("leaves", "SP"), ("arrives", "RJ")], SCHEMA))
-    moved = frame(spark, [("stays", "SP"), ("leaves", "RJ"), ("arrives", "SP")], SCHEMA)
-    assert table.update(first, differences(table.read(), moved, "id"), "id", max_pending_share=1).pending
-    matching = table.read(pick=key_filter(frame(spark, [("SP",)], "state string"), "state"))
-    plan = physical_plan(matching)
-    assert plan.index("LeftAnti") < plan.index("LeftSemi")
-    assert_rows(matching, [("stays", "SP"), ("arrives", "SP")])
+    _, previous, _ = (table.publish(frame(spark, [(key, "SP")], SCHEMA), "state") for key in "bcd")
+    table.expire_own_writes(keep_versions=2)
+    assert table.superseded_folders() == [f"{table.folder}/{earlier_run.folders[0]}"]
+    assert_rows(table.read(previous), [("c", "SP")])
+    assert_table(table, [("d", "SP")])
+    assert spark.read.schema(SCHEMA).parquet(table.folder).isEmpty()
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    rows, table = frame(spark, [("a", "SP")], SCHEMA), warehouse.table("t")
+    spark.sql(f"CREATE DATABASE {warehouse.database}")
+    rows.write.saveAsTable(table.catalog_name)
+    with pytest.raises(PublicationRefused, match="managed"):
+        table.publish(rows.limit(0))
+    assert_rows(spark.table(table.catalog_name), [("a", "SP")])
+
+
+@pytest.mark.parametrize("state", ["x" * 250, "/" * 84, "a\0"], ids=["long", "escaped", "nul"])
+def test_a_value_that_cannot_name_a_folder_is_refused_with_its_key(spark, warehouse, state):
+    with pytest.raises(Exception, match="the state of id b cannot be a folder name"):
+        warehouse.table("t").publish(frame(spark, [("a", "x" * 249), ("b", state)], SCHEMA), "state")
 
 
 def test_tasks_that_fail_and_run_again_count_and_write_their_rows_once(spark, warehouse):

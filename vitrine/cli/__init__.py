@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from vitrine.cli import consuming, producing, streams
 from vitrine.cli.commands import OPTIONS
 from vitrine.errors import InvalidState, PublicationRefused, refusing_unreadable_files
+from vitrine.functions.utc import utc_today
 from vitrine.session import build_session
 from vitrine.sources.warehouse import Warehouse
 
@@ -29,6 +30,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it refuses its input or one of its checks fails."""
     args = _parser().parse_args(arguments)
+    fixed_date = vars(args).get("date")
+    args.clock = lambda: fixed_date or utc_today()
+    args.date = args.clock()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vitrine").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), args.warehouse, args.database)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from typing import Any, NamedTuple
 
 from vitrine.cli.saved_reads import SAVED_READS
 from vitrine.defaults import WINDOW_DAYS
 from vitrine.plans.registry import all_plans
-from vitrine.sources.feeds import FEEDS
+from vitrine.sources.feeds import FEEDS, Feed
 from vitrine.sources.folder_tables import FolderTable
 from vitrine.sources.keyed_tables import KeyedTable
 from vitrine.sources.tables import Version
@@ -28,6 +28,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of %(choices)s"},
     "read": {"choices": SAVED_READS, "metavar": "READ", "help": "one of %(choices)s"},
     "query": {"help": "Spark SQL, in which the tables of the database go by their plain names"},
+    "definition": {"help": "a product's definition document on this machine"},
     "name": {"help": "a table in the warehouse"},
     "--warehouse": {"required": True, "help": "folder that holds the domain's tables"},
     "--database": {"required": True, "help": "catalog database of these tables"},
@@ -42,11 +43,12 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--orders": {"help": "curated orders as database.table, if not those of the warehouse"},
     "--plain": {"dest": "stamped", "action": "store_false", "help": "the files lack landed_at and landing_seq"},
     "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
-    "--date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "snapshot date; today in UTC"},
+    "--date": {"type": date.fromisoformat, "help": "snapshot date; today in UTC"},
     "--since": {"type": date.fromisoformat, "required": True, "help": "first date to rebuild"},
     "--window-days": {"type": int, "default": WINDOW_DAYS, "help": "days for which a purchase counts; %(default)s"},
     "--reload": {"action": "store_true", "help": "load the sources again although this date's load finished"},
-    "--defer": {"action": "store_true", "help": "write only the changes until many of them have gathered"},
+    "--compact": {"action": "store_true", "help": "first write the table anew in well-sized files"},
+    "--check-only": {"action": "store_true", "help": "check the stored product without publishing it"},
     "--gated": {"action": "store_true", "help": "quarantine the rows that break the contract"},
     "--property": {**_PAIRS, "dest": "properties", "help": "a catalog property of the product, over the defaults"},
     "--set": {**_PAIRS, "dest": "settings", "help": "one of the plan's own parameters, such as: state RJ"},
@@ -59,6 +61,7 @@ TARGET = ("--table", "--target")
 STAMPED_CSV = ("--source", "--multiline")
 CSV = (*STAMPED_CSV, "--plain")
 WINDOW = ("--date", "--window-days")
+SOURCE_TABLES = ("--customers", "--orders")
 
 
 class Command(NamedTuple):
@@ -83,6 +86,11 @@ def target_table(warehouse: Warehouse, args: Namespace, usual_name: str) -> Keye
     return KeyedTable(warehouse.spark, args.target or warehouse.path(name), warehouse.database, name)
 
 
+def source_table(warehouse: Warehouse, args: Namespace, feed: Feed) -> str:
+    """The catalog name of a curated table: the one given, or else the warehouse's own."""
+    return getattr(args, feed.name) or warehouse.table(feed.name).catalog_name
+
+
 def appended_table(warehouse: Warehouse, args: Namespace) -> FolderTable:
     """The target of a command that adds to a feed's folders rather than publish versions."""
     feed, place = FEEDS_BY_NAME[args.feed], target_table(warehouse, args, f"{args.feed}_appended")
@@ -90,5 +98,4 @@ def appended_table(warehouse: Warehouse, args: Namespace) -> FolderTable:
 
 
 def figures_of(version: Version) -> Figures:
-    pending = {"pending_changes": sum(version.pending.values())} if version.pending else {}
-    return {"version": version.number, **version.metrics, **pending}
+    return {"version": version.number, **version.metrics}

@@ -7,6 +7,7 @@ from argparse import Namespace
 from vitrine.cli.commands import (
     CSV,
     FEEDS_BY_NAME,
+    SOURCE_TABLES,
     STAMPED_CSV,
     TARGET,
     WINDOW,
@@ -14,6 +15,7 @@ from vitrine.cli.commands import (
     Figures,
     appended_table,
     figures_of,
+    source_table,
     target_table,
 )
 from vitrine.jobs import ingest, publish
@@ -22,30 +24,19 @@ from vitrine.jobs.daily import ACTIVE_TABLE, BY_STATE_TABLE, DailyRun
 from vitrine.jobs.federate import publish_federation
 from vitrine.sources.deliveries import read_deliveries, read_landing_lines
 from vitrine.sources.documents import read_policy_documents, read_product_documents
-from vitrine.sources.feeds import CUSTOMERS, ORDERS
-from vitrine.sources.keyed_tables import MAX_PENDING_SHARE
+from vitrine.sources.feeds import CUSTOMERS, FEEDS
 from vitrine.sources.scratch import materialize, work_folder
 from vitrine.sources.warehouse import Warehouse
 
 commands = Commands()
 
-_SOURCE_TABLES = ("--customers", "--orders")
-
-
-def _customers_table(warehouse: Warehouse, args: Namespace) -> str:
-    return args.customers or warehouse.table(CUSTOMERS.name).catalog_name
-
-
-def _source_tables(warehouse: Warehouse, args: Namespace) -> tuple[str, str]:
-    return _customers_table(warehouse, args), args.orders or warehouse.table(ORDERS.name).catalog_name
-
 
 @commands.add("daily", *CSV, *WINDOW, "--reload")
 def run_day(warehouse: Warehouse, args: Namespace) -> Figures:
     """Load SOURCE/customers and SOURCE/orders and publish both products, resuming a run that was stopped."""
     customers, orders = (
         ingest.curated_from_csv(warehouse.spark, feed, f"{args.source}/{feed.name}", args.stamped, args.multiline)
-        for feed in (CUSTOMERS, ORDERS)
+        for feed in FEEDS
     )
     day = DailyRun(warehouse, args.date, args.window_days)
     day.run(customers, orders, reload=args.reload)
@@ -81,13 +72,13 @@ def ingest_sound_files(warehouse: Warehouse, args: Namespace) -> Figures:
     return {**figures_of(version), "rejected_files": verdicts.published().metrics["rejected"]}
 
 
-@commands.add("upsert", "feed", *STAMPED_CSV, "--defer", *TARGET)
+@commands.add("upsert", "feed", *STAMPED_CSV, *TARGET)
 def upsert(warehouse: Warehouse, args: Namespace) -> Figures:
     """Merge CSV deliveries into a curated table."""
     feed = FEEDS_BY_NAME[args.feed]
     deliveries = read_deliveries(warehouse.spark, feed, args.source, multiline=args.multiline)
     table = target_table(warehouse, args, feed.name)
-    return figures_of(ingest.upsert(feed, deliveries, table, MAX_PENDING_SHARE if args.defer else 0))
+    return figures_of(ingest.upsert(feed, deliveries, table))
 
 
 @commands.add("crawl", "feed", *TARGET)
@@ -99,17 +90,17 @@ def crawl_folders(warehouse: Warehouse, args: Namespace) -> Figures:
 @commands.add("publish-states", "--customers", "--date", "--property", *TARGET)
 def publish_states(warehouse: Warehouse, args: Namespace) -> Figures:
     """Publish the customers per state."""
-    customers, target = _customers_table(warehouse, args), target_table(warehouse, args, BY_STATE_TABLE)
+    customers, target = source_table(warehouse, args, CUSTOMERS), target_table(warehouse, args, BY_STATE_TABLE)
     version = publish.publish_customers_by_state(
         warehouse.spark, customers, target, args.date, properties=dict(args.properties)
     )
     return figures_of(version)
 
 
-@commands.add("publish-active", *_SOURCE_TABLES, *WINDOW, "--gated", "--property", *TARGET)
+@commands.add("publish-active", *SOURCE_TABLES, *WINDOW, "--gated", "--property", *TARGET)
 def publish_active(warehouse: Warehouse, args: Namespace) -> Figures:
     """Publish the active customers."""
-    spark, sources = warehouse.spark, _source_tables(warehouse, args)
+    spark, sources = warehouse.spark, [source_table(warehouse, args, feed) for feed in FEEDS]
     target = target_table(warehouse, args, ACTIVE_TABLE)
     terms = {"snapshot_date": args.date, "window_days": args.window_days, "properties": dict(args.properties)}
     if not args.gated:
@@ -119,10 +110,10 @@ def publish_active(warehouse: Warehouse, args: Namespace) -> Figures:
     return {**figures_of(valid), "quarantined": invalid.metrics["rows"]}
 
 
-@commands.add("refresh-active", *_SOURCE_TABLES, *WINDOW, *TARGET)
+@commands.add("refresh-active", *SOURCE_TABLES, *WINDOW, *TARGET)
 def refresh_active(warehouse: Warehouse, args: Namespace) -> Figures:
     """Bring the active customers to a new date, and publish who entered, left or changed as <table>_changes."""
-    customers, orders = map(warehouse.spark.table, _source_tables(warehouse, args))
+    customers, orders = (warehouse.spark.table(source_table(warehouse, args, feed)) for feed in FEEDS)
     product = target_table(warehouse, args, ACTIVE_TABLE)
     changes = warehouse.table(f"{product.name}_changes")
     version = publish.refresh_active_customers(customers, orders, product, changes, args.date, args.window_days)
@@ -145,12 +136,12 @@ def federate(warehouse: Warehouse, args: Namespace) -> Figures:
     return {name: version.metrics["rows"] for name, version in publish_federation(catalog, policy, warehouse).items()}
 
 
-@commands.add("tidy", "name", "--keep-versions")
+@commands.add("tidy", "name", "--compact", "--keep-versions")
 def tidy(warehouse: Warehouse, args: Namespace) -> Figures:
-    """Fold a table's pending changes into its partitions, and list the folders that a retention rule may expire."""
+    """List the folders of a table that a retention rule may expire."""
     table = warehouse.table(args.name)
     return {
-        **figures_of(table.fold_changes()),
+        **figures_of(table.compact() if args.compact else table.published()),
         "superseded_folders": table.superseded_folders(args.keep_versions),
         "abandoned_folders": table.abandoned_folders(),
     }

@@ -71,11 +71,13 @@ def customers_by_state(warehouse: Warehouse, args: Namespace) -> Figures:
 
 @commands.add("stream-active", *STAMPED_CSV, *WINDOW, *_STREAM)
 def active_customers(warehouse: Warehouse, args: Namespace) -> Figures:
-    """Keep the active customers current from arriving order CSV deliveries."""
+    """Keep the active customers current from arriving order CSV deliveries, and who ages out in <table>_lapses."""
     product = target_table(warehouse, args, "live_active_customers")
-    state, customers = warehouse.table(f"{product.name}_state"), warehouse.table(CUSTOMERS.name)
-    live = LiveActiveCustomers(state, product, customers, args.date, args.window_days)
-    return _until_done(live.follow(_arriving(warehouse, args, ORDERS), _run_of(product, args)))
+    state, lapses = (warehouse.table(f"{product.name}_{suffix}") for suffix in ("state", "lapses"))
+    live = LiveActiveCustomers(state, product, warehouse.table(CUSTOMERS.name), lapses, args.clock, args.window_days)
+    query = live.follow(_arriving(warehouse, args, ORDERS), _run_of(product, args))
+    live.keep_up(query)
+    return _until_done(query)
 
 
 @commands.add("stream-denials", "--source", "--grants", *_STREAM)

@@ -11,6 +11,10 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 
+def utc_today() -> date:
+    return datetime.now(UTC).date()
+
+
 def utc_instant(day: date, at: time = time.min) -> datetime:
     """A moment to compare timestamp columns with, in a form that reaches the file scan."""
     return datetime.combine(day, at, UTC)

@@ -72,14 +72,21 @@ def audience_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def moved_state_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Customers per state after some customers arrived or moved, without counting the others again."""
+def signed_rows(changes: DataFrame, key: str) -> DataFrame:
+    """Each change as its old row with the ``sign`` -1, if it had one, and its new row with 1."""
+    sides = F.stack(F.lit(2), "before", F.lit(-1), "after", F.lit(1)).alias("side", "sign")
+    return changes.select(key, sides).where(F.isnotnull("side")).select(key, "side.*", "sign")
+
 
-    def step(side: str, by: int) -> DataFrame:
-        return changes.where(F.isnotnull(side)).select(f"{side}.customer_state", F.lit(by).alias("total_clientes"))
+def net_rows(signed: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of these columns whose signs do not cancel out."""
+    return signed.groupBy(*columns).agg(F.sum("sign").alias("net")).where("net > 0").drop("net")
 
+
+def moved_state_counts(signed: DataFrame, *earlier_counts: DataFrame) -> DataFrame:
+    """Customers per state after some customers arrived or moved, without counting the others again."""
     return (
-        stacked(counts, step("before", -1), step("after", 1))
+        stacked(signed.select("customer_state", F.col("sign").alias("total_clientes")), *earlier_counts)
         .groupBy("customer_state")
         .agg(F.sum("total_clientes").alias("total_clientes"))
         .where(F.col("total_clientes") > 0)

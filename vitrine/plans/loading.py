@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs.ingest import ingest_sound_files, upsert
 from vitrine.operators import landing
-from vitrine.operators.changes import marked_rows, partition_moves
-from vitrine.operators.curation import seen_by_run
+from vitrine.operators.changes import marked_rows, newer_deliveries, partition_moves
+from vitrine.operators.curation import curated, seen_by_run
+from vitrine.operators.key_filter import key_filter
 from vitrine.plans.shop import WEEK_BEFORE, WITH_SHOP_AND_WEEK_BEFORE, Shop
 from vitrine.sources.feeds import CUSTOMERS, ORDERS, Feed
 from vitrine.sources.inputs import read_input
@@ -121,8 +122,9 @@ def _load_and_merge(feed: Feed, data_dir: str, loaded_on: date, warehouse: Wareh
     """
     deliveries, table = Shop(warehouse.spark, data_dir).deliveries(feed), warehouse.table(feed.name)
     stored = table.current() or upsert(feed, deliveries.where(seen_by_run(loaded_on)), table)
-    merged = upsert(feed, deliveries.where(~seen_by_run(loaded_on)), table)
-    return table.read(merged), table.changes_since(stored.number, feed.key)
+    later = deliveries.where(~seen_by_run(loaded_on))
+    replaceable = table.read(stored).transform(key_filter(later, feed.key))
+    return table.read(upsert(feed, later, table)), newer_deliveries(replaceable, curated(feed, later), feed.key)
 
 
 def upsert_customers(

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Results do not depend on these. Adaptive execution sizes the written files and splits skewed partitions.
+# Spark's default encoding of timestamps has no statistics, so a filter on a time could skip nothing.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -11,6 +11,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from vitrine.errors import PublicationRefused
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -37,19 +39,48 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :folder", {"folder": folder})
 
 
+def _properties_clause(properties: Mapping[str, str]) -> tuple[str, dict[str, str]]:
+    pairs, arguments = [], {}
+    for index, (key, value) in enumerate(properties.items()):
+        pairs.append(f":key{index} = :value{index}")
+        arguments |= {f"key{index}": key, f"value{index}": value}
+    return f"TBLPROPERTIES ({', '.join(pairs)})" if pairs else "", arguments
+
+
 def create_table(
-    spark: SparkSession, name: str, schema: str, folder: str, partition_by: str | None, file_format: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    schema: str,
+    folder: str,
+    partition_by: Sequence[str],
+    file_format: str = "parquet",
+    properties: Mapping[str, str] | None = None,
 ) -> None:
-    partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    partitioning = f"PARTITIONED BY ({column_list(partition_by)})" if partition_by else ""
+    described, arguments = _properties_clause(properties or {})
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {file_format} {partitioning} LOCATION :folder",
-        {"folder": folder},
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {file_format} {partitioning} LOCATION :folder {described}",
+        {"folder": folder, **arguments},
     )
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Take an external table out of the catalog. Its files stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def drop(spark: SparkSession, name: str) -> None:
+    """Take a view or an external table out of the catalog. A managed table is refused, since its files would go."""
+    kind = _kind(spark, name)
+    if kind == "MANAGED":
+        raise PublicationRefused(f"{name} is a managed table, which this library does not replace")
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+def rename_over(spark: SparkSession, draft: str, name: str) -> None:
+    """Give an external table the name of another, which is absent for the moment between the two statements."""
+    drop(spark, name)
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
 def partition_names(spark: SparkSession, name: str) -> set[str]:
@@ -57,23 +88,29 @@ def partition_names(spark: SparkSession, name: str) -> set[str]:
     return {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
 
-def add_partitions(spark: SparkSession, name: str, column: str, folders: Sequence[str]) -> None:
-    """Register ``column=value`` folders, wherever they lie. They take the table's schema."""
+def add_partitions(
+    spark: SparkSession, name: str, folders: Sequence[str], values: Mapping[str, Sequence[str | None]]
+) -> None:
+    """Register folders, wherever they lie, with each partition column's ``values``. They take the table's schema."""
     if not folders:
         return
     clauses, arguments = [], {}
     for index, folder in enumerate(folders):
-        clauses.append(f"PARTITION ({quoted(column)} = :value{index}) LOCATION :folder{index}")
-        arguments |= {f"value{index}": partition_value(folder) or NULL_PARTITION, f"folder{index}": folder}
+        markers = {column: f"value{index}_{place}" for place, column in enumerate(values)}
+        partition = ", ".join(f"{quoted(column)} = :{marker}" for column, marker in markers.items())
+        clauses.append(f"PARTITION ({partition}) LOCATION :folder{index}")
+        arguments |= {marker: values[column][index] or NULL_PARTITION for column, marker in markers.items()}
+        arguments[f"folder{index}"] = folder
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}", arguments)
 
 
-def point_view(spark: SparkSession, name: str, query: str, properties: Mapping[str, str]) -> None:
-    """Make a view show ``query``. ALTER VIEW does so in one step, whereas CREATE OR REPLACE drops it first."""
-    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS {query}")
-    pairs, arguments = [], {}
-    for index, (key, value) in enumerate(properties.items()):
-        pairs.append(f":key{index} = :value{index}")
-        arguments |= {f"key{index}": key, f"value{index}": value}
-    spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({', '.join(pairs)})", arguments)
+def point_view(
+    spark: SparkSession, name: str, table: str, columns: Sequence[str], properties: Mapping[str, str]
+) -> None:
+    """Make ``name`` a view of these columns. ALTER VIEW does so in one step, whereas CREATE OR REPLACE drops it."""
+    is_view = _kind(spark, name) == "VIEW"
+    if not is_view:
+        drop(spark, name)
+    spark.sql(f"{'ALTER' if is_view else 'CREATE'} VIEW {name} AS SELECT {column_list(columns)} FROM {table}")
+    described, arguments = _properties_clause(properties)
+    spark.sql(f"ALTER VIEW {name} SET {described}", arguments)

@@ -49,7 +49,8 @@ class Feed:
         def kept(names: tuple[str, ...]) -> tuple[str, ...]:
             return tuple(name for name in names if name in (self.key, *columns))
 
-        return Feed(self.name, self.key, None, kept(self.not_null), kept(self.text_columns), kept(self.time_columns))
+        groups = map(kept, (self.not_null, self.text_columns, self.time_columns))
+        return Feed(self.name, self.key, None, *groups, self.cluster_by if self.cluster_by in columns else None)
 
 
 CUSTOMERS = Feed(

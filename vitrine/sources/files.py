@@ -73,15 +73,20 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name} was written by another run")
 
 
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process made within a ``new_folder``."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
+
+
 @contextmanager
 def new_folder(spark: SparkSession, inside: str, prefix: str, keep: bool = True) -> Iterator[str]:
     """A fresh folder with a random name. It is removed if the block fails, or in any case unless ``keep``."""
     folder = f"{inside}/{unique_name(prefix)}"
-    file_system, located = _locate(spark, folder)
     succeeded = False
     try:
         yield folder
         succeeded = True
     finally:
         if not (succeeded and keep):
-            file_system.delete(located, True)
+            delete_own(spark, folder)

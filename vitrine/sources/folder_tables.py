@@ -22,6 +22,7 @@ class FolderTable:
     name: str
     schema: StructType
     partition_by: str
+    cluster_by: str | None = None
 
     @property
     def catalog_name(self) -> str:
@@ -31,7 +32,8 @@ class FolderTable:
         """Enter the table in the catalog, unless it is there."""
         folder = files.qualified(self.spark, self.folder)
         catalog.create_database(self.spark, self.database, files.parent(folder))
-        catalog.create_table(self.spark, self.catalog_name, self.schema.toNullable().toDDL(), folder, self.partition_by)
+        columns = self.schema.toNullable().toDDL()
+        catalog.create_table(self.spark, self.catalog_name, columns, folder, [self.partition_by])
 
     def folder_names(self) -> set[str]:
         return set(files.list_names(self.spark, self.folder, f"{self.partition_by}="))
@@ -44,7 +46,8 @@ class FolderTable:
     def add_folders(self, names: list[str]) -> None:
         """Register partition folders, and let readers see the files that were added to any partition."""
         folder = files.qualified(self.spark, self.folder)
-        catalog.add_partitions(self.spark, self.catalog_name, self.partition_by, [f"{folder}/{name}" for name in names])
+        values = {self.partition_by: list(map(catalog.partition_value, names))}
+        catalog.add_partitions(self.spark, self.catalog_name, [f"{folder}/{name}" for name in names], values)
         self.spark.catalog.refreshTable(self.catalog_name)
 
     def sync(self) -> None:
@@ -61,6 +64,8 @@ class FolderTable:
         # Without an attempt number of its own, this write would also commit the files that a killed one left.
         own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         declared = rows.select(*self.schema.names)
-        added = write_rows(declared, self.folder, self.partition_by, mode="append", options=own_attempt)["rows"]
+        added = write_rows(
+            declared, self.folder, self.partition_by, self.cluster_by, mode="append", options=own_attempt
+        )
         self.sync()
-        return added
+        return added["rows"]

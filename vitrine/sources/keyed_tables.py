@@ -1,159 +1,57 @@
-"""Tables with one row per key that take frequent, small changes.
+"""Tables with one row per key, changed by copy on write.
 
-Nearly every batch of orders touches the ``delivered`` partition, which is most of the table, so rewriting
-partitions would cost a full rewrite per batch. Instead a batch writes only its changes, and the table's view lays
-the pending changes over the partitions. Once they amount to a share of the table they are folded into the
-partitions that they touch, so a row is rewritten a bounded number of times on average. The changes also tell derived
-tables what to update.
+A merged table is written in chunks, each a folder with what one task wrote. A merge rewrites the chunks that hold a
+replaced key and carries the others over unread, so every version is a plain scan of its folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from vitrine.sources import catalog, files
+from vitrine.sources import files
 from vitrine.sources.tables import Table, Version
-from vitrine.sources.writer import write_rows
-
-MAX_PENDING_SHARE = 0.2
-MAX_PENDING_FOLDERS = 200
-
-Pick = Callable[[DataFrame], DataFrame]
-
-_CHANGES = "_changes"
-
-# What ``KeyedTable.read`` does, for those who read the table through the catalog.
-_CURRENT_ROWS = """
-SELECT {columns} FROM {stored} ANTI JOIN {pending} USING ({key})
-UNION ALL
-SELECT {columns} FROM (
-    SELECT {key}, after.*
-    FROM (SELECT {key}, max_by(after, version) AS after FROM {pending} GROUP BY {key})
-    WHERE after IS NOT NULL
-)
-"""
 
 
 class KeyedTable(Table):
-    """A table that, after its first ``publish``, can be changed row by row.
+    """A table in which, after its first ``publish``, the rows of some keys can be replaced."""
 
-    A change is a row (key, ``before``, ``after``), the two being structs of the other columns. ``before`` is null
-    for a new key and ``after`` for a removed one.
-    """
+    def locate(self, version: Version, *columns: str) -> DataFrame:
+        """These columns of a version's rows, and the ``folder`` in which each row lies."""
+        folder = F.regexp_replace(files.path_below(self.spark, self.folder), "/[^/]*$", "")
+        return self.read(version).select(*columns, folder.alias("folder"))
 
-    def read(self, version: Version | None = None, pick: Pick = lambda rows: rows) -> DataFrame:
-        """The rows of a version, or those that ``pick`` keeps.
-
-        They are picked before the pending changes are laid over them, so the others never enter that join.
-        """
-        version = version or self.published()
-        rows = pick(super().read(version))
-        if version.pending:
-            changes = self._read_changes(version, version.pending)
-            newest = changes.groupBy(version.key).agg(F.max_by("after", "version").alias("after"))
-            changed = pick(newest.where(F.isnotnull("after")).select(version.key, "after.*"))
-            rows = rows.join(changes, version.key, "anti").unionByName(changed)
-        return rows.select(*version.columns)
-
-    def update(
+    def merge(
         self,
         previous: Version,
-        changes: DataFrame,
         key: str,
+        outgoing: DataFrame,
+        incoming: DataFrame,
         properties: Mapping[str, str] | None = None,
-        max_pending_share: float = MAX_PENDING_SHARE,
     ) -> Version:
-        """Commit changes to the version ``previous``, at most one per key.
-
-        Without changes or new properties there is no new version.
-        """
-        version = replace(
+        """Commit ``previous`` without the ``outgoing`` rows, a stored selection from ``locate``, and with new ones."""
+        if self.published().number != previous.number:
+            raise FileExistsError(f"{self.folder} was changed by another run")
+        leaving = dict(outgoing.groupBy("folder").count().collect())
+        staying = self.read(replace(previous, folders=sorted(leaving))).join(outgoing.select(key), key, "anti")
+        rows = staying.unionByName(incoming).select(*previous.columns)
+        staged = self.stage(rows, previous.partition_by, cluster_by=previous.cluster_by, chunked=True)
+        merged = replace(
             previous,
             number=previous.number + 1,
-            key=key,
-            change_folder=None,
+            folders=[folder for folder in previous.folders if folder not in leaving] + staged.folders,
+            metrics={"rows": previous.metrics["rows"] - sum(leaving.values()) + incoming.count()},
             properties={**previous.properties, **(properties or {})},
+            chunked=True,
         )
-        with files.new_folder(self.spark, f"{self.folder}/changes", "write=w") as parent:
-            folder = f"{parent}/version={version.number}"
-            written = write_rows(changes, folder, metrics={"growth": F.count("after") - F.count("before")})
-        if written["rows"]:
-            version = replace(
-                version,
-                change_folder=self._relative(folder),
-                pending={**previous.pending, self._relative(folder): written["rows"]},
-                metrics={"rows": previous.metrics["rows"] + written["growth"]},
-            )
-        elif version.properties == previous.properties:
-            self.register(previous)
-            return previous
-        too_many_rows = sum(version.pending.values()) > max_pending_share * version.metrics["rows"]
-        if too_many_rows or len(version.pending) > MAX_PENDING_FOLDERS:
-            version = self._folded(version)
-        return self.commit(version)
-
-    def fold_changes(self) -> Version:
-        """Rewrite the changed partitions now, so that no change is pending."""
-        current = self.published()
-        if not current.pending:
-            return current
-        return self.commit(self._folded(replace(current, number=current.number + 1, change_folder=None)))
+        return self.commit(merged)
 
-    def changes_since(self, number: int, key: str) -> DataFrame | None:
-        """The changes made after version ``number``; none if the table was replaced as a whole meanwhile."""
+    def compact(self) -> Version:
+        """Write the table anew in well-sized chunks, after many merges have left small ones."""
         current = self.published()
-        later = [self.version(each) for each in range(number + 1, current.number + 1)]
-        if any(version.key != key for version in later):
-            return None
-        folders = [version.change_folder for version in later if version.change_folder]
-        return self._read_changes(replace(current, key=key), folders)
-
-    def _folded(self, version: Version) -> Version:
-        touched = self._touched_folders(version)
-        rows = self.read(replace(version, folders=touched))
-        staged = self.stage(rows, version.partition_by, cluster_by=version.cluster_by)
-        carried_over = [folder for folder in version.folders if folder not in touched]
-        return replace(version, folders=carried_over + staged.folders, pending={})
-
-    def _touched_folders(self, version: Version) -> list[str]:
-        """The partitions that a pending change takes a row out of or puts one into."""
-        if not version.partition_by:
-            return version.folders
-        changes = self._read_changes(version, version.pending)
-        rows = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
-        partitions = rows.select(F.col(version.partition_by).cast("string")).distinct()
-        values = {catalog.as_stored(value) for (value,) in partitions.collect()}
-        return [folder for folder in version.folders if catalog.partition_value(folder) in values]
-
-    def _read_changes(self, version: Version, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(_change_schema(version)).option("basePath", f"{self.folder}/changes")
-        return reader.parquet(*map(files.literal, self._absolute(folders)))
-
-    def _register_files(self, version: Version) -> str:
-        stored_rows = super()._register_files(version)
-        if not version.pending:
-            return stored_rows
-        pending = self.version_table(version.number, _CHANGES)
-        catalog.create_table(self.spark, pending, _change_schema(version).toDDL(), f"{self.folder}/changes", "version")
-        catalog.add_partitions(self.spark, pending, "version", self._absolute(version.pending))
-        return _CURRENT_ROWS.format(
-            columns=catalog.column_list(version.columns),
-            key=catalog.quoted(version.key),
-            stored=self.version_table(version.number),
-            pending=pending,
-        )
-
-    def _unregister_files(self, number: int) -> None:
-        super()._unregister_files(number)
-        catalog.drop_table(self.spark, self.version_table(number, _CHANGES))
-
-
-def _change_schema(version: Version) -> StructType:
-    columns = StructType.fromDDL(version.schema)
-    values = StructType([column for column in columns if column.name != version.key])
-    return StructType([columns[version.key]]).add("before", values).add("after", values).add("version", "integer")
+        layout = {"cluster_by": current.cluster_by, "chunked": current.chunked, "file_format": current.file_format}
+        staged = self.stage(self.read(current), current.partition_by, **layout)
+        return self.commit(replace(current, number=current.number + 1, folders=staged.folders))

@@ -3,12 +3,12 @@
 Overwriting a folder in place destroys the old rows before the new ones are known to be good. So a job writes plain
 Parquet to a new folder, checks what it wrote, and only then makes it the table::
 
-    <folder>/data/write=<id>/<column>=<value>/   files, never changed once written
-    <folder>/_versions/v<number>.json            which folders a version consists of, and its figures
+    <folder>/_data/write=<id>/chunk=<n>/<column>=<value>/   files, never changed once written
+    <folder>/_versions/v<number>.json                       which folders a version consists of, and its figures
 
-In the catalog each version is an external table with its partitions, and the table's own name is a view that is
-switched to it in one step. Nothing that was ever published is deleted here; ``superseded_folders`` and
-``abandoned_folders`` list what a retention rule may expire.
+Readers go by the table's name in the catalog, or by ``Table.read``. Spark's readers skip names that start with an
+underscore, so one that is pointed at the folder itself finds nothing rather than several versions at once. A process
+deletes only what it wrote itself; ``superseded_folders`` and ``abandoned_folders`` list what else may be expired.
 """
 
 from __future__ import annotations
@@ -16,18 +16,20 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Any
-from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from vitrine.errors import PublicationRefused
 from vitrine.sources import catalog, files
-from vitrine.sources.writer import COMPRESSION, Metrics, write_rows
+from vitrine.sources.writer import CHUNK, COMPRESSION, Metrics, write_rows
 
 log = logging.getLogger(__name__)
 
+# How many versions a stream leaves readable for the queries that started on them.
+KEPT_VERSIONS = 12
+
 Check = Callable[[Metrics], None]
 
 
@@ -44,14 +46,8 @@ class Version:
     folders: list[str]
     metrics: Metrics
     properties: dict[str, str]
-    # Of keyed tables only: the change that led to this version, and the changes not yet folded into ``folders``.
-    key: str | None = None
-    change_folder: str | None = None
-    pending: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def all_folders(self) -> set[str]:
-        return {folder for folder in (*self.folders, *self.pending, self.change_folder) if folder}
+    # Whether a partition may consist of several folders.
+    chunked: bool = False
 
     def has_properties(self, wanted: Mapping[str, str]) -> bool:
         return wanted.items() <= self.properties.items()
@@ -76,6 +72,8 @@ class Table:
         self.database = database
         self.name = name
         self._newest_seen = 0
+        self._registered = 0
+        self._own_folders: set[str] = set()
 
     @property
     def catalog_name(self) -> str:
@@ -85,6 +83,10 @@ class Table:
     def _versions(self) -> str:
         return f"{self.folder}/_versions"
 
+    @property
+    def _data(self) -> str:
+        return f"{self.folder}/_data"
+
     def version(self, number: int) -> Version:
         return Version(**json.loads(files.read_text(self.spark, f"{self._versions}/v{number}.json")))
 
@@ -109,7 +111,7 @@ class Table:
         version = version or self.published()
         reader = self.spark.read.schema(version.schema).format(version.file_format)
         paths = [files.literal(path) for path in self._absolute(version.folders)]
-        return reader.option("basePath", f"{self.folder}/data").load(paths).select(*version.columns)
+        return reader.option("basePath", self._data).load(paths).select(*version.columns)
 
     def stage(
         self,
@@ -117,6 +119,7 @@ class Table:
         partition_by: str | None = None,
         *,
         cluster_by: str | None = None,
+        chunked: bool = False,
         file_format: str = "parquet",
         properties: Mapping[str, str] | None = None,
         metrics: Mapping[str, Column] | None = None,
@@ -127,13 +130,15 @@ class Table:
         ``check`` gets the metrics of the written rows and raises to refuse them. See ``write_rows`` for the layout.
         """
         previous = self.current()
-        with files.new_folder(self.spark, f"{self.folder}/data", "write=w") as folder:
-            measured = write_rows(rows, folder, partition_by, cluster_by, file_format, metrics)
+        with files.new_folder(self.spark, self._data, "write=w") as folder:
+            target = folder if chunked else f"{folder}/{CHUNK}=0"
+            measured = write_rows(rows, target, partition_by, cluster_by, file_format, metrics, chunked=chunked)
             if check:
                 check(measured)
         folders = [folder]
-        if partition_by:
-            folders = [f"{folder}/{name}" for name in files.list_names(self.spark, folder, f"{partition_by}=")]
+        for column in filter(None, (CHUNK, partition_by)):
+            folders = [f"{at}/{name}" for at in folders for name in files.list_names(self.spark, at, f"{column}=")]
+        self._own_folders.update(folders)
         return Version(
             number=previous.number + 1 if previous else 1,
             schema=rows.schema.toNullable().toDDL(),
@@ -144,6 +149,7 @@ class Table:
             folders=[self._relative(folder) for folder in folders],
             metrics=measured,
             properties={"file_format": file_format, "compression": COMPRESSION[file_format], **(properties or {})},
+            chunked=chunked,
         )
 
     def commit(self, version: Version) -> Version:
@@ -157,64 +163,77 @@ class Table:
         """Replace the whole table: ``stage``, with the same arguments, and ``commit``."""
         return self.commit(self.stage(rows, partition_by, **staging))
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, values: Collection[object]) -> Version:
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, values: Collection[object], cluster_by: str | None = None
+    ) -> Version:
         """Replace the partitions named in ``values``, even by nothing, and any other that ``rows`` fill.
 
         The remaining partitions are carried over without being read or copied.
         """
-        staged = self.stage(rows, partition_by)
+        staged = self.stage(rows, partition_by, cluster_by=cluster_by)
         replaced = {str(value) for value in values} | set(map(catalog.partition_value, staged.folders))
         previous = self.version(staged.number - 1).folders if staged.number > 1 else []
         kept = [folder for folder in previous if catalog.partition_value(folder) not in replaced]
         return self.commit(replace(staged, folders=kept + staged.folders))
 
     def register(self, version: Version | None = None) -> None:
-        """Show the current version in the catalog. Safe to repeat, and completes an interrupted commit."""
-        version = version or self.published()
-        catalog.create_database(self.spark, self.database, files.parent(self.folder))
-        catalog.point_view(self.spark, self.catalog_name, self._register_files(version), version.properties)
-        # The version before this one stays registered for the queries that are still reading it.
-        if version.number > 2:
-            self._unregister_files(version.number - 2)
-
-    def version_table(self, number: int, suffix: str = "") -> str:
-        """The catalog name of the table that holds a version's partitions.
+        """Show the current version in the catalog. Safe to repeat, and completes an interrupted commit.
 
-        The checksum keeps the versions of two folders apart if the table's name is moved from one to the other.
+        The version is entered under a draft name and then takes the table's, so no query sees a part of it. A catalog
+        partition is a single folder, so a chunked table has its partitions in ``<name>_chunks``, behind a view.
         """
-        return catalog.quoted(self.database, f"{self.name}__v{number}_{crc32(self.folder.encode()):08x}{suffix}")
+        version = version or self.published()
+        if version.number == self._registered:
+            return
+        catalog.create_database(self.spark, self.database, files.parent(self.folder))
+        draft, chunks = (catalog.quoted(self.database, f"{self.name}_{suffix}") for suffix in ("_draft", "chunks"))
+        self._register_files(version, draft)
+        if version.chunked:
+            catalog.rename_over(self.spark, draft, chunks)
+            catalog.point_view(self.spark, self.catalog_name, chunks, version.columns, version.properties)
+        else:
+            catalog.rename_over(self.spark, draft, self.catalog_name)
+            if version.number > 1 and self.version(version.number - 1).chunked:
+                catalog.drop(self.spark, chunks)
+        self._registered = version.number
+
+    def expire_own_writes(self, keep_versions: int = KEPT_VERSIONS) -> None:
+        """Delete the folders that this object wrote and that none of the newest ``keep_versions`` uses."""
+        newest = self.published().number
+        kept = map(self.version, range(newest, max(0, newest - max(1, keep_versions)), -1))
+        in_use = {folder for version in kept for folder in self._absolute(version.folders)}
+        for folder in self._own_folders - in_use:
+            files.delete_own(self.spark, folder)
+        self._own_folders &= in_use
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that only versions older than the newest ``keep_versions`` use."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         used = self._folders_by_version()
-        return self._absolute(sorted(set().union(*used) - set().union(*used[-keep_versions:])))
+        superseded = self._absolute(sorted(set().union(*used) - set().union(*used[-keep_versions:])))
+        return [folder for folder in superseded if files.exists(self.spark, folder)]
 
     def abandoned_folders(self) -> list[str]:
         """The writes that never became part of a version, such as those of a killed run or of one still running."""
         committed = {name for used in self._folders_by_version() for folder in used for name in folder.split("/")}
-        return [
-            f"{area}/{name}"
-            for area in self._absolute(["changes", "data"])
-            for name in files.list_names(self.spark, area, "write=")
-            if name not in committed
-        ]
+        writes = files.list_names(self.spark, self._data, "write=")
+        return [f"{self._data}/{name}" for name in writes if name not in committed]
 
     def _folders_by_version(self) -> list[set[str]]:
-        return [self.version(number).all_folders for number in range(1, self.published().number + 1)]
+        return [set(self.version(number).folders) for number in range(1, self.published().number + 1)]
 
-    def _register_files(self, version: Version) -> str:
-        """Enter a version's files in the catalog, and return the query that gives its rows."""
-        name, folders = self.version_table(version.number), self._absolute(version.folders)
-        location = f"{self.folder}/data" if version.partition_by else folders[0]
-        catalog.create_table(self.spark, name, version.schema, location, version.partition_by, version.file_format)
+    def _register_files(self, version: Version, name: str) -> None:
+        folders, schema, values = self._absolute(version.folders), version.schema, {}
         if version.partition_by:
-            catalog.add_partitions(self.spark, name, version.partition_by, folders)
-        return f"SELECT {catalog.column_list(version.columns)} FROM {name}"
-
-    def _unregister_files(self, number: int) -> None:
-        catalog.drop_table(self.spark, self.version_table(number))
+            values[version.partition_by] = list(map(catalog.partition_value, folders))
+        if version.chunked:
+            schema, values[CHUNK] = f"{schema}, {CHUNK} int", [str(number) for number in range(len(folders))]
+        location = self._data if values else folders[0]
+        catalog.drop(self.spark, name)
+        catalog.create_table(self.spark, name, schema, location, list(values), version.file_format, version.properties)
+        if values:
+            catalog.add_partitions(self.spark, name, folders, values)
 
     def _absolute(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.folder}/{folder}" for folder in folders]

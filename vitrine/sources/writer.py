@@ -10,18 +10,38 @@ from pyspark.sql import functions as F
 
 COMPRESSION = {"parquet": "snappy", "text": "none"}
 
-_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+CHUNK = "chunk"
+
+_FOLDER_NAME_BYTES = 255
+_ESCAPED_IN_FOLDER_NAMES = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 Metrics = dict[str, Any]
 
 
-def _arranged(rows: DataFrame, partition_by: str, cluster_by: str | None) -> DataFrame:
+def _requiring_folder_names(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Fail, naming the row by its first column, on a partition value that no file system takes as a folder name."""
+    value = F.col(partition_by).cast("string")
+    escaped_bytes = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED_IN_FOLDER_NAMES))
+    room = _FOLDER_NAME_BYTES - len(f"{partition_by}=")
+    is_unfit = value.contains("\0") | ((3 * F.octet_length(value) > room) & (escaped_bytes > room))
+    problem = F.format_string(f"the {partition_by} of {rows.columns[0]} %s cannot be a folder name", rows.columns[0])
+    return rows.withColumn(partition_by, F.when(is_unfit, F.raise_error(problem)).otherwise(F.col(partition_by)))
+
+
+def _arranged(rows: DataFrame, partition_by: str, cluster_by: str | None, chunked: bool) -> DataFrame:
     """Gather a small partition, or week of a partition, in one task and split a large one over many."""
-    if not cluster_by:
-        return rows.hint("rebalance", partition_by)
-    dated = rows.withColumn("file_week", F.trunc(cluster_by, "week"))
-    place = [partition_by, "file_week"]
-    return dated.hint("rebalance", *place).sortWithinPartitions(*place).drop("file_week")
+    if cluster_by:
+        dated = rows.withColumn("file_week", F.trunc(cluster_by, "week"))
+        rows = dated.hint("rebalance", partition_by, "file_week").drop("file_week")
+    else:
+        rows = rows.hint("rebalance", partition_by)
+    if chunked:
+        rows = rows.withColumn(CHUNK, F.spark_partition_id())
+    return rows.sortWithinPartitions(*_levels(partition_by, chunked), cluster_by) if cluster_by else rows
+
+
+def _levels(partition_by: str, chunked: bool) -> list[str]:
+    return [CHUNK, partition_by] if chunked else [partition_by]
 
 
 def write_rows(
@@ -33,21 +53,20 @@ def write_rows(
     metrics: Mapping[str, Column] | None = None,
     mode: str = "errorifexists",
     options: Mapping[str, str] | None = None,
+    chunked: bool = False,
 ) -> Metrics:
     """Write files and return ``rows``, their number, and the other metrics, all from the one pass.
 
     A partition gets well-sized files. With ``cluster_by``, a time column, each week's rows lie together, so that a
-    filter on that time skips the files and pages of other weeks. Metrics are taken in the stage that writes, where a
-    retried task is counted once.
+    filter on that time skips the files and pages of other weeks. With ``chunked``, each task writes its partition
+    folders below a folder of its own. Metrics are taken in the stage that writes, where a retried task counts once.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_TIMESTAMP_ENCODING, None) is None:
-        # Spark's default encoding has no statistics, so a filter on a timestamp could skip nothing.
-        settings.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
+    levels = None
     if partition_by:
-        rows = _arranged(rows, partition_by, cluster_by)
+        rows = _arranged(_requiring_folder_names(rows, partition_by), partition_by, cluster_by, chunked)
+        levels = _levels(partition_by, chunked)
     aggregates = {"rows": F.count(F.lit(1)), **(metrics or {})}
     observation = Observation()
     observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    observed.write.save(folder, file_format, mode, partition_by, compression=COMPRESSION[file_format], **options or {})
+    observed.write.save(folder, file_format, mode, levels, compression=COMPRESSION[file_format], **options or {})
     return observation.get

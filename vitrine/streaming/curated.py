@@ -7,17 +7,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.jobs.ingest import append_unseen, upsert
 from vitrine.operators.curation import one_per_key
+from vitrine.sources.deliveries import with_closed_quotes
 from vitrine.sources.feeds import Feed
 from vitrine.sources.folder_tables import FolderTable
-from vitrine.sources.keyed_tables import MAX_PENDING_SHARE, KeyedTable
+from vitrine.sources.keyed_tables import KeyedTable
+from vitrine.sources.scratch import materialize, work_folder
 from vitrine.streaming.runner import StreamRun
 
 
 def append_new_keys(feed: Feed, deliveries: DataFrame, table: FolderTable, run: StreamRun) -> StreamingQuery:
     """Add each key the first time that it is delivered, and skip it ever after."""
-    return run.start(deliveries, lambda batch: append_unseen(one_per_key(feed, batch), feed.key, table))
+
+    def handle(batch: DataFrame) -> None:
+        with work_folder(table.spark) as folder:
+            append_unseen(materialize(one_per_key(feed, with_closed_quotes(batch)), folder), feed.key, table)
+
+    return run.start(deliveries, handle)
 
 
 def upsert_deliveries(feed: Feed, deliveries: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Keep each key's latest delivery. A batch writes only its changes until enough of them have gathered."""
-    return run.start(deliveries, lambda batch: upsert(feed, batch, table, MAX_PENDING_SHARE))
+    """Keep each key's latest delivery. After every batch, the table's partitions equal a full reload."""
+
+    def handle(batch: DataFrame) -> None:
+        upsert(feed, with_closed_quotes(batch), table)
+        table.expire_own_writes()
+
+    return run.start(deliveries, handle)

@@ -1,15 +1,15 @@
 """Hourly counts over the access log and the request log.
 
-Events are entered in a ledger, each id once, with a partition per day of event time. Copies of an event share
-that day, so a batch looks only at the days that it touches, and replaces only those days' counts. An event
-counts in its own hour however late it comes.
+Events are entered in a ledger, each id once, in a partition per day and in the order of their hours. Copies of an
+event share that hour, so a batch reads and recounts only the hours that it touches; the statistics of the files and
+pages let it skip the rest. An event counts in its own hour however late it comes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,26 +19,42 @@ from vitrine.operators.access import decided
 from vitrine.operators.requests import with_validation
 from vitrine.operators.skew import broadcast_if_small
 from vitrine.sources.folder_tables import FolderTable
+from vitrine.sources.scratch import materialize, work_folder
 from vitrine.sources.tables import Table
 from vitrine.streaming.runner import StreamRun
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    """Add the ``day`` of ``hour_start``, and the number of its ``hour`` since 1970."""
+    return rows.withColumns({"hour": F.floor(F.unix_seconds("hour_start") / HOUR), "day": utc_date("hour_start")})
+
+
+def touched_hours(events: DataFrame) -> tuple[list[str], Column]:
+    """The days of a batch of ledger rows, and a condition for their hours that reaches the scan."""
+    # As text and numbers, because the times of a broken clock do not survive the trip through Python and back.
+    days, hours = events.agg(F.collect_set(F.col("day").cast("string")), F.collect_set("hour")).first()
+    return days, F.col("day").isin(days) & F.col("hour").isin(hours)
+
+
 def _keep_counts(
     events: DataFrame, key: str, count: Callable[[DataFrame], DataFrame], counts: Table, run: StreamRun
 ) -> StreamingQuery:
     """Keep ``counts`` equal to ``count`` of the distinct events. Both have a column ``hour_start``."""
-    day = utc_date("hour_start")
-    dated = events.withColumn("day", day)
+    spark, dated = counts.spark, _dated(events)
     ledger = FolderTable(
-        counts.spark, f"{counts.folder}_ledger", counts.database, f"{counts.name}_ledger", dated.schema, "day"
+        spark, f"{counts.folder}_ledger", counts.database, f"{counts.name}_ledger", dated.schema, "day", "hour_start"
     )
 
     def handle(batch: DataFrame) -> None:
-        # As text, because the dates of a broken clock do not survive the trip through Python and back.
-        days = [day for (day,) in batch.select(F.col("day").cast("string")).distinct().collect()]
-        on_these_days = F.col("day").isin(days)
-        append_unseen(batch.distinct(), key, ledger, among=on_these_days)
-        counts.replace_partitions(count(ledger.read().where(on_these_days)).withColumn("day", day), "day", days)
+        with work_folder(spark) as folder:
+            arrived = materialize(batch.distinct(), folder)
+            days, in_these_hours = touched_hours(arrived)
+            append_unseen(arrived, key, ledger, among=in_these_hours)
+        rows = _dated(count(ledger.read().where(in_these_hours)))
+        if counts.current():
+            rows = rows.unionByName(_dated(counts.read().where(F.col("day").isin(days))).where(~in_these_hours))
+        counts.replace_partitions(rows.drop("hour"), "day", days)
+        counts.expire_own_writes()
 
     return run.start(dated, handle)
 

@@ -1,73 +1,87 @@
-"""Keeping the two products current as deliveries arrive.
+"""Keeping the two products current as deliveries arrive and days pass.
 
-A batch is first merged into a narrow state table with a row per key. The product then applies that table's
-changes, and records up to which version it has done so. A stop between the two steps is made good by the next
-batch, and a replayed batch yields no changes.
+A batch is first entered in a narrow ledger. The product then applies the ledger's new entries, and records up to which
+batch it has done so. A stop between the two steps is made good by the next run, and a replayed batch enters nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Callable, Mapping
+from datetime import date, timedelta
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.defaults import WINDOW_DAYS
-from vitrine.jobs.ingest import upsert
-from vitrine.operators.changes import differences, moved_state_counts
+from vitrine.functions.utc import utc_date, utc_today
+from vitrine.operators.changes import moved_state_counts
 from vitrine.operators.key_filter import key_filter
-from vitrine.operators.products import active_customers, recent_buyers, state_counts
+from vitrine.operators.products import active_customers, in_window, recent_buyers
+from vitrine.sources.deliveries import with_closed_quotes
 from vitrine.sources.feeds import CUSTOMERS, ORDERS, Feed
-from vitrine.sources.keyed_tables import MAX_PENDING_SHARE, KeyedTable
+from vitrine.sources.keyed_tables import KeyedTable
+from vitrine.sources.scratch import materialize, work_folder
+from vitrine.sources.tables import Table, Version
+from vitrine.streaming.ledger import Ledger
 from vitrine.streaming.runner import StreamRun
 
 Properties = Mapping[str, str]
 
 
 class LiveProduct(ABC):
-    """A product that follows the ``state`` table of a ``feed``. It is rebuilt whenever its ``settings`` change."""
+    """A product that follows the ledger of a ``feed``. It is rebuilt whenever its ``settings`` change."""
 
     feed: Feed
 
-    def __init__(self, state: KeyedTable, product: KeyedTable, settings: Properties | None = None) -> None:
-        self.state = state
+    def __init__(self, state: Table, product: KeyedTable, settings: Properties | None = None) -> None:
+        self.ledger = Ledger(state, self.feed)
         self.product = product
         self.settings = settings or {}
+        self._writing = RLock()
 
     @abstractmethod
     def rebuild(self, properties: Properties) -> None:
-        """Publish the product from the whole state table."""
+        """Publish the product from the whole ledger."""
 
     @abstractmethod
-    def apply(self, changes: DataFrame, properties: Properties) -> None:
-        """Update the product for these changes of the state table."""
+    def apply(self, shown: Version, entries: DataFrame, properties: Properties) -> None:
+        """Update the product for these new entries of the ledger."""
 
     def follow(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Start the stream. New settings take effect at once, even if no delivery is waiting."""
-        if self.state.current():
-            self._catch_up()
-        return run.start(deliveries.select(*self.feed.columns, "landing_seq"), self._take_batch)
+        """Start the stream. The product catches up at once, even if no delivery is waiting."""
+        self.catch_up()
+        return run.start(deliveries, self._take_batch)
+
+    def keep_up(self, query: StreamingQuery, every_seconds: float = 60) -> None:
+        """Wait until the stream ends, letting the product catch up also while no delivery arrives."""
+        while not query.awaitTermination(every_seconds):
+            self.catch_up()
+
+    def catch_up(self) -> None:
+        with self._writing:
+            if self.ledger.last_batch():
+                self._update()
+                self.ledger.compact_if_due()
+                self.ledger.table.expire_own_writes()
+                self.product.expire_own_writes()
 
     def _take_batch(self, batch: DataFrame) -> None:
-        upsert(self.feed, batch, self.state, MAX_PENDING_SHARE)
-        self._catch_up()
+        with self._writing:
+            self.ledger.enter(with_closed_quotes(batch))
+            self.catch_up()
 
-    def _catch_up(self) -> None:
-        properties = {**self.settings, "state_version": str(self.state.published().number)}
+    def _update(self) -> None:
+        properties = {**self.settings, "ledger_batch": str(self.ledger.last_batch())}
         shown = self.product.current()
-        if shown and shown.has_properties(properties):
-            self.product.register(shown)
-            return
-        changes = None
-        if shown and shown.has_properties(self.settings) and "state_version" in shown.properties:
-            changes = self.state.changes_since(int(shown.properties["state_version"]), self.feed.key)
-        if changes is None:
+        if not (shown and shown.has_properties(self.settings) and "ledger_batch" in shown.properties):
             self.rebuild(properties)
+        elif shown.has_properties(properties):
+            self.product.register(shown)
         else:
-            self.apply(changes, properties)
+            self.apply(shown, self.ledger.entries_after(int(shown.properties["ledger_batch"])), properties)
 
 
 class LiveCustomersByState(LiveProduct):
@@ -76,50 +90,75 @@ class LiveCustomersByState(LiveProduct):
     feed = CUSTOMERS.narrowed("customer_state")
 
     def rebuild(self, properties: Properties) -> None:
-        self.product.publish(state_counts(self.state.read(), "total_clientes"), properties=properties)
+        self.product.publish(moved_state_counts(self.ledger.table.read()), properties=properties)
+
+    def apply(self, shown: Version, entries: DataFrame, properties: Properties) -> None:
+        self.product.publish(moved_state_counts(entries, self.product.read(shown)), properties=properties)
 
-    def apply(self, changes: DataFrame, properties: Properties) -> None:
-        self.product.publish(moved_state_counts(self.product.read(), changes), properties=properties)
+
+def _date_of(version: Version) -> date:
+    return date.fromisoformat(version.properties["data_referencia"])
 
 
 class LiveActiveCustomers(LiveProduct):
-    """The active customers, from order deliveries and the customer table as it is when the run starts.
+    """The active customers on the ``clock``'s date, from order deliveries and the customers as the run finds them.
 
     Only the buyers who gained or lost a purchase in the window are worked out again, from all their purchases in
-    it, so a corrected order can lower a last purchase or drop a customer.
+    it, so a corrected order can lower a last purchase or drop a customer. When the date moves on, those who age out
+    are recorded in ``lapses``, under the date on which they did.
     """
 
     feed = ORDERS.narrowed("customer_id", "order_purchase_timestamp")
 
     def __init__(
         self,
-        state: KeyedTable,
+        state: Table,
         product: KeyedTable,
-        customers: KeyedTable,
-        snapshot_date: date,
+        customers: Table,
+        lapses: Table,
+        clock: Callable[[], date] = utc_today,
         window_days: int = WINDOW_DAYS,
     ) -> None:
-        self.customers = customers
-        self.customers_version = customers.published()
-        self.snapshot_date = snapshot_date
+        version = customers.published()
+        super().__init__(state, product, {"dias_atividade": str(window_days), "customers_version": str(version.number)})
+        self.customers = customers.read(version)
+        self.lapses = lapses
+        self.clock = clock
         self.window_days = window_days
-        settings = {
-            "data_referencia": snapshot_date.isoformat(),
-            "dias_atividade": str(window_days),
-            "customers_version": str(self.customers_version.number),
-        }
-        super().__init__(state, product, settings)
+
+    def active_on(self, day: date, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The product's rows for the customers that ``pick`` keeps. Purchases before the window are not read."""
+        purchases = pick(self.ledger.current("customer_id", "order_purchase_timestamp"))
+        return active_customers(pick(self.customers), purchases, day, self.window_days)
 
     def rebuild(self, properties: Properties) -> None:
-        customers = self.customers.read(self.customers_version)
-        rows = active_customers(customers, self.state.read(), self.snapshot_date, self.window_days)
-        self.product.publish(rows, "customer_state", properties=properties)
-
-    def apply(self, changes: DataFrame, properties: Properties) -> None:
-        old_and_new = changes.select(F.inline(F.array("before", "after")))
-        affected = key_filter(recent_buyers(old_and_new, self.snapshot_date, self.window_days), "customer_id")
-        customers = self.customers.read(self.customers_version, affected)
-        fresh = active_customers(customers, self.state.read(pick=affected), self.snapshot_date, self.window_days)
-        shown = self.product.published()
-        stale = self.product.read(shown, affected)
-        self.product.update(shown, differences(stale, fresh, "customer_id"), "customer_id", properties)
+        shown = self.product.current()
+        self._publish(_date_of(shown) if shown else self.clock(), properties)
+
+    def apply(self, shown: Version, entries: DataFrame, properties: Properties) -> None:
+        with work_folder(self.product.spark) as folder:
+            buyers = materialize(recent_buyers(entries, _date_of(shown), self.window_days), folder)
+            affected = key_filter(buyers, "customer_id")
+            stale = materialize(affected(self.product.locate(shown, "customer_id")), folder)
+            fresh = materialize(self.active_on(_date_of(shown), affected), folder)
+            self.product.merge(shown, "customer_id", stale, fresh, properties)
+
+    def _publish(self, day: date, properties: Properties) -> None:
+        dated = {**properties, "data_referencia": day.isoformat()}
+        self.product.publish(self.active_on(day), "customer_state", chunked=True, properties=dated)
+
+    def _update(self) -> None:
+        super()._update()
+        shown, today = self.product.published(), self.clock()
+        if today > _date_of(shown):
+            self._record_lapses(shown, today)
+        if today != _date_of(shown):
+            self._publish(today, shown.properties)
+
+    def _record_lapses(self, shown: Version, today: date) -> None:
+        """Replace the lapses of the dates since the product's, so that doing it again records none twice."""
+        lapsed = self.product.read(shown).where(~in_window(F.col("ultima_compra"), today, self.window_days))
+        lapsed_on = F.date_add(utc_date("ultima_compra"), self.window_days + 1).alias("lapsed_on")
+        rows = lapsed.select("customer_id", "customer_unique_id", "customer_state", "ultima_compra", lapsed_on)
+        dates = [today - timedelta(days) for days in range((today - _date_of(shown)).days)]
+        self.lapses.replace_partitions(rows, "lapsed_on", dates)
