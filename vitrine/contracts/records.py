@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.contracts.rules import field_rules, keyword, parsed_contracts
+from vitrine.contracts.rules import allowed_types, field_rules, is_text_keyword, keyword, parsed_contracts
 from vitrine.functions.formats import breaks_format, try_java_pattern
 from vitrine.functions.json_objects import json_text, json_type, object_fields, parse_tagged, tagged, untagged
 from vitrine.operators.frames import computed_once, stacked, sum_or_zero
@@ -56,8 +56,8 @@ def _value_rules(contracts: DataFrame) -> DataFrame:
         F.lit(True).alias("is_declared"),
         try_java_pattern(keyword("declaration", "pattern")).alias("pattern"),
         *(keyword("declaration", name).alias(name) for name in ("type", "format", "minimum", "maximum", "const")),
-        F.to_json(keyword("declaration", "const", "variant")).startswith('"').alias("const_is_text"),
-    )
+        is_text_keyword("declaration", "const").alias("const_is_text"),
+    ).withColumn("type", allowed_types("type"))
 
 
 def _is_less(left: Column, right: Column) -> Column:
@@ -68,7 +68,8 @@ def _is_less(left: Column, right: Column) -> Column:
 def _broken_rules() -> dict[str, Column]:
     """When a field breaks each rule. Only a rightly typed value is checked further."""
     found, wanted, text = F.col("found_type"), F.col("type"), json_text(F.col("value"))
-    is_typed = wanted.isNull() | (found == wanted) | ((found == "integer") & (wanted == "number"))
+    counts_as_number = (found == "integer") & F.array_contains(wanted, "number")
+    is_typed = wanted.isNull() | F.array_contains(wanted, found) | counts_as_number
     is_text, is_number = found == "string", found.isin("integer", "number")
     by_keyword = {
         "pattern": is_text & ~F.regexp_like(text, "pattern"),
@@ -110,10 +111,11 @@ def schema_drift(records: DataFrame, catalog: DataFrame) -> DataFrame:
     found = _described(_with_fields(records).select("record_id", "product", "published_at", F.explode("fields")))
     rules = field_rules(_contracts_of(catalog))
     declared = rules.select("product", "field_name", F.col("field_type").alias("declared_type"))
+    declared = declared.withColumn("allowed_types", allowed_types("declared_type"))
     return (
         found.where(F.isnotnull("value"))
         .join(declared, ["product", "field_name"], "left")
-        .where(~F.col("found_type").eqNullSafe(F.col("declared_type")))
+        .where(~F.array_contains("allowed_types", F.col("found_type")).eqNullSafe(True))
         .groupBy("product", "field_name", "found_type", "declared_type")
         .agg(
             F.count_distinct("record_id").alias("n_records"),

@@ -6,32 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.formats import try_java_pattern
-from vitrine.functions.json_objects import object_fields, parse_tagged
-from vitrine.operators.frames import stacked
+from vitrine.functions.json_objects import json_type, object_fields, parse_tagged, tagged
+from vitrine.operators.frames import computed_once, stacked
 
 
-def parsed_contracts(catalog: DataFrame) -> DataFrame:
-    """Per product whose contract is a JSON object: its ``properties``, ``required`` names and ``allows_extra``."""
-    document = F.col("document")
-    is_object = object_fields(parse_tagged(F.col("contract_json"))).isNotNull()
-    parsed = F.when(is_object, F.try_parse_json("contract_json"))
-    extra = F.to_json(F.try_variant_get(document, "$.additionalProperties", "variant"))
-    required = F.array_compact(F.try_variant_get(document, "$.required", "array<string>"))
-    return (
-        catalog.select("product", parsed.alias("document"))
-        .where(document.isNotNull())
-        .select(
-            "product",
-            F.try_variant_get(document, "$.properties", "map<string,variant>").alias("properties"),
-            F.coalesce(required, F.array()).alias("required"),
-            (~extra.eqNullSafe("false")).alias("allows_extra"),
-        )
-    )
+def keyword(declaration: Column | str, name: str, spark_type: str = "string") -> Column:
+    """A member of a JSON object, the last of its name; null if it is absent or of no such type.
 
+    As a string, a value of any other type is its JSON text.
+    """
+    return F.from_json(declaration, f"`{name}` {spark_type}")[name]
 
-def keyword(declaration: Column | str, name: str, spark_type: str = "string") -> Column:
-    """A keyword of a field's declaration; null if it is absent or of no such type."""
-    return F.try_variant_get(declaration, f"$.{name}", spark_type)
+
+def is_text_keyword(declaration: str, name: str) -> Column:
+    fields = object_fields(parse_tagged(F.col(declaration)))
+    values = F.map_values(F.map_filter(fields, lambda key, _: key == tagged(F.lit(name))))
+    return json_type(F.try_element_at(values, F.lit(-1))) == "string"
+
+
+def allowed_types(declared_type: str) -> Column:
+    """The names in a ``type`` keyword, which is one name or a list of them; null without the keyword."""
+    one_name = F.when(F.isnotnull(declared_type), F.array(declared_type))
+    return F.coalesce(F.array_compact(F.from_json(declared_type, "array<string>")), one_name)
+
+
+def _last_of_each_name(members: Column) -> Column:
+    newest_first = F.reverse(F.map_entries(members))
+    is_last = F.filter(newest_first, lambda entry, at: F.array_position(newest_first["key"], entry["key"]) == at + 1)
+    return F.map_from_entries(F.reverse(is_last))
+
+
+def parsed_contracts(catalog: DataFrame) -> DataFrame:
+    """Per product whose contract is a JSON object: its ``properties``, ``required`` names and ``allows_extra``.
+
+    ``properties`` maps each field to the text of its declaration. Of a repeated name, the last counts.
+    """
+    document = F.col("contract_json")
+    properties = F.from_json(keyword(document, "properties"), "map<string,string>")
+    required = F.array_compact(F.from_json(keyword(document, "required"), "array<string>"))
+    parsed = catalog.where(object_fields(parse_tagged(document)).isNotNull()).select(
+        "product",
+        computed_once(properties).alias("properties"),
+        F.coalesce(required, F.array()).alias("required"),
+        (~keyword(document, "additionalProperties", "boolean").eqNullSafe(False)).alias("allows_extra"),
+    )
+    return parsed.withColumn("properties", _last_of_each_name(F.col("properties")))
 
 
 def field_rules(catalog: DataFrame) -> DataFrame:
@@ -43,8 +62,8 @@ def field_rules(catalog: DataFrame) -> DataFrame:
         keyword("declaration", "type").alias("field_type"),
         keyword("declaration", "pattern").alias("pattern"),
         keyword("declaration", "format").alias("format"),
-        keyword("declaration", "minimum", "bigint").alias("minimum"),
-        keyword("declaration", "maximum", "bigint").alias("maximum"),
+        keyword("declaration", "minimum").try_cast("decimal(38,9)").try_cast("bigint").alias("minimum"),
+        keyword("declaration", "maximum").try_cast("decimal(38,9)").try_cast("bigint").alias("maximum"),
         keyword("declaration", "const").alias("const_value"),
         F.array_contains("required", F.col("field_name")).alias("is_required"),
         "allows_extra",

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.utc import DAY, utc_date
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _RFC_3339 = rf"\A({_DATE})[Tt]{_CLOCK}:[0-5]\d(?:\.\d++)?(?:[Zz]|[+-]{_CLOCK})\z"
+_LEAP_SECOND = rf"\A({_DATE})[Tt]({_CLOCK}):60(?:\.\d++)?([Zz]|[+-]{_CLOCK})\z"
 
 # Everything up to the next "$" that is neither escaped nor inside a character class.
 _UP_TO_END_ANCHOR = r"(?s)\G((?:[^\\\[$]|\\.|\[(?:[^\\\]]|\\.)*+\])*+)\$"
@@ -29,9 +32,18 @@ def is_date(text: Column) -> Column:
     return text.rlike(rf"\A{_DATE}\z") & text.try_cast("date").isNotNull()
 
 
+def _is_leap_second(text: Column) -> Column:
+    """Whether the text is a 60th second at the only place where one can be: the end of a month in UTC."""
+    second_before = F.upper(F.regexp_replace(text, _LEAP_SECOND, "$1 $2:59$3")).try_cast("timestamp")
+    after = F.unix_seconds(second_before) + 1
+    ends_month = (after % DAY == 0) & (F.dayofmonth(utc_date(F.timestamp_seconds(after))) == 1)
+    return text.rlike(_LEAP_SECOND) & ends_month.eqNullSafe(True)
+
+
 def is_date_time(text: Column) -> Column:
-    """Whether the text is a real RFC 3339 time. Leap seconds, which Spark cannot store, are not."""
-    return F.regexp_extract(text, _RFC_3339, 1).try_cast("date").isNotNull()
+    """Whether the text is a real RFC 3339 time."""
+    is_ordinary = F.regexp_extract(text, _RFC_3339, 1).try_cast("date").isNotNull()
+    return is_ordinary | _is_leap_second(F.ifnull(text, F.lit("")))
 
 
 def breaks_format(text: Column, format_name: Column) -> Column:
