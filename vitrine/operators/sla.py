@@ -23,7 +23,7 @@ _NOISE_DEVIATIONS = 4
 def snapshots(records: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """The size and completion time of each snapshot that was published for a date in the period."""
     return (
-        records.where(F.col("data_referencia").between(first_date, last_date))
+        records.where(F.col("data_referencia").between(str(first_date), str(last_date)))
         .groupBy("product", "data_referencia")
         .agg(F.count_distinct("record_id").alias("n_records"), F.max("published_at").alias("completed_at"))
     )
@@ -86,17 +86,17 @@ def snapshot_volumes(
 ) -> DataFrame:
     """Each snapshot's size against its product's recent ones, which shows a partial or a doubled publication.
 
-    A product's first snapshot in the period has nothing to be compared with and is left out.
+    The recent ones may lie before the period. A product's very first snapshot has no ``usual_records``, and passes.
     """
     earlier = Window.partitionBy("product").orderBy("data_referencia").rowsBetween(-BASELINE_SNAPSHOTS, -1)
     usual = F.col("usual_records")
     leeway = F.greatest(usual * tolerance, F.sqrt(usual) * _NOISE_DEVIATIONS)
     return (
-        snapshots(records, first_date, last_date)
+        snapshots(records, date.min, last_date)
         .drop("completed_at")
         .withColumn("usual_records", F.percentile("n_records", 0.5).over(earlier))
-        .where(usual.isNotNull())
-        .withColumn("passed", F.abs(F.col("n_records") - usual) <= leeway)
+        .where(F.col("data_referencia") >= first_date)
+        .withColumn("passed", usual.isNull() | (F.abs(F.col("n_records") - usual) <= leeway))
     )
 
 

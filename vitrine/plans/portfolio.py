@@ -181,12 +181,14 @@ snapshots AS (
     FROM product_records WHERE data_referencia BETWEEN {TODAY} - 29 AND {TODAY} GROUP BY 1, 2
 )"""
 
-SNAPSHOT_VOLUMES_SQL = f"""WITH {_SNAPSHOTS_CTE}
-SELECT product, data_referencia, n_records, median(n_records) OVER earlier AS usual_records,
-       abs(n_records - usual_records) <= greatest(0.3 * usual_records, 4 * sqrt(usual_records)) AS passed
-FROM snapshots
+SNAPSHOT_VOLUMES_SQL = f"""
+SELECT product, data_referencia, count(DISTINCT record_id) AS n_records,
+       median(n_records) OVER earlier AS usual_records,
+       coalesce(abs(n_records - usual_records) <= greatest(0.3 * usual_records, 4 * sqrt(usual_records)),
+                true) AS passed
+FROM product_records WHERE data_referencia <= {TODAY} GROUP BY 1, 2
 WINDOW earlier AS (PARTITION BY product ORDER BY data_referencia ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
-QUALIFY usual_records IS NOT NULL
+QUALIFY data_referencia > {TODAY} - 30
 """
 
 
