@@ -117,12 +117,13 @@ def metadata_drift(catalog: DataFrame, policy: DataFrame, access_log: DataFrame)
     ).drop("principal")
 
 
-def ownership_report(policy: DataFrame, grants: DataFrame, access_log: DataFrame) -> DataFrame:
+def ownership_report(policy: DataFrame, catalog: DataFrame, grants: DataFrame, access_log: DataFrame) -> DataFrame:
     """The governance suite: for each product in the policy, the ``violations`` of five checks.
 
     owner_has_all: 1 if the owner's admin lacks ALL on it. consumers_can_read: listed consumers without SELECT.
-    only_listed_consumers: other consumer roles that hold anything on it. only_owner_may_write: roles besides the
-    owner's admin and ETL that could change it. only_owner_wrote: logged changes by those that the grants allowed.
+    only_listed_consumers: roles that can read it, and consumer roles that hold anything on it, although
+    ``effective_grants`` gives them nothing. only_owner_may_write: roles besides the owner's admin and ETL that could
+    change it. only_owner_wrote: logged changes by those that the grants allowed.
     """
     resource = ["database_name", "table_name"]
     products = policy.select("owner_domain", "product").toDF(*resource)
@@ -133,10 +134,11 @@ def ownership_report(policy: DataFrame, grants: DataFrame, access_log: DataFrame
     held = stacked(given, whole_databases.join(products, "database_name"))
     is_owner = F.col("principal").isin(_role("database_name", "-admin"), _role("database_name", "-etl"))
     is_foreign_write = F.col("permission").isin(WRITE_PERMISSIONS) & ~is_owner
+    has_access = is_consumer_on_table() | F.col("permission").isin("SELECT", "ALL")
     offending_roles = {
         "owner_has_all": decided(admins, grants).where(~F.col("allowed")),
         "consumers_can_read": decided(consumers, grants).where(~F.col("allowed")),
-        "only_listed_consumers": held.where(is_consumer_on_table()).join(consumers, HOLDING, "anti"),
+        "only_listed_consumers": held.where(has_access).join(effective_grants(policy, catalog), HOLDING, "anti"),
         "only_owner_may_write": held.where(is_foreign_write),
     }
     offenders = [rows.select(*resource, F.col("principal").alias(name)) for name, rows in offending_roles.items()]

@@ -179,7 +179,8 @@ WHERE ends_with(principal, '-consumer') AND table_name IS NOT NULL GROUP BY 1, 2
 
 def ownership_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, whether its owner alone can change it and exactly its consumers can read it."""
-    return policy.ownership_report(*read_inputs(spark, data_dir, "product_policy", "access_grants", "access_log"))
+    tables = ("product_policy", "data_products", "access_grants", "access_log")
+    return policy.ownership_report(*read_inputs(spark, data_dir, *tables))
 
 
 OWNERSHIP_REPORT_SQL = f"""{WITH_EVENTS},
@@ -195,8 +196,10 @@ counts AS (
            (SELECT count(*) FROM readers WHERE table_name = p.product AND principal NOT IN (
                    SELECT principal FROM rights r WHERE r.product = p.product AND permission IN ('SELECT', 'ALL')
            )) AS consumers_can_read,
-           (SELECT count(DISTINCT principal) FROM rights r WHERE r.product = p.product AND principal LIKE '%-consumer'
-                   AND principal NOT IN (SELECT principal FROM readers WHERE table_name = p.product)
+           (SELECT count(DISTINCT principal) FROM rights r WHERE r.product = p.product
+                   AND (principal LIKE '%-consumer' OR permission IN ('SELECT', 'ALL'))
+                   AND principal NOT IN (SELECT principal FROM ({EFFECTIVE_GRANTS_SQL})
+                                         WHERE database_name = p.owner_domain AND table_name = p.product)
            ) AS only_listed_consumers,
            (SELECT count(DISTINCT principal) FROM rights r WHERE r.product = p.product
                    AND NOT is_owner AND permission IN {access.WRITE_PERMISSIONS}) AS only_owner_may_write,
