@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import LONG_AGO, TODAY, catalog_entry, customer, customers_of, days_ago, frame, order, orders_of
-from tests.comparing import assert_rows
-from vitrine.contracts.records import record_violations
+from tests.comparing import assert_rows, rows_of
+from vitrine.contracts.records import field_completeness, record_violations, schema_drift
 from vitrine.contracts.rules import contract_problems
-from vitrine.contracts.tables import active_customers_contract, customers_by_state_contract
+from vitrine.definitions import active_customers_contract, customers_by_state_contract
 from vitrine.errors import ContractViolation
 from vitrine.operators import product_checks
 from vitrine.operators.products import active_customers, customers_by_state
@@ -95,6 +95,31 @@ def test_a_trailing_comma_is_no_json_and_a_huge_integer_is_still_an_integer(spar
     assert_rows(violations, [(1, "p", "", "json"), (2, "p", "n", "maximum")])
 
 
+def product_with(spark, contract, *payloads):
+    rows = [(number, "p", TODAY, LONG_AGO, payload) for number, payload in enumerate(payloads)]
+    entries = [catalog_entry("p", contract=contract)]
+    return frame(spark, rows, SCHEMAS["product_records"]), frame(spark, entries, SCHEMAS["data_products"])
+
+
+def test_an_oversized_payload_is_judged_like_any_other(spark):
+    contract = json.dumps({"properties": {"n": {"type": "integer", "maximum": 9}, "note": {"type": "integer"}}})
+    inputs = product_with(spark, contract, f'{{"n": {"1" * 1001}, "note": "{"x" * 20_000_001}"}}')
+    assert_rows(record_violations(*inputs), [(0, "p", "n", "maximum"), (0, "p", "note", "type")])
+    assert_rows(schema_drift(*inputs).select("field_name", "found_type"), [("note", "string")])
+    assert_rows(field_completeness(*inputs).select("field_name", "n_filled"), [("n", 1), ("note", 1)])
+
+
+def test_leap_seconds_repeated_keys_and_lists_of_types(spark):
+    contract = """{"required": ["gone"], "required": ["at"], "properties": {
+        "at": {"type": "integer"},
+        "at": {"type": "boolean", "type": ["string", "null"], "format": "date-time"}}}"""
+    times = ["2016-12-31T23:59:60Z", "2016-12-31t20:59:60.5-03:00", "2016-12-30T23:59:60Z", "2016-12-31T12:00:60Z", 5]
+    inputs = product_with(spark, contract, *(json.dumps({"at": time}) for time in times), "{}")
+    broken = [(2, "format"), (3, "format"), (4, "type"), (5, "required")]
+    assert_rows(record_violations(*inputs), [(number, "p", "at", rule) for number, rule in broken])
+    assert_rows(schema_drift(*inputs).select("found_type", "n_records"), [("integer", 1)])
+
+
 def test_the_states_suite(spark):
     customers = customers_of(spark, customer("a"), customer("b"), customer("c", None))
     assert_rows(
@@ -141,6 +166,9 @@ def test_a_halved_or_doubled_snapshot_fails_and_does_not_spoil_the_next(spark):
     dated = [(name, age) for name, days in sizes.items() for age, size in enumerate(days[::-1]) for _ in range(size)]
     rows = [(number, name, days_ago(age).date(), LONG_AGO, None) for number, (name, age) in enumerate(dated)]
     volumes = snapshot_volumes(frame(spark, rows + rows[:400], SCHEMAS["product_records"]), days_ago(9).date(), TODAY)
-    assert volumes.count() == 8
+    assert volumes.count() == 10 and volumes.where("usual_records IS NULL").count() == 2
+    for first_date in TODAY, days_ago(3).date():
+        shorter = snapshot_volumes(frame(spark, rows, SCHEMAS["product_records"]), first_date, TODAY)
+        assert_rows(shorter, rows_of(volumes.where(F.col("data_referencia") >= first_date)))
     failed = volumes.where(~F.col("passed")).select("product", "n_records", "usual_records")
     assert_rows(failed, [("big", 200, 400.0), ("big", 800, 400.0)])

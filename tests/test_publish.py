@@ -6,11 +6,13 @@ import pytest
 
 from tests.building import TODAY, customer, customers_of, days_ago, order, orders_of
 from tests.comparing import assert_rows, physical_plan, rows_of
+from vitrine.definitions import ACTIVE_CUSTOMERS, CUSTOMERS_BY_STATE
 from vitrine.errors import PublicationRefused
 from vitrine.jobs import daily, publish
 from vitrine.jobs.ingest import upsert
 from vitrine.operators import products, reads
 from vitrine.operators.curation import curated
+from vitrine.plans.reading import active_by_snapshot_date
 from vitrine.plans.shop import Shop
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
 
@@ -59,7 +61,7 @@ def test_customers_by_state(spark, warehouse, sources):
 
     expected = [("SP", 2, TODAY), ("RJ", 1, TODAY), (None, 1, TODAY)]
     assert_rows(product.read(), expected)
-    assert_rows(products.customers_by_state_from_sql(spark, warehouse.database, TODAY), expected)
+    assert_rows(CUSTOMERS_BY_STATE.reading(customers=sources[0]).rows(spark, TODAY), expected)
     assert version.metrics == {"rows": 3, "total_clientes": 4}
     assert properties_of(product).items() >= {"data_product": "per_state", "version": "v2", "sla": "06:00 UTC"}.items()
 
@@ -69,7 +71,7 @@ def test_active_customers(spark, warehouse, sources):
     version = publish.publish_active_customers(spark, *sources, product, TODAY)
     assert version.metrics == {"rows": 2, "dias_atividade": 90}
     assert_rows(product.read(), [ANA, CAIO])
-    assert_rows(products.active_customers_from_sql(spark, *sources, TODAY), [ANA, CAIO])
+    assert_rows(ACTIVE_CUSTOMERS.reading(customers=sources[0], orders=sources[1]).rows(spark, TODAY), [ANA, CAIO])
 
     publish.publish_active_customers(spark, *sources, product, TODAY, window_days=30)
     with pytest.raises(PublicationRefused):
@@ -79,6 +81,13 @@ def test_active_customers(spark, warehouse, sources):
     assert properties_of(product)["dias_atividade"] == "30"
 
 
+def test_a_stored_product_that_mixes_two_dates_shows_both(spark, warehouse, customers, orders, scrambled_dir):
+    today, yesterday = (products.active_customers(customers, orders, TODAY - timedelta(days)) for days in (0, 1))
+    warehouse.table("active_customers").publish(today.union(yesterday), "customer_state")
+    counts = active_by_snapshot_date(spark, scrambled_dir, warehouse=warehouse)
+    assert_rows(counts, [(TODAY, 2), (TODAY - timedelta(1), 3)])
+
+
 def test_a_wider_window_only_adds_rows(spark, scrambled_dir):
     narrow, usual, wide = (set(rows_of(Shop(spark, scrambled_dir, window_days=days).active)) for days in (0, 90, 400))
     assert narrow < usual < wide

@@ -9,16 +9,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vitrine.cli.commands import TARGET, WINDOW, Commands, Figures, figures_of, target_table
+from vitrine.cli.commands import SOURCE_TABLES, TARGET, WINDOW, Commands, Figures, figures_of, source_table, target_table
 from vitrine.cli.saved_reads import SAVED_READS
+from vitrine.definitions import ACTIVE_CUSTOMERS, CUSTOMERS_BY_STATE
 from vitrine.errors import PublicationRefused
 from vitrine.jobs import export
 from vitrine.jobs.daily import ACTIVE_TABLE, BY_STATE_TABLE
+from vitrine.jobs.defined import check_defined
 from vitrine.operators import product_checks
 from vitrine.operators.serving import json_lines
 from vitrine.plans.registry import all_plans
 from vitrine.sources.catalog import quoted
-from vitrine.sources.feeds import CUSTOMERS, ORDERS
+from vitrine.sources.feeds import FEEDS
 from vitrine.sources.warehouse import Warehouse
 
 commands = Commands()
@@ -54,12 +56,16 @@ def sql(warehouse: Warehouse, args: Namespace) -> Figures:
     return _show_or_save(warehouse.spark.sql(args.query), warehouse, args)
 
 
-@commands.add("check", *WINDOW)
+@commands.add("check", *SOURCE_TABLES, *WINDOW)
 def check(warehouse: Warehouse, args: Namespace) -> Figures:
-    """Run the quality suites of both published products; the exit status is 1 if a check fails."""
-    customers, orders = _published(warehouse, CUSTOMERS.name, ORDERS.name)
+    """Hold both published products against their contracts and sources; the exit status is 1 if a check fails."""
+    sources = {feed.name: source_table(warehouse, args, feed) for feed in FEEDS}
     by_state, active = _published(warehouse, BY_STATE_TABLE, ACTIVE_TABLE)
+    customers, orders = map(warehouse.spark.table, sources.values())
+    with_window = ACTIVE_CUSTOMERS.with_parameters(window_days=args.window_days)
     reports = [
+        check_defined(CUSTOMERS_BY_STATE.reading(**sources), by_state, args.date),
+        check_defined(with_window.reading(**sources), active, args.date),
         product_checks.states_report(by_state, customers),
         product_checks.active_report(active, customers, orders, args.date, args.window_days),
     ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from pathlib import Path
 
 from vitrine.cli.commands import (
     CSV,
@@ -18,7 +19,8 @@ from vitrine.cli.commands import (
     source_table,
     target_table,
 )
-from vitrine.jobs import ingest, publish
+from vitrine.definitions import Definition
+from vitrine.jobs import defined, ingest, publish
 from vitrine.jobs.crawl import crawl
 from vitrine.jobs.daily import ACTIVE_TABLE, BY_STATE_TABLE, DailyRun
 from vitrine.jobs.federate import publish_federation
@@ -110,6 +112,17 @@ def publish_active(warehouse: Warehouse, args: Namespace) -> Figures:
     return {**figures_of(valid), "quarantined": invalid.metrics["rows"]}
 
 
+@commands.add("publish", "definition", *SOURCE_TABLES, "--date", "--check-only")
+def publish_defined(warehouse: Warehouse, args: Namespace) -> Figures:
+    """Publish any product from its definition, and check the stored table; the exit status is 1 if a check fails."""
+    path, given = Path(args.definition), {feed.name: vars(args)[feed.name] for feed in FEEDS if vars(args)[feed.name]}
+    definition = Definition.load(path.parent, path.name).reading(**given)
+    table = defined.table_of(definition, warehouse)
+    version = table.published() if args.check_only else defined.publish_defined(definition, warehouse, args.date)
+    checks = [row.asDict() for row in defined.check_defined(definition, table.read(version), args.date).collect()]
+    return {**figures_of(version), "passed": all(each["passed"] for each in checks), "checks": checks}
+
+
 @commands.add("refresh-active", *SOURCE_TABLES, *WINDOW, *TARGET)
 def refresh_active(warehouse: Warehouse, args: Namespace) -> Figures:
     """Bring the active customers to a new date, and publish who entered, left or changed as <table>_changes."""

@@ -14,6 +14,8 @@ from vitrine.defaults import PUBLISH_TIME
 from vitrine.functions.utc import utc_instant
 from vitrine.sources.feeds import Feed
 
+_ROWS_PER_SAMPLED_KEY = 100
+
 
 def cleaned(feed: Feed, deliveries: DataFrame) -> DataFrame:
     """The deliveries with null in place of empty text."""
@@ -54,3 +56,12 @@ def one_per_key(feed: Feed, deliveries: DataFrame) -> DataFrame:
     a partitioned write would then lose the key or store it twice.
     """
     return _best_per_key(feed, deliveries, feed.value_columns).select(*feed.columns)
+
+
+def curated_sample(feed: Feed, deliveries: DataFrame, limit: int) -> DataFrame:
+    """``curated`` for any ``limit`` keys. The first rows usually name enough, and only their deliveries are ranked."""
+    keys = keyed(feed, deliveries).select(feed.key)
+    chosen = keys.limit(limit * _ROWS_PER_SAMPLED_KEY).distinct().take(limit)
+    if len(chosen) < limit:
+        chosen = keys.distinct().take(limit)
+    return curated(feed, deliveries.where(F.col(feed.key).isin([key for (key,) in chosen])))

@@ -79,15 +79,18 @@ def status_regressions(deliveries: DataFrame) -> DataFrame:
 
 
 def timeline_report(orders: DataFrame, snapshot_date: date) -> DataFrame:
-    """How many orders have times that cannot be right. A purchase dated ahead keeps its buyer active for too long."""
+    """How many orders have times that cannot be right. A purchase dated ahead keeps its buyer active for too long.
+
+    A step is too early if it lies before any of the earlier steps whose time is known.
+    """
     bought, approved = F.col("order_purchase_timestamp"), F.col("order_approved_at")
     shipped, delivered = F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date")
     faults = {
         "undated": bought.isNull(),
         "bought_in_future": bought >= utc_instant(snapshot_date + timedelta(1)),
-        "approved_before_bought": approved < bought,
-        "shipped_before_approved": shipped < approved,
-        "delivered_before_shipped": delivered < shipped,
+        "approved_too_early": approved < bought,
+        "shipped_too_early": shipped < F.greatest(bought, approved),
+        "delivered_too_early": delivered < F.greatest(bought, approved, shipped),
         "delivered_without_date": (F.col("order_status") == "delivered") & delivered.isNull(),
     }
     return check_report(orders.agg(*(F.count_if(is_faulty).alias(name) for name, is_faulty in faults.items())))

@@ -16,6 +16,14 @@ from vitrine.operators.frames import check_report, stacked, sum_or_zero
 from vitrine.operators.products import in_window, last_purchases, state_counts
 
 
+def row_differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Two checks of any product: how many of the expected rows it lacks, and how many others it has."""
+    sides = (rows.select(F.struct("*").alias("row"), F.lit(n).alias("n")) for rows, n in [(stored, 1), (expected, -1)])
+    balances, surplus = stacked(*sides).groupBy("row").agg(F.sum("n").alias("n")), F.col("n")
+    missing, extra = (sum_or_zero(F.greatest(n, F.lit(0))) for n in (-surplus, surplus))
+    return check_report(balances.agg(missing.alias("missing_rows"), extra.alias("extra_rows")))
+
+
 def respelled_states(by_state: DataFrame) -> DataFrame:
     """The states that stand in the per-state product more than once, apart from case and outer spaces."""
     is_misfiled = F.col("customer_state") != F.col("state_code")

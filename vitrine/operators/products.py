@@ -4,35 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.defaults import WINDOW_DAYS
 from vitrine.functions.utc import utc_date, utc_instant
-from vitrine.operators.curation import curated
-from vitrine.sources.catalog import quoted
+from vitrine.operators.curation import curated, keyed
 from vitrine.sources.feeds import ORDERS
 
-# The products in Spark SQL, for consumers and tools that want the definition rather than a function.
-CUSTOMERS_BY_STATE_DEFINITION = """
-SELECT customer_state, count(*) AS total_clientes, :snapshot_date AS data_referencia
-FROM IDENTIFIER(:customers)
-GROUP BY ALL
-"""
-
-ACTIVE_CUSTOMERS_DEFINITION = """
-SELECT customer_id, customer_unique_id, customer_state, ultima_compra,
-       int(unix_date(:snapshot_date) - floor(unix_seconds(ultima_compra) / 86400)) AS dias_desde_ultima_compra,
-       true AS ativo, :snapshot_date AS data_referencia
-FROM IDENTIFIER(:customers)
-JOIN (
-    SELECT customer_id, max(order_purchase_timestamp) AS ultima_compra
-    FROM IDENTIFIER(:orders)
-    WHERE order_purchase_timestamp >= timestamp_seconds((unix_date(:snapshot_date) - :window_days) * 86400L)
-    GROUP BY ALL
-) USING (customer_id)
-"""
-
 
 def state_counts(rows: DataFrame, name: str) -> DataFrame:
     """The number of rows per state. Null and each misspelling are states of their own."""
@@ -78,6 +57,27 @@ def recent_orders(deliveries: DataFrame, snapshot_date: date, window_days: int =
     return curated(ORDERS, lightened).where(is_recent).select("customer_id", "order_purchase_timestamp")
 
 
+def last_purchases_then_and_now(deliveries: DataFrame, had_landed: Column) -> DataFrame:
+    """Each buyer's latest ``order_purchase_timestamp`` twice: by the deliveries that ``had_landed``, and by all.
+
+    ``is_now`` tells the two apart. One shuffle of the deliveries gives each order's latest state on both sides.
+    """
+
+    def side(landing_seq: Column, is_now: bool) -> Column:
+        return F.max_by(F.struct("customer_id", "order_purchase_timestamp", F.lit(is_now).alias("is_now")), landing_seq)
+
+    sides = F.array(side(F.when(had_landed, F.col("landing_seq")), False), side(F.col("landing_seq"), True))
+    orders = keyed(ORDERS, deliveries).groupBy("order_id").agg(sides.alias("sides")).select(F.inline("sides"))
+    buyers = orders.where(F.isnotnull("customer_id")).groupBy("customer_id", "is_now")
+    return buyers.agg(F.max("order_purchase_timestamp").alias("order_purchase_timestamp"))
+
+
+def last_orders_by_status(orders: DataFrame) -> DataFrame:
+    """Each buyer's last order of each status, with the ``n_rows`` that it stands for. They give the same products."""
+    last = F.max("order_purchase_timestamp").alias("order_purchase_timestamp")
+    return orders.groupBy("customer_id", "order_status").agg(last, F.count("*").alias("n_rows"))
+
+
 def recent_buyers(orders: DataFrame, snapshot_date: date, window_days: int = WINDOW_DAYS) -> DataFrame:
     """``last_purchases`` of those who bought within the window.
 
@@ -103,19 +103,3 @@ def active_customers(
         F.lit(True).alias("ativo"),
         F.lit(snapshot_date).alias("data_referencia"),
     )
-
-
-def customers_by_state_from_sql(
-    spark: SparkSession, source_database: str, snapshot_date: date, table: str = "customers"
-) -> DataFrame:
-    """Run the SQL definition of ``customers_by_state`` on a catalog table."""
-    arguments = {"customers": quoted(source_database, table), "snapshot_date": snapshot_date}
-    return spark.sql(CUSTOMERS_BY_STATE_DEFINITION, arguments)
-
-
-def active_customers_from_sql(
-    spark: SparkSession, customers: str, orders: str, snapshot_date: date, window_days: int = WINDOW_DAYS
-) -> DataFrame:
-    """Run the SQL definition of ``active_customers`` on two catalog tables, named ``database.table``."""
-    arguments = {"customers": customers, "orders": orders, "snapshot_date": snapshot_date, "window_days": window_days}
-    return spark.sql(ACTIVE_CUSTOMERS_DEFINITION, arguments)

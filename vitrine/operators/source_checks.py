@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.curation import cleaned, keyed
-from vitrine.operators.frames import stacked
+from vitrine.operators.frames import stacked, sum_or_zero
 from vitrine.sources.feeds import Feed
 
 
@@ -24,12 +24,14 @@ def missing_values(feed: Feed, deliveries: DataFrame) -> DataFrame:
 def delivery_balance(feed: Feed, deliveries: DataFrame) -> DataFrame:
     """One row that accounts for every delivered record: without a key, repeated, superseded or curated.
 
-    Rows that share a ``landing_seq`` are copies, so the number alone tells records apart and is shuffled by itself.
+    Rows that share a ``landing_seq`` are copies. Records are counted first, so a hot key's are spread over all tasks.
     """
-    n_raw, n_keyed = F.count("*"), F.count(feed.key)
-    n_records = F.count_distinct(F.when(F.isnotnull(feed.key), F.col("landing_seq")))
-    n_keys = F.count_distinct(feed.key)
-    return cleaned(feed, deliveries).agg(
+    key = F.col(feed.key)
+    records = cleaned(feed, deliveries).groupBy(key, F.when(key.isNotNull(), F.col("landing_seq"))).count()
+    keys = records.groupBy(key).agg(F.sum("count").alias("n_rows"), F.count(key).alias("n_records"))
+    n_raw, n_keyed = sum_or_zero("n_rows"), sum_or_zero(F.when(key.isNotNull(), F.col("n_rows")))
+    n_records, n_keys = sum_or_zero("n_records"), F.count(key)
+    return keys.agg(
         n_raw.alias("n_raw"),
         (n_raw - n_keyed).alias("n_keyless"),
         (n_keyed - n_records).alias("n_repeated"),
@@ -61,10 +63,13 @@ def conflicting_deliveries(feed: Feed, deliveries: DataFrame) -> DataFrame:
 
 
 def partition_inventory(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """The rows and share of each partition; ``tables`` maps a name to the table and its partition column."""
+    """The rows and share of each partition; ``tables`` maps a name to the table and its partition column.
+
+    A table may come summarised, with the number of rows that each of its own stands for in ``n_rows``.
+    """
     counts = [
         rows.groupBy(F.lit(name).alias("table_name"), F.col(column).alias("partition_value")).agg(
-            F.count("*").alias("n_rows")
+            (F.sum("n_rows") if "n_rows" in rows.columns else F.count("*")).alias("n_rows")
         )
         for name, (rows, column) in tables.items()
     ]

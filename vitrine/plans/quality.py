@@ -8,13 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.contracts.tables import active_customers_contract, customers_by_state_contract
 from vitrine.defaults import SNAPSHOT_DATE, WINDOW_DAYS
+from vitrine.definitions import active_customers_contract, customers_by_state_contract
 from vitrine.operators import order_checks, product_checks, source_checks
+from vitrine.operators.curation import seen_by_run
 from vitrine.operators.frames import stacked
+from vitrine.operators.products import active_customers, last_purchases_then_and_now
 from vitrine.operators.skew import find_hot_keys
 from vitrine.plans.shop import TODAY, WITH_SHOP, WITH_SHOP_AND_MORNING, Shop
 from vitrine.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
+from vitrine.sources.scratch import materialize
 
 
 def _for_each_feed(shop: Shop, check: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
@@ -76,11 +79,12 @@ FROM delivered_customers WHERE customer_id IS NOT NULL GROUP BY 1 HAVING n_versi
 def partition_inventory(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """The partitions of the three partitioned tables, to show gaps and skew."""
     shop = Shop(spark, data_dir, snapshot_date)
+    orders = shop.store_last_orders()
     return source_checks.partition_inventory(
         {
             CUSTOMERS.name: (shop.customers, CUSTOMERS.partition_by),
-            ORDERS.name: (shop.orders, ORDERS.partition_by),
-            "active_customers": (shop.active, "customer_state"),
+            ORDERS.name: (orders, ORDERS.partition_by),
+            "active_customers": (active_customers(shop.customers, orders, snapshot_date), "customer_state"),
         }
     )
 
@@ -152,9 +156,9 @@ ORDER_TIMELINE_SQL = WITH_SHOP + " UNION ALL ".join(
     for name, fault in [
         ("undated", "order_purchase_timestamp IS NULL"),
         ("bought_in_future", f"order_purchase_timestamp::DATE > {TODAY}"),
-        ("approved_before_bought", "order_approved_at < order_purchase_timestamp"),
-        ("shipped_before_approved", "order_delivered_carrier_date < order_approved_at"),
-        ("delivered_before_shipped", "order_delivered_customer_date < order_delivered_carrier_date"),
+        ("approved_too_early", "order_approved_at < order_purchase_timestamp"),
+        ("shipped_too_early", "order_delivered_carrier_date < greatest(order_purchase_timestamp, order_approved_at)"),
+        ("delivered_too_early", f"order_delivered_customer_date < greatest({', '.join(ORDERS.time_columns[:3])})"),
         ("delivered_without_date", "order_status = 'delivered' AND order_delivered_customer_date IS NULL"),
     ]
 )
@@ -227,10 +231,17 @@ FROM morning_by_state p FULL JOIN by_state s ON p.customer_state IS NOT DISTINCT
 """
 
 
+def _morning_product_and_last_orders(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """The active customers as the morning's run saw them, and each buyer's last order now, from one pass."""
+    both = materialize(last_purchases_then_and_now(shop.deliveries(ORDERS), seen_by_run(shop.snapshot_date)))
+    morning = active_customers(shop.that_morning().customers, both.where("NOT is_now"), shop.snapshot_date)
+    return morning, both.where("is_now")
+
+
 def last_purchase_mismatches(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """The customers in the morning's product whose last purchase disagrees with the orders as they stand now."""
     shop = Shop(spark, data_dir, snapshot_date)
-    return product_checks.last_purchase_mismatches(shop.that_morning().active, shop.orders)
+    return product_checks.last_purchase_mismatches(*_morning_product_and_last_orders(shop))
 
 
 LAST_PURCHASE_MISMATCHES_SQL = f"""{WITH_SHOP_AND_MORNING}
@@ -242,7 +253,8 @@ FROM morning_active p LEFT JOIN buyers b USING (customer_id) WHERE p.ultima_comp
 def reconcile_active_population(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """The morning's active customers against those whom the rule selects now, state by state."""
     shop = Shop(spark, data_dir, snapshot_date)
-    return product_checks.population_reconciliation(shop.that_morning().active, shop.active)
+    published, orders = _morning_product_and_last_orders(shop)
+    return product_checks.population_reconciliation(published, active_customers(shop.customers, orders, snapshot_date))
 
 
 RECONCILE_ACTIVE_POPULATION_SQL = f"""{WITH_SHOP_AND_MORNING}

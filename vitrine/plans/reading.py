@@ -7,9 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.defaults import SNAPSHOT_DATE
+from vitrine.definitions import ACTIVE_CUSTOMERS
 from vitrine.operators import reads
+from vitrine.operators.curation import curated_sample
 from vitrine.operators.products import last_purchases
 from vitrine.plans.shop import WITH_SHOP, Shop
+from vitrine.sources.feeds import CUSTOMERS
+from vitrine.sources.warehouse import Warehouse, or_scratch
 
 
 def rank_sql(order: str) -> str:
@@ -29,7 +33,8 @@ LAST_PURCHASE_PER_CUSTOMER_SQL = f"{WITH_SHOP} SELECT customer_id, ultima_compra
 
 def sample_customers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Any few customers with their current state, to see that the table can be queried."""
-    return Shop(spark, data_dir).customers.select("customer_id", "customer_state").limit(limit)
+    deliveries = Shop(spark, data_dir).deliveries(CUSTOMERS)
+    return curated_sample(CUSTOMERS, deliveries, limit).select("customer_id", "customer_state")
 
 
 def states_ranked(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
@@ -98,9 +103,15 @@ def active_count(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPS
 ACTIVE_COUNT_SQL = f"{WITH_SHOP} SELECT count(*) AS total_clientes_ativos FROM active"
 
 
-def active_by_snapshot_date(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """The size of the active-customer product under its snapshot date."""
-    return reads.active_per_snapshot(Shop(spark, data_dir, snapshot_date).active)
+def active_by_snapshot_date(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The rows of the stored active-customer product under each snapshot date. If none is stored, it is made first."""
+    product = or_scratch(spark, warehouse).table(ACTIVE_CUSTOMERS.name)
+    if not product.current():
+        rows, properties = Shop(spark, data_dir, snapshot_date).active, {"data_referencia": str(snapshot_date)}
+        product.publish(rows, ACTIVE_CUSTOMERS.partition_by, properties=properties)
+    return reads.active_per_snapshot(product.read())
 
 
 ACTIVE_BY_SNAPSHOT_DATE_SQL = f"{WITH_SHOP} SELECT data_referencia, count(*) AS total_ativos FROM active GROUP BY 1"

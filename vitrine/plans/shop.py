@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.defaults import PUBLISH_TIME, SNAPSHOT_DATE, WINDOW_DAYS
 from vitrine.operators.curation import curated, seen_by_run
-from vitrine.operators.products import active_customers, customers_by_state, recent_orders
+from vitrine.operators.products import active_customers, customers_by_state, last_orders_by_status, recent_orders
 from vitrine.sources.feeds import CUSTOMERS, ORDERS, Feed
 from vitrine.sources.inputs import read_input
+from vitrine.sources.scratch import materialize
 
 WEEK_BEFORE = SNAPSHOT_DATE - timedelta(weeks=1)
 
@@ -42,6 +43,10 @@ class Shop:
     def orders(self) -> DataFrame:
         return curated(ORDERS, self.deliveries(ORDERS))
 
+    def store_last_orders(self) -> DataFrame:
+        """``last_orders_by_status``, for a check that would otherwise curate the orders twice."""
+        return materialize(last_orders_by_status(self.orders))
+
     @property
     def recent_orders(self) -> DataFrame:
         return recent_orders(self.deliveries(ORDERS), self.snapshot_date, self.window_days)
