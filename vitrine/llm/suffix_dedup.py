@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import SLICE_BYTES, Ragged, as_bytes, pack, regroup, run_offsets, sliced_udf, unpack
+from vitrine.llm.batches import Ragged, as_bytes, pack, regroup, run_offsets, sliced_udf, unpack
 from vitrine.llm.hashing import hash_stretches
 from vitrine.llm.suffix_sort import RUN, cut_runs, find_repeats, lead_bytes, stretches
 from vitrine.llm.tables import DOCUMENT_KEY, attach, checkpoint_and_release, document_key, named, shuffle_width
@@ -32,8 +32,9 @@ WINDOW_BYTES = 100
 # The most splitters that are sent to the tasks. A corpus that needs more is sorted in several sweeps.
 MAX_SPLITTERS = 2**20
 
-# One run in 512 is sampled, so a bucket holds about 130,000 runs, or 18 MB.
-_SAMPLED_DOCUMENTS = 1 / 8
+# One run in 512 is sampled, so a bucket holds about 130,000 runs, or 18 MB. The sample takes pieces of text rather than
+# whole documents, so that it cannot miss a huge one.
+_PIECES_PER_SAMPLE = 8
 _RUNS_PER_SAMPLE = 64
 _SAMPLES_PER_BUCKET = 256
 _FEWEST_SAMPLES_PER_BUCKET = 8
@@ -61,26 +62,25 @@ def _row_hashes(matrix: np.ndarray) -> np.ndarray:
     return hash_stretches(matrix.ravel(), width * np.arange(n), np.full(n, width)).view(np.int64)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], window: int, lot_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _runs(batches: Iterator[pa.RecordBatch], window: int, every: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
     """Bounded lots of runs: the bytes that hold them, the runs, their starts in those bytes, and their leads."""
-    for batch in regroup(batches, lot_bytes):
+    for batch in regroup(batches, _LOT_BYTES):
         texts = Ragged.of_texts(batch["text"])
         padded = np.concatenate([texts.values, np.zeros(window, np.uint8)])
-        pieces = cut_runs(texts, batch["doc"].to_numpy(), batch["variant"].to_numpy(), window)
+        pieces = cut_runs(texts, batch["doc"].to_numpy(), batch["variant"].to_numpy(), window, every)
         for lot in batched(pieces, _PIECES_PER_LOT):
             runs, starts = map(np.concatenate, zip(*lot))
             yield padded, runs, starts, stretches(padded, starts + runs["lead"], lead_bytes(window))
 
 
 def _sample_leads(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for *_, leads in _runs(batches, window, SLICE_BYTES):
+    for *_, leads in _runs(batches, window, _PIECES_PER_SAMPLE):
         sampled = leads[::_RUNS_PER_SAMPLE]
         yield pa.record_batch({"lead": _binary(sampled), "hash": _row_hashes(sampled)})
 
 
 def _sweeps(texts: DataFrame, window: int, max_splitters: int, folder: str) -> Iterator[_Sweep]:
-    some_texts = texts.sample(_SAMPLED_DOCUMENTS, seed=0)
-    leads = some_texts.mapInArrow(partial(_sample_leads, window), "lead binary, hash long")
+    leads = texts.mapInArrow(partial(_sample_leads, window), "lead binary, hash long")
     sample, n_sampled = materialize_counting(leads, F.lit(True), folder)
     step = min(_SAMPLES_PER_BUCKET, max(_FEWEST_SAMPLES_PER_BUCKET, n_sampled // shuffle_width(texts)))
     n_sweeps = max(1, math.ceil(n_sampled / step / max_splitters))
@@ -96,7 +96,7 @@ def _deal(window: int, sweep: _Sweep, batches: Iterator[pa.RecordBatch]) -> Iter
     splitters = sweep.splitters
     n_equal = np.append(np.searchsorted(splitters, splitters, "right") - np.arange(len(splitters)), 1)
     first_so_many = np.tri(2 * window + 1, 2 * window, -1, bool)
-    for data, runs, starts, leads in _runs(batches, window, _LOT_BYTES):
+    for data, runs, starts, leads in _runs(batches, window):
         if sweep.of > 1:
             due = _row_hashes(leads) % sweep.of == sweep.number
             runs, starts, leads = runs[due], starts[due], leads[due]

@@ -47,10 +47,15 @@ def _lead_positions(piece: np.ndarray, window: int) -> np.ndarray:
     return lowest.astype(np.uint32)
 
 
-def cut_runs(texts: Ragged, docs: np.ndarray, variants: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Piece by piece, the runs that hold each window of the texts once, and where they start in ``texts.values``."""
+def cut_runs(
+    texts: Ragged, docs: np.ndarray, variants: np.ndarray, window: int, every: int = 1
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece by piece, the runs that hold each window of the texts once, and where they start in ``texts.values``.
+
+    A sample takes only one in ``every`` so many pieces.
+    """
     edges = np.unique([texts.offsets, texts.offsets - window + 1])
-    for base in range(0, len(texts.values) - window + 1, _PIECE_BYTES):
+    for base in range(0, len(texts.values) - window + 1, every * _PIECE_BYTES):
         leads = _lead_positions(texts.values[base : base + _PIECE_BYTES + window - 1], window)
         opens_run = np.ones(len(leads) + 1, bool)
         opens_run[1:-1] = leads[1:] != leads[:-1]
