@@ -25,7 +25,7 @@ LAYOUTS = {
     "meaningless": """<div class="k1"><ul>{menu}</ul></div><div class="zq">{rotating}</div><div class="xv"><h1>{title}
         </h1>{body}<div class="w">Read 17{number} times. Tell your friends!</div></div><div class="yy"><p>{unique}</div>
         <div class="k2">{fixed}</div>""",
-    "nameless": "<div>{fixed}</div><div>{rotating}</div><div><h2>{title}</h2>{body}</div><div>{fixed}</div>",
+    "nameless": "<div><h1>Site</h1></div><div>{rotating}</div><div><h2>{title}</h2>{body}</div><div>{fixed}</div>",
     "tables": """<form><table><tr><td colspan=2>{fixed}<tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}
         <tr><td>{rotating}</table></form>""",
 }

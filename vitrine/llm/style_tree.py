@@ -40,6 +40,9 @@ _ATTENUATION = 0.9
 _SHARE_WITH_ANCHOR = 1 / 3
 _SHARE_WITHOUT_ANCHOR = 0.85
 
+# A headline below this importance is the site's name, and no anchor.
+_ANCHOR_IMPORTANCE = 0.5
+
 _NODE = pa.struct({"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "is_anchor": pa.bool_()})
 _FEATURE = pa.struct({"node": pa.int64(), "feature": pa.int64(), "chars": pa.int32(), "eligible": pa.int32()})
 _SKELETON = pa.struct({"nodes": pa.list_(_NODE), "features": pa.list_(_FEATURE)})
@@ -113,6 +116,7 @@ class _Branch:
             content = self.own_informative + sum(child.importance * child.chars for child in self.children)
             weight = _ATTENUATION**self.n_styles if self.children else 1
             self.importance = weight * content / self.chars + (1 - weight) * self.presentation
+            self.is_anchor &= self.importance > _ANCHOR_IMPORTANCE
             self.holds_anchor = self.is_anchor or any(child.holds_anchor for child in self.children)
 
     def main_child(self) -> _Branch | None:
