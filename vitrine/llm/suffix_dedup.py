@@ -81,12 +81,14 @@ def _sample_leads(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _sweeps(texts: DataFrame, window: int, max_splitters: int, folder: str) -> Iterator[_Sweep]:
     leads = texts.mapInArrow(partial(_sample_leads, window), "lead binary, hash long")
-    sample, n_sampled = materialize_counting(leads, F.lit(True), folder)
+    # The numbers let the sort spread a hot lead over many tasks.
+    numbered = leads.withColumn("number", F.monotonically_increasing_id())
+    sample, n_sampled = materialize_counting(numbered, F.lit(True), folder)
     step = min(_SAMPLES_PER_BUCKET, max(_FEWEST_SAMPLES_PER_BUCKET, n_sampled // shuffle_width(texts)))
     n_sweeps = max(1, math.ceil(n_sampled / step / max_splitters))
     for number in range(n_sweeps):
         due = sample.where(F.pmod("hash", n_sweeps) == number)
-        ordered = due.repartitionByRange("lead").sortWithinPartitions("lead")
+        ordered = due.repartitionByRange("lead", "number").sortWithinPartitions("lead")
         splitters = ordered.where(F.monotonically_increasing_id() % step == step - 1).toArrow()["lead"]
         yield _Sweep(number, n_sweeps, np.sort(np.array(splitters.to_pylist(), f"S{lead_bytes(window)}")))
 
