@@ -21,21 +21,34 @@ from vitrine.sources.scratch import materialize, work_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _for_python(docs: DataFrame) -> DataFrame:
+    """Spread the documents, and unless the session sets a limit of its own, have Python get them in small batches.
+
+    The stages share their executors, which keep the buffers of the largest batches outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, "2m")
+    return spread(docs)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, too short, repetitive, or unlike those labelled as good."""
-    return plans.judge_by_labels(spread(docs), sf_dir).where("kept").select(*COLUMNS)
+    return plans.judge_by_labels(_for_python(docs), sf_dir).where("kept").select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat an earlier one. A document that loses all its lines goes; a blank one stays."""
-    cleaned = remove_repeated_lines(spread(docs)).where("size(kept_lines) > 0 OR n_lines = 0")
+    cleaned = remove_repeated_lines(_for_python(docs)).where("size(kept_lines) > 0 OR n_lines = 0")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, from each group of near duplicates. Null and blank texts are one group."""
-    return simhash.keep_one_per_group(docs.select(*COLUMNS), simhash.group_near_duplicates(spread(docs)))
+    return simhash.keep_one_per_group(docs.select(*COLUMNS), simhash.group_near_duplicates(_for_python(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, and a digest of the text that they decode to."""
-    return bpe.round_trip(spread(docs), plans.default_vocabulary()).select(
+    return bpe.round_trip(_for_python(docs), plans.default_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
