@@ -55,7 +55,8 @@ def test_odd_and_sample_documents_match_the_sql(spark, odd_dir, sample_dir):
 
 def test_held_out_junk_is_more_perplexing_than_held_out_prose(spark, test_data):
     folder = test_data / "sf0.01"
-    texts, labels = dict(read_rows(folder, "documents", "doc_id", "text")), read_rows(folder, "labels", "doc_id", "quality")
+    texts = dict(read_rows(folder, "documents", "doc_id", "text"))
+    labels = read_rows(folder, "labels", "doc_id", "quality")
     model = backoff.train(texts_frame(spark, [(n, texts[n]) for n, good in labels[::2] if good]))
     scores = backoff.score(texts_frame(spark, [(good, texts[n]) for n, good in labels[1::2]]), model)
     by_quality = dict(rows_of(scores.groupBy("doc_id").agg({"perplexity": "median"})))

@@ -40,7 +40,8 @@ def test_any_cutting_into_pieces_gives_the_library_ids_and_text(tokenizers):
     (vocabulary, library), chance = tokenizers, random.Random(0)
     encoder, decoder = bpe.Encoder(vocabulary), bpe.Decoder(vocabulary)
     for _ in range(400):
-        text = "".join(part * chance.choice([1, 1, 1, 12]) for part in chance.choices(FRAGMENTS, k=chance.randrange(30)))
+        parts = chance.choices(FRAGMENTS, k=chance.randrange(30))
+        text = "".join(part * chance.choice([1, 1, 1, 12]) for part in parts)
         ids = library.encode(text, add_special_tokens=False).ids
         assert in_pieces(encoder, text, chance) == ids == encoder.feed(text, is_last=True).tolist(), text
         chance.shuffle(ids)

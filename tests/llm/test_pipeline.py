@@ -5,10 +5,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import LIKE_A_CLUSTER, assert_rows, rows_of, session_settings
 from tests.llm.corpora import DOCUMENTS, LABELS, prose, write_table
 from vitrine.llm import plans
 from vitrine.llm.tables import read_table
+from vitrine.operators import skew
 from vitrine.sources.scratch import materialize
 
 
@@ -60,6 +61,14 @@ def test_a_stage_takes_odd_documents(spark, odd_dir, name, stage):
     assert without_words == {"quality_rules": set(), "simhash_near_dedup": {-3}}.get(name, {-3, -2, -1})
 
 
+@pytest.mark.parametrize("plan", [corpus_pipeline.run, plans.repeated_passages, plans.main_texts])
+def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, sample_dir, monkeypatch, plan):
+    usual = rows_of(plan(spark, sample_dir))
+    monkeypatch.setattr(skew, "fits_broadcast", lambda *_: False)
+    with session_settings(spark, LIKE_A_CLUSTER | {"spark.sql.shuffle.partitions": "3"}):
+        assert_rows(plan(spark, sample_dir), usual)
+
+
 @pytest.mark.parametrize(
     "plan",
     [

@@ -53,4 +53,4 @@ def test_without_trusted_documents_only_the_base_rules_decide(spark):
     half_repeated = f"{prose(1, 25)} x {prose(1, 25)} {prose(2, 49)}"
     docs = texts_frame(spark, enumerate([prose(0, 49), prose(0, 50), half_repeated, half_repeated.rpartition(" ")[0]]))
     judged = quality.judge_quality(docs, quality.fit_log_ratios(docs, frame(spark, [], "doc_id bigint")))
-    assert_rows(judged.select("doc_id", "log_ratio", "kept"), [(0, 0, False), (1, 0, True), (2, 0, True), (3, 0, False)])
+    assert_rows(judged.select("doc_id", "log_ratio", "kept"), [(n, 0, n in (1, 2)) for n in range(4)])

@@ -59,6 +59,6 @@ def test_the_trees_lose_no_pair_at_a_boundary_or_in_a_cluster(spark, radius, sha
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 2000), prose(1, 100)
-    rows = [(5, text, "b"), (5, text, "b"), (7, reworded(text, 0), "c"), (None, other, "d"), (9, None, "e"), (8, "", "f")]
+    rows = [*[(5, text, "b")] * 2, (7, reworded(text, 0), "c"), (None, other, "d"), (9, None, "e"), (8, "", "f")]
     docs = frame(spark, rows, "doc_id bigint, text string, n_rows string")
     assert_rows(simhash.keep_one_per_group(docs, simhash.group_near_duplicates(docs)), [rows[0], rows[3], rows[5]])

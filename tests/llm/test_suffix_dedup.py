@@ -38,7 +38,8 @@ def digests(docs):
 @pytest.mark.parametrize("seed", range(5))
 def test_multikey_quicksort_orders_like_python(seed):
     chance = random.Random(seed)
-    strings = [b"a" * chance.randrange(20) + bytes(chance.choices(b"\0a\xff", k=chance.randrange(4))) for _ in range(500)]
+    tails = [bytes(chance.choices(b"\0a\xff", k=chance.randrange(4))) for _ in range(500)]
+    strings = [b"a" * chance.randrange(20) + tail for tail in tails]
     groups = [chance.randrange(3) for _ in strings]
     flat = Ragged.of_lengths(np.frombuffer(b"".join(strings), np.uint8), list(map(len, strings)))
     places = multikey_quicksort(octets(flat.values), flat.offsets[:-1], flat.lengths(), np.array(groups))
