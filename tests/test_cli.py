@@ -7,6 +7,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from tests.building import TODAY, customer, days_ago, order, write_delivery, write_parquet, write_text
+from vitrine import definitions
 from vitrine.cli import main
 from vitrine.cli.saved_reads import SAVED_READS
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
@@ -85,6 +86,13 @@ def test_a_day_from_deliveries_to_answers(shell, landing):
     assert "'XXX'" in shell("answer-active", "--estado", "XXX", status=1)
     assert shell("answer-all-states")["rows"] == shell("export-active")["rows"] == 5
 
+    database, definition = shell.where[-1], Path(definitions.__file__).with_name("customers_by_state.json")
+    shell("sql", "SELECT * FROM orders WHERE customer_id <> 'c1'", "--save-as", "other_orders")
+    assert not shell("check", *ON_DATE, "--orders", f"{database}.other_orders", status=1)["passed"]
+    shell("sql", "SELECT customer_state, total_clientes FROM customers_by_state", "--save-as", "customers_by_state")
+    assert "data_referencia is missing" in shell("check", *ON_DATE, status=1)
+    assert shell("publish", definition, "--customers", f"{database}.customers", *ON_DATE)["passed"]
+
 
 def test_the_jobs_one_by_one(shell, landing, tmp_path):
     assert "nothing has been published" in shell("read", "total", status=1)

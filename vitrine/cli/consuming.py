@@ -9,7 +9,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vitrine.cli.commands import SOURCE_TABLES, TARGET, WINDOW, Commands, Figures, figures_of, source_table, target_table
+from vitrine.cli.commands import (
+    SOURCE_TABLES,
+    TARGET,
+    WINDOW,
+    Commands,
+    Figures,
+    figures_of,
+    source_table,
+    target_table,
+)
 from vitrine.cli.saved_reads import SAVED_READS
 from vitrine.definitions import ACTIVE_CUSTOMERS, CUSTOMERS_BY_STATE
 from vitrine.errors import PublicationRefused

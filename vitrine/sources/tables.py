@@ -79,6 +79,10 @@ class Table:
     def catalog_name(self) -> str:
         return catalog.quoted(self.database, self.name)
 
+    @property
+    def _chunks_name(self) -> str:
+        return catalog.quoted(self.database, f"{self.name}_chunks")
+
     @property
     def _versions(self) -> str:
         return f"{self.folder}/_versions"
@@ -186,7 +190,7 @@ class Table:
         if version.number == self._registered:
             return
         catalog.create_database(self.spark, self.database, files.parent(self.folder))
-        draft, chunks = (catalog.quoted(self.database, f"{self.name}_{suffix}") for suffix in ("_draft", "chunks"))
+        draft, chunks = catalog.quoted(self.database, f"{self.name}__draft"), self._chunks_name
         self._register_files(version, draft)
         if version.chunked:
             catalog.rename_over(self.spark, draft, chunks)
@@ -197,6 +201,10 @@ class Table:
                 catalog.drop(self.spark, chunks)
         self._registered = version.number
 
+    def is_registered(self) -> bool:
+        names = [self._chunks_name, self.catalog_name] if self.published().chunked else [self.catalog_name]
+        return all(map(self.spark.catalog.tableExists, names))
+
     def expire_own_writes(self, keep_versions: int = KEPT_VERSIONS) -> None:
         """Delete the folders that this object wrote and that none of the newest ``keep_versions`` uses."""
         newest = self.published().number

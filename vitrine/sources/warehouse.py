@@ -39,7 +39,7 @@ class Warehouse:
     def attach(self) -> None:
         """Register the published tables that the catalog lacks, as one without a metastore does at every start."""
         for table in map(self.table, files.list_names(self.spark, self.folder)):
-            if table.current() and not self.spark.catalog.tableExists(table.catalog_name):
+            if table.current() and not table.is_registered():
                 table.register()
 
 
