@@ -35,7 +35,7 @@ def test_each_folder_is_registered_by_the_first_crawl_that_sees_it(warehouse, tm
 def test_differences_are_logged_and_leave_the_table_alone(spark, warehouse, tmp_path):
     table = table_in(tmp_path / "t", warehouse)
     table.create()
-    add_partitions(spark, table.catalog_name, "state", [f"{tmp_path}/elsewhere/state=AC"])
+    add_partitions(spark, table.catalog_name, [f"{tmp_path}/elsewhere/state=AC"], {"state": ["AC"]})
     drop_file(tmp_path / "t/state=BA/a.parquet", (1, "web"), "id bigint, channel string")
     write_text(tmp_path / "t/state=CE/a.parquet", "not Parquet at all")
     findings = crawl(table)
