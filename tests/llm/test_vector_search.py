@@ -1,7 +1,10 @@
 import math
 import random
+from types import SimpleNamespace
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -43,3 +46,25 @@ def test_unusable_embeddings_take_no_part(spark, tmp_path):
     write_table(tmp_path, "embeddings", rows, "vec_id bigint, embedding array<float>")
     expected = [(0, 1, 1, 256 * 128 - 255), (0, 2, -50, 0), (-50, 1, 0, 0), (-50, 2, 1, 0)]
     assert_rows(plans.nearest_vectors(spark, str(tmp_path)), expected)
+
+
+def test_queries_under_one_id_share_a_ranking_across_blocks(spark):
+    index = vector_search.build_index(frame(spark, [(1, [1, 0]), (2, [0, 1])], VECTORS))
+    queries = frame(spark, [(7, [n, -n]) for n in range(12)], VECTORS)
+    assert_rows(vector_search.top_k(index, queries, k=2, block_components=12), [(7, 1, 1, 11), (7, 2, 1, 10)])
+
+
+def test_the_best_of_earlier_files_spare_most_exact_reads_in_later_ones(monkeypatch):
+    vectors = list(enumerate(np.random.default_rng(0).integers(-200, 200, (8000, 8)).tolist()))
+    rows = pa.Table.from_pylist([{"vec_id": n, "vector": vector, "block": 0} for n, vector in vectors])
+    files = pa.concat_tables(vector_search._approximate(rows[first : first + 200]) for first in range(0, 8000, 200))
+    reads, exact_scores = [], vector_search._ApproximationFile._exact_scores
+
+    def counting(file, query, wanted):
+        reads.extend(wanted)
+        return exact_scores(file, query, wanted)
+
+    monkeypatch.setattr(vector_search._ApproximationFile, "_exact_scores", counting)
+    [hits] = vector_search._scan_files(SimpleNamespace(value=rows[:10].drop("block")), 5, files.to_batches())
+    assert hits["vec_id"].to_pylist() == [vec_id for _, _, vec_id, _ in brute_force(vectors, vectors[:10], 5)]
+    assert len(reads) < 10 * 5 * len(files) / 3

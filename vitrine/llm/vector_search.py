@@ -3,8 +3,11 @@
 The index is a table of blocks. A block has its exact vectors, and for each of their components the number of a cell,
 whose least and greatest value are known. A query first scans only the cells, which bound every score from both sides.
 It then reads exact vectors in the order of their best possible score, that is of the lower bound of their distance,
-until no unread one can beat its k-th. Each block of queries meets each block of the index in one task, and a last
-ranking merges the k results from each.
+until no unread one can beat its k-th.
+
+The index is never shuffled. Queries are broadcast in blocks of bounded size, each of which scans it once. A task
+carries every query's k best from file to file, so that later files need ever fewer exact reads, and a last ranking
+merges the k results from each task.
 """
 
 from __future__ import annotations
@@ -12,25 +15,31 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import pack, unpack
-from vitrine.llm.tables import each_below
-from vitrine.operators.frames import sum_or_zero
+from vitrine.llm.tables import checkpoint_and_release
+from vitrine.operators.frames import stacked, sum_or_zero
 from vitrine.sources.scratch import materialize, work_folder
 
-# How many components the vectors of a block have together. A block of queries has a quarter of that.
+# How many components the vectors of a block have together. A block of queries is a broadcast of about 16 MiB.
 BLOCK_COMPONENTS = 2**20
+QUERY_COMPONENTS = 2**21
 
 _N_CELLS = 64
 _BOUNDS_AT_ONCE = 2**20
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
+# A query's best pairs of negated score and id so far, in order.
+_Best = list[tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class Index:
@@ -51,7 +60,7 @@ def to_integers(embeddings: DataFrame, scale: int) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def _in_blocks(vectors: DataFrame, block_components: int, fewest: int, folder: str | None) -> tuple[DataFrame, int]:
+def _in_blocks(vectors: DataFrame, block_components: int, fewest: int, folder: str) -> tuple[DataFrame, int]:
     distinct = materialize(vectors.select("vec_id", "vector").distinct(), folder)
     n_components = distinct.agg(sum_or_zero(F.size("vector") + 1)).first()[0]
     n_blocks = max(fewest, math.ceil(n_components / block_components))
@@ -101,51 +110,67 @@ class _ApproximationFile:
             return (vectors @ query).tolist()
         return [min(max(score, _LOWEST), _HIGHEST) for score in vectors.astype(object) @ query.astype(object)]
 
-    def _best(self, query_id: int, query: np.ndarray, least: np.ndarray, most: np.ndarray, k: int) -> list[tuple]:
-        """The k best pairs of negated score and id, given each vector's ``least`` and ``most`` possible score."""
-        is_other = self._ids != query_id
-        assured = np.partition(least[is_other], -k)[-k] if is_other.sum() >= k else -math.inf
-        unread = np.flatnonzero(is_other & (most >= assured))
-        unread, best, step = unread[np.argsort(-most[unread], kind="stable")], [], k
+    def _offer(self, best: _Best, k: int, own_id: int, query: np.ndarray, least: np.ndarray, most: np.ndarray) -> None:
+        """Let this file's vectors into ``best``, given the ``least`` and ``most`` that each can score."""
+        unread = np.flatnonzero(most >= (-float(best[-1][0]) if len(best) == k else -math.inf))
+        unread = unread[self._ids[unread] != own_id]
+        if len(unread) > k:
+            unread = unread[most[unread] >= np.partition(least[unread], -k)[-k]]
+        unread, step = unread[np.argsort(-most[unread], kind="stable")], k
         while len(unread) and (len(best) < k or (-float(most[unread[0]]), self._ids[unread[0]]) < best[-1]):
             rows, unread, step = unread[:step], unread[step:], 2 * step
             read = zip((-score for score in self._exact_scores(query, rows)), self._ids[rows].tolist())
-            best = sorted([*best, *read])[:k]
-        return best
+            best[:] = sorted([*best, *read])[:k]
 
-    def search(self, queries: pa.StructArray, k: int) -> Iterator[tuple[int, int, int]]:
+    def search(self, queries: pa.Table, bests: list[_Best], k: int) -> None:
+        """Improve each query's entry in ``bests``."""
         step = max(1, _BOUNDS_AT_ONCE // max(len(self._ids), self._width))
         for first in range(0, len(queries), step):
-            ids, vectors = queries[first : first + step].flatten()
+            ids, vectors = queries[first : first + step].columns
             matrix = np.zeros((len(ids), self._width), np.int64)
-            for padded, vector in zip(matrix, vectors.to_numpy(zero_copy_only=False)):
+            for padded, vector in zip(matrix, vectors.to_numpy()):
                 padded[: len(vector)] = vector[: self._width]
             centre, radius = matrix.astype(float) @ self._centres, abs(matrix.astype(float)) @ self._radii
             least = np.ceil(centre - radius).clip(_LOWEST, _HIGHEST)
             most = np.floor(centre + radius).clip(_LOWEST, _HIGHEST)
-            for query_id, *query in zip(ids.to_pylist(), matrix, least, most):
-                yield from ((query_id, vec_id, -negated) for negated, vec_id in self._best(query_id, *query, k))
+            for best, *query in zip(bests[first : first + step], ids.to_pylist(), matrix, least, most):
+                self._offer(best, k, *query)
+
+
+def _scan_files(queries: Broadcast[pa.Table], k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query's k best among all files of a task."""
+    ids = queries.value["vec_id"].to_pylist()
+    bests: list[_Best] = [[] for _ in ids]
+    for batch in batches:
+        for file in batch.to_struct_array():
+            _ApproximationFile(file.as_py()).search(queries.value, bests, k)
+    hits = [(query_id, vec_id, -negated) for query_id, best in zip(ids, bests) for negated, vec_id in best]
+    yield pa.record_batch(list(np.array(hits, np.int64).reshape(-1, 3).T), names=["query_id", "vec_id", "score"])
 
 
-def top_k(index: Index, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _answer_block(index: Index, block: DataFrame, k: int) -> DataFrame:
+    """The stored results of one block of queries. Its broadcast and its shuffle are freed before the next starts."""
+    queries = block.sparkSession.sparkContext.broadcast(block.select("vec_id", "vector").toArrow().combine_chunks())
+    hits = index.files.mapInArrow(partial(_scan_files, queries, k), "query_id long, vec_id long, score long")
+    answers = checkpoint_and_release(_ranked(hits, k))
+    queries.destroy()
+    return answers
+
+
+def top_k(index: Index, queries: DataFrame, k: int, block_components: int = QUERY_COMPONENTS) -> DataFrame:
     """For each row of ``queries``, the ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Vectors with the query's own id are no candidates. Ties go to the smaller id, and with fewer than ``k`` candidates
     all are returned. A shorter vector counts as filled with zeros, and a score stops at the ends of a long. Repeated
-    queries count once, and different queries under one id share one ranking.
+    queries count once, and different queries under one id share one ranking. Other columns are ignored, and without
+    queries or vectors there are no rows.
     """
-
-    def search_tile(files: pa.Table, block: pa.Table) -> pa.Table:
-        asked = pc.list_flatten(block["queries"]).combine_chunks()
-        hits = [hit for file in files.to_pylist() for hit in _ApproximationFile(file).search(asked, k)]
-        return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), names=["query_id", "vec_id", "score"])
-
-    dealt, n_query_blocks = _in_blocks(queries, block_components // 4, 1, None)
-    in_block = F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    asked = dealt.groupBy(F.col("block").alias("query_block")).agg(in_block)
-    tile = ["block", "query_block"]
-    files = index.files.withColumn("query_block", each_below(F.lit(n_query_blocks))).groupBy(tile)
-    tiles = files.cogroup(asked.withColumn("block", each_below(F.lit(index.n_blocks))).groupBy(tile))
-    hits = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    with work_folder(queries.sparkSession) as folder:
+        dealt, n_blocks = _in_blocks(queries, block_components, 1, folder)
+        answers = [_answer_block(index, dealt.where(F.col("block") == number), k) for number in range(n_blocks)]
+    return _ranked(stacked(*answers), k)
