@@ -88,7 +88,8 @@ class Table:
         return f"{self.folder}/_versions"
 
     @property
-    def _data(self) -> str:
+    def location(self) -> str:
+        """The folder below which the files of all versions lie."""
         return f"{self.folder}/_data"
 
     def version(self, number: int) -> Version:
@@ -115,7 +116,7 @@ class Table:
         version = version or self.published()
         reader = self.spark.read.schema(version.schema).format(version.file_format)
         paths = [files.literal(path) for path in self._absolute(version.folders)]
-        return reader.option("basePath", self._data).load(paths).select(*version.columns)
+        return reader.option("basePath", self.location).load(paths).select(*version.columns)
 
     def stage(
         self,
@@ -134,7 +135,7 @@ class Table:
         ``check`` gets the metrics of the written rows and raises to refuse them. See ``write_rows`` for the layout.
         """
         previous = self.current()
-        with files.new_folder(self.spark, self._data, "write=w") as folder:
+        with files.new_folder(self.spark, self.location, "write=w") as folder:
             target = folder if chunked else f"{folder}/{CHUNK}=0"
             measured = write_rows(rows, target, partition_by, cluster_by, file_format, metrics, chunked=chunked)
             if check:
@@ -225,8 +226,8 @@ class Table:
     def abandoned_folders(self) -> list[str]:
         """The writes that never became part of a version, such as those of a killed run or of one still running."""
         committed = {name for used in self._folders_by_version() for folder in used for name in folder.split("/")}
-        writes = files.list_names(self.spark, self._data, "write=")
-        return [f"{self._data}/{name}" for name in writes if name not in committed]
+        writes = files.list_names(self.spark, self.location, "write=")
+        return [f"{self.location}/{name}" for name in writes if name not in committed]
 
     def _folders_by_version(self) -> list[set[str]]:
         return [set(self.version(number).folders) for number in range(1, self.published().number + 1)]
@@ -237,7 +238,7 @@ class Table:
             values[version.partition_by] = list(map(catalog.partition_value, folders))
         if version.chunked:
             schema, values[CHUNK] = f"{schema}, {CHUNK} int", [str(number) for number in range(len(folders))]
-        location = self._data if values else folders[0]
+        location = self.location if values else folders[0]
         catalog.drop(self.spark, name)
         catalog.create_table(self.spark, name, schema, location, list(values), version.file_format, version.properties)
         if values:
