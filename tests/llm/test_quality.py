@@ -6,10 +6,11 @@ from itertools import pairwise
 import pytest
 
 from tests.building import frame
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import LIKE_A_CLUSTER, assert_rows, rows_of, session_settings, shuffle_sizes
 from tests.llm.corpora import prose, read_rows, texts_frame, words_of
 from vitrine.llm import plans, quality
 from vitrine.llm.tables import read_table
+from vitrine.operators import skew
 
 
 def base_measures(text):
@@ -54,3 +55,13 @@ def test_without_trusted_documents_only_the_base_rules_decide(spark):
     docs = texts_frame(spark, enumerate([prose(0, 49), prose(0, 50), half_repeated, half_repeated.rpartition(" ")[0]]))
     judged = quality.judge_quality(docs, quality.fit_log_ratios(docs, frame(spark, [], "doc_id bigint")))
     assert_rows(judged.select("doc_id", "log_ratio", "kept"), [(n, 0, n in (1, 2)) for n in range(4)])
+
+
+def test_only_trusted_texts_are_shuffled_when_their_ids_fit_no_broadcast(spark, tmp_path, monkeypatch):
+    texts = [prose(n, 200) for n in range(1000)]
+    docs = texts_frame(spark, enumerate(texts))
+    monkeypatch.setattr(skew, "fits_broadcast", lambda *_: False)
+    with session_settings(spark, LIKE_A_CLUSTER):
+        found = quality._trusted_documents(docs, frame(spark, [(3,), (3,), (7,), (None,)], "doc_id int"), str(tmp_path))
+        assert 0 < sum(map(sum, shuffle_sizes(found))) < sum(map(len, texts)) / 100
+        assert_rows(found, [(3, texts[3]), (7, texts[7])])

@@ -1,7 +1,7 @@
 """Keeping the documents that look like trusted ones.
 
-Tokens and pairs of tokens are hashed into a fixed number of buckets. One pass over the corpus counts them for two
-multinomials, that of the trusted documents and that of all documents. A second pass gives each document the mean
+Tokens and pairs of tokens are hashed into a fixed number of buckets, and counted where they are read for two
+multinomials, that of the trusted documents and that of all documents. A last pass gives each document the mean
 log-likelihood ratio of its features, and holds it against a fixed threshold.
 """
 
@@ -29,7 +29,9 @@ from vitrine.llm.hashing import (
     translate,
     within_rows,
 )
-from vitrine.llm.tables import attach
+from vitrine.operators.key_filter import key_filter
+from vitrine.operators.skew import broadcast_if_small
+from vitrine.sources.scratch import materialize, work_folder
 
 # The model has this many numbers, whatever the size of the corpus.
 N_BUCKETS = 2**16
@@ -58,14 +60,26 @@ def _features(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros((2, N_BUCKETS), np.int64)
+    counts = np.zeros(N_BUCKETS, np.int64)
     for batch in regroup(batches, SLICE_BYTES):
-        rows, buckets = _features(Ragged.of_texts(batch["text"]))
-        is_trusted = batch["is_trusted"].is_valid().to_numpy(zero_copy_only=False)
-        raw += np.bincount(buckets, minlength=N_BUCKETS)
-        target += np.bincount(buckets[is_trusted[rows]], minlength=N_BUCKETS)
-    used = np.flatnonzero(raw)
-    yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
+        _, buckets = _features(Ragged.of_texts(batch["text"]))
+        counts += np.bincount(buckets, minlength=N_BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"bucket": used, "n": counts[used]})
+
+
+def _multinomial(docs: DataFrame) -> np.ndarray:
+    """How many features of the documents fall in each bucket."""
+    partial_counts = docs.select("text").mapInArrow(_count_features, "bucket long, n long")
+    buckets, counts = partial_counts.groupBy("bucket").sum("n").toArrow().columns
+    return np.bincount(buckets.to_numpy(), counts.to_numpy(), N_BUCKETS)
+
+
+def _trusted_documents(docs: DataFrame, trusted: DataFrame, folder: str) -> DataFrame:
+    """If the ids are too many to broadcast, a Bloom filter of them keeps the other texts out of the join's shuffle."""
+    ids = materialize(trusted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct(), folder)
+    candidates = key_filter(ids, "doc_id")(docs.select("doc_id", "text"))
+    return candidates.join(broadcast_if_small(ids), "doc_id", "semi")
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -74,11 +88,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     Both multinomials are smoothed towards the uniform one by the same weight, that of one trusted feature per bucket,
     so a rare feature says little either way. Without any trusted text, all ratios are 0. Null ids are never trusted.
     """
-    ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
-    marked = attach(docs.select("doc_id", "text"), {"doc_id": F.col("doc_id")}, ids)
-    partial_counts = marked.drop("doc_id").mapInArrow(_count_features, "bucket long, raw long, target long")
-    bucket, *counts = partial_counts.groupBy("bucket").sum("raw", "target").toArrow().columns
-    raw, target = (np.bincount(bucket.to_numpy(), column.to_numpy(), N_BUCKETS) for column in counts)
+    with work_folder(docs.sparkSession) as folder:
+        raw, target = _multinomial(docs), _multinomial(_trusted_documents(docs, trusted, folder))
     return np.log1p(target) - np.log1p(raw * target.sum() / max(raw.sum(), 1))
 
 
