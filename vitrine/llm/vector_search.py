@@ -34,7 +34,7 @@ BLOCK_COMPONENTS = 2**20
 QUERY_COMPONENTS = 2**21
 
 _N_CELLS = 64
-_BOUNDS_AT_ONCE = 2**20
+_BOUNDS_AT_ONCE = 2**19
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 # A query's best pairs of negated score and id so far, in order.
@@ -110,12 +110,14 @@ class _ApproximationFile:
             return (vectors @ query).tolist()
         return [min(max(score, _LOWEST), _HIGHEST) for score in vectors.astype(object) @ query.astype(object)]
 
-    def _offer(self, best: _Best, k: int, own_id: int, query: np.ndarray, least: np.ndarray, most: np.ndarray) -> None:
-        """Let this file's vectors into ``best``, given the ``least`` and ``most`` that each can score."""
+    def _offer(self, best: _Best, k: int, own_id: int, query: np.ndarray, rough: np.ndarray, error: np.ndarray) -> None:
+        """Let this file's vectors into ``best``. Each one's score is within its ``error`` of its ``rough`` score."""
+        most = np.floor(rough + error).clip(_LOWEST, _HIGHEST)
         unread = np.flatnonzero(most >= (-float(best[-1][0]) if len(best) == k else -math.inf))
         unread = unread[self._ids[unread] != own_id]
         if len(unread) > k:
-            unread = unread[most[unread] >= np.partition(least[unread], -k)[-k]]
+            least = np.ceil(rough[unread] - error[unread]).clip(_LOWEST, _HIGHEST)
+            unread = unread[most[unread] >= np.partition(least, -k)[-k]]
         unread, step = unread[np.argsort(-most[unread], kind="stable")], k
         while len(unread) and (len(best) < k or (-float(most[unread[0]]), self._ids[unread[0]]) < best[-1]):
             rows, unread, step = unread[:step], unread[step:], 2 * step
@@ -125,15 +127,15 @@ class _ApproximationFile:
     def search(self, queries: pa.Table, bests: list[_Best], k: int) -> None:
         """Improve each query's entry in ``bests``."""
         step = max(1, _BOUNDS_AT_ONCE // max(len(self._ids), self._width))
+        rough, error = np.empty((2, step, len(self._ids)))
         for first in range(0, len(queries), step):
             ids, vectors = queries[first : first + step].columns
             matrix = np.zeros((len(ids), self._width), np.int64)
             for padded, vector in zip(matrix, vectors.to_numpy()):
                 padded[: len(vector)] = vector[: self._width]
-            centre, radius = matrix.astype(float) @ self._centres, abs(matrix.astype(float)) @ self._radii
-            least = np.ceil(centre - radius).clip(_LOWEST, _HIGHEST)
-            most = np.floor(centre + radius).clip(_LOWEST, _HIGHEST)
-            for best, *query in zip(bests[first : first + step], ids.to_pylist(), matrix, least, most):
+            np.matmul(matrix.astype(float), self._centres, out=rough[: len(ids)])
+            np.matmul(abs(matrix.astype(float)), self._radii, out=error[: len(ids)])
+            for best, *query in zip(bests[first : first + step], ids.to_pylist(), matrix, rough, error):
                 self._offer(best, k, *query)
 
 
