@@ -34,7 +34,7 @@ def test_odd_documents_meet_their_capped_targets(spark, odd_dir):
     assert_rows(mix.select("doc_id", "size", "source_size", "target"), expected)
     assert mix.where("taken <> copies * size OR copies NOT BETWEEN 0 AND 3").isEmpty()
     for source, taken, largest in rows_of(mix.groupBy("source").agg(F.sum("taken"), F.max("size"))):
-        assert abs(taken - targets[source]) <= largest
+        assert abs(taken - targets[source]) <= largest / 2
 
 
 def test_a_deep_tree_keeps_each_total_and_gives_all_sizes_the_same_chance(spark):
@@ -62,3 +62,15 @@ def test_many_sources_are_ranked_across_partitions(spark):
     sources = frame(spark, [(name,) for name in reversed(names)], "source string")
     with session_settings(spark, LIKE_A_CLUSTER):
         assert_rows(mixing.cycling_weights([1, 2, 3])(sources), zip(names, cycle([1.0, 2.0, 3.0])))
+
+
+def test_a_row_that_fills_half_of_the_table_does_not_pull_its_source_off_target(spark):
+    rows = [(None, "same two", "hot")] * 10_000 + [(n, "other words", ("hot", "cold")[n > 9]) for n in range(10_000)]
+    docs = frame(spark, rows, SOURCED).withColumns({"copy_no": F.lit("clash"), "n_extra": F.lit("clash")})
+    plan = mixing.plan_mix(docs, mixing.fixed_weights({"hot": 3, "cold": 1}))
+    by_row = mixing.plan_by_row(plan).groupBy("source").agg(F.count("*"), F.sum("taken"), F.max("copies"))
+    assert_rows(by_row, [("hot", 10_010, 30_000, 2), ("cold", 9_990, 10_000, 1)])
+    mixed = mixing.apply_mix(docs, plan)
+    counted = mixed.groupBy("source", "n_extra").agg(F.count("*"), F.max("copy_no"))
+    assert_rows(counted, [("hot", "clash", 15_000, 1), ("cold", "clash", 5_000, 0)])
+    assert not re.search("Python|Arrow|Pandas", physical_plan(mixed))

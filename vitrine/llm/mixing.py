@@ -17,14 +17,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import DOCUMENT_KEY, attach, document_key, each_below, named, or_empty
+from vitrine.llm.tables import DOCUMENT_KEY, attach, document_key, each_below, named, one_of, or_empty, shuffle_width
 from vitrine.operators.frames import stacked, sum_or_zero
-from vitrine.operators.skew import join_lookup
+from vitrine.operators.skew import broadcast_if_small, join_lookup
 from vitrine.sources.scratch import materialize, work_folder
 
 MAX_COPIES = 3
 HEAT_SIZE = 64
 
+_REPEATS_AT_ONCE = 4096
+
 # Adds a ``weight`` to a table with a row for each ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -83,9 +85,9 @@ def _duel(heat: Column, challenger: Column, seed: int) -> Column:
 
 
 def _rounded_up(rated: DataFrame, most_documents: int, heat_size: int, seed: int, folder: str) -> DataFrame:
-    """The keys of the documents that get a copy beyond the whole part of their ``rate``."""
-    lot, room = F.xxhash64("variant", F.lit(seed)), (F.col("size") * F.col("n_rows")).cast("double")
-    entrant = F.struct(lot, *DOCUMENT_KEY, room, room * (F.col("rate") % 1)).cast(_ENTRANT)
+    """The keys of the documents that get a copy beyond the whole part of those ``due``."""
+    lot, room = F.xxhash64("variant", F.lit(seed)), F.col("size").cast("double")
+    entrant = F.struct(lot, *DOCUMENT_KEY, room, room * (F.col("due") % 1)).cast(_ENTRANT)
     first_heat = F.pmod(lot, F.ceil(F.col("n_documents") / heat_size))
     entrants = rated.select("source_key", *named(heat=first_heat, open=entrant)).where("open.mass > 0")
 
@@ -114,10 +116,11 @@ def plan_mix(
 
     The sources share ``scale`` times all words by weight. A document's row also has its ``size`` in words, its
     ``source_size``, its source's ``target``, and the words ``taken``. The last residual of a source is rounded to the
-    nearer side, so its words taken miss its target by at most half of one document.
+    nearer side, so its words taken miss its target by at most half of one text.
 
     A null source is a source, and a null text has size 0. Rows that agree in id, text and source are one document of
-    ``n_rows`` rows, each of which gets that many copies. Other columns are ignored.
+    ``n_rows`` rows. Each of them gets that many copies and ``n_extra`` of them one more, so the bound holds however
+    often a row is repeated; ``taken`` covers them all. Other columns are ignored.
     """
     size = F.regexp_count(or_empty("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     sized = docs.select("doc_id", "source", *named(**document_key("source"), size=size))
@@ -132,14 +135,38 @@ def plan_mix(
         target = _target(sources, scale * n_words, max_copies).alias("target")
         targets = sources.select(source_key, "source_size", "n_documents", target)
         rated = join_lookup(documents.select("*", source_key), targets, "source_key", "inner", spread_by="variant")
-        rated = rated.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
+        rated = rated.withColumn("due", F.zeroifnull(F.try_divide("target", "source_size")) * F.col("n_rows"))
         extra = _rounded_up(rated, most_documents, heat_size, seed, folder).withColumn("extra", F.lit(1))
-        copies = (F.floor("rate") + F.zeroifnull("extra")).cast("int")
-        columns = [*documents.columns, "source_size", "target", *named(copies=copies, taken=copies * F.col("size"))]
-        return materialize(rated.join(extra, DOCUMENT_KEY, "left").select(*columns))
+        total, n_rows = F.floor("due") + F.zeroifnull("extra"), F.col("n_rows")
+        shares = named(copies=F.floor(total / n_rows).cast("int"), n_extra=total % n_rows, taken=total * F.col("size"))
+        rounded = rated.join(extra, DOCUMENT_KEY, "left")
+        return materialize(rounded.select(*documents.columns, "source_size", "target", *shares))
+
+
+def _repeated(documents: DataFrame, times: str) -> DataFrame:
+    """Each document ``times`` times, numbered from 0 in ``row_no``. Many repeats of one are made by many tasks."""
+    lots = documents.withColumn("row_no", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(_REPEATS_AT_ONCE))))
+    numbers = F.sequence("row_no", F.least(times, F.col("row_no") + _REPEATS_AT_ONCE) - 1)
+    return lots.repartition(shuffle_width(lots), "variant", "row_no").withColumn("row_no", F.explode(numbers))
+
+
+def plan_by_row(plan: DataFrame) -> DataFrame:
+    """The plan with a row for each input row, whose ``copies`` and words ``taken`` are its own."""
+    copies = F.col("copies") + (F.col("row_no") < F.col("n_extra")).cast("int")
+    rows = _repeated(plan, "n_rows").withColumns({"copies": copies, "taken": copies * F.col("size")})
+    return rows.drop("n_rows", "n_extra", "row_no")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row as often as the plan takes it, numbered from 0 in ``copy_no``, which replaces a column of that name."""
-    planned = attach(docs, document_key("source"), plan.select(*DOCUMENT_KEY, F.col("copies").alias("copy_no")))
-    return planned.where("copy_no > 0").withColumn("copy_no", each_below(F.col("copy_no")))
+    """Each row as often as the plan takes it, numbered from 0 in ``copy_no``, which replaces a column of that name.
+
+    The ``n_extra`` copies of a repeated document are all made from one of its rows.
+    """
+    key = document_key("source")
+    planned = attach(docs, key, plan.select(*key, F.col("copies").alias("copy_no")))
+    mixed = planned.where("copy_no > 0").withColumn("copy_no", each_below(F.col("copy_no")))
+    uneven = plan.where("n_extra > 0").select(*key, "copies", "n_extra")
+    if uneven.isEmpty():
+        return mixed
+    rows = docs.drop("copy_no").select(*named(row=F.struct("*"), **key)).join(broadcast_if_small(uneven), DOCUMENT_KEY)
+    return mixed.union(_repeated(rows.groupBy(*uneven.columns).agg(one_of("row")), "n_extra").select("row.*", "copies"))

@@ -13,7 +13,7 @@ from vitrine.llm.bpe_vocabulary import Vocabulary
 from vitrine.llm.line_dedup import remove_repeated_lines
 from vitrine.llm.style_tree import extract_main_text
 from vitrine.llm.suffix_dedup import remove_repeated_passages
-from vitrine.llm.tables import each_below, or_empty, read_table, spread
+from vitrine.llm.tables import or_empty, read_table, spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -111,8 +111,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, when the sources weigh 1, 2 and 3 in turn."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), mixing.cycling_weights(SOURCE_WEIGHTS))
-    rows = plan.withColumn("row_no", each_below(F.col("n_rows")))
-    return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return mixing.plan_by_row(plan).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def one_of(rows: str) -> Column:
+    """An aggregate that picks one of a group's structs, the same in every run."""
+    return F.min_by(rows, F.xxhash64(F.to_json(rows))).alias(rows)
+
+
 def attach(rows: DataFrame, key: Mapping[str, Column], results: DataFrame) -> DataFrame:
     """Add to each row the columns of the result with its key, or nulls. They replace columns of the same name.
 
