@@ -109,6 +109,18 @@ def test_an_oversized_payload_is_judged_like_any_other(spark):
     assert_rows(field_completeness(*inputs).select("field_name", "n_filled"), [("n", 1), ("note", 1)])
 
 
+def test_very_long_names_and_very_deep_values_are_judged_like_any_other(spark):
+    name, deep = "x" * 50_001, '[{"a":' * 20_000 + "1" + "}]" * 20_000
+    broken = deep.replace("1", "1,")
+    payloads = [f'{{"{name}": 1, "n": 10}}', f'{{"n": {deep}}}', f'{{"n": {{"{name}": 1}}}}', f'{{"n": {broken}}}']
+    inputs = product_with(spark, json.dumps({"properties": {"n": {"type": "integer", "maximum": 9}}}), *payloads)
+    expected = [(0, "p", "n", "maximum"), (1, "p", "n", "type"), (2, "p", "n", "type"), (3, "p", "", "json")]
+    assert_rows(record_violations(*inputs), expected)
+    drift = [(name, "integer"), ("n", "array"), ("n", "object")]
+    assert_rows(schema_drift(*inputs).select("field_name", "found_type"), drift)
+    assert_rows(field_completeness(*inputs).select("field_name", "n_records", "n_filled"), [("n", 3, 3)])
+
+
 def test_leap_seconds_repeated_keys_and_lists_of_types(spark):
     contract = """{"required": ["gone"], "required": ["at"], "properties": {
         "at": {"type": "integer"},

@@ -12,7 +12,7 @@ from tests.comparing import assert_rows, rows_of
 from vitrine.errors import InvalidState
 from vitrine.functions import formats, utc
 from vitrine.functions.csv_lines import csv_fields
-from vitrine.functions.json_objects import json_text, json_type, object_fields, parse_tagged, untagged
+from vitrine.functions.json_objects import json_text, json_type, object_fields, parse_tagged, unlimited_fields, untagged
 from vitrine.functions.states import require_state_code, state_code
 
 
@@ -60,18 +60,20 @@ def fields_by_hand(text):
     return tuple((name, JSON_TYPES.get(type(item)), item if isinstance(item, str) else None) for name, item in value)
 
 
-def test_json_fields_of_whole_cut_and_damaged_objects(spark):
+@pytest.mark.parametrize("entries", [lambda text: F.map_entries(object_fields(parse_tagged(text))), unlimited_fields])
+def test_json_fields_of_whole_cut_and_damaged_objects(spark, entries):
     whole = r'{"s":"7","":7,"f":7.0,"e":1e2,"q\"":"a\\","u":"é\n","t":"true","b":true,"n":null,"l":["]"],"o":{"a":{}}}'
     texts = [whole[:cut] for cut in range(len(whole) + 1)] + [whole[:at] + whole[at + 1 :] for at in range(len(whole))]
     texts += [whole + tail for tail in (" ", "x", "]", ",", ",{}", ',{"end":0}]', '"')]
     texts += ["[]", f"[{whole}]", "null", "7", '"s"', "{'a':1}", '{"a":NaN}', '{"a":1e999}', '{"a":' + "9" * 50 + "}"]
+    texts += [" {}", '{"a"\n: [{"b" :"}"},[]], "c":":"}', '{"a":["b":1]}', '{"a":"b":1}', '{"a":[}]}', '{"a":["\\x"]}']
 
     def fields(text):
         def described(entry):
             kind = json_type(entry.value)
             return F.struct(untagged(entry.key), kind, F.when(kind == "string", json_text(entry.value)))
 
-        return F.transform(F.map_entries(object_fields(parse_tagged(text))), described)
+        return F.transform(entries(text), described)
 
     assert applied(spark, fields, texts) == {text: fields_by_hand(text) for text in texts}
 

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from vitrine.contracts.rules import allowed_types, field_rules, is_text_keyword, keyword, parsed_contracts
 from vitrine.functions.formats import breaks_format, try_java_pattern
-from vitrine.functions.json_objects import json_text, json_type, object_fields, parse_tagged, tagged, untagged
+from vitrine.functions.json_objects import (
+    json_text,
+    json_type,
+    object_fields,
+    parse_tagged,
+    tagged,
+    unlimited_fields,
+    untagged,
+)
 from vitrine.operators.frames import computed_once, stacked, sum_or_zero
 from vitrine.operators.skew import broadcast_if_small
 
@@ -25,23 +33,24 @@ def _contracts_of(catalog: DataFrame) -> DataFrame:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Replace the payload with ``fields``, a tagged map that is null if the payload is no JSON object."""
+    """Replace the payload with ``fields``, a list of tagged entries that is null if the payload is no JSON object."""
     parsed = records.withColumn("parsed", computed_once(parse_tagged(F.col("payload"))))
-    return parsed.withColumn("fields", object_fields(F.col("parsed"))).drop("payload", "parsed")
+    fields = F.coalesce(F.map_entries(object_fields(F.col("parsed"))), unlimited_fields(F.col("payload")))
+    return parsed.withColumn("fields", computed_once(fields)).drop("payload", "parsed")
 
 
 def _described(fields: DataFrame) -> DataFrame:
-    """Add ``field_name`` and ``found_type`` to rows that hold one entry (key, value) of a tagged map."""
+    """Add ``field_name`` and ``found_type`` to rows that hold one tagged entry (key, value)."""
     return fields.withColumns({"field_name": untagged(F.col("key")), "found_type": json_type(F.col("value"))})
 
 
 def _fields_to_judge(records: DataFrame, contracts: DataFrame) -> DataFrame:
     """A row for each field that a record has or must have. A record without any keeps one row with a null name."""
     terms = contracts.select("product", "allows_extra", F.transform("required", tagged).alias("required"))
-    present = F.map_keys("fields")
+    present = F.col("fields.key")
     names = F.concat(present, F.array_except("required", present))
     # The zip pads the shorter list, which gives the absent fields a null value.
-    entries = F.arrays_zip(names.alias("key"), F.map_values("fields").alias("value"))
+    entries = F.arrays_zip(names.alias("key"), F.col("fields.value").alias("value"))
     fields = _with_fields(records.join(terms, "product")).select(
         "record_id", *terms.columns, F.isnotnull("fields").alias("is_object"), F.inline_outer(entries)
     )
@@ -108,7 +117,7 @@ def record_violations(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fields that products publish undeclared or with another type: how often, since and until when."""
-    found = _described(_with_fields(records).select("record_id", "product", "published_at", F.explode("fields")))
+    found = _described(_with_fields(records).select("record_id", "product", "published_at", F.inline("fields")))
     rules = field_rules(_contracts_of(catalog))
     declared = rules.select("product", "field_name", F.col("field_type").alias("declared_type"))
     declared = declared.withColumn("allowed_types", allowed_types("declared_type"))
@@ -130,7 +139,7 @@ def field_completeness(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Records are counted by the names that they fill, so a record is shuffled once rather than once per field.
     """
-    filled = F.map_keys(F.map_filter("fields", lambda _, value: value.isNotNull()))
+    filled = F.filter("fields", lambda entry: entry["value"].isNotNull())["key"]
     shapes = (
         _with_fields(records)
         .where(F.isnotnull("fields"))

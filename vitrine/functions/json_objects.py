@@ -7,6 +7,8 @@ gets a one-letter tag before parsing, and an untagged end marker, which no input
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,21 +18,74 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_N
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _TAG = "s"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NEXT_NAME = rf'(?s)\G((?:[^"]++|{_STRING}(?!\s*+:))*+)({_STRING})'
+_BRACKET_AND_WHAT_FOLLOWS = rf'(?s)[\[\]{{}}](?:{_STRING}|[^"\[\]{{}}]++)*+'
+
+
+def _with_tags(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1')
+
+
+def _parse_with_marker(text: Column, element_type: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":0}]')), f"array<{element_type}>", _STRICT)
+
 
 def parse_tagged(text: Column) -> Column:
     """The costly step, whose result ``object_fields`` reads twice."""
-    marked = F.concat(F.lit("["), F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1'), F.lit(',{"end":0}]'))
-    return F.from_json(marked, "array<map<string,string>>", _STRICT)
+    return _parse_with_marker(_with_tags(text), "map<string,string>")
 
 
 def object_fields(parsed: Column) -> Column:
     """A map of the fields of one complete JSON object; null if the text was anything else.
 
-    Read the entries with ``untagged``, ``json_type`` and ``json_text``. A repeated name gives several.
+    Read the entries with ``untagged``, ``json_type`` and ``json_text``. A repeated name gives several. An object with
+    a name of 50,000 characters or over 1,000 levels needs ``unlimited_fields``.
     """
     return F.when(F.map_contains_key(F.get(parsed, 1), "end"), F.get(parsed, 0))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _top_level(pieces: Column) -> Column:
+    """An object's text with its lists and objects emptied, from its numbered pieces, each led by a bracket.
+
+    A bracket's depth follows from its number among all brackets and its rank among the opening or the closing ones.
+    """
+    opening = F.filter(pieces, lambda piece: piece["text"].rlike(r"\A[\[{]"))
+    closing = F.filter(pieces, lambda piece: piece["text"].rlike(r"\A[\]}]"))
+    entering = F.filter(opening, lambda piece, rank: piece["number"] == 2 * rank - 1)
+    leaving = F.filter(closing, lambda piece, rank: piece["number"] <= 2 * rank + 2)
+    emptied = F.transform(entering, lambda piece: piece.withField("text", F.left(piece["text"], F.lit(1))))
+    return F.array_join(F.sort_array(F.concat(F.slice(pieces, 1, 1), emptied, leaving))["text"], "")
+
+
+def _paired(values: Column) -> Column:
+    keys = F.filter(values, lambda _, at: at % 2 == 0)
+    return F.transform(keys, lambda key, at: F.struct(key.alias("key"), values[2 * at + 1].alias("value")))
+
+
+def unlimited_fields(text: Column) -> Column:
+    """The entries of ``object_fields`` for names of any length and values of any depth. Slower, so try that first.
+
+    The parser limits names but not strings, so each name is made a value. It limits the depth that it copies but not
+    the depth that it skips, so the text is checked by skipping, and then read with its lists and objects emptied.
+    """
+
+    def read(nameless: Column) -> Column:
+        checked = _parse_with_marker(nameless, "struct<end:int>")
+        is_object = nameless.rlike(r"\A\s*+\{") & F.get(checked, 1)["end"].isNotNull()
+        pieces = F.regexp_extract_all(nameless, F.lit(_BRACKET_AND_WHAT_FOLLOWS), 0)
+        numbered = F.transform(pieces, lambda piece, at: F.struct(at.alias("number"), piece.alias("text")))
+        values = F.map_values(F.from_json(_given(numbered, _top_level), "map<string,string>", _STRICT))
+        return F.when(is_object, _given(values, _paired))
+
+    return _given(F.regexp_replace(_with_tags(text), _UP_TO_NEXT_NAME, '$1"":$2,""'), read)
+
+
 def tagged(name: Column) -> Column:
     return F.concat(F.lit(_TAG), name)
 
