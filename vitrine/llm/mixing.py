@@ -17,7 +17,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import DOCUMENT_KEY, attach, document_key, each_below, named, one_of, or_empty, shuffle_width
+from vitrine.llm.tables import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    each_below,
+    named,
+    one_row_each,
+    or_empty,
+    shuffle_width,
+)
 from vitrine.operators.frames import stacked, sum_or_zero
 from vitrine.operators.skew import broadcast_if_small, join_lookup
 from vitrine.sources.scratch import materialize, work_folder
@@ -169,4 +178,4 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     if uneven.isEmpty():
         return mixed
     rows = docs.drop("copy_no").select(*named(row=F.struct("*"), **key)).join(broadcast_if_small(uneven), DOCUMENT_KEY)
-    return mixed.union(_repeated(rows.groupBy(*uneven.columns).agg(one_of("row")), "n_extra").select("row.*", "copies"))
+    return mixed.union(_repeated(one_row_each(rows), "n_extra").select("row.*", "copies"))

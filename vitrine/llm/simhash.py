@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from vitrine.llm.batches import as_bytes, sliced_udf
-from vitrine.llm.tables import DOCUMENT_KEY, document_key, named, one_of
+from vitrine.llm.tables import DOCUMENT_KEY, document_key, named, one_row_each
 from vitrine.llm.vantage_trees import SHARD_SIZE, near_links
 from vitrine.operators.components import connected_components
 from vitrine.operators.skew import broadcast_if_small, join_lookup
@@ -82,4 +82,4 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     kept = rows.where("n_rows = 1").select("row.*")
     if not n_repeated:
         return kept
-    return kept.union(rows.where("n_rows > 1").groupBy(*DOCUMENT_KEY).agg(one_of("row")).select("row.*"))
+    return kept.union(one_row_each(rows.where("n_rows > 1")).select("row.*"))

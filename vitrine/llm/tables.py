@@ -57,9 +57,13 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def one_of(rows: str) -> Column:
-    """An aggregate that picks one of a group's structs, the same in every run."""
-    return F.min_by(rows, F.xxhash64(F.to_json(rows))).alias(rows)
+def one_row_each(rows: DataFrame) -> DataFrame:
+    """Of the structs in ``row`` that agree in all other columns, one, which is the same in every run.
+
+    Grouping by a struct gives the aggregate its own shuffle, so Spark may split a hot key in the join before it.
+    """
+    rest, chosen = F.struct(*rows.drop("row").columns), F.min_by("row", F.xxhash64(F.to_json("row")))
+    return rows.groupBy(rest.alias("rest")).agg(chosen.alias("row")).select("rest.*", "row")
 
 
 def attach(rows: DataFrame, key: Mapping[str, Column], results: DataFrame) -> DataFrame:
