@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import frame
 from tests.comparing import LIKE_A_CLUSTER, assert_rows, rows_of, session_settings, shuffle_sizes
-from tests.llm.corpora import prose, read_rows, texts_frame, words_of
+from tests.llm.corpora import LABELS, prose, read_rows, texts_frame, words_of, write_table
 from vitrine.llm import plans, quality
 from vitrine.llm.tables import read_table
 from vitrine.operators import skew
@@ -50,6 +50,14 @@ def test_held_out_labels_are_predicted(spark, test_data, size):
     assert share_kept[1] > 0.99 and share_kept[0] < 0.1
 
 
+def test_documents_labelled_as_toxic_are_not_trusted(spark, tmp_path):
+    # Upper-case syllables stand in for an abusive vocabulary.
+    docs = texts_frame(spark, [(n, prose(n, 200).upper() if n >= 30 else prose(n, 200)) for n in range(60)])
+    labels = [(n, 1, (0, None)[n % 2]) for n in range(25)] + [(n, 1, 1) for n in range(30, 55)]
+    write_table(tmp_path, "labels", labels, LABELS)
+    assert_rows(plans.judge_by_labels(docs, str(tmp_path)).select("doc_id", "kept"), [(n, n < 30) for n in range(60)])
+
+
 def test_without_trusted_documents_only_the_base_rules_decide(spark):
     half_repeated = f"{prose(1, 25)} x {prose(1, 25)} {prose(2, 49)}"
     docs = texts_frame(spark, enumerate([prose(0, 49), prose(0, 50), half_repeated, half_repeated.rpartition(" ")[0]]))

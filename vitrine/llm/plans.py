@@ -97,8 +97,8 @@ GROUP BY doc, doc_id
 
 
 def judge_by_labels(docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their quality verdicts, trusting all those whose labels say that they are good."""
-    trusted = read_table(docs.sparkSession, data_dir, "labels").where("quality = 1")
+    """The documents with their quality verdicts, trusting all those labelled as good and not as toxic."""
+    trusted = read_table(docs.sparkSession, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
     return quality.judge_quality(docs, quality.fit_log_ratios(docs, trusted))
 
 
