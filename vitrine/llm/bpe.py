@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import codecs
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from itertools import batched
 
@@ -135,16 +135,19 @@ class Decoder:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._bytes, self._separator = vocabulary.token_bytes(), vocabulary.separator
+        tokens, self._separator = vocabulary.token_bytes(), vocabulary.separator
+        # Entry ``n + 1`` is for token ``n``. Ids out of range are clipped to the empty entries at the ends.
+        entries = [self._separator + tokens[n] if n in tokens else b"" for n in range(-1, max(tokens) + 2)]
+        self._bytes = np.array(entries, object)
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
-        self._due = b""
+        self._is_at_start = True
 
-    def feed(self, ids: Iterable[int], is_last: bool = False) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray, is_last: bool = False) -> str:
         """The characters that this piece completes. After the last piece, the decoder is ready for another text."""
-        if data := self._separator.join(filter(None, map(self._bytes.get, ids))):
-            data, self._due = self._due + data, self._separator
-        if is_last:
-            self._due = b""
+        data = b"".join(self._bytes.take(np.asarray(ids, np.int64) + 1, mode="clip").tolist())
+        if data and self._is_at_start:
+            data, self._is_at_start = data.removeprefix(self._separator), False
+        self._is_at_start |= is_last
         return self._characters.decode(data, is_last)
 
 
@@ -170,7 +173,7 @@ class _Codec:
         return np.concatenate([self._encoder.feed(text[piece], is_last) for piece, is_last in _pieces(len(text))])
 
     def _text(self, ids: np.ndarray) -> str:
-        return "".join(self._decoder.feed(ids[piece].tolist(), is_last) for piece, is_last in _pieces(len(ids)))
+        return "".join(self._decoder.feed(ids[piece], is_last) for piece, is_last in _pieces(len(ids)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return pa.array(list(map(self._ids, as_strings(texts))), _IDS)

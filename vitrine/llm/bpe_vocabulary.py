@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Sequence
-from itertools import repeat
+from itertools import pairwise
 from pathlib import Path
 
 import regex
@@ -109,7 +109,9 @@ class Vocabulary:
         ids, alphabet, suffix = spec["model"]["vocab"], _byte_alphabet(), spec["model"].get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         self._byte_ids, self._last_byte_ids = [ids[c] for c in alphabet], [ids[c + suffix] for c in alphabet]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self._ranks_after: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks_after[ids[left]][ids[right]] = rank
         self._merged = [ids[left + right] for left, right in merges]
         self.lookahead = sufficient_lookahead(merges)
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -135,19 +137,19 @@ class Vocabulary:
 
     def merge(self, word: bytes, is_whole: bool) -> list[int]:
         """The tokens of a word's bytes: the pair of the lowest rank is merged, leftmost first, while there is one."""
-        tokens = list(map(self._byte_ids.__getitem__, word))
+        tokens = [self._byte_ids[byte] for byte in word]
         if is_whole:
             tokens[-1] = self._last_byte_ids[word[-1]]
-        rank_of, merged, never = self._ranks.get, self._merged, len(self._merged)
-        ranks = [*map(rank_of, zip(tokens, tokens[1:]), repeat(never)), never]
+        after, merged, never = self._ranks_after, self._merged, len(self._merged)
+        ranks = [after[left].get(right, never) for left, right in pairwise(tokens)] + [never]
         while (rank := min(ranks)) != never:
             at = ranks.index(rank)
             del tokens[at], ranks[at]
             tokens[at] = token = merged[rank]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], token), never)
+                ranks[at - 1] = after[tokens[at - 1]].get(token, never)
             if at + 1 < len(tokens):
-                ranks[at] = rank_of((token, tokens[at + 1]), never)
+                ranks[at] = after[token].get(tokens[at + 1], never)
         return tokens
 
     def token_bytes(self) -> dict[int, bytes]:
