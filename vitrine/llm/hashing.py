@@ -19,9 +19,12 @@ _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit values."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+    shifted = values >> 30
+    values = values ^ shifted
+    for mixer, shift in zip(_MIXERS, (27, 31)):
+        values *= mixer
+        values ^= np.right_shift(values, shift, out=shifted)
+    return values
 
 
 def octets(data: np.ndarray) -> np.ndarray:

@@ -16,6 +16,12 @@ CHARS_AT_ONCE = 2**16
 _CELLS_AT_ONCE = 2**22
 
 
+def _permutation_factors(count: int) -> np.ndarray:
+    """Each permutation multiplies by an odd number. These factors lead from one to the next, so they work in place."""
+    multipliers = (mix(np.arange(1, count + 1, dtype=np.uint64) * STEP) | 1).tolist()
+    return np.array([b * pow(a, -1, 2**32) % 2**32 for a, b in pairwise([1, *multipliers])], np.uint32)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Lines are similar if their sets of ``shingle_chars`` characters have a Jaccard index of at least ``threshold``.
@@ -46,14 +52,14 @@ class Similarity:
     def bands(self, lines: Sequence[str]) -> np.ndarray:
         """For each line, a hash of each band of its signature, which also tells the bands apart."""
         n_minima = self.n_bands * self.band_size
-        multipliers = mix(np.arange(1, n_minima + 1, dtype=np.uint64) * STEP).astype(np.uint32) | 1
+        factors = _permutation_factors(n_minima)
         signatures = np.empty((n_minima, len(lines)), np.uint32)
         for rows in cut(np.fromiter(map(len, lines), np.int64, len(lines)), CHARS_AT_ONCE):
             shingles = self.shingles(lines[rows])
             values, starts = shingles.values.astype(np.uint32), shingles.offsets[:-1]
-            permuted = np.empty_like(values)
-            for minima, multiplier in zip(signatures, multipliers):
-                np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts, out=minima[rows])
+            for minima, factor in zip(signatures[:, rows], factors):
+                values *= factor
+                np.minimum.reduceat(values, starts, out=minima)
         keys = np.arange(self.n_bands, dtype=np.uint64)[:, None]
         for minima in signatures.reshape(self.band_size, self.n_bands, -1):
             keys = mix(keys * STEP + minima)
