@@ -36,7 +36,7 @@ def _with_fields(records: DataFrame) -> DataFrame:
     """Replace the payload with ``fields``, a list of tagged entries that is null if the payload is no JSON object."""
     parsed = records.withColumn("parsed", computed_once(parse_tagged(F.col("payload"))))
     fields = F.coalesce(F.map_entries(object_fields(F.col("parsed"))), unlimited_fields(F.col("payload")))
-    return parsed.withColumn("fields", computed_once(fields)).drop("payload", "parsed")
+    return parsed.withColumn("fields", fields).drop("payload", "parsed")
 
 
 def _described(fields: DataFrame) -> DataFrame:
