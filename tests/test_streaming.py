@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from time import sleep
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from tests.building import (
     write_parquet,
     write_text,
 )
-from tests.comparing import assert_rows, rows_scanned
+from tests.comparing import assert_rows, rows_of, rows_scanned
 from vitrine.jobs import ingest
 from vitrine.sources.catalog import partition_value
 from vitrine.sources.deliveries import stream_deliveries
@@ -186,6 +187,37 @@ def test_customers_age_out_while_the_stream_runs_and_while_it_is_stopped(spark,
     assert_rows(lapses, [(key, TODAY + timedelta(91 - ages[key])) for key in "abc"])
 
 
+def test_midnight_reads_neither_the_ledger_nor_the_customers(spark, warehouse, monkeypatch):
+    warehouse.table("customers").publish(customers_of(spark, *map(customer, "ab")))
+    product, dates = warehouse.table("product"), [TODAY]
+    live = live_active(warehouse, product, dates)
+    live.ledger.enter(orders_of(spark, order("1", "a", days_ago(90)), order("2", "b", days_ago(3))))
+    live.catch_up()
+    stored_files = set(product.read().inputFiles())
+    monkeypatch.setattr(product, "stage", Mock(wraps=product.stage))
+    dates.append(TODAY + timedelta(1))
+    live.catch_up()
+    assert [set(call.args[0].inputFiles()) for call in product.stage.mock_calls] == [stored_files]
+    assert_rows(product.read().select("customer_id", "dias_desde_ultima_compra"), [("b", 4)])
+
+
+def test_the_product_equals_a_rebuild_wherever_the_clock_moves(spark, warehouse):
+    odd_customers = [customer("a", None, person=None), customer("b", "07"), customer("b", "07"), customer("c", "a/%20")]
+    warehouse.table("customers").publish(customers_of(spark, *odd_customers, customer("d"), customer(None)))
+    product, dates = warehouse.table("product"), [TODAY]
+    live = live_active(warehouse, product, dates)
+    edges = [order("1", "a", days_ago(90, 23)), order("2", "b", days_ago(89, 0)), order("3", "c", days_ago(-2))]
+    incomplete = [order("4", "d", None), order("5", None, days_ago(1)), order(None, "d", days_ago(1))]
+    live.ledger.enter(orders_of(spark, *edges, *edges, *incomplete, order("6", "d", days_ago(91))))
+    for days, n_active in (0, 4), (1, 3), (2, 1), (-1, 5), (200, 0), (201, 0):
+        dates.append(TODAY + timedelta(days))
+        live.catch_up()
+        assert_rows(product.read(), rows_of(live.active_on(dates[-1])))
+        assert product.published().metrics == {"rows": n_active}
+    lapses = warehouse.table("lapses").read().select("customer_id", "lapsed_on")
+    assert_rows(lapses, [(key, TODAY + timedelta(days)) for key, days in zip("dabbc", (0, 1, 2, 2, 93))])
+
+
 def test_the_live_product_does_not_read_orders_older_than_the_window(spark, warehouse):
     warehouse.table("customers").publish(customers_of(spark, customer("a")))
     live = live_active(warehouse, warehouse.table("product"), [TODAY])

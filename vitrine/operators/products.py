Age the stored active customers at midnight

Symptom: stream_lapsed_customers rebuilt the active-customer product from the whole order ledger and all customers at each midnight, although only the date had changed.
Evidence: On the large input, each of three midnights read 736,140 ledger rows and 351,507 customers and shuffled about 46 MB to write about 107,000 rows that the product already held.
Fix: A later date now filters the stored product to the new window and dates its rows anew, with no join or aggregate; a clock that is set back still rebuilds from the ledger.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1010 -> 1012 s, shuffle 4.10 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 4.75 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3081 -> 2190 s, shuffle 24.12 -> 16.54 GB, spill 0.00 -> 0.00 GB, read 40.79 -> 27.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1018 -> 839 s, shuffle 3.75 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.49 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -103,3 +103,10 @@ def active_customers(
         F.lit(True).alias("ativo"),
         F.lit(snapshot_date).alias("data_referencia"),
     )
+
+
+def still_active(active: DataFrame, later_date: date, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """``active_customers`` for a later date and the same orders. Time alone lets customers leave, but none enter."""
+    return active.where(in_window(F.col("ultima_compra"), later_date, window_days)).withColumns(
+        {"dias_desde_ultima_compra": days_since("ultima_compra", later_date), "data_referencia": F.lit(later_date)}
+    )

@@ -19,7 +19,7 @@ from vitrine.defaults import WINDOW_DAYS
 from vitrine.functions.utc import utc_date, utc_today
 from vitrine.operators.changes import moved_state_counts
 from vitrine.operators.key_filter import key_filter
-from vitrine.operators.products import active_customers, in_window, recent_buyers
+from vitrine.operators.products import active_customers, in_window, recent_buyers, still_active
 from vitrine.sources.deliveries import with_closed_quotes
 from vitrine.sources.feeds import CUSTOMERS, ORDERS, Feed
 from vitrine.sources.keyed_tables import KeyedTable
@@ -105,7 +105,7 @@ class LiveActiveCustomers(LiveProduct):
 
     Only the buyers who gained or lost a purchase in the window are worked out again, from all their purchases in
     it, so a corrected order can lower a last purchase or drop a customer. When the date moves on, those who age out
-    are recorded in ``lapses``, under the date on which they did.
+    are recorded in ``lapses``, under the date on which they did, and the stored rows of the others are dated anew.
     """
 
     feed = ORDERS.narrowed("customer_id", "order_purchase_timestamp")
@@ -133,7 +133,8 @@ class LiveActiveCustomers(LiveProduct):
 
     def rebuild(self, properties: Properties) -> None:
         shown = self.product.current()
-        self._publish(_date_of(shown) if shown else self.clock(), properties)
+        day = _date_of(shown) if shown else self.clock()
+        self._publish(self.active_on(day), day, properties)
 
     def apply(self, shown: Version, entries: DataFrame, properties: Properties) -> None:
         with work_folder(self.product.spark) as folder:
@@ -143,22 +144,25 @@ class LiveActiveCustomers(LiveProduct):
             fresh = materialize(self.active_on(_date_of(shown), affected), folder)
             self.product.merge(shown, "customer_id", stale, fresh, properties)
 
-    def _publish(self, day: date, properties: Properties) -> None:
+    def _publish(self, active: DataFrame, day: date, properties: Properties) -> None:
         dated = {**properties, "data_referencia": day.isoformat()}
-        self.product.publish(self.active_on(day), "customer_state", chunked=True, properties=dated)
+        self.product.publish(active, "customer_state", chunked=True, properties=dated)
 
     def _update(self) -> None:
         super()._update()
         shown, today = self.product.published(), self.clock()
         if today > _date_of(shown):
-            self._record_lapses(shown, today)
-        if today != _date_of(shown):
-            self._publish(today, shown.properties)
-
-    def _record_lapses(self, shown: Version, today: date) -> None:
+            active = self.product.read(shown)
+            self._record_lapses(active, _date_of(shown), today)
+            self._publish(still_active(active, today, self.window_days), today, shown.properties)
+        elif today < _date_of(shown):
+            # An earlier date brings back customers whom only the ledger still knows.
+            self._publish(self.active_on(today), today, shown.properties)
+
+    def _record_lapses(self, active: DataFrame, since: date, today: date) -> None:
         """Replace the lapses of the dates since the product's, so that doing it again records none twice."""
-        lapsed = self.product.read(shown).where(~in_window(F.col("ultima_compra"), today, self.window_days))
+        lapsed = active.where(~in_window(F.col("ultima_compra"), today, self.window_days))
         lapsed_on = F.date_add(utc_date("ultima_compra"), self.window_days + 1).alias("lapsed_on")
         rows = lapsed.select("customer_id", "customer_unique_id", "customer_state", "ultima_compra", lapsed_on)
-        dates = [today - timedelta(days) for days in range((today - _date_of(shown)).days)]
+        dates = [today - timedelta(days) for days in range((today - since).days)]
         self.lapses.replace_partitions(rows, "lapsed_on", dates)
