@@ -20,12 +20,14 @@ from tests.building import (
     write_parquet,
     write_text,
 )
-from tests.comparing import assert_rows, rows_of, rows_scanned
+from tests.comparing import assert_rows, physical_plan, rows_of, rows_scanned, session_settings, shuffle_sizes
 from vitrine.jobs import ingest
+from vitrine.operators.key_filter import key_filter
+from vitrine.sources import scratch
 from vitrine.sources.catalog import partition_value
 from vitrine.sources.deliveries import stream_deliveries
 from vitrine.sources.feeds import CUSTOMERS, ORDERS
-from vitrine.sources.files import unique_name
+from vitrine.sources.files import list_names, unique_name
 from vitrine.sources.inputs import SCHEMAS, stream_input
 from vitrine.streaming import curated, ledger, monitoring, products
 from vitrine.streaming.runner import StreamRun
@@ -225,6 +227,59 @@ def test_the_live_product_does_not_read_orders_older_than_the_window(spark, ware
     assert rows_scanned(live.active_on(TODAY)) < 120_000 / 3
 
 
+def test_a_stream_skips_old_orders_however_the_session_encodes_times(spark, warehouse, tmp_path):
+    warehouse.table("customers").publish(customers_of(spark, customer("a")))
+    live = live_active(warehouse, warehouse.table("product"), [TODAY])
+    stream, encoding = Arrivals(spark, tmp_path, "raw_orders", live.follow), "spark.sql.parquet.outputTimestampType"
+    with session_settings(spark, {encoding: "INT96"}):
+        stream.run(*(order(str(number), "a", days_ago(number % 900)) for number in range(120_000)))
+        assert spark.conf.get(encoding) == "INT96"
+    assert rows_scanned(live.active_on(TODAY)) < 120_000 / 3
+
+
+def test_only_the_purchases_of_affected_buyers_are_shuffled(spark, warehouse):
+    buyers = [str(number) for number in range(5_000)]
+    warehouse.table("customers").publish(customers_of(spark, *map(customer, buyers)))
+    live = live_active(warehouse, warehouse.table("product"), [TODAY])
+    live.ledger.enter(orders_of(spark, *(order(buyer, buyer, days_ago(1)) for buyer in buyers)))
+    one_buyer = key_filter(customers_of(spark, customer("7")), "customer_id")
+    assert sum(map(sum, shuffle_sizes(live.active_on(TODAY, one_buyer)))) < len(buyers)
+
+
+def test_a_batch_stores_only_the_rows_that_it_reads_twice(spark, warehouse, monkeypatch):
+    warehouse.table("customers").publish(customers_of(spark, customer("a")))
+    live, store = live_active(warehouse, warehouse.table("product"), [TODAY]), Mock(wraps=scratch.materialize)
+    for module in scratch, products:
+        monkeypatch.setattr(module, "materialize", store)
+    for seq, n_stored in (1, 0), (2, 2):
+        live.ledger.enter(orders_of(spark, order("1", "a", days_ago(seq), seq)))
+        live.catch_up()
+        assert store.call_count == n_stored
+    changes = store.call_args.args[0]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert physical_plan(changes.select("*")).count("ReusedExchange") == 2
+
+
+def test_the_live_product_takes_empty_repeated_and_incomplete_batches(spark, warehouse, tmp_path):
+    warehouse.table("customers").publish(customers_of(spark, customer("a", None), customer("b"), customer(None)))
+    live = live_active(warehouse, warehouse.table("product"), [TODAY])
+    stream = Arrivals(spark, tmp_path, "raw_orders", live.follow)
+    keyless = [order(None, "a", days_ago(1)), order("", "b", days_ago(1))]
+    bought = [order("1", "a", days_ago(5), 2), order("2", "b", days_ago(6), 3), order("3", "b", datetime(1, 1, 1), 4)]
+    for rows, n_entered, days in [
+        (keyless, 1, {}),
+        (bought * 2, 2, {"a": 5, "b": 6}),
+        (keyless, 2, {"a": 5, "b": 6}),
+        ([*bought, order("1", "b", days_ago(1), 1)], 2, {"a": 5, "b": 6}),
+        ([order("1", "", days_ago(5), 5), order("2", "b", None, 6)], 3, {}),
+        ([order("4", None, days_ago(1), 7)], 4, {}),
+    ]:
+        stream.run(*rows)
+        assert_rows(live.product.read().select("customer_id", "dias_desde_ultima_compra"), days.items())
+        assert (live.ledger.last_batch(), live.product.published().metrics) == (n_entered, {"rows": len(days)})
+        assert len(list_names(spark, live.ledger.table.location, "write=")) == n_entered
+
+
 def test_denials_count_once_in_their_own_hour(spark, warehouse, tmp_path):
     grants = frame(spark, [("crm", "shop", "t", ["SELECT"])] * 2, SCHEMAS["access_grants"])
     counts = warehouse.table("counts")

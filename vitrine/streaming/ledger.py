@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,13 +13,23 @@ from vitrine.operators.changes import net_rows, newer_deliveries, signed_rows
 from vitrine.operators.curation import curated
 from vitrine.operators.key_filter import key_filter
 from vitrine.sources.feeds import Feed
-from vitrine.sources.scratch import materialize, materialize_counting, work_folder
-from vitrine.sources.tables import Table
+from vitrine.sources.scratch import materialize_counting, work_folder
+from vitrine.sources.tables import Check, Table
+from vitrine.sources.writer import Metrics
 
 # After this many batches, the entries that cancel out are dropped and the rest become one batch.
 BATCHES_BEFORE_COMPACTION = 200
 
 
+class _NothingNew(Exception):
+    """A batch has no entry, so its write is dropped and the ledger keeps its version."""
+
+
+def _require_entries(metrics: Metrics) -> None:
+    if not metrics["rows"]:
+        raise _NothingNew
+
+
 @dataclass(frozen=True)
 class Ledger:
     """The deliveries of a feed that were once their key's latest, in a partition per ``batch``.
@@ -35,24 +47,33 @@ class Ledger:
 
     def enter(self, deliveries: DataFrame) -> None:
         """Append what these deliveries change. Those that were entered before, or are outdated, change nothing."""
-        key, batch = self.feed.key, self.last_batch() + 1
+        key, latest = self.feed.key, curated(self.feed, deliveries)
+        if not self.last_batch():
+            self._append(latest.withColumn("sign", F.lit(1)))
+            return
         with work_folder(self.table.spark) as folder:
-            latest = materialize(curated(self.feed, deliveries), folder)
-            entries = latest.withColumn("sign", F.lit(1))
-            if batch > 1:
-                known = curated(self.feed, self.table.read().transform(key_filter(latest, key)))
-                changes = signed_rows(newer_deliveries(known, latest, key), key)
-                entries, n_entries = materialize_counting(changes, F.lit(True), folder)
-                if not n_entries:
-                    return
-            self.table.replace_partitions(entries.withColumn("batch", F.lit(batch)), "batch", [], self.feed.cluster_by)
+            # Stored, because the filter and the join both need the deliveries, which should be parsed only once.
+            latest, n_keys = materialize_counting(latest, F.lit(True), folder)
+            if not n_keys:
+                return
+            known = curated(self.feed, self.table.read().transform(key_filter(latest, key)))
+            entries = signed_rows(newer_deliveries(known, latest, key), key)
+            with suppress(_NothingNew):
+                self._append(entries, _require_entries)
+
+    def _append(self, entries: DataFrame, check: Check | None = None) -> None:
+        rows = entries.withColumn("batch", F.lit(self.last_batch() + 1))
+        self.table.replace_partitions(rows, "batch", [], self.feed.cluster_by, check)
 
     def entries_after(self, batch: int) -> DataFrame:
         return self.table.read().where(F.col("batch") > batch)
 
-    def current(self, *columns: str) -> DataFrame:
-        """The distinct values of these columns among the keys' latest deliveries."""
-        return net_rows(self.table.read(), *columns)
+    def current(self, *columns: str, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The distinct values of these columns among the keys' latest deliveries.
+
+        ``pick`` filters the entries before they are shuffled, and must go by these columns alone.
+        """
+        return net_rows(pick(self.table.read()), *columns)
 
     def compact_if_due(self) -> None:
         """Call this only when all batches have been applied: they become batch 0, which no product applies again."""

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.defaults import WINDOW_DAYS
 from vitrine.functions.utc import utc_date, utc_today
 from vitrine.operators.changes import moved_state_counts
+from vitrine.operators.frames import stacked
 from vitrine.operators.key_filter import key_filter
 from vitrine.operators.products import active_customers, in_window, recent_buyers, still_active
 from vitrine.sources.deliveries import with_closed_quotes
@@ -69,6 +70,9 @@ class LiveProduct(ABC):
                 self.product.expire_own_writes()
 
     def _take_batch(self, batch: DataFrame) -> None:
+        # Spark's default encoding of timestamps has no statistics, so reads of the ledger could skip no old entry.
+        # A batch has its stream's own copy of the session; the caller's settings stay as they are.
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         with self._writing:
             self.ledger.enter(with_closed_quotes(batch))
             self.catch_up()
@@ -128,7 +132,7 @@ class LiveActiveCustomers(LiveProduct):
 
     def active_on(self, day: date, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The product's rows for the customers that ``pick`` keeps. Purchases before the window are not read."""
-        purchases = pick(self.ledger.current("customer_id", "order_purchase_timestamp"))
+        purchases = self.ledger.current("customer_id", "order_purchase_timestamp", pick=pick)
         return active_customers(pick(self.customers), purchases, day, self.window_days)
 
     def rebuild(self, properties: Properties) -> None:
@@ -137,12 +141,14 @@ class LiveActiveCustomers(LiveProduct):
         self._publish(self.active_on(day), day, properties)
 
     def apply(self, shown: Version, entries: DataFrame, properties: Properties) -> None:
+        affected = key_filter(recent_buyers(entries, _date_of(shown), self.window_days), "customer_id")
+        stale, fresh = affected(self.product.locate(shown, "customer_id")), self.active_on(_date_of(shown), affected)
+        is_fresh = F.isnull("folder")
         with work_folder(self.product.spark) as folder:
-            buyers = materialize(recent_buyers(entries, _date_of(shown), self.window_days), folder)
-            affected = key_filter(buyers, "customer_id")
-            stale = materialize(affected(self.product.locate(shown, "customer_id")), folder)
-            fresh = materialize(self.active_on(_date_of(shown), affected), folder)
-            self.product.merge(shown, "customer_id", stale, fresh, properties)
+            # Stored by one query, which builds the filter once for the product, the ledger and the customers.
+            changes = materialize(stacked(stale, fresh), folder)
+            outgoing, incoming = changes.where(~is_fresh), changes.where(is_fresh).drop("folder")
+            self.product.merge(shown, "customer_id", outgoing, incoming, properties)
 
     def _publish(self, active: DataFrame, day: date, properties: Properties) -> None:
         dated = {**properties, "data_referencia": day.isoformat()}
