@@ -114,6 +114,19 @@ def test_each_batch_of_orders_reaches_the_partitions_and_keeps_untouched_files(s
     assert_rows(spark.table(table.catalog_name).drop("landing_seq"), [row[:8] for row in history + latest])
 
 
+def test_a_merge_knows_its_row_count_without_counting_again(spark, warehouse, monkeypatch):
+    table = warehouse.table("t")
+    first = orders_of(spark, order("a", "c", None, 5), order("b", "c", None, 1), order("unstamped", "c", None, None))
+    ingest.upsert(ORDERS, first, table)
+    monkeypatch.setattr(type(first), "count", lambda rows: pytest.fail("the rows were scanned to be counted"))
+    winners = [order("b", None, None, 6, None), order("new", "c", None, 7), order("unstamped", "d", None, 2)]
+    losers = [order("a", "d", None, 4), order(None, "c", None, 8), order("", "c", None, 9)]
+    for rows in (winners + losers) * 2, winners, []:
+        version = ingest.upsert(ORDERS, orders_of(spark, *rows), table)
+        assert (version.number, version.metrics) == (2, {"rows": 4})
+        assert_rows(table.read().drop("landing_seq"), [row[:8] for row in (order("a", "c", None), *winners)])
+
+
 def test_state_counts_follow_moves_and_survive_a_stop_between_their_two_tables(spark, warehouse, tmp_path):
     state, counts = warehouse.table("state"), warehouse.table("counts")
     stream = Arrivals(spark, tmp_path, "raw_customers", products.LiveCustomersByState(state, counts).follow)
@@ -249,8 +262,7 @@ def test_only_the_purchases_of_affected_buyers_are_shuffled(spark, warehouse):
 def test_a_batch_stores_only_the_rows_that_it_reads_twice(spark, warehouse, monkeypatch):
     warehouse.table("customers").publish(customers_of(spark, customer("a")))
     live, store = live_active(warehouse, warehouse.table("product"), [TODAY]), Mock(wraps=scratch.materialize)
-    for module in scratch, products:
-        monkeypatch.setattr(module, "materialize", store)
+    monkeypatch.setattr(scratch, "materialize", store)
     for seq, n_stored in (1, 0), (2, 2):
         live.ledger.enter(orders_of(spark, order("1", "a", days_ago(seq), seq)))
         live.catch_up()

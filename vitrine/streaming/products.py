@@ -24,7 +24,7 @@ from vitrine.operators.products import active_customers, in_window, recent_buyer
 from vitrine.sources.deliveries import with_closed_quotes
 from vitrine.sources.feeds import CUSTOMERS, ORDERS, Feed
 from vitrine.sources.keyed_tables import KeyedTable
-from vitrine.sources.scratch import materialize, work_folder
+from vitrine.sources.scratch import materialize_counting, work_folder
 from vitrine.sources.tables import Table, Version
 from vitrine.streaming.ledger import Ledger
 from vitrine.streaming.runner import StreamRun
@@ -146,9 +146,9 @@ class LiveActiveCustomers(LiveProduct):
         is_fresh = F.isnull("folder")
         with work_folder(self.product.spark) as folder:
             # Stored by one query, which builds the filter once for the product, the ledger and the customers.
-            changes = materialize(stacked(stale, fresh), folder)
+            changes, n_fresh = materialize_counting(stacked(stale, fresh), is_fresh, folder)
             outgoing, incoming = changes.where(~is_fresh), changes.where(is_fresh).drop("folder")
-            self.product.merge(shown, "customer_id", outgoing, incoming, properties)
+            self.product.merge(shown, "customer_id", outgoing, incoming, properties, n_incoming=n_fresh)
 
     def _publish(self, active: DataFrame, day: date, properties: Properties) -> None:
         dated = {**properties, "data_referencia": day.isoformat()}
